@@ -1,0 +1,73 @@
+"""The rules that an incoming row must meet to fit its table, whether it comes as JSON or text."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marquee.functions.text import convert, empty_to_null, text_width
+from marquee.operators.columns import first_match
+from marquee.schema import Field, Table
+
+
+@dataclass(eq=False)
+class Value:
+    """An incoming value on its way into one column.
+
+    Attributes:
+        raw: The value as it came, less padding, with everything that stands for null made null.
+        needs_conversion: `raw` is text, and the column is not.
+    """
+
+    field: Field
+    is_key: bool
+    raw: Column
+    needs_conversion: bool
+
+    @classmethod
+    def from_text(cls, table: Table, field: Field, text: Column) -> Value:
+        needs_conversion = field.type != "string"
+        if field.padded:
+            text = F.rtrim(text)
+        if needs_conversion or table.empty_is_null:
+            text = empty_to_null(text)
+        return cls(field, field.name in table.key, text, needs_conversion)
+
+    @classmethod
+    def from_typed(cls, table: Table, field: Field, value: Column) -> Value:
+        return cls(field, field.name in table.key, value, needs_conversion=False)
+
+    @cached_property
+    def typed(self) -> Column:
+        """The value to store, or null if it doesn't convert."""
+        return convert(self.raw, self.field.type) if self.needs_conversion else self.raw
+
+    @property
+    def is_too_wide(self) -> Column:
+        return text_width(self.raw) > self.field.width
+
+    @property
+    def fails_to_convert(self) -> Column:
+        return self.raw.isNotNull() & self.typed.isNull()
+
+
+def typed_columns(values: Sequence[Value]) -> list[Column]:
+    return [value.typed.alias(value.field.name) for value in values]
+
+
+def fault(values: Sequence[Value]) -> Column:
+    """Why a row doesn't fit, or null if it does.
+
+    It is the first that applies of `null_key`, `too_wide` and `bad_<type>`, such as `bad_date`.
+    """
+    return first_match(
+        [
+            *((v.raw.isNull(), "null_key") for v in values if v.is_key),
+            *((v.is_too_wide, "too_wide") for v in values if v.field.width),
+            *((v.fails_to_convert, f"bad_{v.field.type}") for v in values if v.needs_conversion),
+        ]
+    )
