@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.json import is_json_object
 from marquee.operators.responses import PER_MOVIE, answers_from
 from marquee.operators.reviews import changed_reviews, landed_reviews
+from marquee.operators.skew import spread_for_parsing
 from marquee.schema import API_RESPONSES, MOVIE, REVIEWS
 from marquee.sources.scratch import checkpointed
 from marquee.sources.service import DETAILS, REVIEW_PAGES
@@ -23,7 +24,7 @@ def response_field_drift(spark: SparkSession, root: str) -> DataFrame:
     """
     body, batch = F.col("body"), ["endpoint", "fetch_date"]
     members = F.when(is_json_object(body), F.array_distinct(F.json_object_keys(body)))
-    responses = Warehouse(spark, root).read(API_RESPONSES)
+    responses = spread_for_parsing(Warehouse(spark, root).read(API_RESPONSES))
     shapes = responses.groupBy(*batch, members.alias("members"))
     shapes = checkpointed(shapes.agg(F.count_distinct("response_id").alias("count")))
     objects = shapes.where(F.col("members").isNotNull())

@@ -11,81 +11,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import text_width
-from marquee.operators.constraints import Value
-from marquee.operators.staging import by_layout, field_values, record_key, with_fields
+from marquee.operators import staging
+from marquee.operators.columns import with_costly_columns
 from marquee.schema import STAGED_RECORDS
-from marquee.sources.layouts import Layout
 from marquee.sources.warehouse import Warehouse
 
 
-def _well_formed(spark: SparkSession, root: str) -> DataFrame:
-    records = with_fields(Warehouse(spark, root).read(STAGED_RECORDS))
-    return records.where(F.col("fields").isNotNull())
-
-
-def _finding(value: Value, is_violation: Column, **details: object) -> Column:
-    named = {"column_name": value.field.name, **details}
-    return F.when(is_violation, F.struct(*(F.lit(v).alias(name) for name, v in named.items())))
-
-
-def _violations(records: DataFrame, check: Callable[[Value], Column | None]) -> DataFrame:
-    """A row per record and finding. The check returns None for a column it doesn't apply to."""
-
-    def findings(layout: Layout) -> Column | None:
-        checked = [found for found in map(check, field_values(layout)) if found is not None]
-        return F.array(*checked) if checked else None
-
-    examined = records.withColumn("finding", F.explode(by_layout(findings)))
-    return examined.where(F.col("finding").isNotNull()).select("*", "finding.*")
+def _offending_fields(
+    spark: SparkSession, root: str, offends: Callable[[Column, Column], Column]
+) -> DataFrame:
+    fields = staging.field_rows(Warehouse(spark, root).read(STAGED_RECORDS))
+    offending = fields.where(offends(F.col("value"), F.col("rule")))
+    return offending.withColumn("column_name", F.col("rule.name"))
 
 
 def check_required_values(spark: SparkSession, root: str) -> DataFrame:
     """The records with null in a key column."""
-
-    def check(value: Value) -> Column | None:
-        return _finding(value, value.raw.isNull()) if value.is_key else None
-
-    violations = _violations(_well_formed(spark, root), check)
-    return violations.select("record_id", "column_name", "file_id", "target_table")
+    fields = _offending_fields(spark, root, staging.is_null_key)
+    return fields.select("record_id", "column_name", "file_id", "target_table")
 
 
 def check_text_widths(spark: SparkSession, root: str) -> DataFrame:
     """The texts that are longer than their column's declared width."""
-
-    def check(value: Value) -> Column | None:
-        width = value.field.width
-        if width is None:
-            return None
-        length = text_width(value.raw)
-        return _finding(value, value.is_too_wide, declared_width=width, text_length=length)
-
-    return _violations(_well_formed(spark, root), check).select(
-        "record_id", "column_name", "target_table", "declared_width", "text_length"
+    return _offending_fields(spark, root, staging.is_too_wide).select(
+        "record_id",
+        "column_name",
+        "target_table",
+        F.col("rule.width").alias("declared_width"),
+        text_width(F.col("value")).alias("text_length"),
     )
 
 
 def check_value_types(spark: SparkSession, root: str) -> DataFrame:
     """The values that don't convert to their column's type."""
-
-    def check(value: Value) -> Column | None:
-        if not value.needs_conversion:
-            return None
-        expected = value.field.type
-        return _finding(value, value.fails_to_convert, expected_type=expected, raw_value=value.raw)
-
-    return _violations(_well_formed(spark, root), check).select(
-        "record_id", "column_name", "target_table", "expected_type", "raw_value"
+    return _offending_fields(spark, root, staging.fails_to_convert).select(
+        "record_id",
+        "column_name",
+        "target_table",
+        F.col("rule.type").alias("expected_type"),
+        F.col("value").alias("raw_value"),
     )
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """The keys that occur more than once in a file, with their `copies` and distinct `versions`."""
+    records = staging.split_records(Warehouse(spark, root).read(STAGED_RECORDS))
+    keyed = with_costly_columns(records, key=staging.record_key()).where("key IS NOT NULL")
     # Versions are told apart by a digest, so that long records stay out of the shuffle.
-    version = F.unhex(F.sha2("record_text", 256)).alias("version")
-    key = by_layout(record_key).alias("key")
-    versions = _well_formed(spark, root).groupBy("file_id", "target_table", key, version).count()
-    keys = versions.groupBy("file_id", "target_table", "key").agg(
-        F.sum("count").alias("copies"), F.count("*").alias("versions")
+    version = F.unhex(F.sha2("record_text", 256))
+    keys = keyed.groupBy("file_id", "target_table", "key.movie_id", "key.second_key").agg(
+        F.count("*").alias("copies"), F.count_distinct(version).alias("versions")
     )
-    repeated = keys.where(F.col("key").isNotNull() & (F.col("copies") > 1))
-    return repeated.select("file_id", "target_table", "key.*", "copies", "versions")
+    return keys.where(F.col("copies") > 1)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schema
-from marquee.operators.columns import union_all
+from marquee.functions.text import text_width
+from marquee.operators.columns import any_of, union_all
 from marquee.operators.listings import missing_movie_ids
 from marquee.schema import MOVIE, NOW_PLAYING, TRACKED_COUNTRY_LIST, Table
 from marquee.sources.scratch import checkpointed
@@ -32,6 +33,30 @@ def missing_movies(spark: SparkSession, root: str) -> DataFrame:
     return missing_movie_ids(warehouse.read(NOW_PLAYING), warehouse.read(MOVIE))
 
 
+def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """One row that counts a table's rows, and those among them that break each constraint."""
+    required = (f for f in table.fields if f.required or f.name in table.key)
+    lacks_value = any_of(F.col(f.name).isNull() for f in required)
+    is_too_wide = any_of(text_width(F.col(f.name)) > f.width for f in table.fields if f.width)
+    keys = rows.groupBy(*table.key).agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - 1).alias("repeated_key"),
+        F.count_if(lacks_value).alias("null_required"),
+        F.count_if(is_too_wide).alias("too_wide"),
+    )
+    totals = (F.sum(name).alias(name) for name in keys.columns if name not in table.key)
+    return keys.select(F.lit(table.name).alias("table_name"), *totals).fillna(0)
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of each table repeat a key, lack a required value or hold over-wide text.
+
+    Loads never write such rows, but Parquet would let an import or an outside writer do so.
+    """
+    warehouse = Warehouse(spark, root)
+    return union_all(constraint_violations(warehouse.read(t), t) for t in schema.CONTENT_TABLES)
+
+
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
     """For each link between two tables, how many rows and distinct ids point at nothing."""
     warehouse = Warehouse(spark, root)

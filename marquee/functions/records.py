@@ -19,20 +19,16 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
 def split_record(record: Column, separator: str) -> Column:
-    """A record's fields, to be read with `field_text`, or null if its quoting is broken."""
+    """A record's unquoted fields, or null if its quoting is broken."""
     sep = re.escape(separator)
     field = rf'(?:"{_INSIDE_QUOTES}"|[^{sep}"\r\n]*+)'
     content = rf'("?)((?<="){_INSIDE_QUOTES}|[^{sep}]*+)\1{sep}'
-    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    return F.when(plain, F.split(record, sep)).when(
-        record.rlike(rf"\A{field}(?:{sep}{field})*+\z"),
-        F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(content), 2),
-    )
+    contents = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(content), 2)
+    unquoted = F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
 
-
-def field_text(fields: Column, position: int) -> Column:
-    """The unquoted text at a position, counted from 0, of a split record."""
-    return F.replace(F.get(fields, position), F.lit('""'), F.lit('"'))
+    is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    is_sound = record.rlike(rf"\A{field}(?:{sep}{field})*+\z")
+    return F.when(is_plain, F.split(record, sep)).when(is_sound, unquoted)
 
 
 def format_record(fields: Sequence[Field], separator: str, null_token: str) -> Column:

@@ -14,6 +14,7 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+CONVERTIBLE_TYPES = tuple(_SPELLINGS)
 
 
 def convert(text: Column, sql_type: str) -> Column:

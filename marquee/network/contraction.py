@@ -8,8 +8,10 @@ a few joins and aggregates, leaves a much smaller one to the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +50,9 @@ def _contract(
     while True:
         edges = scratch.save(edges)
         merges = scratch.save(choose(edges, len(passes)))
-        passes.append(merges)
         count = merges.count()
+        if count or not passes:
+            passes.append(merges)
         if count <= enough:
             break
         enough = enough or settled_share * count
@@ -67,18 +70,38 @@ def _contract(
 def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Merges that leave one group per connected component.
 
-    Each node takes the name of whichever of itself and its neighbours comes first in a shuffled
-    order. With a new order in every pass, a constant share of the nodes is expected to vanish,
-    so even a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Each task links up the nodes of its own slice of the edges. A node then takes the name of
+    whichever node linked with it, in any slice, comes first in a shuffled order. That includes
+    all its neighbours, so with a new order in every pass a constant share of the nodes is
+    expected to vanish, and even a long chain needs only logarithmically many passes (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
 
-    def choose(graph: DataFrame, pass_no: int) -> DataFrame:
-        node, neighbour, target = (
-            F.xxhash64(F.lit(pass_no), name) for name in ("node", "neighbour", "target")
+    def link_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts)
+        names = rows[["node", "neighbour"]].to_numpy().ravel()
+        turns, seen_at, ends = np.unique(
+            rows[["node_turn", "neighbour_turn"]].to_numpy(), return_index=True, return_inverse=True
         )
-        first = graph.groupBy("node").agg(F.min_by("neighbour", neighbour).alias("target"))
-        return first.where(target < node)
+        ends, first = ends.reshape(-1, 2), np.arange(len(turns))
+        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+            np.minimum.at(first, ends.max(axis=1), ends.min(axis=1))
+            while (first != first[first]).any():
+                first = first[first]
+            ends = first[ends]
+        nodes = names[seen_at]
+        yield pd.DataFrame({"node": nodes, "target": nodes[first], "turn": turns[first]})
+
+    def choose(graph: DataFrame, pass_no: int) -> DataFrame:
+        # On one 64-bit value this hash is a permutation, so no two nodes get the same turn.
+        turns = {f"{end}_turn": F.xxhash64(F.lit(pass_no), end) for end in ("node", "neighbour")}
+        between = graph.where("node < neighbour").drop("weight").withColumns(turns)
+        linked = between.mapInPandas(link_slice, "node bigint, target bigint, turn bigint")
+        moving = linked.where("node != target").groupBy("node")
+        return moving.agg(F.min_by("target", "turn").alias("target"))
 
     return _contract(edges, choose, scratch)
 

@@ -1,14 +1,19 @@
-"""Flattening decoded answers into table rows."""
+"""Flattening decoded answers into table rows.
+
+The expressions for a feed are built once and cached. Every Column costs a call into the JVM, and
+a stream asks for the same ones with each batch.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.columns import union_all
-from marquee.operators.constraints import Value, fault, typed_columns
+from marquee.functions.text import convert, empty_to_null, text_width
+from marquee.operators.columns import first_match, union_all
 from marquee.operators.ranking import best_per
 from marquee.operators.responses import RECENCY
 from marquee.schema import Field
@@ -17,40 +22,67 @@ from marquee.sources.service import Feed
 _ORIGIN = ("response_id", "fetched_at", "fetch_date", "country_code", "page")
 
 
-def _value(feed: Feed, field: Field, entry: Column) -> Value:
-    if field.name == "movie_id" and field.name not in feed.renamed:
-        return Value.from_typed(feed.table, field, F.col("movie_id"))
-    member = entry[feed.renamed.get(field.name, field.name)]
-    if field.type in ("string", "date"):
-        return Value.from_text(feed.table, field, member)
-    return Value.from_typed(feed.table, field, member)
-
-
 def _entry_list(feed: Feed) -> Column:
     document = F.col(feed.endpoint.name)
     return document[feed.entries] if feed.entries else F.array(document)
 
 
+def _value(feed: Feed, field: Field, entry: Column) -> Column:
+    """A column's value in an entry, without padding, and null where empty text means null."""
+    if field.name == "movie_id" and field.name not in feed.renamed:
+        return F.col("movie_id")
+    value = entry[feed.renamed.get(field.name, field.name)]
+    if field.padded:
+        value = F.rtrim(value)
+    if field.type == "date" or (field.type == "string" and feed.table.empty_is_null):
+        value = empty_to_null(value)
+    return value
+
+
+@cache
+def _row_columns(feed: Feed) -> tuple[Column, ...]:
+    """The table's columns and the row's `fault`, from the column `entry`.
+
+    Numbers and booleans were typed when the body was parsed. Only dates are still text.
+    """
+    table, entry = feed.table, F.col("entry")
+    raw = {field: _value(feed, field, entry) for field in table.fields}
+    dates = {field: convert(raw[field], "date") for field in table.fields if field.type == "date"}
+    fault = first_match(
+        [
+            *((raw[f].isNull(), "null_key") for f in table.fields if f.name in table.key),
+            *((text_width(raw[f]) > f.width, "too_wide") for f in table.fields if f.width),
+            *((raw[f].isNotNull() & dates[f].isNull(), "bad_date") for f in dates),
+        ]
+    )
+    values = (value.alias(field.name) for field, value in (raw | dates).items())
+    return (*values, fault.alias("fault"))
+
+
+@cache
+def _has_repeated_key(feed: Feed) -> Column:
+    """Whether two entries of an answer's list have the same key."""
+    key, entries = feed.table.field(feed.table.key[-1]), _entry_list(feed)
+    keys = F.transform(entries, lambda entry: _value(feed, key, entry))
+    return F.size(F.array_distinct(keys)) < F.size(entries)
+
+
 def incoming_rows(answers: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """One row per entry in the answers, with the columns of the feed's table.
 
     Each row also has the response it came in, its `entry_no` there, counted from 1, the decoded
-    `entry`, its `fault`, which is null if it fits, and the `carried` columns of its answer.
+    `entry` and the `carried` columns of its answer. Its `fault` is null if it fits the table, and
+    otherwise the first that applies of `null_key`, `too_wide` and `bad_date`.
     """
     origin = (*_ORIGIN, *carried)
     entries = answers.where(F.col("endpoint") == feed.endpoint.name).select(
-        *origin, "movie_id", F.posexplode(_entry_list(feed)).alias("position", "entry")
-    )
-    entry = F.col("entry")
-    values = [_value(feed, field, entry) for field in feed.table.fields]
-    entry_no = (F.col("position") + 1).alias("entry_no")
-    return entries.select(
-        *origin, entry_no, entry, *typed_columns(values), fault(values).alias("fault")
+        "*", F.posexplode(_entry_list(feed)).alias("position", "entry")
     )
+    return entries.select(*origin, F.expr("position + 1 AS entry_no"), "entry", *_row_columns(feed))
 
 
 def fitting_rows(answers: DataFrame, feed: Feed) -> DataFrame:
-    return incoming_rows(answers, feed).where(F.col("fault").isNull()).drop("fault")
+    return incoming_rows(answers, feed).where("fault IS NULL").drop("fault")
 
 
 def winning_rows(answers: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +107,7 @@ def unfit_entries(answers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     repeated = F.row_number().over(same_key.orderBy("entry_no")) > 1
     reason = F.coalesce("fault", F.when(repeated, "repeated_key"))
     judged = suspects.withColumn("reason", reason).drop("entry_key", "fault")
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where("reason IS NOT NULL")
 
 
 def _suspect_entries(answers: DataFrame, feed: Feed) -> DataFrame:
@@ -83,17 +115,14 @@ def _suspect_entries(answers: DataFrame, feed: Feed) -> DataFrame:
 
     Spotting such lists within their row spares all other entries the shuffle.
     """
-    key = next(field for field in feed.table.fields if field.name == feed.table.key[-1])
-    keys = F.transform(_entry_list(feed), lambda entry: _value(feed, key, entry).raw)
-    repeats = F.size(F.array_distinct(keys)) < F.size(_entry_list(feed))
-    rows = incoming_rows(answers.withColumn("has_repeats", repeats), feed, "has_repeats")
-    return rows.where(F.col("has_repeats") | F.col("fault").isNotNull()).select(
+    marked = answers.withColumn("has_repeats", _has_repeated_key(feed))
+    rows = incoming_rows(marked, feed, "has_repeats").where("has_repeats OR fault IS NOT NULL")
+    return rows.selectExpr(
         "response_id",
         "fetch_date",
-        F.lit(feed.table.name).alias("target_table"),
+        f"'{feed.table.name}' AS target_table",
         "entry_no",
-        *{"movie_id"}.intersection(feed.table.columns),
-        F.col(key.name).cast("string").alias("entry_key"),
-        F.to_json("entry").alias("entry"),
+        f"CAST({feed.table.key[-1]} AS string) AS entry_key",
+        "to_json(entry) AS entry",
         "fault",
     )

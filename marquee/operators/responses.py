@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marquee.functions.json import is_json_object, parse_object
 from marquee.functions.text import is_infinite
 from marquee.operators.columns import any_of, with_costly_columns
 from marquee.operators.ranking import best_per
+from marquee.operators.skew import spread_for_parsing
 from marquee.schema import LISTING
 from marquee.sources.service import ENDPOINTS, LISTINGS, Endpoint
 
@@ -38,12 +40,16 @@ def decode(responses: DataFrame, endpoints: Sequence[Endpoint] | None = None) ->
     `reason`. That is null for a good response, and otherwise the first that applies of
     `unknown_endpoint`, `no_body`, `not_json`, `wrong_type` and `missing_member`.
     """
-    endpoint, body = F.col("endpoint"), F.col("body")
-    if endpoints is None:
-        endpoints = ENDPOINTS
-    else:
-        responses = responses.where(endpoint.isin([e.name for e in endpoints]))
+    if endpoints is not None:
+        responses = responses.where(F.col("endpoint").isin([e.name for e in endpoints]))
+    documents, reason = _decoders(tuple(endpoints or ENDPOINTS))
+    parsed = with_costly_columns(spread_for_parsing(responses), **documents)
+    return with_costly_columns(parsed, reason=reason)
+
 
+@cache
+def _decoders(endpoints: tuple[Endpoint, ...]) -> tuple[dict[str, Column], Column]:
+    endpoint, body = F.col("endpoint"), F.col("body")
     documents = {
         e.name: F.when(endpoint == e.name, parse_object(body, e.members)) for e in endpoints
     }
@@ -58,7 +64,7 @@ def decode(responses: DataFrame, endpoints: Sequence[Endpoint] | None = None) ->
         .when(is_json_object(body), "wrong_type")
         .otherwise("not_json")
     )
-    return with_costly_columns(with_costly_columns(responses, **documents), reason=reason)
+    return documents, reason
 
 
 def _has_infinite_measure() -> Column:

@@ -1,8 +1,8 @@
-"""Many-to-many joins that stay balanced when a key is hot.
+"""Spreading work that is far heavier than its input suggests.
 
 Adaptive execution splits a partition whose input is large. It does not notice one whose input is
-small and whose output is huge, as when a movie's thousands of reviews meet its thousands of
-snapshots. Such keys are dealt into lanes here, and the lanes are joined by different tasks.
+small and whose work is huge, as when a movie's thousands of reviews meet its thousands of
+snapshots, or when a compact file holds a great deal of text to parse.
 """
 
 from __future__ import annotations
@@ -20,6 +20,22 @@ ROWS_PER_LANE = 64
 # ten-thousandth of the rows, and is joined whole in a single lane.
 MOST_HOT_KEYS = 10_000
 
+_MEGABYTE = 1 << 20
+_ROW_GROUP_BYTES = 128 * _MEGABYTE
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal a modest input out to all cores, and leave a large one where it is.
+
+    A Parquet row group is read by one task, so an input with fewer row groups than there are
+    cores would leave most of them idle.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if _MEGABYTE < size < cores * _ROW_GROUP_BYTES // 2 else rows
+
 
 def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have many rows, each with the number of `lanes` to deal them into."""

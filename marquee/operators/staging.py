@@ -1,87 +1,152 @@
 """Parsing and judging the staged records of delimited load files.
 
 A record is *well formed* if its target table has a layout, its quoting is sound and it has that
-layout's number of fields. Records of all layouts are judged in a single scan.
+layout's number of fields. Records of all layouts are judged in one scan by one small expression,
+which looks each field's rule up in a constant table. Spelling out the rules of all layouts
+instead would generate a method too long for the JVM to compile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.records import field_text, split_record
+from marquee.functions.records import split_record
+from marquee.functions.text import CONVERTIBLE_TYPES, convert, text_width
 from marquee.operators.columns import first_match, with_costly_columns
-from marquee.operators.constraints import Value, fault, typed_columns
+from marquee.operators.skew import spread_for_parsing
 from marquee.schema import STAGED_RECORDS
 from marquee.sources.layouts import LAYOUTS, Layout
 
 MALFORMED = "malformed"
 
+_RULE = """name string, type string, width int, padded boolean, is_key boolean,
+    empty_is_null boolean, null_token string"""
 
-def with_fields(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add each record's `fields`, which are null unless it is well formed in one of the layouts."""
+
+@cache
+def _rules() -> Column:
+    """The rules for a record's fields, by position. Spark folds the table into a constant."""
+    table = [
+        [
+            asdict(field)
+            | {
+                "is_key": field.name in layout.table.key,
+                "empty_is_null": layout.table.empty_is_null or field.type != "string",
+                "null_token": layout.null_token,
+            }
+            for field in layout.table.fields
+        ]
+        for layout in LAYOUTS
+    ]
+    return F.from_json(F.lit(json.dumps(table)), f"array<array<struct<{_RULE}>>>")[F.col("layout")]
+
+
+def _cleaned(text: Column, rule: Column) -> Column:
+    """A field's value: its text without padding, or null if the text stands for null."""
+    value = F.when(rule["padded"], F.rtrim(text)).otherwise(text)
+    is_null = text.eqNullSafe(rule["null_token"]) | (rule["empty_is_null"] & (value == ""))
+    return F.when(~is_null, value)
+
+
+def fails_to_convert(value: Column, rule: Column) -> Column:
+    cases = ((rule["type"] == t, convert(value, t).isNull()) for t in CONVERTIBLE_TYPES)
+    return value.isNotNull() & first_match(cases)
+
+
+def is_too_wide(value: Column, rule: Column) -> Column:
+    return rule["width"].isNotNull() & (text_width(value) > rule["width"])
+
+
+def is_null_key(value: Column, rule: Column) -> Column:
+    return rule["is_key"] & value.isNull()
+
+
+@cache
+def _splitters() -> dict[str, Column]:
     target = F.col("target_table")
-    tables_by_separator: dict[str, list[str]] = {}
-    for layout in layouts:
-        tables_by_separator.setdefault(layout.separator, []).append(layout.table.name)
-    split = first_match(
-        (target.isin(tables), split_record(F.col("record_text"), separator))
-        for separator, tables in tables_by_separator.items()
-    )
-    expected = first_match(
-        (target == layout.table.name, F.lit(len(layout.table.fields))) for layout in layouts
+    layout = first_match((target == each.table.name, F.lit(n)) for n, each in enumerate(LAYOUTS))
+    texts = first_match(
+        (
+            target.isin([each.table.name for each in LAYOUTS if each.separator == separator]),
+            split_record(F.col("record_text"), separator),
+        )
+        for separator in sorted({each.separator for each in LAYOUTS})
     )
-    complete = F.when(F.size("fields") == expected, F.col("fields"))
-    return with_costly_columns(records, fields=split).withColumn("fields", complete)
+    return {"layout": layout, "texts": texts}
 
 
-def field_values(layout: Layout, count: int | None = None) -> list[Value]:
-    """The values in the `fields` column of a record of this layout, or the first `count`."""
-    fields = F.col("fields")
-    values = []
-    for position, field in enumerate(layout.table.fields[:count]):
-        text = field_text(fields, position)
-        if layout.null_token is not None:
-            text = F.when(text != layout.null_token, text)
-        values.append(Value.from_text(layout.table, field, text))
-    return values
+def split_records(records: DataFrame) -> DataFrame:
+    """Add each record's `layout`, a position in LAYOUTS, and its `texts` if it is well formed."""
+    split = with_costly_columns(spread_for_parsing(records), **_splitters())
+    return split.withColumn("texts", F.when(F.size("texts") == F.size(_rules()), F.col("texts")))
 
 
-def key_values(layout: Layout) -> list[Value]:
-    """A record's key, which is its leading fields: the movie id and at most one more."""
-    return field_values(layout, len(layout.table.key))
+def field_rows(records: DataFrame) -> DataFrame:
+    """One row per field of each well-formed record, with the field's `rule` and `value`."""
+    fields = split_records(records).select("*", F.posexplode("texts").alias("position", "text"))
+    ruled = with_costly_columns(fields, rule=_rules()[F.col("position")])
+    return with_costly_columns(ruled, value=_cleaned(F.col("text"), F.col("rule")))
 
 
-def by_layout(expression: Callable[[Layout], Column | None]) -> Column:
-    """The expression that goes with each record's layout. Null where there is none."""
-    target = F.col("target_table")
-    cases = ((layout.table.name, expression(layout)) for layout in LAYOUTS)
-    return first_match((target == name, value) for name, value in cases if value is not None)
+@cache
+def record_key() -> Column:
+    """A split record's key, or null if part of it is null or doesn't convert.
 
+    A key is a record's leading fields: the movie id and at most one more, given here as text.
+    """
+    movie_id = convert(F.col("texts")[0], "bigint")
+    text, rule = F.col("texts")[1], _rules()[1]
+    as_number = convert(text, "bigint").cast("string")
+    second = F.when(rule["type"] == "string", _cleaned(text, rule)).otherwise(as_number)
+    key = F.struct(movie_id.alias("movie_id"), F.when(rule["is_key"], second).alias("second_key"))
+    return F.when(movie_id.isNotNull() & (~rule["is_key"] | second.isNotNull()), key)
 
-def record_key(layout: Layout) -> Column:
-    """A record's key in a form common to all layouts, or null if part of it is null or unfit."""
-    movie_id, *others = (value.typed for value in key_values(layout))
-    second_key = (others[0] if others else F.lit(None)).cast("string")
-    is_whole = movie_id.isNotNull() & (second_key.isNotNull() if others else True)
-    return F.when(is_whole, F.struct(movie_id.alias("movie_id"), second_key.alias("second_key")))
 
+@cache
+def _record_values() -> Column:
+    return F.zip_with("texts", _rules(), _cleaned)
 
-def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """The records of one layout, with its table's columns and `fault`, null for those that fit."""
-    own = with_fields(records.where(F.col("target_table") == layout.table.name), [layout])
-    values = field_values(layout)
-    verdict = F.when(F.col("fields").isNull(), MALFORMED).otherwise(fault(values))
-    return own.select(*STAGED_RECORDS.columns, *typed_columns(values), verdict.alias("fault"))
+
+@cache
+def _record_fault() -> Column:
+    def field_fault(value: Column, rule: Column) -> Column:
+        return (
+            F.when(is_null_key(value, rule), "null_key")
+            .when(rule["type"] == "string", F.when(is_too_wide(value, rule), "too_wide"))
+            .when(fails_to_convert(value, rule), F.concat(F.lit("bad_"), rule["type"]))
+        )
+
+    first_fault = F.get(F.array_compact(F.zip_with("fields", _rules(), field_fault)), 0)
+    return F.when(F.col("fields").isNull(), MALFORMED).otherwise(first_fault)
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
-    """Records of any layout, with their `fields`, `key` and `fault`."""
-    unfit = by_layout(lambda layout: fault(field_values(layout)))
-    verdict = F.when(F.col("fields").isNull(), MALFORMED).otherwise(unfit)
-    return with_fields(records).withColumns({"key": by_layout(record_key), "fault": verdict})
+    """Records with their `layout`, cleaned `fields`, `key` and first `fault`, if they have one."""
+    cleaned = with_costly_columns(split_records(records), fields=_record_values())
+    return cleaned.withColumns({"key": record_key(), "fault": _record_fault()}).drop("texts")
+
+
+def with_typed_columns(inspected: DataFrame, layout: Layout) -> DataFrame:
+    """Add the columns of a layout's table to inspected records of that layout."""
+
+    def typed(position: int, sql_type: str) -> Column:
+        value = F.col("fields")[position]
+        return value if sql_type == "string" else convert(value, sql_type)
+
+    fields = enumerate(layout.table.fields)
+    return inspected.withColumns({field.name: typed(n, field.type) for n, field in fields})
+
+
+def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
+    """The records of one layout, with its table's columns and their `fault`."""
+    inspected = inspect_records(records.where(F.col("target_table") == layout.table.name))
+    typed = with_typed_columns(inspected, layout)
+    return typed.select(*STAGED_RECORDS.columns, *layout.table.columns, "fault")
 
 
 def file_verdicts(inspected: DataFrame) -> DataFrame:
@@ -89,9 +154,9 @@ def file_verdicts(inspected: DataFrame) -> DataFrame:
 
     A file is `accepted` only if no record is malformed or unfit and no key is repeated.
     """
-    file, record_fault = ("file_id", "target_table"), F.col("fault")
-    fitting_key = F.when(record_fault.isNull(), F.col("key")).alias("key")
-    alike = inspected.groupBy(*file, record_fault, fitting_key).count()
+    file, fault = ("file_id", "target_table"), F.col("fault")
+    fitting_key = F.when(fault.isNull(), F.col("key")).alias("key")
+    alike = inspected.groupBy(*file, fault, fitting_key).count()
 
     def total(condition: Column, records: Column) -> Column:
         return F.sum(F.when(condition, records).otherwise(0))
@@ -99,9 +164,8 @@ def file_verdicts(inspected: DataFrame) -> DataFrame:
     count = F.col("count")
     verdicts = alike.groupBy(*file).agg(
         F.sum(count).alias("records"),
-        total(record_fault == MALFORMED, count).alias("malformed"),
-        total(record_fault != MALFORMED, count).alias("unfit"),
-        total(record_fault.isNull(), count - 1).alias("repeated"),
+        total(fault == MALFORMED, count).alias("malformed"),
+        total(fault != MALFORMED, count).alias("unfit"),
+        total(fault.isNull(), count - 1).alias("repeated"),
     )
-    violations = F.col("malformed") + F.col("unfit") + F.col("repeated")
-    return verdicts.withColumn("accepted", violations == 0)
+    return verdicts.withColumn("accepted", F.expr("malformed + unfit + repeated = 0"))

@@ -1,27 +1,36 @@
 """Bulk loads from the staged records of delimited files.
 
-Movie, company and review files are loaded record by record: unfit records are quarantined, and
-of the records with one key the last written wins. A listing file describes one country on one
-day, and half of it would mislead, so it is loaded wholly or not at all.
+Most files are loaded record by record: unfit records are quarantined, and of the records with one
+key the last written wins. A listing file describes one country on one day, and half of it would
+mislead, so it is loaded wholly or not at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.constraints import typed_columns
-from marquee.operators.ranking import best_per
-from marquee.operators.staging import field_values, file_verdicts, inspect_records, parse_records
+from marquee.operators.ranking import best_per, number_rows
+from marquee.operators.staging import (
+    file_verdicts,
+    inspect_records,
+    parse_records,
+    with_typed_columns,
+)
 from marquee.plans.reviews import upsert_reviews
-from marquee.schema import NOW_PLAYING, REVIEWS, STAGED_RECORDS, Field, Table
-from marquee.session import concurrently
+from marquee.schema import GENRE, NOW_PLAYING, REVIEWS, STAGED_RECORDS, Field, Table
+from marquee.session import alongside, concurrently
+from marquee.sources.delimited import read_records
 from marquee.sources.layouts import (
+    CAST_FILE,
     COMPANY_FILE,
+    CREW_FILE,
+    GENRE_FILE,
     LAYOUTS,
     LISTING_FILE,
     MOVIE_FILE,
@@ -44,6 +53,25 @@ def verified_table(layout: Layout) -> Table:
     return Table(f"verified_{layout.table.name}", (*origin, *layout.table.fields), ("record_id",))
 
 
+def stage_files(
+    warehouse: Warehouse,
+    location: str,
+    target_table: str,
+    load_date: date,
+    country_id: int | None = None,
+) -> None:
+    """Add the records of delimited files to the staged ones. Listing files need a country."""
+    if target_table not in (layout.table.name for layout in LAYOUTS):
+        raise ValueError(f"there is no file layout for {target_table}")
+    last_id = warehouse.read_or_empty(STAGED_RECORDS).agg(F.max("record_id")).first()[0] or 0
+    numbered = number_rows(read_records(warehouse.spark, location), ["file", "record_no"], "number")
+    records = numbered.withColumn("record_id", F.col("number") + last_id)
+    files = records.groupBy("file").agg(F.min("record_id").alias("file_id"))
+    labels = {"target_table": target_table, "load_date": load_date, "country_id": country_id}
+    labelled = files.withColumns({name: F.lit(value) for name, value in labels.items()})
+    warehouse.append(STAGED_RECORDS, records.join(labelled, "file"))
+
+
 def _last_written(records: DataFrame, table: Table) -> DataFrame:
     candidates = records.select("record_id", *table.columns)
     return best_per(candidates, table.key, "record_id").select(*table.columns)
@@ -66,8 +94,9 @@ def _winning_records(
 ) -> Iterator[DataFrame]:
     with staged(parse_records(records, layout)) as parsed:
         fits = F.col("fault").isNull()
-        warehouse.insert_new(QUARANTINED_RECORDS, parsed.where(~fits))
-        yield _last_written(parsed.where(fits), layout.table)
+        set_aside = partial(warehouse.insert_new, QUARANTINED_RECORDS, parsed.where(~fits))
+        with alongside(warehouse.spark, set_aside):
+            yield _last_written(parsed.where(fits), layout.table)
 
 
 def _insert_records(warehouse: Warehouse, records: DataFrame, layout: Layout) -> DataFrame:
@@ -88,6 +117,22 @@ def load_company_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return _insert_records(warehouse, records, COMPANY_FILE)
 
 
+def load_cast_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Insert the roles that aren't stored. Returns every winning row, marked if `inserted`."""
+    return _insert_records(warehouse, records, CAST_FILE)
+
+
+def load_crew_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Insert the credits that aren't stored. Returns every winning row, marked if `inserted`."""
+    return _insert_records(warehouse, records, CREW_FILE)
+
+
+def load_genre_files(warehouse: Warehouse, records: DataFrame) -> None:
+    """Replace the genres of each movie in the files by all that the files give it."""
+    with _winning_records(warehouse, records, GENRE_FILE) as winners:
+        warehouse.merge(GENRE, winners, on=["movie_id"])
+
+
 def load_review_files(warehouse: Warehouse, records: DataFrame) -> None:
     """Upsert the reviews, whether or not their movies are stored."""
     with _winning_records(warehouse, records, REVIEW_FILE) as winners:
@@ -123,19 +168,15 @@ def verify_staged_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     The typed rows of accepted files replace the `verified_<table>` staging tables. Refused files
     are quarantined with all their records.
     """
-    target = F.col("target_table")
-    known_target = F.when(target.isin([layout.table.name for layout in LAYOUTS]), target)
     with Scratch(warehouse.spark) as scratch:
-        inspected = inspect_records(records).withColumn("layout", known_target)
-        inspected = scratch.save(inspected, partition_by="layout")
+        inspected = scratch.save(inspect_records(records), partition_by="layout")
         verdicts = checkpointed(file_verdicts(inspected))
         refused = verdicts.where(~F.col("accepted"))
 
         def pass_on(layout: Layout) -> None:
-            own = inspected.where(F.col("layout") == layout.table.name)
+            own = inspected.where(F.col("layout") == LAYOUTS.index(layout))
             accepted = own.join(refused, _FILE, "left_anti")
-            typed = accepted.select("*", *typed_columns(field_values(layout)))
-            warehouse.overwrite(verified_table(layout), typed)
+            warehouse.overwrite(verified_table(layout), with_typed_columns(accepted, layout))
 
         concurrently(
             warehouse.spark,
@@ -147,27 +188,46 @@ def verify_staged_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def preview_load_movie_files(spark: SparkSession, root: str) -> DataFrame:
     """The movies in the staged files, and which of them would be inserted."""
-    warehouse = WorkingCopy(spark, root)
-    return load_movie_files(warehouse, warehouse.read(STAGED_RECORDS))
+    with WorkingCopy(spark, root).copying_ahead(MOVIE_FILE.table) as warehouse:
+        return load_movie_files(warehouse, warehouse.read(STAGED_RECORDS))
 
 
 def preview_load_company_files(spark: SparkSession, root: str) -> DataFrame:
     """The companies in the staged files, and which of them would be inserted."""
-    warehouse = WorkingCopy(spark, root)
-    return load_company_files(warehouse, warehouse.read(STAGED_RECORDS))
+    with WorkingCopy(spark, root).copying_ahead(COMPANY_FILE.table) as warehouse:
+        return load_company_files(warehouse, warehouse.read(STAGED_RECORDS))
+
+
+def preview_load_cast_files(spark: SparkSession, root: str) -> DataFrame:
+    """The roles in the staged files, and which of them would be inserted."""
+    with WorkingCopy(spark, root).copying_ahead(CAST_FILE.table) as warehouse:
+        return load_cast_files(warehouse, warehouse.read(STAGED_RECORDS))
+
+
+def preview_load_crew_files(spark: SparkSession, root: str) -> DataFrame:
+    """The crew credits in the staged files, and which of them would be inserted."""
+    with WorkingCopy(spark, root).copying_ahead(CREW_FILE.table) as warehouse:
+        return load_crew_files(warehouse, warehouse.read(STAGED_RECORDS))
+
+
+def preview_load_genre_files(spark: SparkSession, root: str) -> DataFrame:
+    """The genre table after loading the staged files."""
+    with WorkingCopy(spark, root).copying_ahead(GENRE) as warehouse:
+        load_genre_files(warehouse, warehouse.read(STAGED_RECORDS))
+    return warehouse.read(GENRE)
 
 
 def preview_load_review_files(spark: SparkSession, root: str) -> DataFrame:
     """The review table after loading the staged files."""
-    warehouse = WorkingCopy(spark, root)
-    load_review_files(warehouse, warehouse.read(STAGED_RECORDS))
+    with WorkingCopy(spark, root).copying_ahead(REVIEWS) as warehouse:
+        load_review_files(warehouse, warehouse.read(STAGED_RECORDS))
     return warehouse.read(REVIEWS)
 
 
 def preview_load_listing_files(spark: SparkSession, root: str) -> DataFrame:
     """The snapshots in the staged files, and which of them would replace a stored one."""
-    warehouse = WorkingCopy(spark, root)
-    return load_listing_files(warehouse, warehouse.read(STAGED_RECORDS))
+    with WorkingCopy(spark, root).copying_ahead(NOW_PLAYING) as warehouse:
+        return load_listing_files(warehouse, warehouse.read(STAGED_RECORDS))
 
 
 def preview_verify_staged_files(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,14 @@ from marquee.plans.monthly import Period, store_monthly_counts
 from marquee.plans.quarantine import verified_answers
 from marquee.plans.reviews import upsert_reviews
 from marquee.plans.worklists import write_fetch_worklist
-from marquee.schema import API_RESPONSES, MONTHLY_COUNTS, MOVIE, NOW_PLAYING, TRACKED_COUNTRY_LIST
+from marquee.schema import (
+    API_RESPONSES,
+    DAILY_TABLES,
+    MONTHLY_COUNTS,
+    MOVIE,
+    NOW_PLAYING,
+    TRACKED_COUNTRY_LIST,
+)
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.service import CAST_FEED, COMPANY_FEED, CREW_FEED, MOVIE_FEED, Feed
@@ -40,44 +46,39 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
     Returns:
         The `movie_id` of each movie that was added, with the day it was `added_on`.
     """
-    spark = warehouse.spark
     if not days:
         return warehouse.empty(MOVIE).select("movie_id", F.lit(None).cast("date").alias("added_on"))
 
     of_days = responses.where(F.col("fetch_date").isin(*days))
     with verified_answers(warehouse, of_days, days=days) as answers:
         snapshots = listed_snapshots(answers, warehouse.read(TRACKED_COUNTRY_LIST))
-        stored, movies = warehouse.read(NOW_PLAYING), warehouse.read(MOVIE)
+        history, stored = warehouse.read(NOW_PLAYING), warehouse.read(MOVIE).select("movie_id")
         # Settled now, because the writes below change what is missing.
-        arrivals = checkpointed(movie_arrivals(answers, days, stored, snapshots, movies))
-        added = arrivals.where(F.col("added_on").isNotNull()).select("movie_id", "added_on")
-        still_missing = arrivals.where(F.col("added_on").isNull() & F.col("has_played"))
+        arrivals = checkpointed(movie_arrivals(answers, days, history, snapshots, stored))
+        added = arrivals.where("added_on IS NOT NULL").select("movie_id", "added_on")
+        still_missing = arrivals.where("added_on IS NULL AND has_played")
+        movies = stored.union(added.select("movie_id"))
 
         dated = answers.join(added, "movie_id", "left")
-        on_arrival = dated.where(F.col("fetch_date") == F.col("added_on"))
-        since_arrival = dated.where(F.col("fetch_date") >= F.coalesce("added_on", "fetch_date"))
+        on_arrival = dated.where("fetch_date = added_on")
+        since_arrival = dated.where("added_on IS NULL OR fetch_date >= added_on")
 
         def insert(feed: Feed) -> None:
             warehouse.insert_new(feed.table, winning_rows(on_arrival, feed))
 
-        def load_movies() -> None:
-            # A stored movie is never looked at again, so it is stored after all that belongs to it.
-            parts = (COMPANY_FEED, CAST_FEED, CREW_FEED)
-            concurrently(spark, *(partial(insert, feed) for feed in parts))
-            insert(MOVIE_FEED)
-
         concurrently(
-            spark,
+            warehouse.spark,
             lambda: warehouse.replace_partitions(NOW_PLAYING, snapshots, clear=days),
             lambda: report_unanswered(warehouse, answers, days),
             lambda: replace_genres(warehouse, answers),
-            load_movies,
-        )
-        concurrently(
-            spark,
-            lambda: upsert_reviews(warehouse, landed_reviews(since_arrival, warehouse.read(MOVIE))),
-            lambda: write_fetch_worklist(warehouse, still_missing),
+            lambda: insert(COMPANY_FEED),
+            lambda: insert(CAST_FEED),
+            lambda: insert(CREW_FEED),
+            lambda: upsert_reviews(warehouse, landed_reviews(since_arrival, movies)),
+            lambda: write_fetch_worklist(warehouse, still_missing, movies),
         )
+        # A stored movie is never looked at again, so it is stored after all that belongs to it.
+        warehouse.append(MOVIE, winning_rows(on_arrival, MOVIE_FEED))
     return added
 
 
@@ -109,8 +110,8 @@ def preview_daily_load(
     spark: SparkSession, root: str, run_date: date = samples.RUN_DATE
 ) -> DataFrame:
     """What the warehouse holds for each movie after one day's run."""
-    warehouse = WorkingCopy(spark, root)
-    run_daily(warehouse, warehouse.read(API_RESPONSES), run_date)
+    with WorkingCopy(spark, root).copying_ahead(*DAILY_TABLES) as warehouse:
+        run_daily(warehouse, warehouse.read(API_RESPONSES), run_date)
     return movie_inventory(warehouse)
 
 
@@ -118,8 +119,8 @@ def preview_catch_up(
     spark: SparkSession, root: str, first_date: date = samples.FIRST_RUN_DATE
 ) -> DataFrame:
     """The movies that catching up adds, and what the warehouse then holds for each."""
-    warehouse = WorkingCopy(spark, root)
-    added = catch_up(warehouse, warehouse.read(API_RESPONSES), first_date)
+    with WorkingCopy(spark, root).copying_ahead(*DAILY_TABLES) as warehouse:
+        added = catch_up(warehouse, warehouse.read(API_RESPONSES), first_date)
     inventory = added.join(movie_inventory(warehouse), "movie_id")
     return inventory.select("movie_id", "added_on", "title", *ROW_COUNTS)
 
@@ -128,8 +129,7 @@ def preview_month_start(
     spark: SparkSession, root: str, month_start: date = samples.MONTH_START
 ) -> DataFrame:
     """The monthly table after the runs on a month's last day and on the next one's first."""
-    warehouse = WorkingCopy(spark, root)
-    responses = warehouse.read(API_RESPONSES)
-    for run_date in (month_start - timedelta(days=1), month_start):
-        run_daily(warehouse, responses, run_date)
+    with WorkingCopy(spark, root).copying_ahead(*DAILY_TABLES) as warehouse:
+        for run_date in (month_start - timedelta(days=1), month_start):
+            run_daily(warehouse, warehouse.read(API_RESPONSES), run_date)
     return warehouse.read_or_empty(MONTHLY_COUNTS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import samples
 from marquee.audits.inventory import table_sizes
 from marquee.plans.daily import run_daily
-from marquee.schema import API_RESPONSES, MOVIE, Table
+from marquee.schema import API_RESPONSES, DAILY_TABLES, MOVIE, Table
 from marquee.sources.warehouse import WorkingCopy
 
 
@@ -39,7 +39,8 @@ def crash_and_restart(
     """
     crashing = CrashingCopy(spark, root, crash_before)
     try:
-        run_daily(crashing, crashing.read(API_RESPONSES), run_date)
+        with crashing.copying_ahead(*DAILY_TABLES):
+            run_daily(crashing, crashing.read(API_RESPONSES), run_date)
     except DrillCrash:
         restarted = WorkingCopy(spark, root, crashing.root)
     else:

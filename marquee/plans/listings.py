@@ -78,8 +78,8 @@ def backfill_late_listings(warehouse: Warehouse, responses: DataFrame) -> DataFr
 
 def preview_load_listings(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot table after loading all landed listings."""
-    warehouse = WorkingCopy(spark, root)
-    load_listings(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(NOW_PLAYING) as warehouse:
+        load_listings(warehouse, warehouse.read(API_RESPONSES))
     return warehouse.read(NOW_PLAYING)
 
 
@@ -87,12 +87,12 @@ def preview_merge_movie_genres(
     spark: SparkSession, root: str, since: date = samples.FIRST_RUN_DATE
 ) -> DataFrame:
     """The genre table after merging the listings' genres into it."""
-    warehouse = WorkingCopy(spark, root)
-    merge_movie_genres(warehouse, warehouse.read(API_RESPONSES), since)
+    with WorkingCopy(spark, root).copying_ahead(GENRE) as warehouse:
+        merge_movie_genres(warehouse, warehouse.read(API_RESPONSES), since)
     return warehouse.read(GENRE)
 
 
 def preview_backfill_late_listings(spark: SparkSession, root: str) -> DataFrame:
     """The snapshots that a backfill adds."""
-    warehouse = WorkingCopy(spark, root)
-    return backfill_late_listings(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(NOW_PLAYING) as warehouse:
+        return backfill_late_listings(warehouse, warehouse.read(API_RESPONSES))

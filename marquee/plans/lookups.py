@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import date
 
@@ -26,7 +27,7 @@ from marquee.sources.scratch import checkpointed, staged
 from marquee.sources.service import GENRE_FEED, LISTINGS
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
-COUNTRY_CODE = r"\A[A-Z]{2}\z"
+COUNTRY_CODE = "[A-Z]{2}"
 
 
 def named_countries(spark: SparkSession, names: Mapping[str, str | None]) -> DataFrame:
@@ -52,7 +53,7 @@ def track_countries(warehouse: Warehouse, countries: DataFrame, run_date: date)
     used = union_all(t.select("country_id") for t in (known, tracked, warehouse.read(NOW_PLAYING)))
     highest_id = used.agg(F.max("country_id")).first()[0] or 0
 
-    valid = countries.where(F.col("country_code").rlike(COUNTRY_CODE))
+    valid = countries.where(F.col("country_code").rlike(rf"\A{COUNTRY_CODE}\z"))
     with staged(valid.join(tracked, "country_code", "left_anti")) as wanted:
         # There are at most 26 * 26 codes, so one task can number them.
         position = F.row_number().over(Window.orderBy("country_code")).cast("bigint")
@@ -64,6 +65,13 @@ def track_countries(warehouse: Warehouse, countries: DataFrame, run_date: date)
         warehouse.append(TRACKED_COUNTRY_LIST, dated)
 
 
+def track_country(warehouse: Warehouse, code: str, run_date: date, name: str | None = None) -> None:
+    """Start loading listings for one more country, given by its two-letter code."""
+    if not re.fullmatch(COUNTRY_CODE, code):
+        raise ValueError(f"a country code is two capital letters, not {code!r}")
+    track_countries(warehouse, named_countries(warehouse.spark, {code: name}), run_date)
+
+
 def track_new_countries(warehouse: Warehouse, responses: DataFrame, run_date: date) -> None:
     """Track every country that a listing was requested for."""
     listings = responses.where(F.col("endpoint") == LISTINGS.name)

@@ -52,27 +52,27 @@ def load_missing_movies(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def preview_load_production_companies(spark: SparkSession, root: str) -> DataFrame:
     """The company table with the missing movies' companies added."""
-    warehouse = WorkingCopy(spark, root)
-    load_production_companies(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(PRODUCTION_COMPANY) as warehouse:
+        load_production_companies(warehouse, warehouse.read(API_RESPONSES))
     return warehouse.read(PRODUCTION_COMPANY)
 
 
 def preview_load_cast(spark: SparkSession, root: str) -> DataFrame:
     """The cast table with the missing movies' cast added."""
-    warehouse = WorkingCopy(spark, root)
-    load_cast(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(MOVIE_CAST) as warehouse:
+        load_cast(warehouse, warehouse.read(API_RESPONSES))
     return warehouse.read(MOVIE_CAST)
 
 
 def preview_load_crew(spark: SparkSession, root: str) -> DataFrame:
     """The crew table with the missing movies' crew added."""
-    warehouse = WorkingCopy(spark, root)
-    load_crew(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(CREW) as warehouse:
+        load_crew(warehouse, warehouse.read(API_RESPONSES))
     return warehouse.read(CREW)
 
 
 def preview_load_missing_movies(spark: SparkSession, root: str) -> DataFrame:
     """The movie table with the missing movies added."""
-    warehouse = WorkingCopy(spark, root)
-    load_missing_movies(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(MOVIE) as warehouse:
+        load_missing_movies(warehouse, warehouse.read(API_RESPONSES))
     return warehouse.read(MOVIE)

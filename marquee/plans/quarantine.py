@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators.entries import unfit_entries
 from marquee.operators.responses import PER_REQUEST, bad, decode, good, screen
 from marquee.schema import API_RESPONSES, Field, Table
-from marquee.session import concurrently
+from marquee.session import alongside
 from marquee.sources.scratch import staged
 from marquee.sources.service import FEEDS, Feed
 from marquee.sources.warehouse import Warehouse, WorkingCopy
@@ -32,7 +32,6 @@ UNFIT_ENTRIES = Table(
         Field("entry_no", "int"),
         Field("reason", "string"),
         Field("fetch_date", "date"),
-        Field("movie_id", "bigint"),
         Field("entry", "string"),
     ),
     key=("response_id", "target_table", "entry_no"),
@@ -50,7 +49,7 @@ def verified_answers(
     days: Collection[date] | None = None,
     drop_empty_entries: bool = False,
 ) -> Iterator[DataFrame]:
-    """Quarantine bad responses and unfit entries, then hand out the decoded answers.
+    """Hand out the decoded answers, and quarantine bad responses and unfit entries meanwhile.
 
     Bodies are parsed once, into a staging table that lasts for the `with` block.
 
@@ -66,18 +65,17 @@ def verified_answers(
     with staged(screen(responses, endpoints, per)) as screened:
         answers = good(screened)
 
+        def set_responses_aside() -> None:
+            warehouse.insert_new(BAD_RESPONSES, bad(screened), days)
+
         def set_entries_aside() -> None:
             unfit = unfit_entries(answers, feeds or FEEDS)
             if drop_empty_entries:
                 unfit = unfit.where(F.col("entry") != "{}")
             warehouse.insert_new(UNFIT_ENTRIES, unfit, days)
 
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.insert_new(BAD_RESPONSES, bad(screened), days),
-            set_entries_aside,
-        )
-        yield answers
+        with alongside(warehouse.spark, set_responses_aside, set_entries_aside):
+            yield answers
 
 
 def quarantine_bad_responses(warehouse: Warehouse, responses: DataFrame) -> None:

@@ -70,12 +70,12 @@ def repair_none_text(warehouse: Warehouse) -> DataFrame:
 
 def preview_repair_missing_credits(spark: SparkSession, root: str) -> DataFrame:
     """The movies without credits, and what a repair finds for each."""
-    warehouse = WorkingCopy(spark, root)
-    return repair_missing_credits(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(MOVIE_CAST, CREW) as warehouse:
+        return repair_missing_credits(warehouse, warehouse.read(API_RESPONSES))
 
 
 def preview_repair_none_text(spark: SparkSession, root: str) -> DataFrame:
     """The movie table after the repair, with the number of values `repaired` in each row."""
-    warehouse = WorkingCopy(spark, root)
-    repairs = repair_none_text(warehouse)
+    with WorkingCopy(spark, root).copying_ahead(MOVIE) as warehouse:
+        repairs = repair_none_text(warehouse)
     return warehouse.read(MOVIE).join(repairs, "movie_id", "left").fillna(0, "repaired")

@@ -28,6 +28,6 @@ def refresh_reviews(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def preview_refresh_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The review table after a refresh."""
-    warehouse = WorkingCopy(spark, root)
-    refresh_reviews(warehouse, warehouse.read(API_RESPONSES))
+    with WorkingCopy(spark, root).copying_ahead(REVIEWS) as warehouse:
+        refresh_reviews(warehouse, warehouse.read(API_RESPONSES))
     return warehouse.read(REVIEWS)

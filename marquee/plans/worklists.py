@@ -59,17 +59,17 @@ def current_language(warehouse: Warehouse) -> str:
     return setting.translation_id if setting else DEFAULT_LANGUAGE
 
 
-def write_fetch_worklist(warehouse: Warehouse, missing: DataFrame) -> None:
-    """Replace the worklist, given the ids of the missing movies."""
-    countries, movies = warehouse.read(TRACKED_COUNTRY_LIST), warehouse.read(MOVIE)
+def write_fetch_worklist(warehouse: Warehouse, missing: DataFrame, movies: DataFrame) -> None:
+    """Replace the worklist, given the ids of the missing and of the stored movies."""
+    countries = warehouse.read(TRACKED_COUNTRY_LIST)
     requests = daily_requests(countries, missing, movies, current_language(warehouse))
     warehouse.overwrite(FETCH_WORKLIST, requests)
 
 
 def build_fetch_worklist(warehouse: Warehouse) -> None:
     """List a day's requests: listings, the missing movies' details and credits, all reviews."""
-    missing = missing_movie_ids(warehouse.read(NOW_PLAYING), warehouse.read(MOVIE))
-    write_fetch_worklist(warehouse, missing)
+    movies = warehouse.read(MOVIE)
+    write_fetch_worklist(warehouse, missing_movie_ids(warehouse.read(NOW_PLAYING), movies), movies)
 
 
 def build_retry_worklist(warehouse: Warehouse, responses: DataFrame) -> None:

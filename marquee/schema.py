@@ -12,12 +12,14 @@ class Field:
     Attributes:
         type: Its Spark SQL type.
         width: The most code points that text may have, trailing spaces not counted.
+        required: Never null, like every key column.
         padded: A fixed-width code, whose trailing spaces are padding and are dropped on loading.
     """
 
     name: str
     type: str
     width: int | None = None
+    required: bool = False
     padded: bool = False
 
 
@@ -41,6 +43,9 @@ class Table:
     bucket_by: tuple[str, ...] = ()
     empty_is_null: bool = False
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -53,7 +58,7 @@ class Table:
 FULL_COUNTRY_LIST = Table(
     "full_country_list",
     (
-        Field("country_code", "string", 2),
+        Field("country_code", "string", 2, required=True),
         Field("english_name", "string", 100),
         Field("country_id", "bigint"),
     ),
@@ -64,7 +69,7 @@ TRACKED_COUNTRY_LIST = Table(
     "tracked_country_list",
     (
         Field("country_id", "bigint"),
-        Field("country_code", "string", 2),
+        Field("country_code", "string", 2, required=True),
         Field("initial_date_tracked", "date"),
     ),
     key=("country_id",),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,12 +33,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run actions at the same time, so that one's last tasks don't leave the cluster idle.
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
+    """Run actions while the `with` block does, so that one's last tasks don't idle the cluster.
 
-    No action may read a table that another one writes. All of them have ended by the time this
-    returns their results or raises the first failure.
+    Nothing that runs at the same time may read a table that another part writes. The block is
+    left only when all actions have ended, and then raises the first failure.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run actions `alongside` each other, and return their results."""
+    with alongside(spark, *actions) as futures:
+        return [future.result() for future in futures]

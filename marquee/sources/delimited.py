@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.records import format_record
 from marquee.sources.layouts import Layout
+from marquee.sources.scratch import checkpointed
 
 # A file whose records span lines cannot be split, so it is read by one task and must stay modest.
 RECORDS_PER_FILE = 250_000
@@ -43,8 +44,7 @@ def write_files(rows: DataFrame, layout: Layout, folder: str) -> str:
 def read_files(spark: SparkSession, layout: Layout, location: str) -> DataFrame:
     """Read files with LF line ends into the typed columns of their table.
 
-    A malformed record fails the read. To set such records aside instead, stage the files and
-    run a bulk load.
+    A malformed record fails the read. Files that may be dirty go through `read_records`.
     """
     table = layout.table
     reader = spark.read.schema(table.ddl).options(**_DIALECT)
@@ -54,3 +54,37 @@ def read_files(spark: SparkSession, layout: Layout, location: str) -> DataFrame:
     # Spark reads an empty field as null, but in this table it is empty text.
     texts = [field.name for field in table.fields if field.type == "string"]
     return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+
+
+def _with_running_total(lines: DataFrame, name: str, amount: Column) -> DataFrame:
+    """Add the sum of an amount over each file's lines so far, taken block by block."""
+    sums = lines.groupBy("file", "block").agg(F.sum(amount).alias("sum"))
+    up_to_block = F.sum("sum").over(Window.partitionBy("file").orderBy("block"))
+    carried = sums.select("file", "block", (up_to_block - F.col("sum")).alias("carried"))
+    in_block = F.sum(amount).over(Window.partitionBy("file", "block").orderBy("line"))
+    totalled = lines.join(carried, ["file", "block"]).withColumn(name, F.col("carried") + in_block)
+    return totalled.drop("carried")
+
+
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The `record_text` of every record in some files, with its `file` and `record_no` there.
+
+    Nothing is parsed, so no record is lost to a fault. Lines end in LF or CRLF, and a line
+    continues the record before it if the quotes so far are odd. That rule needs only running
+    counts, so even one huge file is read by many tasks.
+    """
+    text = F.col("value")
+    lines = spark.read.text(location, lineSep="\n").select(
+        text,
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.regexp_count(text, F.lit('"')).alias("quotes"),
+    )
+    counted = _with_running_total(checkpointed(lines), "quotes_so_far", F.col("quotes"))
+    starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    numbered = _with_running_total(counted, "record_no", starts_record.cast("int"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["value"]
+    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
+    return numbered.groupBy("file", "record_no").agg(record.alias("record_text"))

@@ -6,13 +6,17 @@ effect. There are no transactions, so a table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schema import WAREHOUSE_TABLES, Table
+from marquee.session import alongside
 from marquee.sources.filesystem import StoragePath
 from marquee.sources.scratch import scratch_folder, staged
 
@@ -51,6 +55,11 @@ class Warehouse:
         """Like `read`, for a table that comes into being with its first write."""
         return self.read(table) if self.exists(table) else self.empty(table)
 
+    def stream(self, table: Table) -> DataFrame:
+        """The table as a stream of its files. A rewritten folder's rows arrive once more."""
+        files = self.spark.readStream.schema(table.ddl).parquet(self.path(table))
+        return files.select(*table.columns)
+
     def empty(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
         return self.spark.range(0, numPartitions=1).selectExpr(*nulls)
@@ -162,24 +171,43 @@ class Warehouse:
 class WorkingCopy(Warehouse):
     """A private copy of a warehouse, on which jobs can be tried out.
 
-    Tables are read from the origin until a job first changes them; only then are they copied.
+    Tables are read from the origin until a job first changes them, and only those are copied.
     The origin is never written to.
     """
 
     def __init__(self, spark: SparkSession, origin: str, root: str | None = None):
         super().__init__(spark, root or scratch_folder(spark))
         self.origin = Warehouse(spark, origin)
+        self._copying: dict[Table, Future] = {}
+
+    @contextmanager
+    def copying_ahead(self, *tables: Table) -> Iterator[WorkingCopy]:
+        """Copy tables that are going to change while the `with` block prepares the changes."""
+        with alongside(self.spark, *(partial(self._copy, table) for table in tables)) as copies:
+            self._copying.update(zip(tables, copies))
+            yield self
 
     def exists(self, table: Table) -> bool:
-        return super().exists(table) or self.origin.exists(table)
+        return self._is_own(table) or self.origin.exists(table)
 
     def read(self, table: Table) -> DataFrame:
-        return super().read(table) if super().exists(table) else self.origin.read(table)
+        return super().read(table) if self._is_own(table) else self.origin.read(table)
 
-    def _before_change(self, table: Table) -> None:
+    def stream(self, table: Table) -> DataFrame:
+        return super().stream(table) if self._is_own(table) else self.origin.stream(table)
+
+    def _is_own(self, table: Table) -> bool:
+        return table not in self._copying and super().exists(table)
+
+    def _copy(self, table: Table) -> None:
         if not super().exists(table) and self.origin.exists(table):
             self.overwrite(table, self.origin.read(table))
 
+    def _before_change(self, table: Table) -> None:
+        if table in self._copying:
+            self._copying.pop(table).result()
+        self._copy(table)
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse without tables that lasts until the application ends."""

@@ -114,6 +114,6 @@ def replay_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The review table after the landed responses have been streamed into it."""
-    warehouse = WorkingCopy(spark, root)
-    replay(stream_reviews, warehouse, API_RESPONSES)
+    with WorkingCopy(spark, root).copying_ahead(REVIEWS) as warehouse:
+        replay(stream_reviews, warehouse, API_RESPONSES)
     return warehouse.read(REVIEWS)
