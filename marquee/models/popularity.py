@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -46,13 +46,28 @@ def _weekday_effects(history: DataFrame) -> Column:
 
 def _with_trend(levels: DataFrame) -> DataFrame:
     """Add each day's recent `slope`, the `doubt` in it, and the day's `gap` below that line."""
-    recent, day, level = _days_around(1 - _TREND_DAYS, 0), F.unix_date("day"), F.col("level")
-    spread = F.regr_sxx(level, day).over(recent) + _SLOPE_DAMPING
-    slope = F.regr_sxy(level, day).over(recent) / spread
-    on_line = F.avg(level).over(recent) + slope * (day - F.avg(day).over(recent))
-    return levels.withColumns(
-        {"slope": slope, "doubt": _SLOPE_DAMPING / spread, "gap": on_line - level}
-    )
+    recent = _days_around(1 - _TREND_DAYS, 0)
+    day, level = F.unix_date("day").cast("double"), F.col("level")
+    terms = {"n": F.lit(1), "x": day, "y": level, "xx": day * day, "xy": day * level}
+    summed = levels.withColumns({name: F.sum(term).over(recent) for name, term in terms.items()})
+
+    n, x, y, xx, xy = map(F.col, terms)
+    spread = xx - x * x / n + _SLOPE_DAMPING
+    slope = (xy - x * y / n) / spread
+    gap = y / n + slope * (day - x / n) - level
+    trend = {"slope": slope, "doubt": _SLOPE_DAMPING / spread, "gap": gap}
+    return summed.withColumns(trend).drop(*terms)
+
+
+def _least_squares(examples: DataFrame, inputs: Sequence[Column], target: Column) -> Column:
+    """The weighted sum of the inputs that fits the target best, or 0 without examples.
+
+    One aggregate gives the normal equations, whose size depends only on the number of inputs.
+    """
+    products = [F.sum(a * b) for a in inputs for b in (*inputs, target)]
+    sums = np.nan_to_num(np.array(examples.agg(*products).first(), float)).reshape(len(inputs), -1)
+    weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)
+    return sum(float(weight) * value for weight, value in zip(weights, inputs))
 
 
 def forecast(history: DataFrame, origin: date, days: int) -> DataFrame:
@@ -67,20 +82,14 @@ def forecast(history: DataFrame, origin: date, days: int) -> DataFrame:
     states = _with_trend(history.withColumn("level", F.log("value") - effects[F.weekday("day")]))
     inputs = [ahead * F.col("slope"), ahead * F.col("doubt"), ahead.cast("double"), F.col("gap")]
 
-    horizons = range(1, days + 1)
-    later = F.array(*(F.max(level).over(_days_around(n, n)) for n in horizons))
-    outcomes = states.withColumn("later", later).withColumn("ahead", F.explode(F.lit([*horizons])))
-    examples = outcomes.select(
-        array_to_vector(F.array(*inputs)).alias("features"),
-        (F.element_at("later", ahead) - level).alias("label"),
-    ).dropna(subset="label")
-
-    change = F.lit(0.0)
-    if not examples.select("label").isEmpty():
-        model = LinearRegression(fitIntercept=False, regParam=1e-6, solver="normal").fit(examples)
-        change = sum(float(weight) * value for weight, value in zip(model.coefficients, inputs))
+    outcome = F.struct(F.col("day").alias("later_day"), level.alias("later_level"))
+    outcomes = states.withColumn("later", F.collect_list(outcome).over(_days_around(1, days)))
+    examples = outcomes.select("*", F.inline("later"))
+    examples = examples.withColumn("ahead", F.datediff("later_day", "day"))
+    change = _least_squares(examples, inputs, F.col("later_level") - level)
 
-    future = states.where(F.col("day") == origin).withColumn("ahead", F.explode(F.lit([*horizons])))
+    horizons = F.explode(F.sequence(F.lit(1), F.lit(days)))
+    future = states.where(F.col("day") == origin).withColumn("ahead", horizons)
     forecast_date = F.date_add("day", ahead)
     logarithm = level + change + effects[F.weekday(forecast_date)]
     bounded = F.greatest(F.least(logarithm, F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
@@ -121,7 +130,8 @@ def cluster_popularity_curves(spark: SparkSession, root: str, clusters: int = 3)
 
     logarithms = F.array(F.log("change_2"), F.log("change_3"))
     points = curves.withColumn("features", array_to_vector(logarithms))
-    model = KMeans(k=clusters, seed=1).fit(points)
+    # Unlike the block solver, this one copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=1, solver="row").fit(points)
     numbers = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()]))
     cluster = F.lit(numbers.tolist())[F.col("prediction")]
     return model.transform(points).select(*curves.columns, cluster.alias("cluster"))

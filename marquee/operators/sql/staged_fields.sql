@@ -44,11 +44,14 @@ SELECT * EXCLUDE (field, definition), position <= key_fields AS is_key,
             THEN nullif(unpadded, '') ELSE unpadded END AS value,
        length(rtrim(value, ' '))::INTEGER AS text_length,
        value IS NULL OR CASE type
-           WHEN 'int' THEN value ~ '-?\d+' AND TRY_CAST(value AS INTEGER) IS NOT NULL
-           WHEN 'bigint' THEN value ~ '-?\d+' AND TRY_CAST(value AS BIGINT) IS NOT NULL
-           WHEN 'double' THEN value ~ '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?'
+           WHEN 'int' THEN regexp_full_match(value, '-?\d+')
+                           AND TRY_CAST(value AS INTEGER) IS NOT NULL
+           WHEN 'bigint' THEN regexp_full_match(value, '-?\d+')
+                              AND TRY_CAST(value AS BIGINT) IS NOT NULL
+           WHEN 'double' THEN regexp_full_match(value, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?')
                               AND isfinite(TRY_CAST(value AS DOUBLE)) IS TRUE
            WHEN 'boolean' THEN lower(value) IN ('true', 'false')
-           WHEN 'date' THEN value ~ '\d{4}-\d\d-\d\d' AND TRY_CAST(value AS DATE) IS NOT NULL
+           WHEN 'date' THEN regexp_full_match(value, '\d{4}-\d\d-\d\d')
+                            AND TRY_CAST(value AS DATE) IS NOT NULL
            ELSE TRUE END AS converts
 FROM fields

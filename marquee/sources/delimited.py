@@ -13,9 +13,10 @@ from marquee.sources.scratch import checkpointed
 RECORDS_PER_FILE = 250_000
 
 # Spark's defaults would escape with backslashes, end a record at any line break, rewrite CRLF
-# inside a field and let stray quotes pass.
+# inside a field, swallow a NUL before a quote and let stray quotes pass.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "unescapedQuoteHandling": "RAISE_ERROR",

@@ -31,6 +31,11 @@ def _folder_column(table: Table) -> str | None:
     return _BUCKET if table.bucket_by else table.partition_by
 
 
+def _folders(rows: DataFrame, column: str) -> set[date | int]:
+    """The days, months or buckets that the rows lie in."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
 class Warehouse:
     """The tables under one root. Each is `<root>/<name>.parquet`, a folder or a single file."""
 
@@ -100,19 +105,7 @@ class Warehouse:
         Partitions named in `clear` are replaced even if no row lies in them.
         """
         self._before_change(table)
-        if not clear:
-            self._write(table, rows, "overwrite", only_touched=True)
-            return
-        rows = rows.select(*table.columns).persist()
-        try:
-            filled = {row[0] for row in rows.select(table.partition_by).distinct().collect()}
-            if filled:
-                self._write(table, rows, "overwrite", only_touched=True)
-        finally:
-            rows.unpersist()
-        for value in set(clear) - filled:
-            folder = f"{self.path(table)}/{table.partition_by}={value}"
-            self.empty(table).drop(table.partition_by).write.parquet(folder, mode="overwrite")
+        self._replace_folders(table, self._with_folder(table, rows), clear)
 
     def merge(self, table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Put the rows in the place of all stored rows that match one on `on`, by default the key.
@@ -127,18 +120,17 @@ class Warehouse:
         on, folder = list(on or table.key), _folder_column(table)
         with staged(self._with_folder(table, rows)) as batch:
             stored = self._scan(table)
-            receiving = {row[0] for row in batch.select(folder).distinct().collect()}
+            receiving = _folders(batch, folder)
             if not receiving:
                 return
             if folder in on:
                 stored = stored.where(F.col(folder).isin(receiving))
-            matched = stored.join(batch, on, "left_semi")
-            losing = {row[0] for row in matched.select(folder).distinct().collect()}
+            losing = _folders(stored.join(batch, on, "left_semi"), folder)
             rewritten = F.col(folder).isin(losing)
             if losing:
                 kept = stored.where(rewritten).join(batch, on, "left_anti")
                 merged = kept.unionByName(batch.where(rewritten))
-                self._write(table, merged, "overwrite", only_touched=True)
+                self._replace_folders(table, merged, clear=losing - receiving)
             if receiving - losing:
                 self._write(table, batch.where(~rewritten), "append")
 
@@ -157,6 +149,19 @@ class Warehouse:
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         return typed.withColumn(_BUCKET, F.pmod(F.hash(*table.bucket_by), buckets))
 
+    def _replace_folders(self, table: Table, rows: DataFrame, clear: Collection[date | int]) -> None:
+        """Swap in the folders that the rows lie in, and empty the others named in `clear`."""
+        folder, emptied = _folder_column(table), set()
+        try:
+            if clear:
+                emptied = set(clear) - _folders(rows.persist(), folder)
+            self._write(table, rows, "overwrite", only_touched=True)
+        finally:
+            rows.unpersist()
+        for value in emptied:
+            nothing = self.empty(table).drop(folder)
+            nothing.write.parquet(f"{self.path(table)}/{folder}={value}", mode="overwrite")
+
     def _write(self, table: Table, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
         """Write the rows. With `only_touched`, old folders stay until the new ones are complete."""
         folder = _folder_column(table)

@@ -42,6 +42,7 @@ CHOICES = {
     "double": [0.0, 1.5, 7.0, 10.0, 12.25],
     "boolean": [True, False],
 }
+REGIONS = ["GB", "GB", "US", "FR", "NZ", "nz", "KE\n", None]
 BAD_BODIES = [
     None,
     "",
@@ -66,7 +67,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return chance.choice(CHOICES.get(field.name) or CHOICES[field.type])
 
     def stored(table: Table, attempts: int) -> list[dict]:
-        rows = ({f.name: value(f, f.name not in table.key) for f in table.fields} for _ in range(attempts))
+        rows = (
+            {field.name: value(field, field.name not in table.key) for field in table.fields}
+            for _ in range(attempts)
+        )
         return list({tuple(row[name] for name in table.key): row for row in rows}.values())
 
     def incoming(field: Field) -> object:
@@ -74,8 +78,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
         picked, luck = value(field), chance.random()
         if field.type == "date":
             return chance.choice(["", "2019", None]) if luck < 0.3 or not picked else f"{picked}"
+        if field.width and luck < 0.06:
+            return "🎬" * (field.width + (luck < 0.03))
         if field.width and picked is not None and luck < 0.12:
-            return "🎬" * (field.width + (luck < 0.03)) if luck < 0.06 else picked + " " * field.width
+            return picked + " " * field.width
         return picked
 
     def entry(table: Table, **renamed: str) -> dict:
@@ -125,7 +131,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             endpoint,
             day,
             None if is_listing or endpoint == "genre_list" else chance.choice([None, *MOVIES]),
-            chance.choice(["GB", "GB", "US", "FR", "NZ", "nz", "KE\n", None]) if is_listing else None,
+            chance.choice(REGIONS) if is_listing else None,
             "en-US",
             chance.choice([1, 1, 1, 3]),
             midnight + delay,

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marquee.session import session_builder
+from marquee.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
@@ -14,9 +16,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, which never repay the optimising compiler.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
@@ -32,3 +33,14 @@ def spark() -> SparkSession:
 def tables(tmp_path) -> Callable[..., str]:
     """Writes the given rows as input tables, and returns their folder."""
     return lambda **rows: write_tables(tmp_path / "tables", **rows)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """A warehouse that has no tables yet."""
+    return Warehouse(spark, tmp_path / "warehouse")

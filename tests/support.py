@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schema import API_RESPONSES, CONTENT_TABLES, STAGED_RECORDS, Table
 
 INPUT_TABLES = (*CONTENT_TABLES, API_RESPONSES, STAGED_RECORDS)
 
+DAY = date(2019, 6, 30)
+MIDNIGHT = datetime(2019, 6, 30, tzinfo=timezone.utc)
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -38,6 +43,32 @@ def as_arrow(table: Table, rows: Iterable[tuple | dict]) -> pa.Table:
     return pa.Table.from_pylist(named, columns)
 
 
+def frame(spark: SparkSession, table: Table, rows: Iterable[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(as_arrow(table, rows))
+
+
+def response(number: int, endpoint: str, body: dict | str | None, **envelope: object) -> dict:
+    """A landed response. Unless told otherwise, it was fetched `number` seconds into DAY."""
+    return {
+        "response_id": number,
+        "endpoint": endpoint,
+        "fetch_date": DAY,
+        "language": "en-US",
+        "page": 1,
+        "fetched_at": MIDNIGHT + timedelta(seconds=number),
+        "body": json.dumps(body) if isinstance(body, dict) else body,
+        **envelope,
+    }
+
+
+def listing(number: int, *entries: dict, **envelope: object) -> dict:
+    return response(number, "now_playing", {"results": entries}, **{"country_code": "GB"} | envelope)
+
+
+def files_in(folder: str) -> set[Path]:
+    return {file.relative_to(folder) for file in Path(folder).rglob("part-*")}
+
+
 def write_tables(folder: Path, **rows: Iterable[tuple | dict]) -> str:
     """Write all input tables into a folder, empty unless their rows are given."""
     assert set(rows) <= {table.name for table in INPUT_TABLES}
@@ -70,9 +101,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result as sorted tuples, with timestamps in UTC."""
-    return _tuples((frame.select(*columns) if columns else frame).toArrow())
+    return _tuples((result.select(*columns) if columns else result).toArrow())
 
 
 def _same(left: object, right: object) -> bool:
@@ -81,7 +112,7 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_same_table(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Check that a result has the statement's columns, types and rows. Returns their number."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -92,7 +123,7 @@ def assert_same_table(frame: DataFrame, connection: duckdb.DuckDBPyConnection, s
 
         return [(field.name, kind(field.type)) for field in table.schema]
 
-    actual, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()
+    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
     assert columns(actual) == columns(expected), (columns(actual), columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
