@@ -7,8 +7,9 @@ WITH expected AS (
     FROM tracked_country_list
 ),
 absent AS (
-    SELECT *, now_playing_date
-              - row_number() OVER (PARTITION BY country_id ORDER BY now_playing_date)::INTEGER AS gap
+    SELECT *,
+           now_playing_date
+           - row_number() OVER (PARTITION BY country_id ORDER BY now_playing_date)::INTEGER AS gap
     FROM expected ANTI JOIN now_playing USING (country_id, now_playing_date)
 )
 SELECT country_id, min(now_playing_date) AS gap_start, country_code,

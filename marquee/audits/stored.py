@@ -9,6 +9,7 @@ from marquee import schema
 from marquee.functions.text import text_width
 from marquee.operators.columns import any_of, union_all
 from marquee.operators.listings import missing_movie_ids
+from marquee.operators.skew import splittable
 from marquee.schema import MOVIE, NOW_PLAYING, TRACKED_COUNTRY_LIST, Table
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -114,7 +115,7 @@ def duplicate_movies(spark: SparkSession, root: str) -> DataFrame:
     groups = movies.groupBy("imdb_id").agg(
         F.min(F.struct("movie_id", "title")).alias("kept"), F.count("*").alias("group_size")
     )
-    return movies.join(groups.where(F.col("group_size") > 1), "imdb_id").select(
+    return movies.join(splittable(groups.where("group_size > 1")), "imdb_id").select(
         "movie_id",
         "imdb_id",
         F.col("kept.movie_id").alias("keep_movie_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.audits import landed, staged, stored
+from marquee.bookkeeping import BOOKKEEPING_TABLES
 from marquee.models import genre as genre_model
 from marquee.models import holdover, recommendations
 from marquee.models import popularity as popularity_models
@@ -34,6 +35,7 @@ from marquee.reports import (
     production,
     reviews,
 )
+from marquee.schema import WAREHOUSE_TABLES
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming import fetcher as fetcher_streams
 from marquee.streaming import loads as load_streams
@@ -41,8 +43,8 @@ from marquee.streaming import monthly as monthly_stream
 
 
 def sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
-    """Run a Spark SQL query in which the warehouse tables go by their names."""
-    Warehouse(spark, root).register_views()
+    """Run a Spark SQL query in which all tables, quarantine included, go by their names."""
+    Warehouse(spark, root).register_views(WAREHOUSE_TABLES + BOOKKEEPING_TABLES)
     return spark.sql(statement)
 
 

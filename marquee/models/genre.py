@@ -4,45 +4,66 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import samples
+from marquee.operators.ranking import best_per
 from marquee.schema import GENRE, MOVIE
+from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
-# Words are hashed into this many features, so the model's size depends on the genres alone.
-_FEATURES = 1 << 15
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The G statistic that chance exceeds once in a hundred times.
+_SIGNIFICANT = 6.63
+
+
+def _with_words(movies: DataFrame) -> DataFrame:
+    """One row per distinct `word` of each overview."""
+    words = F.regexp_extract_all(F.lower("overview"), F.lit(_WORD), 0)
+    return movies.withColumn("word", F.explode(F.array_distinct(words)))
+
+
+def genre_keywords(examples: DataFrame) -> DataFrame:
+    """The words that a genre's overviews use clearly more than chance would have them.
+
+    `weight` is the logarithm of how much more.
+    """
+    count = F.col("count")
+    uses = checkpointed(_with_words(examples).groupBy("word", "genre_id").count())
+    of_word = uses.groupBy("word").agg(F.sum(count).alias("of_word"))
+    of_genre = uses.groupBy("genre_id").agg(F.sum(count).alias("of_genre"))
+    expected = F.col("of_word") / uses.select(F.sum(count)).scalar() * F.col("of_genre")
+    surprise = 2 * (count * F.log(count / expected) - (count - expected))
+
+    compared = uses.join(of_word, "word").join(of_genre, "genre_id")
+    keywords = compared.where((count > expected) & (surprise > _SIGNIFICANT))
+    return keywords.select("word", "genre_id", F.log((count + 1) / (expected + 1)).alias("weight"))
+
 
 def suggest_genres(examples: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add a `predicted_genre_id` to movies, by naive Bayes on the words of their `overview`.
+    """Add a `predicted_genre_id` to movies, by naive Bayes on the keywords in their `overview`.
 
-    A movie without words gets the most frequent genre. Without examples, no movie gets one.
+    Other words are ignored, because their noise would drown the few that tell. A movie without
+    keywords gets the most frequent genre. Without examples, no movie gets one.
 
     Args:
         examples: An `overview` and a `genre_id` for every genre of every movie to learn from.
     """
-    if examples.isEmpty():
+    sizes = examples.groupBy("genre_id").agg(F.count("*").alias("size"))
+    usual = sizes.orderBy(F.desc("size"), "genre_id").first()
+    if usual is None:
         return movies.withColumn("predicted_genre_id", F.lit(None).cast("bigint"))
 
-    text = F.lower(F.coalesce("overview", F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    stages = [
-        StringIndexer(inputCol="genre_id", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.1),
-    ]
-    genres, hashing, bayes = Pipeline(stages=stages).fit(examples.withColumn("words", words)).stages
-
-    scored = bayes.transform(hashing.transform(movies.withColumn("words", words)))
-    names = IndexToString(inputCol="prediction", outputCol="genre", labels=genres.labelsArray[0])
-    predicted = F.col("genre").cast("bigint").alias("predicted_genre_id")
-    return names.transform(scored).select(*movies.columns, predicted)
+    hints = _with_words(movies).join(genre_keywords(examples), "word")
+    evidence = hints.groupBy("movie_id", "genre_id").agg(F.sum("weight").alias("weight"))
+    lead_over_usual = F.col("weight") + F.log(F.col("size") / usual.size)
+    likelier = evidence.join(sizes, "genre_id").where(lead_over_usual > 0)
+    best = best_per(likelier, ["movie_id"], lead_over_usual, "genre_id")
+
+    predicted = F.coalesce("genre_id", F.lit(usual.genre_id)).alias("predicted_genre_id")
+    return movies.join(best, "movie_id", "left").select(*movies.columns, predicted)
 
 
 def predict_movie_genre(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.network.contraction import movie_circles
 from marquee.operators.ranking import number_rows, top_places
+from marquee.operators.skew import splittable
 from marquee.schema import MOVIE, REVIEWS
 from marquee.sources.scratch import Scratch, checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -27,12 +28,13 @@ def _circle_charts(pairs: DataFrame) -> DataFrame:
     """
     with Scratch(pairs.sparkSession) as scratch:
         own_and_all = F.array(F.struct("circle"), F.struct(F.lit(None).alias("circle")))
-        movies = movie_circles(pairs, "author", scratch).withColumn("circle", F.explode(own_and_all))
-        numbered = number_rows(movies, ["circle", F.desc("people"), "movie_id"], "number")
+        movies = movie_circles(pairs, "author", scratch)
+        entries = movies.withColumn("circle", F.explode(own_and_all))
+        numbered = number_rows(entries, ["circle", F.desc("people"), "movie_id"], "number")
     circles = numbered.groupBy("circle").agg(
         F.min("number").alias("first"), F.sum("people").alias("reviews")
     )
-    return numbered.join(circles, "circle").select(
+    return numbered.join(splittable(circles), "circle").select(
         "circle",
         "movie_id",
         (F.col("number") - F.col("first") + 1).alias("position"),

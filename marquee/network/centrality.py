@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.columns import union_all
 from marquee.operators.credits import credit_links
+from marquee.operators.skew import splittable
 from marquee.schema import CREW, MOVIE_CAST
 from marquee.sources.scratch import Scratch, checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -30,7 +31,8 @@ def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:
             if ring.isEmpty():
                 break
             movies = links.join(ring, "person_id", "left_semi").select("movie_id").distinct()
-            people = links.join(movies, "movie_id", "left_semi").select("person_id").distinct()
+            credits = links.join(splittable(movies), "movie_id", "left_semi")
+            people = credits.select("person_id").distinct()
             # A neighbour of this ring who was reached before lies in it or in the one inside it.
             reached = people.join(union_all(rings[-2:]), "person_id", "left_anti")
         everyone = links.select("person_id").distinct()
@@ -65,11 +67,13 @@ def influence_scores(links: DataFrame, damping: float = 0.85, tolerance: float =
     with Scratch(links.sparkSession) as scratch:
         links = scratch.save(links)
         people = links.groupBy("person_id").agg(F.count("*").alias("movie_count"))
-        people = people.withColumns({"score": F.lit(1.0), "change": F.lit(0.0)})
+        # Scores come out nearly in proportion to people's movies, which makes a good first guess.
+        guess = base + damping * F.col("movie_count") / people.select(F.avg("movie_count")).scalar()
+        people = splittable(people.withColumns({"score": guess, "change": F.lit(0.0)}))
         for momentum, step in _chebyshev_steps(damping):
             given = links.join(people, "person_id").groupBy("movie_id")
             shares = given.agg(F.avg(score / F.col("movie_count")).alias("share"))
-            taken = links.join(shares, "movie_id").groupBy("person_id")
+            taken = links.join(splittable(shares), "movie_id").groupBy("person_id")
             due = taken.agg((base + damping * F.sum("share")).alias("due"))
             people = scratch.save(people.join(due, "person_id"))
 

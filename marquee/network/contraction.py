@@ -4,11 +4,13 @@ Links between people and movies are never expanded into pairs of people. Each pe
 in one of their movies, their *home*, and each of their links becomes an edge from that home to
 the linked movie. The graph thus has no more edges than there are links, and every pass, which is
 a few joins and aggregates, leaves a much smaller one to the next.
+
+A pass's *merges* are a table that gives some of the `node`s the name of a `target`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,116 +18,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import best_per
+from marquee.operators.skew import splittable
 from marquee.sources.scratch import Scratch
 
 # Circles are settled when a pass merges fewer groups than this share of the first pass's merges.
-_SETTLED_SHARE = 0.02
+_SETTLED_SHARE = 0.05
 
 
-def movie_graph(links: DataFrame, homes: DataFrame, person: str) -> DataFrame:
-    """Weighted edges from `node` to `neighbour`, in both directions, with loops."""
-    placed = links.join(homes, person)
-    ends = [("home", "movie_id"), ("movie_id", "home")]
-    edges = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends)
-    directed = placed.select(F.inline(F.array(*edges)))
-    return directed.groupBy("node", "neighbour").agg(F.count("*").alias("weight"))
-
-
-def regrouped(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace each `node` in a column by the `target` that it was merged into, if any."""
-    lookup = merges.select(F.col("node").alias(column), F.col("target").alias("merged_into"))
-    joined = rows.join(lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
-
-
-def _contract(
-    edges: DataFrame,
-    choose: Callable[[DataFrame, int], DataFrame],
-    scratch: Scratch,
-    settled_share: float = 0.0,
-) -> DataFrame:
-    """Apply the merges that `choose` picks in each pass. Returns each merged node's last target."""
-    passes: list[DataFrame] = []
-    enough = 0.0
-    while True:
-        edges = scratch.save(edges)
-        merges = scratch.save(choose(edges, len(passes)))
-        count = merges.count()
-        if count or not passes:
-            passes.append(merges)
-        if count <= enough:
-            break
-        enough = enough or settled_share * count
-        merged = regrouped(regrouped(edges, "node", merges), "neighbour", merges)
-        edges = merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-
-    # From the last pass backwards, so that the large early tables are each joined only once.
-    outcome = passes.pop()
-    for merges in reversed(passes):
-        untouched = outcome.join(merges, "node", "left_anti")
-        outcome = scratch.save(regrouped(merges, "target", outcome).unionByName(untouched))
-    return outcome
-
-
-def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Merges that leave one group per connected component.
-
-    Each task links up the nodes of its own slice of the edges. A node then takes the name of
-    whichever node linked with it, in any slice, comes first in a shuffled order. That includes
-    all its neighbours, so with a new order in every pass a constant share of the nodes is
-    expected to vanish, and even a long chain needs only logarithmically many passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+def regrouped(rows: DataFrame, column: str, *passes: DataFrame) -> DataFrame:
+    """Replace each node in a column by the name that it has after the passes."""
+    for merges in passes:
+        lookup = merges.select(F.col("node").alias(column), F.col("target").alias("merged_into"))
+        joined = rows.join(lookup, column, "left")
+        rows = joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
+    return rows
+
+
+def _with_merged_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    return regrouped(regrouped(edges, "node", merges), "neighbour", merges)
+
+
+def _link_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node in each task's slice of the edges, the first node that is linked with it there.
+
+    Nodes take their `turn` in an order that the seed shuffles.
     """
 
-    def link_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Nested, so that it is shipped to executors whole and they need not have this package.
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if not parts:
             return
         rows = pd.concat(parts)
-        names = rows[["node", "neighbour"]].to_numpy().ravel()
         turns, seen_at, ends = np.unique(
             rows[["node_turn", "neighbour_turn"]].to_numpy(), return_index=True, return_inverse=True
         )
-        ends, first = ends.reshape(-1, 2), np.arange(len(turns))
+        nodes = rows[["node", "neighbour"]].to_numpy().ravel()[seen_at]
+        ends, first = ends.reshape(-1, 2), np.arange(len(nodes))
+        # Point the later end of each edge at the earlier, then shorten the chains of pointers.
         while len(ends := ends[ends[:, 0] != ends[:, 1]]):
             np.minimum.at(first, ends.max(axis=1), ends.min(axis=1))
             while (first != first[first]).any():
                 first = first[first]
             ends = first[ends]
-        nodes = names[seen_at]
         yield pd.DataFrame({"node": nodes, "target": nodes[first], "turn": turns[first]})
 
-    def choose(graph: DataFrame, pass_no: int) -> DataFrame:
-        # On one 64-bit value this hash is a permutation, so no two nodes get the same turn.
-        turns = {f"{end}_turn": F.xxhash64(F.lit(pass_no), end) for end in ("node", "neighbour")}
-        between = graph.where("node < neighbour").drop("weight").withColumns(turns)
-        linked = between.mapInPandas(link_slice, "node bigint, target bigint, turn bigint")
-        moving = linked.where("node != target").groupBy("node")
-        return moving.agg(F.min_by("target", "turn").alias("target"))
+    # For a given seed this hash is a permutation of 64-bit values, so no two nodes share a turn.
+    turns = {f"{end}_turn": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
+    return edges.withColumns(turns).mapInPandas(link, "node bigint, target bigint, turn bigint")
 
-    return _contract(edges, choose, scratch)
 
+def merge_connected(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Passes that leave one name per connected component of edges from `node` to `neighbour`.
 
-def merge_close_knit(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Merges that leave groups with many more edges inside them than chance would give.
+    A node takes the name of the first node that any task found linked with it, which includes
+    all its neighbours. With a new order in every pass a constant share of the nodes is expected
+    to vanish, so even a long chain needs only logarithmically many passes (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
+    """
+    passes: list[DataFrame] = []
+    while True:
+        edges = scratch.save(edges.where("node != neighbour").distinct())
+        if edges.isEmpty():
+            return passes
+        moving = _link_within_tasks(edges, seed=len(passes)).where("node != target")
+        merges = moving.groupBy("node").agg(F.min_by("target", "turn").alias("target"))
+        passes.append(scratch.save(merges))
+        edges = _with_merged_ends(edges, passes[-1])
+
+
+def _best_merges(edges: DataFrame, total_weight: int) -> DataFrame:
+    """Each group joins the neighbour that gains most modularity, if that one is the larger.
 
-    Each group picks the neighbour that gains most modularity, and joins it if that neighbour is
-    larger and stays put itself. A group with edges everywhere gains little from any one of them,
-    so a hub does not swallow the graph.
+    A group with edges everywhere gains little from any one of them, so no hub swallows the graph.
     """
+    sizes = splittable(edges.groupBy("node").agg(F.sum("weight").cast("double").alias("size")))
+    between = edges.where("node != neighbour").withColumnRenamed("neighbour", "target")
+    sized = between.join(sizes, "node").join(sizes.toDF("target", "target_size"), "target")
+    gain = F.col("weight") - F.col("size") * F.col("target_size") / total_weight
+    best = best_per(sized.where(gain > 0), ["node"], gain, "target")
+    return best.where("(target_size, target) > (size, node)").select("node", "target")
+
+
+def merge_close_knit(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Passes that leave groups with many more edges inside them than chance would give."""
 
-    def choose(graph: DataFrame, _pass_no: int) -> DataFrame:
-        sizes = graph.groupBy("node").agg(F.sum("weight").cast("double").alias("size"))
-        total = graph.select(F.sum("weight")).scalar()
-        between = graph.where("node != neighbour").withColumnRenamed("neighbour", "target")
-        sized = between.join(sizes, "node").join(sizes.toDF("target", "target_size"), "target")
-        gain = F.col("weight") - F.col("size") * F.col("target_size") / total
-        best = best_per(sized.where(gain > 0), ["node"], gain, "target")
-        upwards = best.where("(target_size, target) > (size, node)").select("node", "target")
-        wishes = scratch.save(upwards)
-        return wishes.join(wishes.select(F.col("node").alias("target")), "target", "left_anti")
+    def summed(rows: DataFrame) -> DataFrame:
+        return scratch.save(rows.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
-    return _contract(edges, choose, scratch, _SETTLED_SHARE)
+    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+    edges = summed(edges.selectExpr(both_ways, "1 AS weight"))
+    total_weight = edges.agg(F.sum("weight")).first()[0]
+    passes: list[DataFrame] = []
+    counts: list[int] = []
+    while True:
+        passes.append(scratch.save(_best_merges(edges, total_weight)))
+        counts.append(passes[-1].count())
+        if counts[-1] <= _SETTLED_SHARE * counts[0]:
+            return passes
+        edges = summed(_with_merged_ends(edges, passes[-1]))
+
+
+def movie_graph(links: DataFrame, homes: DataFrame, person: str) -> DataFrame:
+    """An edge for each link, from its person's `home` to its movie."""
+    return links.join(splittable(homes), person).selectExpr("home AS node", "movie_id AS neighbour")
 
 
 def movie_circles(links: DataFrame, person: str, scratch: Scratch) -> DataFrame:
@@ -134,5 +130,5 @@ def movie_circles(links: DataFrame, person: str, scratch: Scratch) -> DataFrame:
     # A person's smallest movie says most about where they belong.
     smallest = F.min(F.struct("people", "movie_id"))["movie_id"].alias("home")
     homes = links.join(sizes, "movie_id").groupBy(person).agg(smallest)
-    merges = merge_close_knit(movie_graph(links, homes, person), scratch)
-    return regrouped(sizes.withColumn("circle", F.col("movie_id")), "circle", merges)
+    passes = merge_close_knit(movie_graph(links, homes, person), scratch)
+    return regrouped(sizes.withColumn("circle", F.col("movie_id")), "circle", *passes)

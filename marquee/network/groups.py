@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.network.contraction import merge_connected, movie_circles, movie_graph, regrouped
 from marquee.operators.credits import credit_links
+from marquee.operators.skew import splittable
 from marquee.schema import CREW, MOVIE_CAST
 from marquee.sources.scratch import Scratch, checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ def _named_by_least_person(people: DataFrame, group: str, kind: str) -> DataFram
     groups = people.groupBy(group).agg(
         F.min("person_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
-    return people.join(groups, group).drop(group)
+    return people.join(splittable(groups), group).drop(group)
 
 
 def connected_people(links: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def connected_people(links: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         links = scratch.save(links)
         homes = links.groupBy("person_id").agg(F.min("movie_id").alias("home"))
-        merges = merge_connected(movie_graph(links, homes, "person_id"), scratch)
-        people = checkpointed(regrouped(homes, "home", merges))
+        passes = merge_connected(movie_graph(links, homes, "person_id"), scratch)
+        people = checkpointed(regrouped(homes, "home", *passes))
     return _named_by_least_person(people, "home", "component")
 
 

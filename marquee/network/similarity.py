@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.credits import credit_links
-from marquee.operators.skew import spread_join
+from marquee.operators.skew import splittable, spread_join
 from marquee.schema import CREW, MOVIE, MOVIE_CAST
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def _rank_by_rarity(links: DataFrame) -> DataFrame:
     Links of people with one movie can join no two movies, and are left out.
     """
     frequencies = links.groupBy("person_id").agg(F.count("*").alias("frequency"))
-    rated = checkpointed(links.join(frequencies, "person_id"))
+    rated = checkpointed(links.join(splittable(frequencies), "person_id"))
     # A movie has one row per distinct frequency here, not one per person.
     movie = Window.partitionBy("movie_id")
     tiers = rated.groupBy("movie_id", "frequency").count().withColumns(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import year_month
 from marquee.operators.entries import fitting_rows, winning_rows
 from marquee.schema import NOW_PLAYING
-from marquee.sources.service import LISTING_FEED, LISTINGS
+from marquee.sources.service import LISTINGS, LISTING_FEED
 
 
 def of_tracked_countries(answers: DataFrame, countries: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from marquee.operators.columns import any_of, with_costly_columns
 from marquee.operators.ranking import best_per
 from marquee.operators.skew import spread_for_parsing
 from marquee.schema import LISTING
-from marquee.sources.service import ENDPOINTS, LISTINGS, Endpoint
+from marquee.sources.service import ENDPOINTS, LISTINGS, REQUEST_KEY, Endpoint
 
 # What a response can be the latest of: its request, all requests about its movie, its endpoint,
 # or just its own copies.
-PER_REQUEST = ("endpoint", "fetch_date", "movie_id", "country_code", "page")
+PER_REQUEST = REQUEST_KEY
 PER_MOVIE = ("endpoint", "movie_id")
 PER_ENDPOINT = ("endpoint",)
 PER_RESPONSE = ("response_id",)

@@ -1,8 +1,8 @@
-"""Spreading work that is far heavier than its input suggests.
+"""Keeping tasks balanced where adaptive execution alone would not.
 
-Adaptive execution splits a partition whose input is large. It does not notice one whose input is
-small and whose work is huge, as when a movie's thousands of reviews meet its thousands of
-snapshots, or when a compact file holds a great deal of text to parse.
+Adaptive execution splits a join partition whose input is large, if it can get at it. It does not
+notice one whose input is small and whose work is huge, as when a movie's thousands of reviews
+meet its thousands of snapshots, or when a compact file holds a great deal of text to parse.
 """
 
 from __future__ import annotations
@@ -37,6 +37,15 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _MEGABYTE < size < cores * _ROW_GROUP_BYTES // 2 else rows
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """A per-key summary, made ready to be joined back to rows among which a key may be hot.
+
+    Spark would run such a join in the summary's own partitions, and cannot split those. Hiding
+    the partitioning costs one more shuffle of the summary, and lets a hot key's rows be split.
+    """
+    return summary.coalesce(shuffle_partitions(summary.sparkSession))
+
+
 def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have many rows, each with the number of `lanes` to deal them into."""
     most_lanes = 4 * shuffle_partitions(rows.sparkSession)

@@ -15,7 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.bookkeeping import QUARANTINED_RECORDS, VERIFIED_RECORDS
 from marquee.operators.ranking import best_per, number_rows
+from marquee.operators.skew import splittable
 from marquee.operators.staging import (
     file_verdicts,
     inspect_records,
@@ -23,7 +25,7 @@ from marquee.operators.staging import (
     with_typed_columns,
 )
 from marquee.plans.reviews import upsert_reviews
-from marquee.schema import GENRE, NOW_PLAYING, REVIEWS, STAGED_RECORDS, Field, Table
+from marquee.schema import GENRE, NOW_PLAYING, REVIEWS, STAGED_RECORDS, Table
 from marquee.session import alongside, concurrently
 from marquee.sources.delimited import read_records
 from marquee.sources.layouts import (
@@ -40,19 +42,9 @@ from marquee.sources.layouts import (
 from marquee.sources.scratch import Scratch, checkpointed, staged
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
-QUARANTINED_RECORDS = Table(
-    "quarantined_records", (*STAGED_RECORDS.fields, Field("fault", "string")), key=("record_id",)
-)
-
 _FILE = ["file_id", "target_table"]
 
 
-def verified_table(layout: Layout) -> Table:
-    """The staging table for the typed rows of a layout's accepted files."""
-    origin = (field for field in STAGED_RECORDS.fields if field.name != "record_text")
-    return Table(f"verified_{layout.table.name}", (*origin, *layout.table.fields), ("record_id",))
-
-
 def stage_files(
     warehouse: Warehouse,
     location: str,
@@ -66,7 +58,7 @@ def stage_files(
     last_id = warehouse.read_or_empty(STAGED_RECORDS).agg(F.max("record_id")).first()[0] or 0
     numbered = number_rows(read_records(warehouse.spark, location), ["file", "record_no"], "number")
     records = numbered.withColumn("record_id", F.col("number") + last_id)
-    files = records.groupBy("file").agg(F.min("record_id").alias("file_id"))
+    files = splittable(records.groupBy("file").agg(F.min("record_id").alias("file_id")))
     labels = {"target_table": target_table, "load_date": load_date, "country_id": country_id}
     labelled = files.withColumns({name: F.lit(value) for name, value in labels.items()})
     warehouse.append(STAGED_RECORDS, records.join(labelled, "file"))
@@ -176,7 +168,7 @@ def verify_staged_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         def pass_on(layout: Layout) -> None:
             own = inspected.where(F.col("layout") == LAYOUTS.index(layout))
             accepted = own.join(refused, _FILE, "left_anti")
-            warehouse.overwrite(verified_table(layout), with_typed_columns(accepted, layout))
+            warehouse.overwrite(VERIFIED_RECORDS[layout], with_typed_columns(accepted, layout))
 
         concurrently(
             warehouse.spark,

@@ -17,6 +17,7 @@ from marquee.schema import (
     REVIEWS,
 )
 from marquee.sources.delimited import read_files, with_record_text, write_files
+from marquee.sources.filesystem import claim_output
 from marquee.sources.landing import land_responses, read_landed
 from marquee.sources.layouts import REVIEW_FILE, Layout
 from marquee.sources.scratch import scratch_folder
@@ -71,7 +72,7 @@ def movie_documents(warehouse: Warehouse) -> DataFrame:
 
 def export_movie_documents(warehouse: Warehouse, folder: str) -> str:
     """Write one JSON document per movie, in the place of earlier ones. Returns where they are."""
-    location = f"{folder}/movie_documents"
+    location = claim_output(warehouse.spark, folder, "movie_documents")
     movie_documents(warehouse).write.json(location, mode="overwrite", ignoreNullFields=False)
     return location
 

@@ -9,22 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import samples
+from marquee.bookkeeping import UNANSWERED_LISTINGS
 from marquee.operators.listings import latest_genre_sets, listed_snapshots, unanswered_countries
 from marquee.operators.responses import answers_from, fetch_dates
 from marquee.plans.quarantine import verified_answers
-from marquee.schema import API_RESPONSES, GENRE, NOW_PLAYING, TRACKED_COUNTRY_LIST, Field, Table
+from marquee.schema import API_RESPONSES, GENRE, NOW_PLAYING, TRACKED_COUNTRY_LIST
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
-from marquee.sources.service import LISTING_FEED, LISTINGS
+from marquee.sources.service import LISTINGS, LISTING_FEED
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
-UNANSWERED_LISTINGS = Table(
-    "unanswered_listings",
-    (Field("fetch_date", "date"), Field("country_id", "bigint"), Field("country_code", "string")),
-    key=("fetch_date", "country_id"),
-    partition_by="fetch_date",
-)
-
 
 def report_unanswered(warehouse: Warehouse, answers: DataFrame, days: Collection[date]) -> None:
     """Record which tracked countries were loaded without a good listing on those days."""

@@ -9,35 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.bookkeeping import BAD_RESPONSES, UNFIT_ENTRIES
 from marquee.operators.entries import unfit_entries
 from marquee.operators.responses import PER_REQUEST, bad, decode, good, screen
-from marquee.schema import API_RESPONSES, Field, Table
+from marquee.schema import API_RESPONSES
 from marquee.session import alongside
 from marquee.sources.scratch import staged
 from marquee.sources.service import FEEDS, Feed
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
-BAD_RESPONSES = Table(
-    "quarantined_responses",
-    (*API_RESPONSES.fields, Field("reason", "string")),
-    key=("response_id",),
-    partition_by="fetch_date",
-)
-
-UNFIT_ENTRIES = Table(
-    "quarantined_entries",
-    (
-        Field("response_id", "bigint"),
-        Field("target_table", "string"),
-        Field("entry_no", "int"),
-        Field("reason", "string"),
-        Field("fetch_date", "date"),
-        Field("entry", "string"),
-    ),
-    key=("response_id", "target_table", "entry_no"),
-    partition_by="fetch_date",
-)
-
 
 @contextmanager
 def verified_answers(

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.bookkeeping import CREDITS_WORKLIST
 from marquee.operators.columns import union_all
 from marquee.operators.entries import winning_rows
 from marquee.operators.requests import movie_requests, with_parameters
 from marquee.operators.responses import PER_MOVIE, answers_from
-from marquee.plans.worklists import FETCH_WORKLIST, current_language
+from marquee.plans.worklists import current_language
 from marquee.schema import API_RESPONSES, CREW, MOVIE, MOVIE_CAST, Table
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.service import CAST_FEED, CREDITS, CREW_FEED
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
-CREDITS_WORKLIST = replace(FETCH_WORKLIST, name="credits_worklist", partition_by=None)
-
 # The columns in which the text None can only mean null. A title can really be None.
 _NONE_MEANS_NULL = ("overview", "homepage", "imdb_id", "status", "tagline")
 

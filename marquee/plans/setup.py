@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import samples
 from marquee.audits.inventory import column_profile
+from marquee.bookkeeping import BOOKKEEPING_TABLES
 from marquee.operators.columns import union_all
 from marquee.plans.lookups import load_genre_lookup, named_countries, set_language, track_countries
 from marquee.schema import (
@@ -59,11 +60,12 @@ def initialize(
     Raises:
         WarehouseExistsError: If a table is there already, unless `reset` allows emptying it.
     """
-    existing = [table.name for table in WAREHOUSE_TABLES if warehouse.exists(table)]
+    existing = set(filter(warehouse.exists, WAREHOUSE_TABLES + BOOKKEEPING_TABLES))
     if existing and not reset:
-        raise WarehouseExistsError(f"{warehouse.root} already holds {', '.join(existing)}")
+        names = ", ".join(sorted(table.name for table in existing))
+        raise WarehouseExistsError(f"{warehouse.root} already holds {names}")
 
-    create_tables(warehouse, WAREHOUSE_TABLES)
+    create_tables(warehouse, existing.union(WAREHOUSE_TABLES))
     countries = named_countries(warehouse.spark, DEFAULT_COUNTRIES)
     concurrently(
         warehouse.spark,
@@ -96,7 +98,9 @@ def import_tables(warehouse: Warehouse, source: str) -> DataFrame:
         *copies,
     )
     profile, _ = concurrently(
-        spark, lambda: checkpointed(column_profile(warehouse)), warehouse.register_views
+        spark,
+        lambda: checkpointed(column_profile(warehouse)),
+        lambda: warehouse.register_views(WAREHOUSE_TABLES),
     )
     differing = [f"{row.table_name}.{row.column_name}" for row in expected - set(profile.collect())]
     if differing:

@@ -8,47 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import samples
+from marquee.bookkeeping import FETCH_WORKLIST, RETRY_WORKLIST
 from marquee.functions.json import parse_object
 from marquee.operators.listings import missing_movie_ids
 from marquee.operators.ranking import number_rows
 from marquee.operators.requests import daily_requests
 from marquee.operators.responses import PER_REQUEST, RECENCY, decode, latest_attempts
-from marquee.schema import (
-    API_RESPONSES,
-    CURRENT_LANGUAGE,
-    MOVIE,
-    NOW_PLAYING,
-    TRACKED_COUNTRY_LIST,
-    Field,
-    Table,
-)
+from marquee.schema import API_RESPONSES, CURRENT_LANGUAGE, MOVIE, NOW_PLAYING, TRACKED_COUNTRY_LIST
 from marquee.sources.service import DEFAULT_LANGUAGE, REQUESTS_PER_SECOND
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
-# Each endpoint has a folder, so the missing-movie and review worklists can be served apart.
-FETCH_WORKLIST = Table(
-    "fetch_worklist",
-    (
-        Field("request", "string"),
-        Field("endpoint", "string"),
-        Field("movie_id", "bigint"),
-        Field("country_code", "string"),
-    ),
-    key=("request",),
-    partition_by="endpoint",
-)
-
-RETRY_WORKLIST = Table(
-    "retry_worklist",
-    (
-        *(field for field in API_RESPONSES.fields if field.name in PER_REQUEST),
-        Field("attempts", "bigint"),
-        Field("last_attempt_at", "timestamp"),
-        Field("last_status", "bigint"),
-    ),
-    key=PER_REQUEST,
-)
-
 
 def current_language(warehouse: Warehouse) -> str:
     """The language to make requests in: the one that was set last."""

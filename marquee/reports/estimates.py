@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import year_month
+from marquee.operators.skew import splittable
 from marquee.reports.scope import COUNTRY_DAY, of_stored_movies, tracked_snapshots
 from marquee.schema import REVIEWS
 from marquee.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def approx_reviewer_reach(spark: SparkSession, root: str) -> DataFrame:
     signed = warehouse.read(REVIEWS).where(F.col("author").isNotNull())
     # Hashed first, because the sketch would ignore an author whose name is empty.
     sketch = F.hll_sketch_agg(F.xxhash64("author"), _REGISTER_BITS).alias("sketch")
-    movies = of_stored_movies(signed.groupBy("movie_id").agg(sketch), warehouse)
+    movies = splittable(of_stored_movies(signed.groupBy("movie_id").agg(sketch), warehouse))
     playing = tracked_snapshots(warehouse).join(movies, "movie_id").groupBy(*COUNTRY_DAY)
     return playing.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
 

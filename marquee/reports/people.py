@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee import samples
 from marquee.operators.columns import union_all
 from marquee.operators.credits import credit_links, director_credits
-from marquee.operators.skew import spread_join
+from marquee.operators.skew import splittable, spread_join
 from marquee.schema import CREW, MOVIE, MOVIE_CAST, NOW_PLAYING, REVIEWS
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def director_scorecard(spark: SparkSession, root: str) -> DataFrame:
     directed = credit_links(director_credits(warehouse.read(CREW)))
     movies = directed.join(warehouse.read(MOVIE).select("movie_id", "budget"), "movie_id")
 
-    reviews = warehouse.read(REVIEWS).groupBy("movie_id").count()
+    reviews = splittable(warehouse.read(REVIEWS).groupBy("movie_id").count())
     work = movies.join(reviews, "movie_id", "left").groupBy("person_id").agg(
         F.count("*").alias("movie_count"),
         F.sum(F.when(F.col("budget") > 0, F.col("budget"))).alias("total_budget"),
@@ -81,16 +81,16 @@ def actor_director_pairs(spark: SparkSession, root: str) -> DataFrame:
     warehouse = Warehouse(spark, root)
     roles = credit_links(warehouse.read(MOVIE_CAST)).withColumnRenamed("person_id", "actor_id")
     regulars = roles.groupBy("actor_id").count().where(F.col("count") > 1)
-    roles = checkpointed(roles.join(regulars, "actor_id", "left_semi"))
+    roles = checkpointed(roles.join(splittable(regulars), "actor_id", "left_semi"))
 
     directors = credit_links(director_credits(warehouse.read(CREW)))
     releases = warehouse.read(MOVIE).select("movie_id", "release_date")
-    sized = releases.join(roles.groupBy("movie_id").count(), "movie_id")
+    sized = splittable(releases.join(roles.groupBy("movie_id").count(), "movie_id"))
     directed = directors.withColumnRenamed("person_id", "director_id").join(sized, "movie_id")
     largest = directed.groupBy("director_id").agg(
         F.max(F.struct("count", "movie_id", "release_date")).alias("largest")
     )
-    others = directed.join(largest, "director_id").where("movie_id != largest.movie_id")
+    others = directed.join(splittable(largest), "director_id").where("movie_id != largest.movie_id")
 
     met = spread_join(roles, others, ["movie_id"], deal_by=["actor_id"])
     pairs = met.where("actor_id != director_id").groupBy(

@@ -6,7 +6,6 @@ plays. One review id can stand under several movies, and then counts once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,48 +14,56 @@ from pyspark.sql import functions as F
 from marquee.operators.ranking import top_ranks
 from marquee.operators.skew import hot_key_lanes, spread_join
 from marquee.reports.scope import COUNTRY_DAY, of_stored_movies, tracked_snapshots
-from marquee.schema import REVIEWS
+from marquee.schema import REVIEWS, TRACKED_COUNTRY_LIST
+from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
 
-def count_author_reviews(reviews: DataFrame, showings: DataFrame, per: Sequence[str]) -> DataFrame:
-    """The exact `review_count` of each author over the movies of each group of showings.
+def count_author_reviews(reviews: DataFrame, places: DataFrame) -> DataFrame:
+    """The exact `review_count` of each author over the movies in each place.
 
-    A distinct count over reviews times showings would shuffle every such pair. But nearly all
+    A distinct count over reviews times places would shuffle every such pair. But nearly all
     review ids stand under one movie, and those can be counted per movie first and then summed.
     Only the ids that stand under several movies are carried through the join one by one.
+
+    Args:
+        places: Distinct rows of a `movie_id` and the columns that say where it played.
     """
-    copies = reviews.groupBy("author", "review_id").agg(
+    per = [column for column in places.columns if column != "movie_id"]
+    # As a struct, an id without an author joins like any other.
+    identified = reviews.select("movie_id", F.struct("author", "review_id").alias("id"))
+    copies = identified.groupBy("id").agg(
         F.count("*").alias("movies"), F.min("movie_id").alias("movie_id")
     )
-    single = copies.where(F.col("movies") == 1).groupBy("movie_id", "author").count()
-    several = copies.where(F.col("movies") > 1).select(F.struct("author", "review_id").alias("id"))
-    identified = reviews.select("*", F.struct("author", "review_id").alias("id"))
-    shared = identified.join(several, "id", "left_semi").select("movie_id", "author", "review_id")
+    shared_id = F.when(F.col("movies") > 1, F.col("id")).alias("id")
+    tallies = checkpointed(copies.groupBy("movie_id", "id.author", shared_id).count())
+    single = tallies.where("id IS NULL").drop("id")
+    shared = identified.join(tallies.where("id IS NOT NULL"), "id", "left_semi")
 
-    places = showings.select("movie_id", *per).distinct()
     lanes = hot_key_lanes(reviews, ["movie_id"])
 
     def in_each_place(rows: DataFrame) -> DataFrame:
         return spread_join(rows, places, ["movie_id"], rows.columns, lanes).drop("movie_id")
 
-    counted_once = in_each_place(shared).distinct().select("author", *per, F.lit(1).alias("count"))
-    parts = in_each_place(single).unionByName(counted_once)
+    once = in_each_place(shared).distinct().select("id.author", *per, F.lit(1).alias("count"))
+    parts = in_each_place(single).unionByName(once)
     return parts.groupBy("author", *per).agg(F.sum("count").alias("review_count"))
 
 
-def _review_counts(
-    warehouse: Warehouse, per: Sequence[str], country: str | None, day: date | None = None
-) -> DataFrame:
-    reviews = of_stored_movies(warehouse.read(REVIEWS), warehouse)
-    return count_author_reviews(reviews, tracked_snapshots(warehouse, country, day), per)
+def _daily_counts(warehouse: Warehouse, country: str | None, day: date | None) -> DataFrame:
+    places = tracked_snapshots(warehouse, country, day).select("movie_id", *COUNTRY_DAY)
+    # Snapshots are distinct already, and spared a shuffle, unless two countries share a code.
+    codes = warehouse.read(TRACKED_COUNTRY_LIST).groupBy("country_code").count()
+    if not codes.where("count > 1").isEmpty():
+        places = places.distinct()
+    return count_author_reviews(warehouse.read(REVIEWS), of_stored_movies(places, warehouse))
 
 
 def review_authors(
     spark: SparkSession, root: str, country: str | None = None, day: date | None = None
 ) -> DataFrame:
     """How many reviews each author has written of the movies playing per country and day."""
-    counts = _review_counts(Warehouse(spark, root), COUNTRY_DAY, country, day)
+    counts = _daily_counts(Warehouse(spark, root), country, day)
     ordered = counts.orderBy(F.desc("review_count"), "country_code")
     return ordered.withColumnRenamed("review_count", "count_country_reviews")
 
@@ -69,7 +76,7 @@ def top_review_authors(
     day: date | None = None,
 ) -> DataFrame:
     """The authors with most reviews per country and day. Tied authors share a rank."""
-    counts = _review_counts(Warehouse(spark, root), COUNTRY_DAY, country, day)
+    counts = _daily_counts(Warehouse(spark, root), country, day)
     leaders = top_ranks(counts, COUNTRY_DAY, "review_count", top, "author_rank")
     count = F.col("review_count").alias("count_country_reviews")
     return leaders.select(*COUNTRY_DAY, "author", count, "author_rank")
@@ -79,6 +86,8 @@ def top_review_authors_overall(
     spark: SparkSession, root: str, top: int = 10, country: str | None = None
 ) -> DataFrame:
     """The authors with most reviews of all the movies that have ever played in each country."""
-    counts = _review_counts(Warehouse(spark, root), ["country_code"], country)
+    warehouse = Warehouse(spark, root)
+    places = tracked_snapshots(warehouse, country).select("movie_id", "country_code").distinct()
+    counts = count_author_reviews(warehouse.read(REVIEWS), of_stored_movies(places, warehouse))
     leaders = top_ranks(counts, ["country_code"], "review_count", top, "author_rank")
     return leaders.select("country_code", "author", "review_count", "author_rank")

@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per country and day, which is far more than the default of 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Stream state is kept on disk, so it need not fit in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One daily run or stream batch generates more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column doubles the time it takes to build a plan.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.records import format_record
+from marquee.sources.filesystem import claim_output
 from marquee.sources.layouts import Layout
 from marquee.sources.scratch import checkpointed
 
@@ -36,7 +37,7 @@ def write_files(rows: DataFrame, layout: Layout, folder: str) -> str:
     Returns:
         The folder that holds the files.
     """
-    location = f"{folder}/{layout.table.name}"
+    location = claim_output(rows.sparkSession, folder, layout.table.name)
     writer = with_record_text(rows, layout).select("record_text").write.mode("overwrite")
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(location)
     return location

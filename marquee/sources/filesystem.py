@@ -32,3 +32,16 @@ class StoragePath:
 
     def remove_at_exit(self) -> None:
         self._filesystem.deleteOnExit(self._path)
+
+
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The location `<folder>/<name>`, for an export that replaces its own earlier output.
+
+    Raises:
+        FileExistsError: If something is there that no export has put there.
+    """
+    location, claim = f"{folder}/{name}", StoragePath(spark, f"{folder}/_exports/{name}")
+    if StoragePath(spark, location).exists() and not claim.exists():
+        raise FileExistsError(f"{location} exists and is not an earlier export")
+    claim.make_folder()
+    return location

@@ -11,6 +11,9 @@ from marquee.schema import Table
 DEFAULT_LANGUAGE = "en-US"
 REQUESTS_PER_SECOND = 4
 
+# Responses that are equal in these columns, nulls included, are attempts at one request.
+REQUEST_KEY = ("endpoint", "fetch_date", "movie_id", "country_code", "page")
+
 
 @dataclass(frozen=True)
 class Endpoint:

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.schema import WAREHOUSE_TABLES, Table
+from marquee.schema import Table
 from marquee.session import alongside
 from marquee.sources.filesystem import StoragePath
 from marquee.sources.scratch import scratch_folder, staged
@@ -26,13 +26,15 @@ DEFAULT_BUCKETS = 8
 
 _BUCKET = "bucket"
 
+# What a folder of a table stands for: a day, a month or a bucket.
+FolderValue = date | int
+
 
 def _folder_column(table: Table) -> str | None:
     return _BUCKET if table.bucket_by else table.partition_by
 
 
-def _folders(rows: DataFrame, column: str) -> set[date | int]:
-    """The days, months or buckets that the rows lie in."""
+def _folders(rows: DataFrame, column: str) -> set[FolderValue]:
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
@@ -69,7 +71,7 @@ class Warehouse:
         nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
         return self.spark.range(0, numPartitions=1).selectExpr(*nulls)
 
-    def register_views(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
+    def register_views(self, tables: Iterable[Table]) -> None:
         """Make those of the tables that exist available to `spark.sql` under their names."""
         for table in filter(self.exists, tables):
             self.read(table).createOrReplaceTempView(table.name)
@@ -84,7 +86,7 @@ class Warehouse:
         self._write(table, self._with_folder(table, rows), "append")
 
     def insert_new(
-        self, table: Table, rows: DataFrame, partitions: Collection[date | int] | None = None
+        self, table: Table, rows: DataFrame, partitions: Collection[FolderValue] | None = None
     ) -> None:
         """Add those rows whose key is not stored yet.
 
@@ -98,7 +100,7 @@ class Warehouse:
         self.append(table, rows)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, clear: Collection[date | int] = ()
+        self, table: Table, rows: DataFrame, clear: Collection[FolderValue] = ()
     ) -> None:
         """Replace the partitions that the rows lie in, and leave the others alone.
 
@@ -149,7 +151,7 @@ class Warehouse:
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         return typed.withColumn(_BUCKET, F.pmod(F.hash(*table.bucket_by), buckets))
 
-    def _replace_folders(self, table: Table, rows: DataFrame, clear: Collection[date | int]) -> None:
+    def _replace_folders(self, table: Table, rows: DataFrame, clear: Collection[FolderValue]) -> None:
         """Swap in the folders that the rows lie in, and empty the others named in `clear`."""
         folder, emptied = _folder_column(table), set()
         try:
@@ -210,7 +212,8 @@ class WorkingCopy(Warehouse):
 
     def _before_change(self, table: Table) -> None:
         if table in self._copying:
-            self._copying.pop(table).result()
+            self._copying[table].result()
+            del self._copying[table]
         self._copy(table)
 
 

@@ -13,64 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marquee.bookkeeping import (
+    FETCH_HEALTH,
+    FETCH_LOG,
+    NEW_MOVIE_REQUESTS,
+    PAIRING_LOG,
+    READY_MOVIES,
+)
 from marquee.functions.dates import HOUR, period_number, period_start, utc_date
 from marquee.operators.entries import fitting_rows
 from marquee.operators.listings import of_tracked_countries
 from marquee.operators.requests import movie_requests
 from marquee.operators.responses import decode, good
 from marquee.operators.skew import spread_join
-from marquee.schema import API_RESPONSES, MOVIE, TRACKED_COUNTRY_LIST, Field, Table
+from marquee.schema import API_RESPONSES, MOVIE, TRACKED_COUNTRY_LIST, Table
 from marquee.sources.scratch import staged
-from marquee.sources.service import CREDITS, DETAILS, LISTING_FEED, LISTINGS, REQUESTS_PER_SECOND
+from marquee.sources.service import CREDITS, DETAILS, LISTINGS, LISTING_FEED, REQUESTS_PER_SECOND
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 from marquee.streaming.runner import replay
 
 # Details and credits belong together if they were fetched at most this many seconds apart.
 PAIRING_SECONDS = 2 * HOUR
 
-NEW_MOVIE_REQUESTS = Table(
-    "new_movie_requests",
-    (Field("movie_id", "bigint"), Field("endpoint", "string"), Field("request_path", "string")),
-    key=("movie_id", "endpoint"),
-)
-
-READY_MOVIES = Table(
-    "ready_movies",
-    (
-        Field("details_response_id", "bigint"),
-        Field("credits_response_id", "bigint"),
-        Field("movie_id", "bigint"),
-        Field("ready_at", "timestamp"),
-        Field("day", "date"),
-    ),
-    key=("details_response_id", "credits_response_id"),
-    partition_by="day",
-)
-
-FETCH_HEALTH = Table(
-    "fetch_health",
-    (
-        Field("hour_start", "timestamp"),
-        Field("responses", "bigint"),
-        Field("bad_responses", "bigint"),
-        Field("peak_per_second", "bigint"),
-        Field("seconds_over_limit", "bigint"),
-        Field("day", "date"),
-    ),
-    key=("hour_start",),
-    partition_by="day",
-)
-
-
-def _response_log(name: str, *fields: Field) -> Table:
-    """A table of the responses that a stream has seen, by the UTC day of their fetching."""
-    own = (Field("response_id", "bigint"), Field("fetched_at", "timestamp"), Field("day", "date"))
-    return Table(name, (*own, *fields), key=("response_id",), partition_by="day")
-
-
-PAIRING_LOG = _response_log("pairing_log", Field("movie_id", "bigint"), Field("endpoint", "string"))
-FETCH_LOG = _response_log("fetch_log", Field("is_bad", "boolean"))
-
 
 def _log_entries(responses: DataFrame, log: Table) -> DataFrame:
     return responses.withColumn("day", utc_date("fetched_at")).select(*log.columns)

@@ -6,52 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marquee.bookkeeping import BAD_RESPONSES, LISTING_LOG, REVIEW_VERSIONS
 from marquee.operators.entries import fitting_rows
 from marquee.operators.listings import listed_snapshots
 from marquee.operators.ranking import best_per
 from marquee.operators.responses import RECENCY, bad, decode, fetch_dates, good, latest, screen
 from marquee.operators.reviews import review_pages
-from marquee.plans.quarantine import BAD_RESPONSES
 from marquee.plans.reviews import upsert_reviews
-from marquee.schema import (
-    API_RESPONSES,
-    MOVIE,
-    NOW_PLAYING,
-    REVIEWS,
-    TRACKED_COUNTRY_LIST,
-    Field,
-    Table,
-)
+from marquee.schema import API_RESPONSES, MOVIE, NOW_PLAYING, REVIEWS, TRACKED_COUNTRY_LIST
 from marquee.session import concurrently
 from marquee.sources.scratch import staged
 from marquee.sources.service import LISTINGS, REVIEW_FEED, REVIEW_PAGES
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 from marquee.streaming.runner import replay
 
-# The good listing responses so far, decoded. A day's snapshots are a function of its folder.
-LISTING_LOG = Table(
-    "listing_log",
-    (
-        *(field for field in API_RESPONSES.fields if field.name != "body"),
-        Field(LISTINGS.name, f"struct<{LISTINGS.members}>"),
-    ),
-    key=("response_id",),
-    partition_by="fetch_date",
-)
-
-# For each streamed review, the response that its stored version came from.
-REVIEW_VERSIONS = Table(
-    "review_versions",
-    (
-        Field("movie_id", "bigint"),
-        Field("review_id", "string"),
-        Field("fetched_at", "timestamp"),
-        Field("response_id", "bigint"),
-    ),
-    key=REVIEWS.key,
-    bucket_by=REVIEWS.key,
-)
-
 
 def stream_listings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Keep the snapshots current, and quarantine bad listing responses.

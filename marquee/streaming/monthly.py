@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marquee.bookkeeping import MONTH_TO_DATE
 from marquee.functions.dates import year_month
 from marquee.operators.listings import with_country_code
-from marquee.schema import MONTHLY_COUNTS, NOW_PLAYING, TRACKED_COUNTRY_LIST, Field
+from marquee.schema import NOW_PLAYING, TRACKED_COUNTRY_LIST
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 from marquee.streaming.runner import replay
 
-MONTH_TO_DATE = replace(
-    MONTHLY_COUNTS,
-    name="month_to_date_movie_count",
-    fields=(*MONTHLY_COUNTS.fields, Field("as_of", "date")),
-)
-
 
 def stream_monthly_counts(
     warehouse: Warehouse, snapshots: DataFrame, close_after: str | None = None
@@ -45,12 +38,12 @@ def stream_monthly_counts(
     counts = events.groupBy(*group).agg(
         F.count_if("is_first").alias("number_of_movies"), F.max("now_playing_date").alias("as_of")
     )
-    named = counts.withColumns({"year_month": year_month("month"), "country": F.col("country_code")})
+    key = {"year_month": year_month("month"), "country": F.col("country_code")}
 
     def update(changed: DataFrame, _batch_id: int) -> None:
         warehouse.merge(MONTH_TO_DATE, changed)
 
-    return named.writeStream.outputMode("update").foreachBatch(update)
+    return counts.withColumns(key).writeStream.outputMode("update").foreachBatch(update)
 
 
 def replay_monthly_counts(spark: SparkSession, root: str) -> DataFrame:

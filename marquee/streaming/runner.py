@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marquee.operators.skew import spread_for_parsing
 from marquee.schema import Table
 from marquee.sources.filesystem import StoragePath
 from marquee.sources.scratch import Scratch
@@ -36,7 +37,7 @@ def replay(job: StreamJob, warehouse: Warehouse, table: Table, deliveries: int =
     with Scratch(spark) as scratch:
         waiting, inbox, checkpoint = (scratch.new_folder() for _ in range(3))
         delivery = F.pmod(F.xxhash64(*table.key), deliveries)
-        rows = warehouse.read(table).withColumn("delivery", delivery)
+        rows = spread_for_parsing(warehouse.read(table)).withColumn("delivery", delivery)
         rows.write.parquet(waiting, partitionBy="delivery")
 
         StoragePath(spark, inbox).make_folder()

@@ -62,7 +62,7 @@ def response(number: int, endpoint: str, body: dict | str | None, **envelope: ob
 
 
 def listing(number: int, *entries: dict, **envelope: object) -> dict:
-    return response(number, "now_playing", {"results": entries}, **{"country_code": "GB"} | envelope)
+    return response(number, "now_playing", {"results": entries}, country_code="GB") | envelope
 
 
 def files_in(folder: str) -> set[Path]:

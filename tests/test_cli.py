@@ -17,7 +17,8 @@ def test_options_are_read_by_their_parameter_types():
     parse = build_parser().parse_args
     options = parse("genre-counts --warehouse w --country all --day 2020-02-29".split())
     assert (options.country, options.day, options.genre) == (None, date(2020, 2, 29), None)
-    assert parse("popularity-after-release --warehouse w --days-after 1 2".split()).days_after == [1, 2]
+    options = parse("popularity-after-release --warehouse w --days-after 1 2".split())
+    assert options.days_after == [1, 2]
     assert parse("initialize --warehouse w --reset".split()).reset
     with pytest.raises(SystemExit):
         parse("run-daily --warehouse w --period last_year".split())

@@ -6,14 +6,12 @@ from datetime import date
 
 import pytest
 
+from marquee.bookkeeping import BAD_RESPONSES, FETCH_WORKLIST, UNANSWERED_LISTINGS, UNFIT_ENTRIES
 from marquee.operators.arrivals import movie_arrivals
 from marquee.operators.responses import good, screen
 from marquee.plans import daily, drill
-from marquee.plans.listings import UNANSWERED_LISTINGS
 from marquee.plans.monthly import rebuild_monthly_counts, store_monthly_counts
-from marquee.plans.quarantine import BAD_RESPONSES, UNFIT_ENTRIES
 from marquee.plans.setup import import_tables
-from marquee.plans.worklists import FETCH_WORKLIST
 from marquee.schema import (
     API_RESPONSES,
     DAILY_TABLES,
@@ -97,7 +95,8 @@ def test_a_day_is_loaded_and_a_second_run_changes_nothing(spark, awkward, wareho
     for _ in range(2):
         daily.run_daily(warehouse, responses, day)
         assert_same_warehouse(warehouse, database)
-        bad = warehouse.read(BAD_RESPONSES).select("response_id", "endpoint", "fetch_date", "reason")
+        quarantined = warehouse.read(BAD_RESPONSES)
+        bad = quarantined.select("response_id", "endpoint", "fetch_date", "reason")
         assert_same_table(bad, database, spec("bad_responses"))
         unfit = warehouse.read(UNFIT_ENTRIES).select(*UNFIT_ENTRIES.key, "reason")
         assert_same_table(unfit, database, spec("unfit_entries"))

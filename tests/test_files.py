@@ -11,6 +11,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from marquee.bookkeeping import QUARANTINED_RECORDS, VERIFIED_RECORDS
 from marquee.functions.records import split_record
 from marquee.functions.text import convert
 from marquee.plans import bulk
@@ -83,6 +84,13 @@ def test_the_movie_export_tells_null_from_empty_text_and_from_its_token(spark, t
     assert rows_of(read_files(spark, MOVIE_FILE, location)) == [(*movie[:5], "", *movie[6:])]
 
 
+def test_an_export_does_not_replace_what_it_did_not_write(spark, tmp_path):
+    (tmp_path / "movie").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        write_files(frame(spark, MOVIE, [(1,)]), MOVIE_FILE, str(tmp_path))
+    assert (tmp_path / "movie").read_text() == "someone else's"
+
+
 def test_files_are_staged_in_order_even_if_records_span_tasks(spark, warehouse, tmp_path):
     records = [as_record([n, "r", "a", 'say\r\n"hi"\n\n' * (n % 40), "u"], "|") for n in range(90)]
     (inbox := tmp_path / "inbox").mkdir()
@@ -108,8 +116,8 @@ def test_one_violation_refuses_a_whole_file(spark, warehouse):
     ]
     verdicts = bulk.verify_staged_files(warehouse, frame(spark, STAGED_RECORDS, records))
     assert rows_of(verdicts.where("accepted"), "file_id") == [(1,)]
-    verified = warehouse.read(bulk.verified_table(GENRE_FILE))
+    verified = warehouse.read(VERIFIED_RECORDS[GENRE_FILE])
     assert rows_of(verified, "movie_id", "genre_id") == [(1, 1), (1, 2)]
-    assert rows_of(warehouse.read(bulk.QUARANTINED_RECORDS), "record_id", "fault") == in_order(
+    assert rows_of(warehouse.read(QUARANTINED_RECORDS), "record_id", "fault") == in_order(
         [(21, "bad_bigint"), (41, "malformed"), *((n, "file_refused") for n in (20, 30, 31, 40))]
     )

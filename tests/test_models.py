@@ -82,9 +82,11 @@ def test_genres_are_learned_from_telling_words(spark, tables):
     def movie(movie_id: int) -> dict:
         words = [*chance.choices(["a", "the", "of", "night"], k=30), *telling[truth[movie_id]]]
         released = date(2019, 5, 31) if movie_id < 200 else chance.choice([None, date(2019, 6, 1)])
-        return {"movie_id": movie_id, "overview": ", ".join(words).upper(), "release_date": released}
+        overview = ", ".join(words).upper()
+        return {"movie_id": movie_id, "overview": overview, "release_date": released}
 
-    root = tables(movie=[*map(movie, truth), (300,), (301, None, "")], genre=list(truth.items())[1:])
+    movies = [*map(movie, truth), (300,), (301, None, "")]
+    root = tables(movie=movies, genre=list(truth.items())[1:])
     assert rows_of(predict_movie_genre(spark, root)) == [
         (0, False, truth[0]),
         *((movie_id, True, truth[movie_id]) for movie_id in range(200, 300)),
@@ -95,7 +97,9 @@ def test_genres_are_learned_from_telling_words(spark, tables):
 
 def test_recommendations_beat_the_most_reviewed_movies(spark, tables):
     chance = random.Random(4)
-    reviewed = {f"a{n}": [30 * (n % 8) + m for m in chance.sample(range(14), 5)] for n in range(240)}
+    reviewed = {
+        f"a{n}": [30 * (n % 8) + movie for movie in chance.sample(range(14), 5)] for n in range(240)
+    }
     reviewed |= {"everything": [m for m in range(240) if m % 30 < 14][3:], "new": [0, 30]}
     root = tables(
         movie=[(movie,) for movie in range(240)],
@@ -110,10 +114,11 @@ def test_recommendations_beat_the_most_reviewed_movies(spark, tables):
 
     assert sorted(offered.pop("everything")) == [0, 1, 2, reviewed["everything"][-1]]
     assert len(offered) == 240 and {len(movies) for movies in offered.values()} == {10}
-    charts = [m for m, _ in Counter(m for seen in reviewed.values() for m in seen[:-1]).most_common()]
+    counts = Counter(movie for seen in reviewed.values() for movie in seen[:-1])
+    charts = [movie for movie, _ in counts.most_common()]
     plain = {a: [movie for movie in charts if movie not in reviewed[a][:-1]][:10] for a in offered}
-    hits, plain_hits = (sum(reviewed[a][-1] in lists[a] for a in lists) for lists in (offered, plain))
-    assert hits > 3 * plain_hits
+    hits = sum(reviewed[author][-1] in offered[author] for author in offered)
+    assert hits > 3 * sum(reviewed[author][-1] in plain[author] for author in offered)
 
 
 def test_models_answer_with_next_to_nothing_to_learn_from(spark, tables):

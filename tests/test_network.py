@@ -67,7 +67,7 @@ def test_separation_is_counted_from_the_least_of_the_busiest_actors(spark, table
 
 
 def test_every_influence_score_is_within_one_percent(spark):
-    movies = {m: people | {0} if m % 2 else people for m, people in random_movies(300, 500, 6).items()}
+    movies = {m: cast | {0} if m % 2 else cast for m, cast in random_movies(300, 500, 6).items()}
     people = sorted(set().union(*movies.values()))
     credited = np.array([[person in cast for cast in movies.values()] for person in people], float)
     walk = (credited / credited.sum(axis=0)) @ (credited.T / credited.sum(axis=1))

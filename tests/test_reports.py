@@ -90,11 +90,15 @@ def test_reports_stay_exact_when_one_movie_has_most_rows(spark, tables):
     root = tables(
         tracked_country_list=[(1, "GB"), (2, "GB"), (3, "US")],
         movie=[(movie,) for movie in range(9)],
-        now_playing=[(m, c, DAY + timedelta(d)) for m in range(9) for c in (1, 2, 3) for d in (0, m + 1)],
+        now_playing=[
+            (m, c, DAY + timedelta(d)) for m in range(9) for c in (1, 2, 3) for d in (0, m + 1)
+        ],
         reviews=[(0, f"r{n}", f"a{n % 700}" if n % 5 else None) for n in range(3_000)]
         + [(1 + n % 9, f"r{n}", f"a{n % 700}" if n % 10 else None) for n in range(0, 4_000, 7)],
         movie_cast=[(m, n, n * (m + 1) % 900) for m in range(9) for n in range(900 // (m + 1))],
-        crew=[(m, f"c{n}", n * (m + 1), *directing) for m in range(9) for n in range(40 // (m + 1))],
+        crew=[
+            (m, f"c{n}", n * (m + 1), *directing) for m in range(9) for n in range(40 // (m + 1))
+        ],
     )
     for report in (reviews.review_authors, people.actor_director_pairs):
         assert assert_same_table(report(spark, root), duck(root), spec(report.__name__)) > 1_000

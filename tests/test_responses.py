@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from marquee.bookkeeping import BAD_RESPONSES, CREDITS_WORKLIST, UNFIT_ENTRIES
 from marquee.operators.entries import incoming_rows, unfit_entries, winning_rows
 from marquee.operators.responses import answers_from, decode
 from marquee.plans.movies import load_production_companies
-from marquee.plans.quarantine import BAD_RESPONSES, UNFIT_ENTRIES
-from marquee.plans.repairs import CREDITS_WORKLIST, repair_missing_credits
+from marquee.plans.repairs import repair_missing_credits
 from marquee.schema import API_RESPONSES, PRODUCTION_COMPANY
 from marquee.sources import service
 from marquee.sources.landing import land_responses, read_landed

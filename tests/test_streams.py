@@ -7,8 +7,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marquee.bookkeeping import BAD_RESPONSES, MONTH_TO_DATE, READY_MOVIES, REVIEW_VERSIONS
 from marquee.plans.drill import CrashingCopy
-from marquee.plans.quarantine import BAD_RESPONSES
 from marquee.schema import API_RESPONSES, NOW_PLAYING, REVIEWS
 from marquee.sources.landing import land_responses, stream_landed
 from marquee.sources.warehouse import WorkingCopy
@@ -53,7 +53,7 @@ def test_a_review_batch_that_crashed_between_its_writes_is_completed(spark, tabl
     crashing = CrashingCopy(spark, root, crash_before=REVIEWS.name)
     with pytest.raises(StreamingQueryException, match="DrillCrash"):
         deliver(loads.stream_reviews, crashing, review_page(2, edited="new"))
-    assert crashing.read(loads.REVIEW_VERSIONS).count() == 1
+    assert crashing.read(REVIEW_VERSIONS).count() == 1
 
     warehouse = WorkingCopy(spark, root, crashing.root)
     deliver(loads.stream_reviews, warehouse, review_page(1, edited="old", late="old"))
@@ -70,14 +70,14 @@ def test_responses_pair_up_once_across_batches_midnight_and_a_crash(spark, table
         return response(number, endpoint, {"id": 1, "cast": []}, movie_id=1, fetched_at=fetched_at)
 
     root, details = tables(), part(1, "details", hours=-1)
-    crashing = CrashingCopy(spark, root, crash_before=fetcher.READY_MOVIES.name)
+    crashing = CrashingCopy(spark, root, crash_before=READY_MOVIES.name)
     with pytest.raises(StreamingQueryException, match="DrillCrash"):
         deliver(fetcher.stream_ready_movies, crashing, details, part(2, "credits", hours=-3))
 
     warehouse = WorkingCopy(spark, root, crashing.root)
     later = part(3, "credits", hours=1), part(4, "credits", hours=1, microseconds=1)
     deliver(fetcher.stream_ready_movies, warehouse, details, *later)
-    pairs = rows_of(warehouse.read(fetcher.READY_MOVIES), *fetcher.READY_MOVIES.key, "ready_at")
+    pairs = rows_of(warehouse.read(READY_MOVIES), *READY_MOVIES.key, "ready_at")
     assert pairs == [(1, 2, details["fetched_at"]), (1, 3, later[0]["fetched_at"])]
 
 
@@ -88,5 +88,5 @@ def test_a_closed_month_ignores_late_snapshots(spark, tables, tmp_path):
         warehouse.append(NOW_PLAYING, frame(spark, NOW_PLAYING, snapshots))
         writer = monthly.stream_monthly_counts(warehouse, warehouse.stream(NOW_PLAYING), "62 days")
         start(writer, str(tmp_path / "checkpoint")).awaitTermination()
-    counts = rows_of(warehouse.read(monthly.MONTH_TO_DATE))
+    counts = rows_of(warehouse.read(MONTH_TO_DATE))
     assert counts == [(201901, "GB", 1, january), (201906, "GB", 1, DAY)]

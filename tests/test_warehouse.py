@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marquee.bookkeeping import FETCH_WORKLIST
 from marquee.plans import lookups, setup
-from marquee.plans.worklists import FETCH_WORKLIST, build_fetch_worklist
+from marquee.plans.worklists import build_fetch_worklist
 from marquee.schema import (
     API_RESPONSES,
     FULL_COUNTRY_LIST,
@@ -39,7 +40,8 @@ def test_a_day_shrinks_and_then_empties_while_others_stay(spark, warehouse):
     untouched = files_in(monday)
 
     warehouse.replace_partitions(NOW_PLAYING, snapshots((2, 1, TUESDAY)), clear=[TUESDAY])
-    assert rows_of(warehouse.read(NOW_PLAYING), *NOW_PLAYING.key) == [(1, 1, MONDAY), (2, 1, TUESDAY)]
+    shrunk = rows_of(warehouse.read(NOW_PLAYING), *NOW_PLAYING.key)
+    assert shrunk == [(1, 1, MONDAY), (2, 1, TUESDAY)]
     warehouse.replace_partitions(NOW_PLAYING, warehouse.empty(NOW_PLAYING), clear=[TUESDAY])
     assert rows_of(warehouse.read(NOW_PLAYING), *NOW_PLAYING.key) == [(1, 1, MONDAY)]
     assert files_in(monday) == untouched
@@ -47,7 +49,7 @@ def test_a_day_shrinks_and_then_empties_while_others_stay(spark, warehouse):
 
 def test_a_failed_replacement_keeps_the_old_day(spark, warehouse):
     warehouse.overwrite(NOW_PLAYING, frame(spark, NOW_PLAYING, [(1, 1, MONDAY)]))
-    failing = warehouse.read(NOW_PLAYING).withColumn("popularity", F.raise_error("x").cast("double"))
+    failing = warehouse.read(NOW_PLAYING).withColumn("popularity", F.raise_error("lost"))
     with pytest.raises(PySparkException):
         warehouse.replace_partitions(NOW_PLAYING, failing)
     assert rows_of(warehouse.read(NOW_PLAYING), *NOW_PLAYING.key) == [(1, 1, MONDAY)]
