@@ -23,6 +23,7 @@ BAD_RESPONSES = Table(
     partition_by="fetch_date",
 )
 
+# Each entry is kept as JSON text, with the movie or country that it was requested for.
 UNFIT_ENTRIES = Table(
     "quarantined_entries",
     (
@@ -31,6 +32,8 @@ UNFIT_ENTRIES = Table(
         Field("entry_no", "int"),
         Field("reason", "string"),
         Field("fetch_date", "date"),
+        Field("movie_id", "bigint"),
+        Field("country_code", "string"),
         Field("entry", "string"),
     ),
     key=("response_id", "target_table", "entry_no"),

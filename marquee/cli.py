@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.commands import COMMANDS
+from marquee.plans.daily import run_daily
 from marquee.schema import API_RESPONSES, NOW_PLAYING, STAGED_RECORDS
 from marquee.session import session_builder
 from marquee.sources.landing import read_landed, stream_landed
@@ -24,7 +26,8 @@ from marquee.sources.scratch import scratch_folder
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 from marquee.streaming.runner import start
 
-_SUPPLIED = ("spark", "root", "warehouse", "responses", "records", "snapshots")
+_INPUTS = {"responses": API_RESPONSES, "records": STAGED_RECORDS, "snapshots": NOW_PLAYING}
+_SUPPLIED = ("spark", "root", "warehouse", *_INPUTS)
 
 
 def _option_settings(hint: Any) -> dict[str, Any]:
@@ -86,37 +89,41 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _raw_input(name: str, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    is_stream = "checkpoint" in options
+    if name != "responses" or not options.landing:
+        return (warehouse.stream if is_stream else warehouse.read)(_INPUTS[name])
+    if is_stream:
+        return stream_landed(warehouse.spark, options.landing)
+    day = options.run_date if options.command is run_daily else None
+    return read_landed(warehouse.spark, options.landing, day)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Call the chosen command, then start its stream or deliver its result."""
-    command, is_dry = options.command, getattr(options, "dry_run", False)
-    is_stream = get_type_hints(command)["return"] is DataStreamWriter
+    is_dry = getattr(options, "dry_run", False)
     warehouse = (WorkingCopy if is_dry else Warehouse)(spark, options.warehouse)
-    from_table = warehouse.stream if is_stream else warehouse.read
-    from_landing = stream_landed if is_stream else read_landed
-
-    def argument(name: str) -> Any:
-        if name == "responses" and options.landing:
-            return from_landing(spark, options.landing)
-        inputs = {"responses": API_RESPONSES, "records": STAGED_RECORDS, "snapshots": NOW_PLAYING}
-        if name in inputs:
-            return from_table(inputs[name])
-        context = {"spark": spark, "root": options.warehouse, "warehouse": warehouse}
-        return context[name] if name in context else getattr(options, name)
-
-    result = command(**{name: argument(name) for name in inspect.signature(command).parameters})
-    if is_stream:
+    known = vars(options) | {"spark": spark, "root": options.warehouse, "warehouse": warehouse}
+    arguments = {
+        name: _raw_input(name, warehouse, options) if name in _INPUTS else known[name]
+        for name in inspect.signature(options.command).parameters
+    }
+    result = options.command(**arguments)
+
+    if isinstance(result, DataStreamWriter):
         # A dry run must not mark input as done for the real stream.
         checkpoint = scratch_folder(spark) if is_dry else options.checkpoint
         start(result, checkpoint, options.every).awaitTermination()
+    elif isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(options.show, truncate=60)
+        result.show(options.show, truncate=60)
     elif result is not None:
         print(result)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("marquee").setLevel(logging.INFO)
     run(session_builder(f"marquee {options.command.__name__}").getOrCreate(), options)

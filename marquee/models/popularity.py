@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee import samples
 from marquee.schema import NOW_PLAYING
+from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
@@ -21,6 +23,8 @@ _TREND_DAYS = 14
 _SLOPE_DAMPING = 10.0
 # The exponential of anything within this is a positive, finite double.
 _LOG_LIMIT = 700.0
+# A single start of k-means now and then settles on a poor split.
+_KMEANS_STARTS = 3
 
 
 def daily_popularity(snapshots: DataFrame) -> DataFrame:
@@ -131,7 +135,9 @@ def cluster_popularity_curves(spark: SparkSession, root: str, clusters: int = 3)
     logarithms = F.array(F.log("change_2"), F.log("change_3"))
     points = curves.withColumn("features", array_to_vector(logarithms))
     # Unlike the block solver, this one copes with fewer distinct points than clusters.
-    model = KMeans(k=clusters, seed=1, solver="row").fit(points)
+    attempts = [KMeans(k=clusters, seed=seed, solver="row") for seed in range(_KMEANS_STARTS)]
+    models = concurrently(spark, *(partial(attempt.fit, points) for attempt in attempts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     numbers = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()]))
     cluster = F.lit(numbers.tolist())[F.col("prediction")]
     return model.transform(points).select(*curves.columns, cluster.alias("cluster"))

@@ -7,19 +7,22 @@ is scored against every movie and no movies are paired, so the work grows with t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.network.contraction import movie_circles
 from marquee.operators.ranking import number_rows, top_places
 from marquee.operators.skew import splittable
 from marquee.schema import MOVIE, REVIEWS
+from marquee.session import shuffle_partitions
 from marquee.sources.scratch import Scratch, checkpointed
 from marquee.sources.warehouse import Warehouse
 
 # Counted as further reviews in every circle, so that a tiny circle is not taken for a sure bet.
 _UNSEEN_REVIEWS = 20
 
+_POSITIONS_PER_TASK = 100_000
+
 
 def _circle_charts(pairs: DataFrame) -> DataFrame:
     """Each movie's `position` and `share` of the reviews in its circle, and in that of all movies.
@@ -42,6 +45,16 @@ def _circle_charts(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _with_positions(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every `position` from 1 to `last`. Long ranges are shared among tasks."""
+    start = F.col("start")
+    starts = F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_TASK))
+    ranges = rows.withColumn("start", F.explode(starts))
+    positions = F.sequence(start, F.least(start + _POSITIONS_PER_TASK - 1, last))
+    spread = ranges.repartition(shuffle_partitions(rows.sparkSession), *ranges.columns)
+    return spread.withColumn("position", F.explode(positions)).drop(start)
+
+
 def recommend(pairs: DataFrame, authors: DataFrame, places: int) -> DataFrame:
     """The best movies for each of some authors among those that they have not reviewed.
 
@@ -55,8 +68,7 @@ def recommend(pairs: DataFrame, authors: DataFrame, places: int) -> DataFrame:
     charts = checkpointed(_circle_charts(pairs))
     own = pairs.join(authors, "author", "left_semi")
     tastes = own.join(charts, "movie_id").groupBy("author", "circle").count()
-    within_reach = F.explode(F.sequence(F.lit(1), F.col("count") + places))
-    offers = tastes.withColumn("position", within_reach).join(charts, ["circle", "position"])
+    offers = _with_positions(tastes, F.col("count") + places).join(charts, ["circle", "position"])
     score = F.max(F.col("count") * F.col("share")).alias("score")
     scored = offers.groupBy("author", "movie_id").agg(score)
     unseen = scored.join(own, ["author", "movie_id"], "left_anti")

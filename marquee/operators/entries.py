@@ -115,11 +115,13 @@ def _suspect_entries(answers: DataFrame, feed: Feed) -> DataFrame:
 
     Spotting such lists within their row spares all other entries the shuffle.
     """
-    marked = answers.withColumn("has_repeats", _has_repeated_key(feed))
-    rows = incoming_rows(marked, feed, "has_repeats").where("has_repeats OR fault IS NOT NULL")
-    return rows.selectExpr(
+    carried = {"has_repeats": _has_repeated_key(feed), "requested_id": F.col("movie_id")}
+    rows = incoming_rows(answers.withColumns(carried), feed, *carried)
+    return rows.where("has_repeats OR fault IS NOT NULL").selectExpr(
         "response_id",
         "fetch_date",
+        "requested_id AS movie_id",
+        "country_code",
         f"'{feed.table.name}' AS target_table",
         "entry_no",
         f"CAST({feed.table.key[-1]} AS string) AS entry_key",

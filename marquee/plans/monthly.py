@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators.listings import count_monthly_movies
 from marquee.schema import MONTHLY_COUNTS, NOW_PLAYING, TRACKED_COUNTRY_LIST
@@ -24,8 +23,8 @@ def store_monthly_counts(
         "current_month": run_date,
     }
     last_day = last_days[period]
-    in_period = F.col("now_playing_date").between(last_day.replace(day=1), last_day)
-    snapshots = warehouse.read(NOW_PLAYING).where(in_period)
+    days = [last_day.replace(day=number) for number in range(1, last_day.day + 1)]
+    snapshots = warehouse.read(NOW_PLAYING, days)
     counts = count_monthly_movies(snapshots, warehouse.read(TRACKED_COUNTRY_LIST))
     month = last_day.year * 100 + last_day.month
     warehouse.replace_partitions(MONTHLY_COUNTS, counts, clear=[month])

@@ -32,7 +32,7 @@ def tracked_snapshots(
     warehouse: Warehouse, country: str | None = None, day: date | None = None
 ) -> DataFrame:
     """The snapshots of tracked countries with their code, optionally of one code or one day."""
-    snapshots = matching(warehouse.read(NOW_PLAYING), now_playing_date=day)
+    snapshots = warehouse.read(NOW_PLAYING, None if day is None else [day])
     countries = matching(warehouse.read(TRACKED_COUNTRY_LIST), country_code=country)
     return with_country_code(snapshots, countries)
 

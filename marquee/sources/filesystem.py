@@ -20,6 +20,17 @@ class StoragePath:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def holds_data_files(self) -> bool:
+        """Whether this is a file, or a folder whose first visible entry is one."""
+        if not self.exists():
+            return False
+        entries = self._filesystem.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                return entry.isFile()
+        return False
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 

@@ -6,6 +6,8 @@ folders that it needs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,15 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     lines.write.options(**_FORMAT).partitionBy(*_FOLDERS).json(folder, mode="append")
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """All responses in a landing folder. A line that is not a response fails the read."""
-    reader = spark.read.schema(API_RESPONSES.ddl).options(**_FORMAT)
-    return _as_responses(reader.json(folder, mode="FAILFAST"))
+def read_landed(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The responses in a landing folder. A line that is not a response fails the read.
+
+    With a `day`, the files of other days are not even listed, and it is an error if nothing at
+    all has landed for it.
+    """
+    location = folder if day is None else f"{folder}/endpoint=*/fetch_date={day}"
+    reader = spark.read.schema(API_RESPONSES.ddl).options(basePath=folder, **_FORMAT)
+    return _as_responses(reader.json(location, mode="FAILFAST"))
 
 
 def stream_landed(spark: SparkSession, folder: str, bytes_per_batch: int = 64 << 30) -> DataFrame:

@@ -6,6 +6,8 @@ effect. There are no transactions, so a table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -26,15 +28,18 @@ DEFAULT_BUCKETS = 8
 
 _BUCKET = "bucket"
 
-# What a folder of a table stands for: a day, a month or a bucket.
-FolderValue = date | int
+_log = logging.getLogger(__name__)
+
+# Some folders of a table, by the days, months or buckets that they stand for.
+Folders = Collection[date | int]
 
 
 def _folder_column(table: Table) -> str | None:
     return _BUCKET if table.bucket_by else table.partition_by
 
 
-def _folders(rows: DataFrame, column: str) -> set[FolderValue]:
+def folders_of(rows: DataFrame, column: str) -> set[date | int]:
+    """The days, months or buckets that the rows lie in."""
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
@@ -54,9 +59,12 @@ class Warehouse:
     def is_same_place(self, other: Warehouse) -> bool:
         return StoragePath(self.spark, self.root).uri == StoragePath(self.spark, other.root).uri
 
-    def read(self, table: Table) -> DataFrame:
-        """The table with its declared types and column order, also when it is empty."""
-        return self._scan(table).select(*table.columns)
+    def read(self, table: Table, partitions: Folders | None = None) -> DataFrame:
+        """The table with its declared types and column order, also when it is empty.
+
+        Naming some `partitions` is like filtering on them, but doesn't even list the others' files.
+        """
+        return self._scan(table, partitions).select(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like `read`, for a table that comes into being with its first write."""
@@ -85,23 +93,16 @@ class Warehouse:
         self._before_change(table)
         self._write(table, self._with_folder(table, rows), "append")
 
-    def insert_new(
-        self, table: Table, rows: DataFrame, partitions: Collection[FolderValue] | None = None
-    ) -> None:
+    def insert_new(self, table: Table, rows: DataFrame, partitions: Folders | None = None) -> None:
         """Add those rows whose key is not stored yet.
 
         If the caller knows which `partitions` the rows lie in, only those are searched.
         """
         if self.exists(table):
-            stored = self.read(table)
-            if partitions is not None:
-                stored = stored.where(F.col(table.partition_by).isin(list(partitions)))
-            rows = rows.join(stored, list(table.key), "left_anti")
+            rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
         self.append(table, rows)
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, clear: Collection[FolderValue] = ()
-    ) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, clear: Folders = ()) -> None:
         """Replace the partitions that the rows lie in, and leave the others alone.
 
         Partitions named in `clear` are replaced even if no row lies in them.
@@ -121,13 +122,11 @@ class Warehouse:
         self._before_change(table)
         on, folder = list(on or table.key), _folder_column(table)
         with staged(self._with_folder(table, rows)) as batch:
-            stored = self._scan(table)
-            receiving = _folders(batch, folder)
+            receiving = folders_of(batch, folder)
             if not receiving:
                 return
-            if folder in on:
-                stored = stored.where(F.col(folder).isin(receiving))
-            losing = _folders(stored.join(batch, on, "left_semi"), folder)
+            stored = self._scan(table, receiving if folder in on else None)
+            losing = folders_of(stored.join(batch, on, "left_semi"), folder)
             rewritten = F.col(folder).isin(losing)
             if losing:
                 kept = stored.where(rewritten).join(batch, on, "left_anti")
@@ -137,11 +136,27 @@ class Warehouse:
                 self._write(table, batch.where(~rewritten), "append")
 
     def _before_change(self, table: Table) -> None:
-        """Called before a change that builds on the table's stored rows."""
+        """Called before every change that builds on the table's stored rows."""
+        if _folder_column(table) and self._is_flat(table):
+            raise ValueError(f"{self.path(table)} lacks its folders; import it before changing it")
+
+    def _is_flat(self, table: Table) -> bool:
+        """Whether the table's rows lie outside any folders, as they do in a database's export."""
+        return StoragePath(self.spark, self.path(table)).holds_data_files()
+
+    def _stored_folders(self, table: Table, values: Folders) -> dict[date | int, str]:
+        named = {value: f"{self.path(table)}/{_folder_column(table)}={value}" for value in values}
+        return {v: path for v, path in named.items() if StoragePath(self.spark, path).exists()}
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table, partitions: Folders | None) -> DataFrame:
         schema = f"{table.ddl}, {_BUCKET} int" if table.bucket_by else table.ddl
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        reader, path = self.spark.read.schema(schema), self.path(table)
+        if partitions is None:
+            return reader.parquet(path)
+        if self._is_flat(table) or not self.exists(table):
+            return reader.parquet(path).where(F.col(table.partition_by).isin(list(partitions)))
+        folders = self._stored_folders(table, partitions).values()
+        return reader.option("basePath", path).parquet(*folders) if folders else self.empty(table)
 
     def _with_folder(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows in the table's declared types, with the bucket of each if it has buckets."""
@@ -151,28 +166,28 @@ class Warehouse:
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         return typed.withColumn(_BUCKET, F.pmod(F.hash(*table.bucket_by), buckets))
 
-    def _replace_folders(self, table: Table, rows: DataFrame, clear: Collection[FolderValue]) -> None:
+    def _replace_folders(self, table: Table, rows: DataFrame, clear: Folders) -> None:
         """Swap in the folders that the rows lie in, and empty the others named in `clear`."""
-        folder, emptied = _folder_column(table), set()
+        folder, stored = _folder_column(table), self._stored_folders(table, clear)
         try:
-            if clear:
-                emptied = set(clear) - _folders(rows.persist(), folder)
+            filled = folders_of(rows.persist(), folder) if stored else set()
             self._write(table, rows, "overwrite", only_touched=True)
         finally:
             rows.unpersist()
-        for value in emptied:
-            nothing = self.empty(table).drop(folder)
-            nothing.write.parquet(f"{self.path(table)}/{folder}={value}", mode="overwrite")
+        for value in stored.keys() - filled:
+            self.empty(table).drop(folder).write.parquet(stored[value], mode="overwrite")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
         """Write the rows. With `only_touched`, old folders stay until the new ones are complete."""
-        folder = _folder_column(table)
+        folder, started = _folder_column(table), time.monotonic()
         if folder:
             # Rebalancing gives a small folder one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", folder).sortWithinPartitions(folder, *table.key)
         scope = "dynamic" if only_touched else "static"
         writer = rows.write.option("partitionOverwriteMode", scope)
         writer.parquet(self.path(table), mode=mode, partitionBy=folder)
+        action = "folder swap" if only_touched else mode
+        _log.info("%s: %s took %.1f s", self.path(table), action, time.monotonic() - started)
 
 
 class WorkingCopy(Warehouse):
@@ -197,11 +212,11 @@ class WorkingCopy(Warehouse):
     def exists(self, table: Table) -> bool:
         return self._is_own(table) or self.origin.exists(table)
 
-    def read(self, table: Table) -> DataFrame:
-        return super().read(table) if self._is_own(table) else self.origin.read(table)
+    def read(self, table: Table, partitions: Folders | None = None) -> DataFrame:
+        return (super() if self._is_own(table) else self.origin).read(table, partitions)
 
     def stream(self, table: Table) -> DataFrame:
-        return super().stream(table) if self._is_own(table) else self.origin.stream(table)
+        return (super() if self._is_own(table) else self.origin).stream(table)
 
     def _is_own(self, table: Table) -> bool:
         return table not in self._copying and super().exists(table)

@@ -7,7 +7,7 @@ touches.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from marquee.operators.skew import spread_join
 from marquee.schema import API_RESPONSES, MOVIE, TRACKED_COUNTRY_LIST, Table
 from marquee.sources.scratch import staged
 from marquee.sources.service import CREDITS, DETAILS, LISTINGS, LISTING_FEED, REQUESTS_PER_SECOND
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, folders_of
 from marquee.streaming.runner import replay
 
 # Details and credits belong together if they were fetched at most this many seconds apart.
@@ -40,10 +40,6 @@ def _log_entries(responses: DataFrame, log: Table) -> DataFrame:
     return responses.withColumn("day", utc_date("fetched_at")).select(*log.columns)
 
 
-def _days(rows: DataFrame) -> set[date]:
-    return {row.day for row in rows.select("day").distinct().collect()}
-
-
 def stream_new_movie_requests(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Request the details and credits of an unknown movie once, as soon as a listing shows it."""
 
@@ -91,10 +87,10 @@ def stream_ready_movies(warehouse: Warehouse, responses: DataFrame) -> DataStrea
 
     def pair(batch: DataFrame, _batch_id: int) -> None:
         with staged(batch.distinct()) as new:
-            days = _days(new)
+            days = folders_of(new, "day")
             nearby = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
             warehouse.insert_new(PAIRING_LOG, new, days)
-            seen = warehouse.read(PAIRING_LOG).where(F.col("day").isin(nearby))
+            seen = warehouse.read(PAIRING_LOG, nearby)
             pairs = pair_responses(new, seen).withColumn("day", utc_date("ready_at"))
             warehouse.insert_new(READY_MOVIES, pairs, nearby)
 
@@ -120,9 +116,9 @@ def stream_fetch_health(warehouse: Warehouse, responses: DataFrame) -> DataStrea
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with staged(batch.distinct()) as new:
-            days = _days(new)
+            days = folders_of(new, "day")
             warehouse.insert_new(FETCH_LOG, new, days)
-        fetches = warehouse.read(FETCH_LOG).where(F.col("day").isin(days))
+        fetches = warehouse.read(FETCH_LOG, days)
         warehouse.replace_partitions(FETCH_HEALTH, hourly_health(fetches))
 
     judged = decode(responses).withColumn("is_bad", F.col("reason").isNotNull())

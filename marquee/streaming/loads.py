@@ -42,7 +42,7 @@ def stream_listings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWri
             return
         # Logging a response twice is harmless, as only each request's latest is ever used.
         warehouse.append(LISTING_LOG, answers)
-        current = latest(warehouse.read(LISTING_LOG).where(F.col("fetch_date").isin(days)))
+        current = latest(warehouse.read(LISTING_LOG, days))
         snapshots = listed_snapshots(current, warehouse.read(TRACKED_COUNTRY_LIST))
         warehouse.replace_partitions(NOW_PLAYING, snapshots, clear=days)
 

@@ -33,9 +33,7 @@ CREATE OR REPLACE TABLE new_genres AS {spec("incoming_genres")};
 DELETE FROM genre WHERE movie_id IN (SELECT movie_id FROM new_genres);
 INSERT INTO genre FROM new_genres;
 
-CREATE OR REPLACE TABLE new_movies AS
-FROM ({spec("incoming_movies")}) SEMI JOIN ({spec("missing_movies")}) USING (movie_id)
-WHERE movie_id IN (SELECT requested_id FROM ({spec("good_responses")}) WHERE endpoint = 'credits');
+CREATE OR REPLACE TABLE new_movies AS {spec("complete_missing_movies")};
 INSERT INTO movie FROM new_movies;
 INSERT INTO added SELECT movie_id, getvariable('day') FROM new_movies;
 INSERT INTO production_company FROM ({spec("incoming_companies")})
@@ -48,20 +46,6 @@ SEMI JOIN new_movies USING (movie_id) ANTI JOIN crew USING (movie_id, credit_id)
 CREATE OR REPLACE TABLE reviews AS {spec("refreshed_reviews")};
 """
 
-INVENTORY = """
-SELECT movie_id, movie_id IN (SELECT movie_id FROM movie) AS is_stored, title,
-       (SELECT count(*) FROM now_playing WHERE movie_id = m.movie_id) AS snapshot_rows,
-       (SELECT count(*) FROM genre WHERE movie_id = m.movie_id) AS genre_rows,
-       (SELECT count(*) FROM production_company WHERE movie_id = m.movie_id) AS company_rows,
-       (SELECT count(*) FROM movie_cast WHERE movie_id = m.movie_id) AS cast_rows,
-       (SELECT count(*) FROM crew WHERE movie_id = m.movie_id) AS crew_rows,
-       (SELECT count(*) FROM reviews WHERE movie_id = m.movie_id) AS review_rows,
-       (SELECT coalesce(sum(length(review_text)), 0)::BIGINT FROM reviews
-        WHERE movie_id = m.movie_id) AS review_chars
-FROM (SELECT movie_id FROM movie UNION SELECT movie_id FROM now_playing) m
-LEFT JOIN movie USING (movie_id)
-"""
-
 
 def database_after(folder: str, days: list[date]):
     """The tables after the days' runs. Its api_responses are those of the last day."""
@@ -122,21 +106,18 @@ def test_a_restart_ends_like_an_unbroken_run(spark, awkward, crash_before):
 
 
 def test_previews_report_the_tables_afterwards(spark):
-    folder = data_folder("sf0.001")
+    folder, inventory = data_folder("sf0.001"), spec("movie_inventory")
     one_day = database_after(folder, RUN_DATES[1:2])
-    assert assert_same_table(daily.preview_daily_load(spark, folder), one_day, INVENTORY)
+    assert assert_same_table(daily.preview_daily_load(spark, folder), one_day, inventory)
 
     all_days = database_after(folder, RUN_DATES)
-    added = f"SELECT * EXCLUDE (is_stored, review_chars) FROM added NATURAL JOIN ({INVENTORY})"
+    added = f"SELECT * EXCLUDE (is_stored, review_chars) FROM added NATURAL JOIN ({inventory})"
     assert assert_same_table(daily.preview_catch_up(spark, folder), all_days, added)
 
-    sizes = " UNION ALL ".join(
-        f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM given_{name}) AS rows_before,
-                   count(*) AS rows_after, count(DISTINCT movie_id) AS movies_after FROM {name}"""
-        for name in (table.name for table in DAILY_TABLES)
-    )
-    first_day = database_after(folder, RUN_DATES[:1])
-    assert_same_table(drill.restart_drill(spark, folder), first_day, sizes)
+    before = duck(folder).execute(spec("table_sizes")).fetchall()
+    after = database_after(folder, RUN_DATES[:1]).execute(spec("table_sizes")).fetchall()
+    sizes = [(name, rows, *later) for (name, rows, _), (_, *later) in zip(before, after)]
+    assert rows_of(drill.restart_drill(spark, folder)) == sizes
 
 
 def test_a_movie_arrives_on_the_first_complete_day_on_which_it_has_a_snapshot(spark):

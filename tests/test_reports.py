@@ -126,26 +126,15 @@ def test_rows_are_numbered_across_many_tasks(spark):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, crowded, awkward):
-    rolling = f"""
-        WITH s AS ({spec("tracked_snapshots")})
-        SELECT d.country_code, d.now_playing_date, count(DISTINCT movie_id)
-        FROM (SELECT DISTINCT country_code, now_playing_date FROM s) d
-        JOIN s ON s.country_code = d.country_code
-              AND d.now_playing_date - s.now_playing_date BETWEEN 0 AND 27
-        GROUP BY ALL"""
-    reach = f"""SELECT country_code, now_playing_date, count(*) FROM ({spec("review_authors")})
-                WHERE author IS NOT NULL GROUP BY ALL"""
+    rolling, reach = spec("rolling_movie_counts"), spec("author_reach")
     for root in (crowded, awkward):
         assert_close(estimates.approx_rolling_movie_counts(spark, root), duck(root), rolling)
         assert_close(estimates.approx_reviewer_reach(spark, root), duck(root), reach)
 
 
 def test_quantiles_are_values_near_their_position(spark, crowded, awkward):
-    sql = f"""SELECT year_month, country_code, list(popularity ORDER BY popularity)
-              FROM ({spec("tracked_snapshots")}) WHERE popularity IS NOT NULL
-              GROUP BY ALL ORDER BY ALL"""
     for root in (crowded, awkward):
-        groups = duck(root).execute(sql).fetchall()
+        groups = duck(root).execute(spec("popularity_values")).fetchall()
         estimated = rows_of(estimates.approx_popularity_quantiles(spark, root))
         for (month, code, values), row in zip(groups, estimated, strict=True):
             assert row[:3] == (month, code, len(values))
@@ -158,8 +147,11 @@ def test_quantiles_are_values_near_their_position(spark, crowded, awkward):
 def test_a_report_on_one_day_reads_one_folder_and_few_columns(spark, awkward, warehouse, capsys):
     for table in CONTENT_TABLES:
         warehouse.overwrite(table, Warehouse(spark, awkward).read(table))
-    plan = plan_of(genres.genre_counts(spark, warehouse.root), capsys)
-    assert any("PartitionFilters" in line and "= 2019-06-06" in line for line in plan.splitlines())
+    report = genres.genre_counts(spark, warehouse.root)
+    (snapshots,) = (file for file in report.inputFiles() if "now_playing" in file)
+    assert "now_playing_date=2019-06-06" in snapshots
+    assert genres.genre_counts(spark, warehouse.root, day=DAY).isEmpty()
+    plan = plan_of(report, capsys)
     assert "EqualTo(country_code,GB)" in plan
     assert "title" not in plan and "popularity" not in plan
 

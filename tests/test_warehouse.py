@@ -77,6 +77,14 @@ def test_the_number_of_buckets_can_change(spark, warehouse):
     assert rows_of(warehouse.read(GENRE)) == [*((m, 3) for m in range(19)), (19, 1), (19, 2)]
 
 
+def test_a_table_that_was_not_imported_cannot_be_changed(spark, warehouse):
+    snapshots = frame(spark, NOW_PLAYING, [(1, 1, MONDAY), (1, 1, TUESDAY)])
+    snapshots.write.parquet(warehouse.path(NOW_PLAYING))
+    assert warehouse.read(NOW_PLAYING, [MONDAY]).count() == 1
+    with pytest.raises(ValueError, match="import it"):
+        warehouse.replace_partitions(NOW_PLAYING, snapshots)
+
+
 def test_a_working_copy_never_writes_to_its_origin(spark, warehouse):
     warehouse.overwrite(MOVIE, frame(spark, MOVIE, [(1, "First")]))
     before = files_in(warehouse.root)
