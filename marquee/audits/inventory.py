@@ -24,10 +24,8 @@ def movie_inventory(warehouse: Warehouse) -> DataFrame:
     """For each movie that is stored or has played: its rows per table and its review characters."""
 
     def counted(name: str, table: Table) -> DataFrame:
-        totals = [F.count("*").alias(name)]
-        if table is REVIEWS:
-            totals.append(F.sum(F.length("review_text")).alias("review_chars"))
-        return warehouse.read(table).groupBy("movie_id").agg(*totals)
+        characters = ["length(review_text) AS review_chars"] if table is REVIEWS else []
+        return warehouse.read(table).selectExpr("movie_id", f"1 AS {name}", *characters)
 
     measures = [*ROW_COUNTS, "review_chars"]
     counts = union_all(counted(name, table) for name, table in ROW_COUNTS.items())

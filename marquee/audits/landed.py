@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.json import is_json_object
 from marquee.operators.responses import PER_MOVIE, answers_from
-from marquee.operators.reviews import changed_reviews, landed_reviews
+from marquee.operators.reviews import landed_changes
 from marquee.operators.skew import spread_for_parsing
 from marquee.schema import API_RESPONSES, MOVIE, REVIEWS
 from marquee.sources.scratch import checkpointed
@@ -38,8 +38,8 @@ def review_change_log(spark: SparkSession, root: str) -> DataFrame:
     """The landed reviews that a refresh would insert or edit, and which columns it would edit."""
     warehouse = Warehouse(spark, root)
     answers = answers_from(warehouse.read(API_RESPONSES), REVIEW_PAGES)
-    landed = landed_reviews(answers, warehouse.read(MOVIE))
-    changes = changed_reviews(landed, warehouse.read(REVIEWS))
+    movie_ids = warehouse.read(MOVIE).select("movie_id")
+    changes = landed_changes(answers, warehouse.read(REVIEWS), movie_ids)
     return changes.select(*REVIEWS.key, "change", "changed_columns")
 
 

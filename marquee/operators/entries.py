@@ -85,15 +85,18 @@ def fitting_rows(answers: DataFrame, feed: Feed) -> DataFrame:
     return incoming_rows(answers, feed).where("fault IS NULL").drop("fault")
 
 
-def winning_rows(answers: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
+def winning_rows(
+    answers: DataFrame, feed: Feed, per: Sequence[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
     """One fitting row for each key of the feed's table, and each value of the columns `per`.
 
     The greatest fetch date wins, then the lowest page, the latest response and the first entry.
+    The result also has the `carried` columns of the winner's response.
     """
     preference = ("fetch_date", -F.col("page").cast("bigint"), *RECENCY, -F.col("entry_no"))
     candidates = fitting_rows(answers, feed).drop("entry")
     winners = best_per(candidates, [*feed.table.key, *per], *preference)
-    return winners.select(*feed.table.columns, *per)
+    return winners.select(*feed.table.columns, *per, *carried)
 
 
 def unfit_entries(answers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

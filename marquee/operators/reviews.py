@@ -17,28 +17,27 @@ def with_results(answers: DataFrame) -> DataFrame:
     return answers.where(F.col(REVIEW_PAGES.name)["total_results"] > 0)
 
 
-def review_pages(answers: DataFrame, movies: DataFrame) -> DataFrame:
-    """The review answers that are about a stored movie and claim to have results."""
-    return with_results(answers).join(movies, "movie_id", "left_semi")
-
-
-def landed_reviews(answers: DataFrame, movies: DataFrame) -> DataFrame:
-    """The winning version of every review of a stored movie in the answers."""
-    return winning_rows(review_pages(answers, movies), REVIEW_FEED)
-
-
-def changed_reviews(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The landed reviews that are not stored as they are.
+def changed_reviews(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming reviews that are not stored as they are. Most are, and need no write.
 
     `change` is `new` or `edited`, and `changed_columns` names what differs in an edited one.
     """
     old = F.col("old")
-    pairs = landed.join(
+    pairs = incoming.join(
         stored.select(*REVIEWS.key, F.struct(*_CONTENT).alias("old")), list(REVIEWS.key), "left"
     )
     differing = F.concat_ws(",", *(F.when(~F.col(c).eqNullSafe(old[c]), c) for c in _CONTENT))
     return pairs.where(old.isNull() | (differing != "")).select(
-        *REVIEWS.columns,
+        *incoming.columns,
         F.when(old.isNull(), "new").otherwise("edited").alias("change"),
         F.when(old.isNotNull(), differing).alias("changed_columns"),
     )
+
+
+def landed_changes(answers: DataFrame, stored: DataFrame, movie_ids: DataFrame) -> DataFrame:
+    """The new and edited reviews of some movies in the answers, each with its `fetch_date`.
+
+    The movies are joined last, when few rows are left, which spares the texts a shuffle.
+    """
+    landed = winning_rows(with_results(answers), REVIEW_FEED, carried=["fetch_date"])
+    return changed_reviews(landed, stored).join(movie_ids, "movie_id")

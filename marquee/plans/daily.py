@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from marquee import samples
 from marquee.audits.inventory import ROW_COUNTS, movie_inventory
 from marquee.operators.arrivals import movie_arrivals
+from marquee.operators.columns import union_all
 from marquee.operators.entries import winning_rows
 from marquee.operators.listings import listed_snapshots
 from marquee.operators.responses import fetch_dates
-from marquee.operators.reviews import landed_reviews
+from marquee.operators.reviews import landed_changes
 from marquee.plans.listings import replace_genres, report_unanswered
 from marquee.plans.monthly import Period, store_monthly_counts
 from marquee.plans.quarantine import verified_answers
-from marquee.plans.reviews import upsert_reviews
 from marquee.plans.worklists import write_fetch_worklist
 from marquee.schema import (
     API_RESPONSES,
@@ -32,6 +32,7 @@ from marquee.schema import (
     MONTHLY_COUNTS,
     MOVIE,
     NOW_PLAYING,
+    REVIEWS,
     TRACKED_COUNTRY_LIST,
 )
 from marquee.session import concurrently
@@ -57,15 +58,17 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
         arrivals = checkpointed(movie_arrivals(answers, days, history, snapshots, stored))
         added = arrivals.where("added_on IS NOT NULL").select("movie_id", "added_on")
         still_missing = arrivals.where("added_on IS NULL AND has_played")
-        movies = stored.union(added.select("movie_id"))
-
-        dated = answers.join(added, "movie_id", "left")
-        on_arrival = dated.where("fetch_date = added_on")
-        since_arrival = dated.where("added_on IS NULL OR fetch_date >= added_on")
+        movies = union_all([added, stored])
+        day_added = added.withColumnRenamed("added_on", "fetch_date")
+        on_arrival = answers.join(day_added, day_added.columns, "left_semi")
 
         def insert(feed: Feed) -> None:
             warehouse.insert_new(feed.table, winning_rows(on_arrival, feed))
 
+        def refresh_reviews() -> None:
+            changes = landed_changes(answers, warehouse.read(REVIEWS), movies)
+            warehouse.merge(REVIEWS, changes.where("added_on IS NULL OR added_on <= fetch_date"))
+
         concurrently(
             warehouse.spark,
             lambda: warehouse.replace_partitions(NOW_PLAYING, snapshots, clear=days),
@@ -74,7 +77,7 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
             lambda: insert(COMPANY_FEED),
             lambda: insert(CAST_FEED),
             lambda: insert(CREW_FEED),
-            lambda: upsert_reviews(warehouse, landed_reviews(since_arrival, movies)),
+            refresh_reviews,
             lambda: write_fetch_worklist(warehouse, still_missing, movies),
         )
         # A stored movie is never looked at again, so it is stored after all that belongs to it.
@@ -101,8 +104,10 @@ def catch_up(
     """
     days = fetch_dates(responses.where(F.col("fetch_date") >= first_date))
     added = load_days(warehouse, responses, days)
-    for month_start in (day for day in days if day.day == 1):
-        store_monthly_counts(warehouse, month_start, period)
+    # A month has ended even if nothing was fetched on the first day of the next.
+    for month_start in sorted({day.replace(day=1) for day in days}):
+        if month_start >= first_date:
+            store_monthly_counts(warehouse, month_start, period)
     return added
 
 

@@ -1,29 +1,30 @@
-"""Refreshing the reviews of stored movies."""
+"""Refreshing the reviews of stored movies.
+
+New reviews are inserted and edited ones replaced. A stored review that did not land stays, since
+a page that failed to arrive does not prove that it was deleted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.reviews import changed_reviews, landed_reviews
+from marquee.operators.reviews import changed_reviews, landed_changes
 from marquee.plans.quarantine import verified_answers
 from marquee.schema import API_RESPONSES, MOVIE, REVIEWS
 from marquee.sources.service import REVIEW_FEED
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 
 
-def upsert_reviews(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Insert new reviews and replace edited ones.
-
-    Most landed reviews are stored just as they are, and cause no write. A stored review that did
-    not land stays, since a page that failed to arrive does not prove that it was deleted.
-    """
-    warehouse.merge(REVIEWS, changed_reviews(landed, warehouse.read(REVIEWS)))
+def upsert_reviews(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Store those of the reviews that are new or edited."""
+    warehouse.merge(REVIEWS, changed_reviews(incoming, warehouse.read(REVIEWS)))
 
 
 def refresh_reviews(warehouse: Warehouse, responses: DataFrame) -> None:
     """Upsert the landed reviews of all stored movies."""
+    movie_ids = warehouse.read(MOVIE).select("movie_id")
     with verified_answers(warehouse, responses, [REVIEW_FEED]) as answers:
-        upsert_reviews(warehouse, landed_reviews(answers, warehouse.read(MOVIE)))
+        warehouse.merge(REVIEWS, landed_changes(answers, warehouse.read(REVIEWS), movie_ids))
 
 
 def preview_refresh_reviews(spark: SparkSession, root: str) -> DataFrame:

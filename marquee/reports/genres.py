@@ -47,10 +47,10 @@ def genre_counts(
 ) -> DataFrame:
     """How many stored movies of each genre were playing in a country on a day, most first."""
     warehouse = Warehouse(spark, root)
-    playing = of_stored_movies(tracked_snapshots(warehouse, country, day), warehouse)
     names = matching(warehouse.read(GENRE_TYPE), genre_name=genre)
     genres = warehouse.read(GENRE).join(names, "genre_id")
-    counts = _count_movies(playing.join(genres, "movie_id"))
+    playing = tracked_snapshots(warehouse, country, day).join(genres, "movie_id")
+    counts = _count_movies(playing.join(warehouse.read(MOVIE), "movie_id"))
     return counts.orderBy(F.desc("movie_count"), *COUNTRY_DAY, F.asc_nulls_last("genre_name"))
 
 
@@ -92,7 +92,8 @@ def top_rated_by_genre(
     """The best rated stored movies of each genre, by their latest votes."""
     warehouse = Warehouse(spark, root)
     votes = ["vote_average", "vote_count"]
-    rated = warehouse.read(NOW_PLAYING).drop("popularity").dropna(subset=votes)
+    rated = warehouse.read(NOW_PLAYING).drop("popularity")
+    rated = rated.where("vote_average IS NOT NULL AND vote_count IS NOT NULL")
     latest = best_per(rated, ["movie_id"], "now_playing_date", F.bitwise_not("country_id"))
     movies = latest.where(F.col("vote_count") >= least_votes).join(
         warehouse.read(MOVIE).select("movie_id", "title"), "movie_id"

@@ -15,6 +15,9 @@ from marquee.schema import MOVIE, NOW_PLAYING
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
+# There is one chart for each value of these columns.
+_CHART = ["country_id", "now_playing_date"]
+
 
 def movie_popularity(
     spark: SparkSession,
@@ -44,42 +47,45 @@ def title_prefix_popularity(
     return movie_popularity(spark, root, None, day, country, title_like)
 
 
-def daily_chart(spark: SparkSession, root: str, places: int = 10) -> DataFrame:
-    """The most popular stored movies per country and day, with their place the day before.
+def _previous_places(chart: DataFrame, rated: DataFrame, movies: DataFrame) -> DataFrame:
+    """The place that each chart entry had the day before, if it had one.
 
-    The previous place may lie far below the chart. It is found by counting the movies that were
-    ahead, so no country's day is ever ranked in full.
+    That may lie far below the chart. It is found by counting the stored movies that were not
+    behind it, so no country's day is ever ranked in full.
     """
-    warehouse = Warehouse(spark, root)
-    country_day = ["country_id", "now_playing_date"]
-    rated = of_stored_movies(tracked_snapshots(warehouse).dropna(subset="popularity"), warehouse)
-    rated = rated.select(*country_day, "country_code", "movie_id", "popularity")
-    chart = checkpointed(top_places(rated, country_day, [F.desc("popularity"), "movie_id"], places))
-
     day_before = rated.select(
         "country_id",
         F.date_add("now_playing_date", 1).alias("now_playing_date"),
         "movie_id",
-        F.col("popularity").alias("earlier"),
+        F.struct(-F.col("popularity"), "movie_id").alias("standing"),
     )
-    entry = [*country_day, "movie_id"]
-    charted = day_before.join(chart, entry, "left_semi")
-    rivals = day_before.withColumnsRenamed({"movie_id": "rival_id", "earlier": "rival"})
-    not_behind = (F.col("rival") > F.col("earlier")) | (
-        (F.col("rival") == F.col("earlier")) & (F.col("rival_id") <= F.col("movie_id"))
-    )
-    ahead = checkpointed(charted).join(rivals, country_day).where(not_behind)
-    previous = ahead.groupBy(*entry).agg(F.count("*").cast("int").alias("previous_place"))
+    entry = list(NOW_PLAYING.key)
+    charted = checkpointed(day_before.join(chart, entry, "left_semi"))
+    rivals = day_before.withColumnsRenamed({"movie_id": "rival_id", "standing": "rival_standing"})
+    not_behind = charted.join(rivals, _CHART).where("rival_standing <= standing")
+    stored = not_behind.join(movies.select(F.col("movie_id").alias("rival_id")), "rival_id")
+    return stored.groupBy(*entry).agg(F.count("*").cast("int").alias("previous_place"))
+
 
-    titled = chart.join(warehouse.read(MOVIE), "movie_id").join(previous, entry, "left")
+def daily_chart(spark: SparkSession, root: str, places: int = 10) -> DataFrame:
+    """The most popular stored movies per country and day, with their place the day before."""
+    warehouse = Warehouse(spark, root)
+    movies = warehouse.read(MOVIE)
+    columns = [*_CHART, "country_code", "movie_id", "popularity"]
+    rated = tracked_snapshots(warehouse).where("popularity IS NOT NULL").select(*columns)
+    order = [F.desc("popularity"), "movie_id"]
+    chart = checkpointed(top_places(of_stored_movies(rated, warehouse), _CHART, order, places))
+
+    previous = _previous_places(chart, rated, movies)
+    titled = chart.join(movies, "movie_id").join(previous, list(NOW_PLAYING.key), "left")
     return titled.select(
-        *country_day, "place", "country_code", "movie_id", "title", "popularity", "previous_place"
+        *_CHART, "place", "country_code", "movie_id", "title", "popularity", "previous_place"
     )
 
 
 def popularity_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each movie's daily mean popularity, its seven-day average and its ratio to a week before."""
-    snapshots = Warehouse(spark, root).read(NOW_PLAYING).dropna(subset="popularity")
+    snapshots = Warehouse(spark, root).read(NOW_PLAYING).where("popularity IS NOT NULL")
     by_day = snapshots.groupBy("movie_id", "now_playing_date")
     daily = by_day.agg(F.avg("popularity").alias("popularity"))
     # A movie now has at most one row per calendar day.
@@ -98,7 +104,7 @@ def popularity_after_release(
 ) -> DataFrame:
     """Each released movie's last known peak popularity some numbers of days after its release."""
     warehouse = Warehouse(spark, root)
-    snapshots = warehouse.read(NOW_PLAYING).dropna(subset="popularity")
+    snapshots = warehouse.read(NOW_PLAYING).where("popularity IS NOT NULL")
     by_day = snapshots.groupBy("movie_id", F.col("now_playing_date").alias("observed_on"))
     daily = by_day.agg(F.max("popularity").alias("popularity"))
     released = warehouse.read(MOVIE).select("movie_id", "release_date").dropna()

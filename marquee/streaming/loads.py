@@ -11,7 +11,7 @@ from marquee.operators.entries import fitting_rows
 from marquee.operators.listings import listed_snapshots
 from marquee.operators.ranking import best_per
 from marquee.operators.responses import RECENCY, bad, decode, fetch_dates, good, latest, screen
-from marquee.operators.reviews import review_pages
+from marquee.operators.reviews import with_results
 from marquee.plans.reviews import upsert_reviews
 from marquee.schema import API_RESPONSES, MOVIE, NOW_PLAYING, REVIEWS, TRACKED_COUNTRY_LIST
 from marquee.session import concurrently
@@ -54,7 +54,8 @@ def stream_reviews(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrit
     key = list(REVIEWS.key)
 
     def load(pages: DataFrame, _batch_id: int) -> None:
-        entries = fitting_rows(review_pages(pages, warehouse.read(MOVIE)), REVIEW_FEED)
+        wanted = with_results(pages).join(warehouse.read(MOVIE), "movie_id", "left_semi")
+        entries = fitting_rows(wanted, REVIEW_FEED)
         candidates = entries.select(*REVIEWS.columns, *RECENCY, "entry_no")
         winners = best_per(candidates, key, *RECENCY, -F.col("entry_no"))
 
