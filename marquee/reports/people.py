@@ -9,6 +9,7 @@ from marquee import samples
 from marquee.operators.columns import union_all
 from marquee.operators.credits import credit_links, director_credits
 from marquee.operators.skew import splittable, spread_join
+from marquee.reports.scope import of_stored_movies
 from marquee.schema import CREW, MOVIE, MOVIE_CAST, NOW_PLAYING, REVIEWS
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -49,26 +50,39 @@ def person_directory(spark: SparkSession, root: str) -> DataFrame:
 def director_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Each director's stored movies, with their known budgets, snapshots, countries and reviews.
 
-    Snapshots and reviews are counted apart and before the joins, so nothing counts twice.
+    Snapshots and reviews are counted per movie before the joins, so nothing counts twice. The
+    countries of a director's most widely shown movie are taken as a number, and only those that
+    their other movies add are listed. So a huge movie never multiplies directors by countries.
     """
     warehouse = Warehouse(spark, root)
-    directed = credit_links(director_credits(warehouse.read(CREW)))
-    movies = directed.join(warehouse.read(MOVIE).select("movie_id", "budget"), "movie_id")
+    shown = checkpointed(warehouse.read(NOW_PLAYING).groupBy("movie_id", "country_id").count())
+    reach = shown.groupBy("movie_id").agg(
+        F.sum("count").alias("snapshots"), F.count("*").alias("countries")
+    )
+    reviews = warehouse.read(REVIEWS).groupBy("movie_id").agg(F.count("*").alias("reviews"))
+    movies = warehouse.read(MOVIE).join(reach, "movie_id", "left").join(reviews, "movie_id", "left")
 
-    reviews = splittable(warehouse.read(REVIEWS).groupBy("movie_id").count())
-    work = movies.join(reviews, "movie_id", "left").groupBy("person_id").agg(
+    directed = credit_links(director_credits(warehouse.read(CREW)))
+    work = directed.join(splittable(movies), "movie_id").groupBy("person_id").agg(
         F.count("*").alias("movie_count"),
         F.sum(F.when(F.col("budget") > 0, F.col("budget"))).alias("total_budget"),
-        F.sum("count").alias("review_rows"),
-    )
-    snapshots = warehouse.read(NOW_PLAYING).groupBy("movie_id", "country_id").count()
-    reach = movies.join(snapshots, "movie_id").groupBy("person_id").agg(
-        F.sum("count").alias("snapshot_rows"),
-        F.count_distinct("country_id").alias("country_count"),
+        F.sum("snapshots").alias("snapshot_rows"),
+        F.max("countries").alias("country_count"),
+        F.sum("reviews").alias("review_rows"),
+        F.max_by("movie_id", "countries").alias("widest_id"),
     )
-    counts = ["snapshot_rows", "country_count", "review_rows"]
-    scorecard = work.join(reach, "person_id", "left").fillna(0, counts)
-    return scorecard.select("person_id", "movie_count", "total_budget", *counts)
+    work = checkpointed(work)
+
+    stored = of_stored_movies(directed, warehouse)
+    others = stored.join(work, "person_id").where("movie_id != widest_id").join(shown, "movie_id")
+    visited = others.selectExpr("person_id", "widest_id AS movie_id", "country_id").distinct()
+    elsewhere = visited.join(shown, ["movie_id", "country_id"], "left_anti")
+    added = elsewhere.groupBy("person_id").count()
+
+    counts = ["snapshot_rows", "country_count", "review_rows", "count"]
+    scorecard = work.join(added, "person_id", "left").fillna(0, counts)
+    countries = F.col("country_count") + F.col("count")
+    return scorecard.withColumn("country_count", countries).drop("widest_id", "count")
 
 
 def actor_director_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -60,26 +60,27 @@ def pair_responses(new: DataFrame, seen: DataFrame) -> DataFrame:
     own movie in its own slot and the two next to it. `seen` must include the new responses.
     """
 
-    def slotted(responses: DataFrame, name: str, slots: Column) -> DataFrame:
-        response = F.struct("response_id", "endpoint", "fetched_at").alias(name)
-        return responses.select("movie_id", slots.alias("slot"), response)
+    def slotted(responses: DataFrame, name: str, slots: Column, sought: Column) -> DataFrame:
+        response = F.struct("response_id", "fetched_at").alias(name)
+        return responses.select("movie_id", slots.alias("slot"), sought.alias("sought"), response)
 
     slot = period_number("fetched_at", PAIRING_SECONDS)
-    is_details = F.col("own.endpoint") == DETAILS.name
-    seekers = slotted(new, "own", F.explode(F.sequence(slot - 1, slot + 1)))
-    seekers = seekers.withColumn("sought", F.when(is_details, CREDITS.name).otherwise(DETAILS.name))
-    partners = slotted(seen, "partner", slot).withColumn("sought", F.col("partner.endpoint"))
+    is_details = F.col("endpoint") == DETAILS.name
+    other_kind = F.when(is_details, CREDITS.name).otherwise(DETAILS.name)
+    seekers = slotted(new, "own", F.explode(F.sequence(slot - 1, slot + 1)), other_kind)
+    # New details find the new credits, and must not be found by them as well.
+    findable = seen.join(new.where(is_details), "response_id", "left_anti")
+    partners = slotted(findable, "partner", slot, F.col("endpoint"))
     met = spread_join(partners, seekers, ["movie_id", "slot", "sought"], deal_by=["partner"])
 
-    own, partner = F.col("own"), F.col("partner")
+    own, partner, seeks_credits = F.col("own"), F.col("partner"), F.col("sought") == CREDITS.name
     apart = F.abs(F.unix_micros(own.fetched_at) - F.unix_micros(partner.fetched_at))
-    pairs = met.where(apart <= PAIRING_SECONDS * 1_000_000).select(
-        F.when(is_details, own).otherwise(partner).response_id.alias("details_response_id"),
-        F.when(is_details, partner).otherwise(own).response_id.alias("credits_response_id"),
+    return met.where(apart <= PAIRING_SECONDS * 1_000_000).select(
+        F.when(seeks_credits, own).otherwise(partner).response_id.alias("details_response_id"),
+        F.when(seeks_credits, partner).otherwise(own).response_id.alias("credits_response_id"),
         "movie_id",
         F.greatest(own.fetched_at, partner.fetched_at).alias("ready_at"),
     )
-    return pairs.distinct()
 
 
 def stream_ready_movies(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
