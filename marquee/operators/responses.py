@@ -22,12 +22,10 @@ from marquee.operators.skew import spread_for_parsing
 from marquee.schema import LISTING
 from marquee.sources.service import ENDPOINTS, LISTINGS, REQUEST_KEY, Endpoint
 
-# What a response can be the latest of: its request, all requests about its movie, its endpoint,
-# or just its own copies.
+# What a response can be the latest of: its request, all requests about its movie, or its endpoint.
 PER_REQUEST = REQUEST_KEY
 PER_MOVIE = ("endpoint", "movie_id")
 PER_ENDPOINT = ("endpoint",)
-PER_RESPONSE = ("response_id",)
 
 # Of two responses, the one that is greater in these columns is the later.
 RECENCY = ("fetched_at", "response_id")

@@ -52,7 +52,15 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+        return self.ddl_ending_in()
+
+    def ddl_ending_in(self, *names: str | None) -> str:
+        """The schema with some columns moved to the end, where Spark puts folder columns.
+
+        A stream that starts before there are any folders must declare them there.
+        """
+        fields = sorted(self.fields, key=lambda field: field.name in names)
+        return ", ".join(f"{field.name} {field.type}" for field in fields)
 
 
 FULL_COUNTRY_LIST = Table(

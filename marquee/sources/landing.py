@@ -37,7 +37,7 @@ def read_landed(spark: SparkSession, folder: str, day: date | None = None) -> Da
 
 def stream_landed(spark: SparkSession, folder: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The responses in a landing folder as a stream that picks up new files as they appear."""
-    reader = spark.readStream.schema(API_RESPONSES.ddl).options(**_FORMAT)
+    reader = spark.readStream.schema(API_RESPONSES.ddl_ending_in(*_FOLDERS)).options(**_FORMAT)
     reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return _as_responses(reader.json(folder, mode="FAILFAST"))
 

@@ -71,8 +71,9 @@ class Warehouse:
         return self.read(table) if self.exists(table) else self.empty(table)
 
     def stream(self, table: Table) -> DataFrame:
-        """The table as a stream of its files. A rewritten folder's rows arrive once more."""
-        files = self.spark.readStream.schema(table.ddl).parquet(self.path(table))
+        """The table as a stream of its files. A folder that is replaced arrives anew."""
+        reader = self.spark.readStream.schema(table.ddl_ending_in(table.partition_by))
+        files = reader.option("ignoreMissingFiles", True).parquet(self.path(table))
         return files.select(*table.columns)
 
     def empty(self, table: Table) -> DataFrame:

@@ -7,7 +7,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marquee.bookkeeping import BAD_RESPONSES, MONTH_TO_DATE, READY_MOVIES, REVIEW_VERSIONS
+from marquee.bookkeeping import (
+    BAD_RESPONSES,
+    FETCH_HEALTH,
+    MONTH_TO_DATE,
+    NEW_MOVIE_REQUESTS,
+    READY_MOVIES,
+    REVIEW_VERSIONS,
+)
 from marquee.plans.drill import CrashingCopy
 from marquee.schema import API_RESPONSES, NOW_PLAYING, REVIEWS
 from marquee.sources.landing import land_responses, stream_landed
@@ -90,3 +97,28 @@ def test_a_closed_month_ignores_late_snapshots(spark, tables, tmp_path):
         start(writer, str(tmp_path / "checkpoint")).awaitTermination()
     counts = rows_of(warehouse.read(MONTH_TO_DATE))
     assert counts == [(201901, "GB", 1, january), (201906, "GB", 1, DAY)]
+
+
+def test_an_unknown_movie_is_requested_once(spark, tables, deliver):
+    warehouse = WorkingCopy(spark, tables(tracked_country_list=[(1, "GB")], movie=[(1,)]))
+    deliver(fetcher.stream_new_movie_requests, warehouse, listing(1, {"id": 1}, {"id": 2}))
+    untracked = listing(3, {"id": 3}, country_code="NZ")
+    deliver(fetcher.stream_new_movie_requests, warehouse, listing(2, {"id": 2}), untracked)
+    requests = rows_of(warehouse.read(NEW_MOVIE_REQUESTS), "request_path")
+    assert requests == [("movie/2",), ("movie/2/credits",)]
+
+
+def test_a_running_stream_may_start_on_an_empty_folder_and_counts_copies_once(
+    spark, warehouse, tmp_path
+):
+    (landing := tmp_path / "landing").mkdir()
+    writer = fetcher.stream_fetch_health(warehouse, stream_landed(spark, str(landing)))
+    query = start(writer, str(tmp_path / "checkpoint"), every="1 second")
+    burst = [listing(number, fetched_at=MIDNIGHT) for number in range(5)]
+    try:
+        for responses in (burst[:3], [*burst[2:], response(9, "reviews", None)]):
+            land_responses(frame(spark, API_RESPONSES, responses), str(landing))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(FETCH_HEALTH)) == [(MIDNIGHT, 6, 1, 5, 1, DAY)]
