@@ -16,8 +16,10 @@ from marquee.sources.warehouse import Warehouse, WorkingCopy
 
 
 def upsert_reviews(warehouse: Warehouse, incoming: DataFrame) -> None:
-    """Store those of the reviews that are new or edited."""
-    warehouse.merge(REVIEWS, changed_reviews(incoming, warehouse.read(REVIEWS)))
+    """Store those of some staged reviews that are new or edited."""
+    # Spark broadcasts a small batch here, and then the table is only scanned, not shuffled.
+    stored = warehouse.read(REVIEWS).join(incoming, list(REVIEWS.key), "left_semi")
+    warehouse.merge(REVIEWS, changed_reviews(incoming, stored))
 
 
 def refresh_reviews(warehouse: Warehouse, responses: DataFrame) -> None:

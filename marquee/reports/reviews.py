@@ -12,42 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_ranks
-from marquee.operators.skew import hot_key_lanes, spread_join
+from marquee.operators.skew import hot_key_lanes, splittable, spread_join
 from marquee.reports.scope import COUNTRY_DAY, of_stored_movies, tracked_snapshots
 from marquee.schema import REVIEWS, TRACKED_COUNTRY_LIST
-from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
 
 def count_author_reviews(reviews: DataFrame, places: DataFrame) -> DataFrame:
     """The exact `review_count` of each author over the movies in each place.
 
-    A distinct count over reviews times places would shuffle every such pair. But nearly all
-    review ids stand under one movie, and those can be counted per movie first and then summed.
-    Only the ids that stand under several movies are carried through the join one by one.
+    A distinct count over reviews times places would shuffle every such pair. Instead reviews are
+    counted per movie and those counts are summed. That overcounts only the few review ids that
+    stand under several movies, so just those are followed one by one and their repeats taken off.
 
     Args:
         places: Distinct rows of a `movie_id` and the columns that say where it played.
     """
     per = [column for column in places.columns if column != "movie_id"]
-    # As a struct, an id without an author joins like any other.
-    identified = reviews.select("movie_id", F.struct("author", "review_id").alias("id"))
-    copies = identified.groupBy("id").agg(
-        F.count("*").alias("movies"), F.min("movie_id").alias("movie_id")
-    )
-    shared_id = F.when(F.col("movies") > 1, F.col("id")).alias("id")
-    tallies = checkpointed(copies.groupBy("movie_id", "id.author", shared_id).count())
-    single = tallies.where("id IS NULL").drop("id")
-    shared = identified.join(tallies.where("id IS NOT NULL"), "id", "left_semi")
-
     lanes = hot_key_lanes(reviews, ["movie_id"])
 
     def in_each_place(rows: DataFrame) -> DataFrame:
         return spread_join(rows, places, ["movie_id"], rows.columns, lanes).drop("movie_id")
 
-    once = in_each_place(shared).distinct().select("id.author", *per, F.lit(1).alias("count"))
-    parts = in_each_place(single).unionByName(once)
-    return parts.groupBy("author", *per).agg(F.sum("count").alias("review_count"))
+    totals = in_each_place(reviews.groupBy("movie_id", "author").count())
+
+    # As a struct, an id without an author joins like any other.
+    identified = reviews.select("movie_id", F.struct("author", "review_id").alias("id"))
+    shared_ids = splittable(identified.groupBy("id").count().where("count > 1"))
+    shared = in_each_place(identified.join(shared_ids, "id", "left_semi"))
+    repeated = shared.groupBy("id", *per).count().where("count > 1")
+    corrections = repeated.selectExpr("id.author", *per, "1 - count AS count")
+
+    parts = totals.unionByName(corrections).groupBy("author", *per)
+    return parts.agg(F.sum("count").alias("review_count"))
 
 
 def _daily_counts(warehouse: Warehouse, country: str | None, day: date | None) -> DataFrame:

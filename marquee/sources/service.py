@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from marquee import schema
 from marquee.schema import Table
 
+# The language that a new warehouse asks in, and the rate that the service allows.
 DEFAULT_LANGUAGE = "en-US"
 REQUESTS_PER_SECOND = 4
 

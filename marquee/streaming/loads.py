@@ -15,7 +15,7 @@ from marquee.operators.reviews import with_results
 from marquee.plans.reviews import upsert_reviews
 from marquee.schema import API_RESPONSES, MOVIE, NOW_PLAYING, REVIEWS, TRACKED_COUNTRY_LIST
 from marquee.session import concurrently
-from marquee.sources.scratch import staged
+from marquee.sources.scratch import Scratch, staged
 from marquee.sources.service import LISTINGS, REVIEW_FEED, REVIEW_PAGES
 from marquee.sources.warehouse import Warehouse, WorkingCopy
 from marquee.streaming.runner import replay
@@ -49,21 +49,32 @@ def stream_listings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWri
     return responses.where(F.col("endpoint") == LISTINGS.name).writeStream.foreachBatch(load)
 
 
+def _newest_reviews(pages: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each review of a stored movie as its latest page has it, with that page's version."""
+    wanted = with_results(pages).join(movies, "movie_id", "left_semi")
+    entries = fitting_rows(wanted, REVIEW_FEED).select(*REVIEWS.columns, *RECENCY, "entry_no")
+    return best_per(entries, REVIEWS.key, *RECENCY, -F.col("entry_no"))
+
+
+def _not_outdated(reviews: DataFrame, versions: DataFrame) -> DataFrame:
+    """The reviews of which no later version has been applied.
+
+    An equal version passes, so a batch that stopped between its two writes is completed.
+    """
+    key, version = list(REVIEWS.key), F.struct(*RECENCY)
+    applied = versions.select(*key, version.alias("applied"))
+    outdated = reviews.join(applied, key).where(version < F.col("applied"))
+    return reviews.join(outdated, key, "left_anti")
+
+
 def stream_reviews(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Upsert the reviews of stored movies, never letting an older response undo a newer one."""
-    key = list(REVIEWS.key)
 
     def load(pages: DataFrame, _batch_id: int) -> None:
-        wanted = with_results(pages).join(warehouse.read(MOVIE), "movie_id", "left_semi")
-        entries = fitting_rows(wanted, REVIEW_FEED)
-        candidates = entries.select(*REVIEWS.columns, *RECENCY, "entry_no")
-        winners = best_per(candidates, key, *RECENCY, -F.col("entry_no"))
-
-        version, applied = F.struct(*RECENCY), F.col("applied")
-        versions = warehouse.read_or_empty(REVIEW_VERSIONS).select(*key, version.alias("applied"))
-        # An equal version passes, so a batch that stopped between its two writes is completed.
-        current = winners.join(versions, key, "left").where(applied.isNull() | (version >= applied))
-        with staged(current) as batch:
+        with Scratch(warehouse.spark) as scratch:
+            batch = scratch.save(_newest_reviews(pages, warehouse.read(MOVIE)))
+            if warehouse.exists(REVIEW_VERSIONS):
+                batch = scratch.save(_not_outdated(batch, warehouse.read(REVIEW_VERSIONS)))
             concurrently(
                 warehouse.spark,
                 lambda: upsert_reviews(warehouse, batch),
