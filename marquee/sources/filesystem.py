@@ -31,6 +31,12 @@ class StoragePath:
                 return entry.isFile()
         return False
 
+    def matches(self) -> list[str]:
+        """The locations that this glob pattern matches, the most recently changed first."""
+        found = self._filesystem.globStatus(self._path) or []
+        newest_first = sorted(found, key=lambda entry: -entry.getModificationTime())
+        return [entry.getPath().toString() for entry in newest_first]
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 

@@ -138,8 +138,20 @@ class Warehouse:
 
     def _before_change(self, table: Table) -> None:
         """Called before every change that builds on the table's stored rows."""
-        if _folder_column(table) and self._is_flat(table):
+        if not _folder_column(table):
+            return
+        if self._is_flat(table):
             raise ValueError(f"{self.path(table)} lacks its folders; import it before changing it")
+        self._finish_interrupted_swap(table)
+
+    def _finish_interrupted_swap(self, table: Table) -> None:
+        """Move in any folder that a dead application left between deleting and replacing it."""
+        waiting = f"{self.path(table)}/.spark-staging-*/{_folder_column(table)}=*"
+        for location in StoragePath(self.spark, waiting).matches():
+            place = StoragePath(self.spark, f"{self.path(table)}/{location.rpartition('/')[2]}")
+            if not place.exists():
+                _log.warning("finishing the interrupted swap of %s", location)
+                StoragePath(self.spark, location).move_to(place)
 
     def _is_flat(self, table: Table) -> bool:
         """Whether the table's rows lie outside any folders, as they do in a database's export."""

@@ -67,6 +67,18 @@ def test_a_merge_rewrites_only_the_bucket_that_loses_a_row(spark, warehouse):
     assert len(before) == 8 and len(before - files_in(warehouse.path(REVIEWS))) == 1
 
 
+def test_a_swap_that_was_cut_short_loses_no_rows(spark, warehouse):
+    stored = [(movie, 1) for movie in range(100)]
+    warehouse.overwrite(GENRE, frame(spark, GENRE, stored))
+    # As a crash leaves it: one old bucket is deleted, and its replacement is not yet moved in.
+    table = Path(warehouse.path(GENRE))
+    (table / ".spark-staging-1" / "bucket=4").mkdir(parents=True)
+    (table / "bucket=3").rename(table / ".spark-staging-1" / "bucket=3")
+
+    warehouse.merge(GENRE, frame(spark, GENRE, [(0, 2)]), on=["movie_id"])
+    assert rows_of(warehouse.read(GENRE)) == [(0, 2), *stored[1:]]
+
+
 def test_the_number_of_buckets_can_change(spark, warehouse):
     warehouse.overwrite(GENRE, frame(spark, GENRE, [(m, g) for m in range(20) for g in (1, 2)]))
     spark.conf.set(BUCKETS_SETTING, "3")
