@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs the next operator a shuffle.
@@ -37,7 +39,7 @@ def session_builder(app_name: str = "marquee") -> SparkSession.Builder:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.operators.skew import spread_for_parsing
 from marquee.schema import Table
+from marquee.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from marquee.sources.filesystem import StoragePath
 from marquee.sources.scratch import Scratch
 from marquee.sources.warehouse import Warehouse
@@ -27,6 +28,24 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _start_for_replay(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str
+) -> StreamingQuery:
+    """Start a stream with no more state partitions than there are cores.
+
+    Each partition costs a commit per batch, and a replay has no growth to leave room for. A stream
+    takes the number from the session as it starts, so the setting is put back at once.
+    """
+    usual, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if usual <= cores:
+        return start(writer, checkpoint)
+    spark.conf.set(SHUFFLE_PARTITIONS, cores)
+    try:
+        return start(writer, checkpoint)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def replay(job: StreamJob, warehouse: Warehouse, table: Table, deliveries: int = 3) -> None:
     """Feed all rows of one of the warehouse's tables to a stream job.
 
@@ -47,4 +66,4 @@ def replay(job: StreamJob, warehouse: Warehouse, table: Table, deliveries: int =
             files = StoragePath(spark, f"{waiting}/delivery={number}")
             if files.exists():
                 files.move_to(StoragePath(spark, f"{inbox}/{number}"))
-                start(writer, checkpoint).awaitTermination()
+                _start_for_replay(spark, writer, checkpoint).awaitTermination()
