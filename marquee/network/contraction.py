@@ -21,8 +21,9 @@ from marquee.operators.ranking import best_per
 from marquee.operators.skew import splittable
 from marquee.sources.scratch import Scratch
 
-# Circles are settled when a pass merges fewer groups than this share of the first pass's merges.
-_SETTLED_SHARE = 0.05
+# Circles are settled once this share of the groups survives a pass, which keeps the number of
+# passes logarithmic.
+_SETTLED_SHARE = 0.85
 
 
 def regrouped(rows: DataFrame, column: str, *passes: DataFrame) -> DataFrame:
@@ -96,8 +97,11 @@ def _best_merges(edges: DataFrame, total_weight: int) -> DataFrame:
     between = edges.where("node != neighbour").withColumnRenamed("neighbour", "target")
     sized = between.join(sizes, "node").join(sizes.toDF("target", "target_size"), "target")
     gain = F.col("weight") - F.col("size") * F.col("target_size") / total_weight
-    best = best_per(sized.where(gain > 0), ["node"], gain, "target")
-    return best.where("(target_size, target) > (size, node)").select("node", "target")
+    # Ties go by hash. By id, all groups along a chain would follow each other and never meet.
+    own_rank = F.struct("size", F.xxhash64("node"))
+    target_rank = F.struct(F.col("target_size").alias("size"), F.xxhash64("target"))
+    best = best_per(sized.where(gain > 0), ["node"], gain, target_rank)
+    return best.where(target_rank > own_rank).select("node", "target")
 
 
 def merge_close_knit(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
@@ -108,15 +112,15 @@ def merge_close_knit(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
 
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     edges = summed(edges.selectExpr(both_ways, "1 AS weight"))
-    total_weight = edges.agg(F.sum("weight")).first()[0]
+    linked_groups = F.count_distinct(F.when(F.col("node") != F.col("neighbour"), F.col("node")))
     passes: list[DataFrame] = []
-    counts: list[int] = []
+    groups_before = float("inf")
     while True:
-        passes.append(scratch.save(_best_merges(edges, total_weight)))
-        counts.append(passes[-1].count())
-        if counts[-1] <= _SETTLED_SHARE * counts[0]:
+        groups, total_weight = edges.agg(linked_groups, F.sum("weight")).first()
+        if not 0 < groups < _SETTLED_SHARE * groups_before:
             return passes
-        edges = summed(_with_merged_ends(edges, passes[-1]))
+        passes.append(scratch.save(_best_merges(edges, total_weight)))
+        edges, groups_before = summed(_with_merged_ends(edges, passes[-1])), groups
 
 
 def movie_graph(links: DataFrame, homes: DataFrame, person: str) -> DataFrame:

@@ -112,6 +112,13 @@ def test_troupes_are_found_although_a_star_plays_in_all_of_them(spark):
         assert inside_share == pytest.approx(1 / 6 if person == star else 1)
 
 
+def test_a_chain_with_rising_ids_is_cut_into_long_stretches(spark):
+    chain = links_of(spark, {movie: {movie, movie + 1} for movie in range(1_000)})
+    rows = rows_of(groups.close_knit_people(chain), "person_id", "community_id")
+    cuts = sum(one[1] != other[1] for one, other in zip(rows, rows[1:]))
+    assert len(rows) == 1_001 and 10 < cuts < 100
+
+
 @pytest.mark.parametrize(
     "query",
     [
