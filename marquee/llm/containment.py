@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import bounds_of, list_array, map_texts, owners, ranges
-from marquee.llm.expressions import WORD, named
+from marquee.llm.expressions import WORD, neutral_names
 from marquee.llm.words import as_set, permutations, shingles
 from marquee.sources.scratch import checkpointed
 
@@ -170,10 +170,9 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no item."""
-    columns = documents.columns
-    aliases = [name if name == "text" else f"column_{i}" for i, name in enumerate(columns)]
-    clean = documents.select(*map(named, columns)).toDF(*aliases)
+    aliases = neutral_names(documents.columns)
+    clean = documents.toDF(*aliases)
     for number, block in enumerate(_item_blocks(benchmark, search)):
         searched = _with_matches(checkpointed(clean) if number else clean, block, search, aliases)
         clean = searched.filter(F.size("matches") == 0).drop("matches")
-    return clean.toDF(*columns)
+    return clean.toDF(*documents.columns)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of letters, marks and digits.
 WORD = r"[\p{L}\p{M}\p{N}]+"
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 # The columns that `row_key` makes.
 ROW_KEY = ["id_key", "text_key"]
 
+_NO_ID = 2**63 - 1
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -22,14 +22,23 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def neutral_names(columns: Sequence[str]) -> list[str]:
+    """Names for columns that are carried along, so that none but `text` can clash with a result."""
+    return [name if name.lower() == "text" else f"column_{i}" for i, name in enumerate(columns)]
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def row_key() -> dict[str, Column]:
+def row_key() -> list[Column]:
     """Two columns, never null, that tell documents apart even if ids are null or repeated."""
-    identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    return dict(zip(ROW_KEY, (identifier, F.xxhash64(text_or_empty()))))
+    identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+    return [identifier.alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]
+
+
+def doc_id_of(id_key: str) -> Column:
+    return F.nullif(F.col(id_key), F.lit(_NO_ID))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,11 +46,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def lower_words(text: Column) -> Column:
-    """The words of a text in order, in lower case."""
-    return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of numbers, none negative, in O(n log n)."""
 

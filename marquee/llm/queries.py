@@ -4,17 +4,41 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.block_search import build_index, quantised, search_index
 from marquee.llm.containment import find_contamination
+from marquee.llm.identifiers import IDENTIFIERS
+from marquee.llm.jaccard import jaccard_join
+from marquee.llm.licences import scan_licences
 from marquee.llm.pieces import encode_pieces
+from marquee.llm.repeats import remove_repeats
+from marquee.llm.sanitise import TERM, find_personal_data
 from marquee.llm.token_store import read_token_store, write_token_store
+from marquee.llm.toxicity import THRESHOLD, Classifier, fit_toxicity, score_toxicity
 from marquee.sources.scratch import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# What `nearest_embeddings` returns, as a DuckDB statement that compares all pairs.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER by_score)::INT AS rank, vec_id, score
+FROM scored
+WINDOW by_score AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -52,3 +76,70 @@ def piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.element_at("ends", -2).cast("long").alias("last_piece_end"),
     )
+
+
+def _is_held_out() -> Column:
+    """A quarter of the documents, whose labels are kept for measuring and never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, folder: str) -> Classifier:
+    """A classifier fitted to the folder's labels of the documents that are not held out."""
+    labels = read_table(documents.sparkSession, folder, "labels")
+    return fit_toxicity(documents, labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    documents = read_table(spark, folder, "documents")
+    scored = score_toxicity(documents, toxicity_model(documents, folder))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much lies in long repeats, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its identifiers by kind, a digest of their spans, and all spans to sanitise."""
+
+    def count_of(kind: str) -> Column:
+        found = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
+
+    def as_text(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    identifiers = F.filter("spans", lambda span: span["kind"] != TERM)
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in IDENTIFIERS),
+        F.sha2(as_text(identifiers), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, query_every: int = 100) -> DataFrame:
+    """The ten closest of all vectors, for each vector whose id is a multiple of `query_every`."""
+    vectors = quantised(read_table(spark, folder, "embeddings"))
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, and its number of links."""
+    return jaccard_join(read_table(spark, folder, "documents")).drop("class_size")
+
+
+def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document states most clearly, and the names of all that it states."""
+    found = scan_licences(read_table(spark, folder, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses.license", ","))
