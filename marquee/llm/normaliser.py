@@ -83,11 +83,12 @@ class CharacterMap:
 
 
 class Aligned:
-    """Texts in one buffer, with the place in the source of every byte and of every text's end."""
+    """Texts in one buffer, with the place in the source of every byte and of each text's ends."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         self.data, self.bounds = data, bounds
-        self.sources, self.source_ends = np.arange(len(data), dtype=np.int32), bounds[1:].copy()
+        self.sources = np.arange(len(data), dtype=np.int32)
+        self.source_starts, self.source_ends = bounds[:-1], bounds[1:].copy()
 
     def drop(self, places: np.ndarray) -> None:
         """Remove the bytes at some ascending places."""
@@ -126,11 +127,17 @@ class Normaliser:
             self._trim_ends(texts)
         if self._rules.add_dummy_prefix:
             sizes = np.diff(texts.bounds if self._rules.remove_extra_whitespaces else bounds)
-            self._add_prefix(texts, sizes > 0, bounds)
+            self._add_prefix(texts, sizes > 0)
         return texts
 
     def _replace(self, texts: Aligned) -> None:
         places, lengths, starts, sizes = self._map.matches(texts.data, texts.bounds)
+        if self._rules.remove_extra_whitespaces:
+            blank = np.append(texts.data == SPACE, False)
+            gives_space = (sizes == 1) & (self._map.pool[starts] == SPACE)
+            blank[ranges(places, lengths)] = np.repeat(gives_space, lengths)
+            others = np.flatnonzero(~blank)
+            texts.source_starts = others[np.searchsorted(others, texts.source_starts)]
         texts.insert(np.repeat(places, sizes), self._map.pool[ranges(starts, sizes)])
         texts.drop(ranges(places + np.cumsum(sizes), lengths))
 
@@ -153,10 +160,8 @@ class Normaliser:
         texts.source_ends[new_ends < ends] = texts.sources[new_ends[new_ends < ends]]
         texts.drop(ranges(new_ends, ends - new_ends))
 
-    def _add_prefix(self, texts: Aligned, chosen: np.ndarray, source_bounds: np.ndarray) -> None:
+    def _add_prefix(self, texts: Aligned, chosen: np.ndarray) -> None:
         places = texts.bounds[:-1][chosen]
-        trimmed = self._rules.remove_extra_whitespaces
-        sources = texts.sources[places] if trimmed else source_bounds[:-1][chosen]
         texts.data = np.insert(texts.data, places, SPACE)
-        texts.sources = np.insert(texts.sources, places, sources)
+        texts.sources = np.insert(texts.sources, places, texts.source_starts[chosen])
         texts.bounds = texts.bounds + bounds_of(chosen)

@@ -5,6 +5,8 @@ Arrays are laid out as (step, feature, window), so that every gate is one contig
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
@@ -42,12 +44,12 @@ class Network:
         return self._forward(inputs, present, {})[0]
 
     def gradients(
-        self, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+        self, inputs: np.ndarray, present: np.ndarray, slope: Callable[[np.ndarray], np.ndarray]
     ) -> tuple[Weights, np.ndarray]:
-        """The gradients of the mean cross-entropy, by the weights and by the inputs."""
+        """A loss's gradients by the weights and by the inputs, given its `slope` by the logits."""
         traces = {side: [] for side in _DIRECTIONS}
         logits, states, attention, pooled = self._forward(inputs, present, traces)
-        d_logits = ((sigmoid(logits) - labels) / len(labels)).astype(inputs.dtype)[None]
+        d_logits = slope(logits).astype(inputs.dtype)[None]
         d_pooled = self.weights["output"].T @ d_logits
         d_energy = attention * ((states - pooled) * d_pooled).sum(axis=1, keepdims=True)
         d_states = attention * d_pooled + self.weights["attention"].T * d_energy

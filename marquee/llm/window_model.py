@@ -1,10 +1,13 @@
 """A text classifier that reads overlapping windows of words, and goes by the worst of them.
 
 Each word enters the network as two vectors: its own, and the sum of those of its character
-n-grams, which also describes words that training never saw. Labels belong to whole texts, so
-training takes from each text the window that scores highest at the time. To give that choice
-somewhere to start, one component of each vector begins as the feature's log-count ratio (Wang and
-Manning, "Baselines and bigrams", 2012).
+n-grams, which also describes words that training never saw. Every window yields some evidence,
+never negative, and that of a text's few worst windows adds up to its log odds. So one plain insult
+is enough, an ambiguous word counts only with others, and no amount of clean text hides either.
+
+Labels belong to whole texts, so training follows the windows that are worst at the time. To give
+that choice somewhere to start, one component of each vector begins as the feature's log-count
+ratio (Wang and Manning, "Baselines and bigrams", 2012).
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from marquee.llm.words import Words, as_set, run_hashes
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
+WORST_WINDOWS = 4
+
+_LOG_ODDS_WITHOUT_EVIDENCE = -6
 
 _GRAM_LENGTHS = (4, 5)
 _VECTOR_SIZE = 8
@@ -29,7 +35,7 @@ _WINDOWS_AT_ONCE = 512
 
 _BATCH_BYTES = 1 << 19
 _BATCH_VISITS = 40
-_STEPS_PER_VISIT = 4
+_STEPS_PER_VISIT = 3
 _NETWORK_RATE = 0.03
 _VECTOR_RATE = 0.05
 
@@ -77,6 +83,12 @@ class Reading:
         places = self._window_starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return self._codes[np.where(places < self._window_limits[chosen], places, -1)]
 
+    def worst(self, badness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of each text that have the greatest values, and the text of each."""
+        texts = owners(self.window_bounds)
+        leading = np.arange(len(texts)) - self.window_bounds[texts] < WORST_WINDOWS
+        return np.lexsort((-badness, texts))[leading], texts[leading]
+
     def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places among the features of some words' n-grams, and which word has each."""
         counts = np.diff(self.gram_bounds)[words]
@@ -101,6 +113,11 @@ def _count_ratios(counts: pd.DataFrame) -> np.ndarray:
     return np.where(significant, np.maximum(for_it - against - _LEAST_LOG_ODDS, 0), 0)
 
 
+def _log_odds(logits: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each text, the log odds that follow from the logits of some of its windows."""
+    return _LOG_ODDS_WITHOUT_EVIDENCE + np.bincount(texts, np.logaddexp(0, logits))
+
+
 class WindowClassifier:
     """Trained on construction, from a table of `text` and `label` that has both labels.
 
@@ -130,8 +147,9 @@ class WindowClassifier:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of a positive label."""
         reading = Reading(texts)
-        worst = np.maximum.reduceat(self._window_logits(reading), reading.window_bounds[:-1])
-        return sigmoid(worst.astype(np.float64) + self._prior_shift)
+        logits = self._window_logits(reading)
+        worst, their_texts = reading.worst(logits)
+        return sigmoid(_log_odds(logits[worst], their_texts) + self._prior_shift)
 
     def _look_up(self, reading: Reading, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """The vocabulary entries of some words and of their n-grams, and which word has each."""
@@ -168,20 +186,26 @@ class WindowClassifier:
                 suspicion = ratios[reading.windows(slice(None))].max(axis=0)
             else:
                 suspicion = self._window_logits(reading)
-            by_text = np.lexsort((-suspicion, owners(reading.window_bounds)))
-            windows = reading.windows(by_text[reading.window_bounds[:-1]])
-            self._fit(reading, windows, batch["label"].to_numpy(), optimiser, 1 - 0.8 * progress)
+            self._fit(reading, suspicion, batch["label"].to_numpy(), optimiser, 1 - progress)
 
     def _fit(
-        self, reading: Reading, windows: np.ndarray, labels: np.ndarray, adam: Adam, pace: float
+        self, reading: Reading, suspicion: np.ndarray, labels: np.ndarray, adam: Adam, pace: float
     ) -> None:
+        """Take some gradient steps on the cross-entropy of a batch of texts."""
+
+        def slope(logits: np.ndarray) -> np.ndarray:
+            errors = (sigmoid(_log_odds(logits, texts)) - labels) / len(labels)
+            return errors[texts] * sigmoid(logits)
+
+        worst, texts = reading.worst(suspicion)
+        windows = reading.windows(worst)
         present = windows >= 0
         used = as_set(windows[present])
         places = np.where(present, np.searchsorted(used, windows), len(used))
         words, grams, holders = self._look_up(reading, used)
         for _ in range(_STEPS_PER_VISIT):
             fed = self._embed(words, grams, holders)[places].transpose(0, 2, 1)
-            d_weights, d_fed = self._network.gradients(fed, present, labels)
+            d_weights, d_fed = self._network.gradients(fed, present, slope)
             adam.step(d_weights, pace * _NETWORK_RATE)
             moves = [
                 np.bincount(places.ravel(), each.ravel(), len(used) + 1).astype(np.float32)
