@@ -25,9 +25,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # What `nearest_embeddings` returns, as a DuckDB statement that compares all pairs.
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
