@@ -21,22 +21,25 @@ from marquee.sources.warehouse import Warehouse
 
 
 def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each linked person's fewest shared movies from any source person, or null if unreachable."""
+    """Each linked person's fewest shared movies from any source person, or null if unreachable.
+
+    A person's links are dropped once they have been followed, so each step joins fewer.
+    """
     with Scratch(links.sparkSession) as scratch:
-        rings: list[DataFrame] = []
-        reached = sources.select("person_id")
+        rings, ring = scratch.new_folder(), sources.select("person_id")
+        reader = links.sparkSession.read.schema("person_id bigint, distance int")
         for distance in count():
-            ring = scratch.save(reached.withColumn("distance", F.lit(distance)))
-            rings.append(ring)
+            ring.write.parquet(f"{rings}/distance={distance}")
+            ring = reader.option("basePath", rings).parquet(f"{rings}/distance={distance}")
             if ring.isEmpty():
                 break
-            movies = links.join(ring, "person_id", "left_semi").select("movie_id").distinct()
+            marked = scratch.save(links.join(ring, "person_id", "left"))
+            links = marked.where("distance IS NULL").drop("distance")
+            movies = marked.where("distance IS NOT NULL").select("movie_id").distinct()
             credits = links.join(splittable(movies), "movie_id", "left_semi")
-            people = credits.select("person_id").distinct()
-            # A neighbour of this ring who was reached before lies in it or in the one inside it.
-            reached = people.join(union_all(rings[-2:]), "person_id", "left_anti")
-        everyone = links.select("person_id").distinct()
-        return checkpointed(everyone.join(union_all(rings), "person_id", "left"))
+            ring = credits.select("person_id").distinct()
+        unreached = links.select("person_id").distinct()
+        return checkpointed(union_all([reader.parquet(rings), unreached]))
 
 
 def _chebyshev_steps(damping: float) -> Iterator[tuple[float, float]]:

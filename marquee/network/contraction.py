@@ -11,6 +11,7 @@ A pass's *merges* are a table that gives some of the `node`s the name of a `targ
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,10 @@ from marquee.operators.ranking import best_per
 from marquee.operators.skew import splittable
 from marquee.sources.scratch import Scratch
 
-# Circles are settled once this share of the groups survives a pass, which keeps the number of
-# passes logarithmic.
-_SETTLED_SHARE = 0.85
+# How many Arrow batches of edges a task links at once.
+_BATCHES_AT_ONCE = 100
+
+_BOTH_WAYS = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
 
 
 def regrouped(rows: DataFrame, column: str, *passes: DataFrame) -> DataFrame:
@@ -45,12 +47,12 @@ def _link_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     Nodes take their `turn` in an order that the seed shuffles.
     """
 
-    # Nested, so that it is shipped to executors whole and they need not have this package.
+    # Nested, so that they are shipped to executors whole and those need not have this package.
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts)
+        while parts := list(islice(batches, _BATCHES_AT_ONCE)):
+            yield link_slice(pd.concat(parts))
+
+    def link_slice(rows: pd.DataFrame) -> pd.DataFrame:
         turns, seen_at, ends = np.unique(
             rows[["node_turn", "neighbour_turn"]].to_numpy(), return_index=True, return_inverse=True
         )
@@ -62,7 +64,7 @@ def _link_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             while (first != first[first]).any():
                 first = first[first]
             ends = first[ends]
-        yield pd.DataFrame({"node": nodes, "target": nodes[first], "turn": turns[first]})
+        return pd.DataFrame({"node": nodes, "target": nodes[first], "turn": turns[first]})
 
     # For a given seed this hash is a permutation of 64-bit values, so no two nodes share a turn.
     turns = {f"{end}_turn": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
@@ -104,23 +106,33 @@ def _best_merges(edges: DataFrame, total_weight: int) -> DataFrame:
     return best.where(target_rank > own_rank).select("node", "target")
 
 
+def _without_conflicts(wishes: DataFrame, seed: int) -> DataFrame:
+    """Those of some wished merges whose target stays put.
+
+    If a group is both wanted and wants to move, the wish for the more wanted target prevails. Ties
+    go by a hash that differs in each pass, so a third of the wishes along a chain are granted.
+    """
+    appeal = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "target")).alias("appeal")
+    wanted = splittable(wishes.groupBy("target").agg(appeal))
+    rated = wishes.join(wanted, "target")
+    onward = rated.select(F.col("node").alias("target"), F.col("appeal").alias("onward"))
+    rivals = rated.join(onward, "target", "left").join(wanted.toDF("node", "own"), "node", "left")
+    return rivals.where("appeal = greatest(appeal, onward, own)").select("node", "target")
+
+
 def merge_close_knit(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """Passes that leave groups with many more edges inside them than chance would give."""
+    """Passes that merge groups until no two have more edges between them than chance would give."""
 
     def summed(rows: DataFrame) -> DataFrame:
         return scratch.save(rows.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
-    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    edges = summed(edges.selectExpr(both_ways, "1 AS weight"))
-    linked_groups = F.count_distinct(F.when(F.col("node") != F.col("neighbour"), F.col("node")))
+    edges = summed(edges.selectExpr(_BOTH_WAYS, "1 AS weight"))
+    (total_weight,) = edges.agg(F.coalesce(F.sum("weight"), F.lit(1))).first()
     passes: list[DataFrame] = []
-    groups_before = float("inf")
-    while True:
-        groups, total_weight = edges.agg(linked_groups, F.sum("weight")).first()
-        if not 0 < groups < _SETTLED_SHARE * groups_before:
-            return passes
-        passes.append(scratch.save(_best_merges(edges, total_weight)))
-        edges, groups_before = summed(_with_merged_ends(edges, passes[-1])), groups
+    while not (wishes := scratch.save(_best_merges(edges, total_weight))).isEmpty():
+        passes.append(scratch.save(_without_conflicts(wishes, seed=len(passes))))
+        edges = summed(_with_merged_ends(edges, passes[-1]))
+    return passes
 
 
 def movie_graph(links: DataFrame, homes: DataFrame, person: str) -> DataFrame:
@@ -128,11 +140,23 @@ def movie_graph(links: DataFrame, homes: DataFrame, person: str) -> DataFrame:
     return links.join(splittable(homes), person).selectExpr("home AS node", "movie_id AS neighbour")
 
 
+def _without_strays(circles: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move each `node` to the `circle` that most of its edges lead to, since no merge is undone."""
+    ends = edges.where("node != neighbour").selectExpr(_BOTH_WAYS)
+    theirs = ends.join(circles.toDF("neighbour", "circle"), "neighbour")
+    # Half a vote for staying settles ties.
+    votes = theirs.selectExpr("node", "circle", "2 AS votes").union(circles.selectExpr("*", "1"))
+    tallied = votes.groupBy("node", "circle").agg(F.sum("votes").alias("votes"))
+    return best_per(tallied, ["node"], "votes", "circle").select("node", "circle")
+
+
 def movie_circles(links: DataFrame, person: str, scratch: Scratch) -> DataFrame:
     """Each linked movie's number of `people`, and the close-knit `circle` that it belongs to."""
     sizes = scratch.save(links.groupBy("movie_id").agg(F.count("*").alias("people")))
     # A person's smallest movie says most about where they belong.
     smallest = F.min(F.struct("people", "movie_id"))["movie_id"].alias("home")
     homes = links.join(sizes, "movie_id").groupBy(person).agg(smallest)
-    passes = merge_close_knit(movie_graph(links, homes, person), scratch)
-    return regrouped(sizes.withColumn("circle", F.col("movie_id")), "circle", *passes)
+    edges = scratch.save(movie_graph(links, homes, person))
+    alone = sizes.selectExpr("movie_id AS node", "movie_id AS circle")
+    merged = scratch.save(regrouped(alone, "circle", *merge_close_knit(edges, scratch)))
+    return sizes.join(_without_strays(merged, edges).toDF("movie_id", "circle"), "movie_id")

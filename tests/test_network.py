@@ -92,14 +92,27 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert rows_of(found) == [pair for pair in expected if pair[3] >= threshold]
 
 
-def test_troupes_are_found_although_a_star_plays_in_all_of_them(spark):
-    chance, star = random.Random(3), 9_999
-    movies = {
+def six_troupes() -> dict[int, set]:
+    chance = random.Random(3)
+    return {
         100 * troupe + number: {100 * troupe + member for member in chance.sample(range(25), 6)}
-        | ({star} if number % 3 == 0 else set())
         for troupe in range(6)
         for number in range(30)
     }
+
+
+def test_a_chain_with_growing_overlaps_merges_and_does_not_stop_the_work_on_others(spark):
+    shared = [{1_000 * link + n for n in range(link)} for link in range(1, 402)]
+    chain = {1_000 + movie: shared[movie] | shared[movie + 1] for movie in range(400)}
+    found = groups.close_knit_people(links_of(spark, six_troupes() | chain))
+    communities = [each for (each,) in rows_of(found.select("community_id").distinct())]
+    assert [each // 100 for each in communities if each < 1_000] == list(range(6))
+    assert 5 < len(communities) - 6 < 50
+
+
+def test_troupes_are_found_although_a_star_plays_in_all_of_them(spark):
+    star = 9_999
+    movies = {m: cast if m % 100 % 3 else cast | {star} for m, cast in six_troupes().items()}
     communities = defaultdict(set)
     rows = rows_of(groups.close_knit_people(links_of(spark, movies)))
     for person, community, _, _ in rows:
