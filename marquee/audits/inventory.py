@@ -20,21 +20,44 @@ ROW_COUNTS = {
 }
 
 
-def movie_inventory(warehouse: Warehouse) -> DataFrame:
-    """For each movie that is stored or has played: its rows per table and its review characters."""
+def movie_contents(warehouse: Warehouse) -> DataFrame:
+    """For each movie id in any table: its rows per table, and sums of their values."""
+    sums = {
+        REVIEWS: ["length(review_text) AS review_chars"],
+        schema.NOW_PLAYING: ["popularity AS popularity_sum"],
+    }
 
     def counted(name: str, table: Table) -> DataFrame:
-        characters = ["length(review_text) AS review_chars"] if table is REVIEWS else []
-        return warehouse.read(table).selectExpr("movie_id", f"1 AS {name}", *characters)
+        return warehouse.read(table).selectExpr("movie_id", f"1 AS {name}", *sums.get(table, ()))
 
-    measures = [*ROW_COUNTS, "review_chars"]
+    measures = [*ROW_COUNTS, "review_chars", "popularity_sum"]
     counts = union_all(counted(name, table) for name, table in ROW_COUNTS.items())
     totals = counts.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in measures))
     movies = warehouse.read(MOVIE).select("movie_id", F.lit(True).alias("is_stored"), "title")
-    known = movies.join(totals, "movie_id", "full").fillna(0, measures).fillna(False, "is_stored")
+    return movies.join(totals, "movie_id", "full").fillna(0, measures).fillna(False, "is_stored")
+
+
+def movie_inventory(warehouse: Warehouse) -> DataFrame:
+    """For each movie that is stored or has played: its rows per table and its review characters."""
+    known = movie_contents(warehouse).drop("popularity_sum")
     return known.where(F.col("is_stored") | (F.col("snapshot_rows") > 0))
 
 
+def table_totals(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One row: a table's name, rows, distinct movies, null values and code points of text."""
+
+    def total(amounts: list[Column]) -> Column:
+        return sum(F.coalesce(F.sum(amount), F.lit(0)) for amount in amounts)
+
+    return warehouse.read(table).select(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("movie_id").alias("movie_count"),
+        total([F.isnull(name).cast("int") for name in table.columns]).alias("null_values"),
+        total([F.length(f.name) for f in table.fields if f.type == "string"]).alias("text_chars"),
+    )
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of `rows` and distinct `movies` in each table that the daily load changes."""
     sizes = (F.count("*").alias("rows"), F.count_distinct("movie_id").alias("movies"))

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.json import is_json_object
-from marquee.operators.responses import PER_MOVIE, answers_from
+from marquee.functions.json import is_json_object, parse_object
+from marquee.functions.text import empty_to_null
+from marquee.operators.responses import (
+    PER_MOVIE,
+    PER_REQUEST,
+    RECENCY,
+    answers_from,
+    decode,
+    latest,
+)
 from marquee.operators.reviews import landed_changes
-from marquee.operators.skew import spread_for_parsing
 from marquee.schema import API_RESPONSES, MOVIE, REVIEWS
 from marquee.sources.scratch import checkpointed
-from marquee.sources.service import DETAILS, REVIEW_PAGES
+from marquee.sources.service import DETAILS, LISTINGS, REVIEW_PAGES
 from marquee.sources.warehouse import Warehouse
 
 _CHANGEABLE_DETAILS = ("title", "overview", "budget", "homepage", "imdb_id", "status", "tagline")
@@ -24,7 +31,7 @@ def response_field_drift(spark: SparkSession, root: str) -> DataFrame:
     """
     body, batch = F.col("body"), ["endpoint", "fetch_date"]
     members = F.when(is_json_object(body), F.array_distinct(F.json_object_keys(body)))
-    responses = spread_for_parsing(Warehouse(spark, root).read(API_RESPONSES))
+    responses = Warehouse(spark, root).read(API_RESPONSES)
     shapes = responses.groupBy(*batch, members.alias("members"))
     shapes = checkpointed(shapes.agg(F.count_distinct("response_id").alias("count")))
     objects = shapes.where(F.col("members").isNotNull())
@@ -34,6 +41,27 @@ def response_field_drift(spark: SparkSession, root: str) -> DataFrame:
     return named.agg(F.sum("count").alias("with_member")).join(totals, batch)
 
 
+def find_incomplete_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The paged listings and review lists of which fewer entries landed than the service claims."""
+    listed = F.col(LISTINGS.name)["results"]["id"].cast("array<string>")
+    reviewed = F.col(REVIEW_PAGES.name)["results"]["id"]
+    ids = F.coalesce(listed, F.transform(reviewed, lambda each: empty_to_null(F.rtrim(each))))
+    # A listing is good whatever its total is, so that is read apart.
+    total = parse_object(F.col("body"), "total_results bigint")["total_results"]
+    claimed = F.coalesce(F.col(REVIEW_PAGES.name)["total_results"], total)
+
+    decoded = decode(Warehouse(spark, root).read(API_RESPONSES), [LISTINGS, REVIEW_PAGES])
+    usable = decoded.where(F.col("reason").isNull())
+    pages = latest(usable.select(*PER_REQUEST, *RECENCY, ids.alias("ids"), claimed.alias("claimed")))
+    whole_list = [column for column in PER_REQUEST if column != "page"]
+    lists = pages.select("*", F.posexplode_outer("ids")).groupBy(whole_list).agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("pages"),
+        F.max("claimed").alias("claimed"),
+        F.count_distinct("col").alias("landed"),
+    )
+    return lists.withColumn("shortfall", F.expr("claimed - landed")).where("claimed > landed")
+
+
 def review_change_log(spark: SparkSession, root: str) -> DataFrame:
     """The landed reviews that a refresh would insert or edit, and which columns it would edit."""
     warehouse = Warehouse(spark, root)

@@ -1,4 +1,4 @@
-"""The tables that jobs keep beside the data: quarantine, worklists and what streams remember.
+"""The tables that jobs keep beside the data: quarantine, worklists, and what they must remember.
 
 Each comes into being with its first write.
 """
@@ -7,7 +7,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from marquee.schema import API_RESPONSES, MONTHLY_COUNTS, REVIEWS, STAGED_RECORDS, Field, Table
+from marquee.schema import (
+    API_RESPONSES,
+    LOAD_FILES,
+    MONTHLY_COUNTS,
+    REVIEWS,
+    STAGED_RECORDS,
+    Field,
+    Table,
+)
 from marquee.sources.layouts import LAYOUTS
 from marquee.sources.service import LISTINGS, REQUEST_KEY
 
@@ -54,6 +62,60 @@ VERIFIED_RECORDS = {
     for layout in LAYOUTS
 }
 
+# The records of raw load files, each with the lines that it came from.
+SPLIT_RECORDS = Table(
+    "split_records",
+    (
+        Field("file_id", "bigint"),
+        Field("record_no", "bigint"),
+        Field("first_line", "bigint"),
+        Field("line_count", "bigint"),
+        Field("record_text", "string"),
+        Field("broken", "boolean"),
+        *_fields_without(LOAD_FILES, "file_id"),
+    ),
+    key=("file_id", "record_no"),
+)
+
+# Every staged file that a load has applied or refused, and that later loads therefore skip.
+# Only a verified load counts `new_rows`, the records whose key was not stored.
+LOADED_FILES = Table(
+    "loaded_files",
+    (
+        Field("file_id", "bigint"),
+        Field("target_table", "string"),
+        Field("load_no", "int"),
+        Field("applied", "boolean"),
+        Field("records", "bigint"),
+        Field("new_rows", "bigint"),
+    ),
+    key=("file_id", "target_table"),
+)
+
+# The days on which movies that were not stored have played. A row without a movie says instead
+# when its day's snapshots had last been changed as this table was written.
+SIGHTINGS = Table(
+    "missing_movie_sightings",
+    (Field("now_playing_date", "date"), Field("movie_id", "bigint"), Field("changed", "bigint")),
+    key=("now_playing_date", "movie_id"),
+)
+
+# What an unfinished catch-up over some days has decided for each missing movie.
+PLANNED_ARRIVALS = Table(
+    "planned_arrivals",
+    (
+        Field("movie_id", "bigint"),
+        Field("added_on", "date"),
+        Field("has_played", "boolean"),
+        Field("first_day", "date"),
+        Field("last_day", "date"),
+    ),
+    key=("movie_id",),
+)
+
+# The movies whose credits an unfinished repair may have stored in part.
+PENDING_REPAIRS = Table("pending_repairs", (Field("movie_id", "bigint"),), key=("movie_id",))
+
 # The tracked countries whose day was loaded without a good listing.
 UNANSWERED_LISTINGS = Table(
     "unanswered_listings",
@@ -162,6 +224,7 @@ REVIEW_VERSIONS = Table(
     (*map(REVIEWS.field, REVIEWS.key), *_RESPONSE),
     key=REVIEWS.key,
     bucket_by=REVIEWS.key,
+    updated=True,
 )
 
 BOOKKEEPING_TABLES = (
@@ -169,6 +232,11 @@ BOOKKEEPING_TABLES = (
     UNFIT_ENTRIES,
     QUARANTINED_RECORDS,
     *VERIFIED_RECORDS.values(),
+    SPLIT_RECORDS,
+    LOADED_FILES,
+    SIGHTINGS,
+    PLANNED_ARRIVALS,
+    PENDING_REPAIRS,
     UNANSWERED_LISTINGS,
     FETCH_WORKLIST,
     CREDITS_WORKLIST,

@@ -12,6 +12,7 @@ from marquee.models import popularity as popularity_models
 from marquee.network import centrality, groups, similarity
 from marquee.plans import (
     bulk,
+    compaction,
     daily,
     drill,
     exports,
@@ -22,6 +23,8 @@ from marquee.plans import (
     quarantine,
     repairs,
     setup,
+    staging,
+    verified,
     worklists,
 )
 from marquee.plans import reviews as review_loads
@@ -76,9 +79,13 @@ COMMANDS = (
     review_loads.refresh_reviews,
     repairs.repair_missing_credits,
     repairs.repair_none_text,
+    compaction.compact,
     # Files
-    bulk.stage_files,
+    staging.stage_files,
+    staging.stage_file_lines,
     bulk.verify_staged_files,
+    verified.load_verified_files,
+    verified.file_outcomes,
     bulk.load_listing_files,
     bulk.load_genre_files,
     bulk.load_movie_files,
@@ -100,6 +107,7 @@ COMMANDS = (
     quarantine.quarantine_bad_responses,
     quarantine.quarantine_unfit_entries,
     landed.response_field_drift,
+    landed.find_incomplete_lists,
     landed.review_change_log,
     landed.stale_movie_details,
     staged.check_primary_keys,

@@ -18,17 +18,36 @@ from marquee.schema import Field
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
-def split_record(record: Column, separator: str) -> Column:
-    """A record's unquoted fields, or null if its quoting is broken."""
-    sep = re.escape(separator)
-    field = rf'(?:"{_INSIDE_QUOTES}"|[^{sep}"\r\n]*+)'
-    content = rf'("?)((?<="){_INSIDE_QUOTES}|[^{sep}]*+)\1{sep}'
-    contents = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(content), 2)
-    unquoted = F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+def _field(separator: str) -> str:
+    return rf'(?:"{_INSIDE_QUOTES}"|[^{re.escape(separator)}"\r\n]*+)'
+
+
+def is_soundly_quoted(text: Column, separator: str) -> Column:
+    """Whether a text is one or more whole fields."""
+    field = _field(separator)
+    return text.rlike(rf"\A{field}(?:{re.escape(separator)}{field})*+\z")
+
+
+def ends_inside_quotes(text: Column, separator: str) -> Column:
+    """Whether a text is sound but for its last field, whose quotes are not closed."""
+    return text.rlike(rf'\A(?:{_field(separator)}{re.escape(separator)})*+"{_INSIDE_QUOTES}\z')
 
+
+def split_record(record: Column, separator: str, null_token: str | None = None) -> Column:
+    """A record's unquoted fields, or null if its quoting is broken. The bare token gives null."""
+
+    def content(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).when(~field.eqNullSafe(null_token), field)
+
+    sep = re.escape(separator)
+    ended = F.concat(record, F.lit(separator))
+    fields = F.regexp_extract_all(ended, F.lit(f"({_field(separator)}){sep}"), 1)
+    unquoted = F.when(is_soundly_quoted(record, separator), F.transform(fields, content))
+    if null_token is not None:
+        return unquoted
     is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    is_sound = record.rlike(rf"\A{field}(?:{sep}{field})*+\z")
-    return F.when(is_plain, F.split(record, sep)).when(is_sound, unquoted)
+    return F.when(is_plain, F.split(record, sep)).otherwise(unquoted)
 
 
 def format_record(fields: Sequence[Field], separator: str, null_token: str) -> Column:

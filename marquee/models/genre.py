@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.operators.ranking import best_per
 from marquee.schema import GENRE, MOVIE
 from marquee.sources.scratch import checkpointed
@@ -66,9 +65,7 @@ def suggest_genres(examples: DataFrame, movies: DataFrame) -> DataFrame:
     return movies.join(best, "movie_id", "left").select(*movies.columns, predicted)
 
 
-def predict_movie_genre(
-    spark: SparkSession, root: str, new_since: date = samples.NEW_SINCE
-) -> DataFrame:
+def predict_movie_genre(spark: SparkSession, root: str, new_since: date) -> DataFrame:
     """Suggest a genre for the stored movies that are new or have none, learning from the rest."""
     warehouse = Warehouse(spark, root)
     genres = warehouse.read(GENRE)

@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.schema import MOVIE, NOW_PLAYING
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
@@ -71,7 +70,7 @@ def holdover_probabilities(snapshots: DataFrame, movies: DataFrame, day: date) -
     return model.transform(current).select("movie_id", "country_id", probability)
 
 
-def predict_holdover(spark: SparkSession, root: str, day: date = samples.DAY) -> DataFrame:
+def predict_holdover(spark: SparkSession, root: str, day: date) -> DataFrame:
     """The prediction made on a day, from snapshots up to it, beside the outcome `still_listed`."""
     warehouse = Warehouse(spark, root)
     snapshots, listing = warehouse.read(NOW_PLAYING), ["movie_id", "country_id"]

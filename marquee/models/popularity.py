@@ -12,7 +12,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.schema import NOW_PLAYING
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
@@ -102,9 +101,7 @@ def forecast(history: DataFrame, origin: date, days: int) -> DataFrame:
     )
 
 
-def forecast_popularity(
-    spark: SparkSession, root: str, day: date = samples.DAY, days: int = 7
-) -> DataFrame:
+def forecast_popularity(spark: SparkSession, root: str, day: date, days: int = 7) -> DataFrame:
     """The forecast made on a day, from snapshots up to it, beside the `actual` values."""
     daily = daily_popularity(Warehouse(spark, root).read(NOW_PLAYING))
     following = daily.where(F.col("day").between(day + timedelta(1), day + timedelta(days)))

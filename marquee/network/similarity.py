@@ -54,7 +54,7 @@ def similar_movies(links: DataFrame, threshold: float, least_people: int) -> Dat
     small, large = F.col("small"), F.col("large")
     both_sizes = small["size"] + large["size"]
     sides = side("large", threshold - _SLACK), side("small", 2 * part)
-    met = spread_join(*sides, ["person_id"], deal_by=["large"])
+    met = spread_join(*sides, ["person_id"])
     possible = (small < large) & (F.least("small_rest", "large_rest") >= part * both_sizes)
     candidates = met.where(possible).select(small, large).distinct()
 

@@ -44,6 +44,15 @@ def latest_genre_sets(answers: DataFrame, countries: DataFrame) -> DataFrame:
     return current.select("movie_id", "genre_id")
 
 
+def changed_genre_sets(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming pairs of those movies whose stored genres are not exactly the incoming ones."""
+    pair = ["movie_id", "genre_id"]
+    old = stored.join(incoming, "movie_id", "left_semi").select(*pair, F.lit(-1).alias("change"))
+    both = old.union(incoming.select(*pair, F.lit(1)))
+    differences = both.groupBy(pair).agg(F.sum("change").alias("change")).where("change != 0")
+    return incoming.join(differences, "movie_id", "left_semi")
+
+
 def unanswered_countries(
     answers: DataFrame, countries: DataFrame, days: Collection[date]
 ) -> DataFrame:

@@ -18,7 +18,6 @@ from marquee.functions.json import is_json_object, parse_object
 from marquee.functions.text import is_infinite
 from marquee.operators.columns import any_of, with_costly_columns
 from marquee.operators.ranking import best_per
-from marquee.operators.skew import spread_for_parsing
 from marquee.schema import LISTING
 from marquee.sources.service import ENDPOINTS, LISTINGS, REQUEST_KEY, Endpoint
 
@@ -41,7 +40,7 @@ def decode(responses: DataFrame, endpoints: Sequence[Endpoint] | None = None) ->
     if endpoints is not None:
         responses = responses.where(F.col("endpoint").isin([e.name for e in endpoints]))
     documents, reason = _decoders(tuple(endpoints or ENDPOINTS))
-    parsed = with_costly_columns(spread_for_parsing(responses), **documents)
+    parsed = with_costly_columns(responses, **documents)
     return with_costly_columns(parsed, reason=reason)
 
 
@@ -111,13 +110,15 @@ def screen(
 def latest_attempts(responses: DataFrame, *aggregates: Column) -> DataFrame:
     """Each request's latest response, good or not, with its number of `attempts`.
 
-    Further `aggregates` are taken over the request's distinct responses.
+    Further `aggregates` are taken over all of the request's rows, repeated ones too.
     """
     others = [column for column in responses.columns if column not in PER_REQUEST]
     last = F.max_by(F.struct(*others), F.struct(*RECENCY)).alias("last")
-    requests = responses.distinct().groupBy(*PER_REQUEST)
-    summary = requests.agg(last, F.count("*").alias("attempts"), *aggregates)
-    return summary.select("*", "last.*").drop("last")
+    # Attempts are counted apart, from the ids alone, so that bodies cross a single shuffle.
+    requests = responses.withColumn("request", F.struct(*PER_REQUEST)).groupBy("request")
+    attempts = requests.agg(F.count_distinct("response_id").alias("attempts"))
+    summary = requests.agg(last, *aggregates).join(attempts, "request")
+    return summary.select("request.*", "last.*", *summary.columns[2:])
 
 
 def fetch_dates(responses: DataFrame) -> list[date]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.entries import winning_rows
@@ -22,11 +22,15 @@ def changed_reviews(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     `change` is `new` or `edited`, and `changed_columns` names what differs in an edited one.
     """
-    old = F.col("old")
-    pairs = incoming.join(
-        stored.select(*REVIEWS.key, F.struct(*_CONTENT).alias("old")), list(REVIEWS.key), "left"
-    )
-    differing = F.concat_ws(",", *(F.when(~F.col(c).eqNullSafe(old[c]), c) for c in _CONTENT))
+
+    def compared(name: str) -> Column:
+        # A digest stands in for the text, so that stored texts never enter a shuffle.
+        return F.unhex(F.sha2(name, 256)) if name == "review_text" else F.col(name)
+
+    old, content = F.col("old"), F.struct(*(compared(name).alias(name) for name in _CONTENT))
+    versions = stored.select(*REVIEWS.key, content.alias("old"))
+    pairs = incoming.join(versions, list(REVIEWS.key), "left")
+    differing = F.concat_ws(",", *(F.when(~compared(c).eqNullSafe(old[c]), c) for c in _CONTENT))
     return pairs.where(old.isNull() | (differing != "")).select(
         *incoming.columns,
         F.when(old.isNull(), "new").otherwise("edited").alias("change"),

@@ -2,7 +2,7 @@
 
 Adaptive execution splits a join partition whose input is large, if it can get at it. It does not
 notice one whose input is small and whose work is huge, as when a movie's thousands of reviews
-meet its thousands of snapshots, or when a compact file holds a great deal of text to parse.
+meet its thousands of snapshots.
 """
 
 from __future__ import annotations
@@ -14,27 +14,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import shuffle_partitions
 
-ROWS_PER_LANE = 64
-
-# Bounds the broadcast. A key that is not among this many of the largest holds less than a
-# ten-thousandth of the rows, and is joined whole in a single lane.
-MOST_HOT_KEYS = 10_000
-
-_MEGABYTE = 1 << 20
-_ROW_GROUP_BYTES = 128 * _MEGABYTE
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores, and leave a large one where it is.
-
-    A Parquet row group is read by one task, so an input with fewer row groups than there are
-    cores would leave most of them idle.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if _MEGABYTE < size < cores * _ROW_GROUP_BYTES // 2 else rows
+# A key is split until none of its cells has more pairs of rows than this, or every task has some.
+PAIRS_PER_CELL = 4096
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -46,40 +27,44 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.coalesce(shuffle_partitions(summary.sparkSession))
 
 
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have many rows, each with the number of `lanes` to deal them into."""
-    most_lanes = 4 * shuffle_partitions(rows.sparkSession)
-    lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(most_lanes))
-    hot = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_LANE)
-    hottest = hot.orderBy(F.desc("count"), *keys).limit(MOST_HOT_KEYS)
-    return F.broadcast(hottest.select(*keys, lanes.cast("int").alias("lanes")))
+def _hot_key_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Every key with many pairs, and into how many lanes to deal each side's rows of it."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.count("*").cast("double").alias(name))
 
+    counts = counted(left, "left_rows").join(counted(right, "right_rows"), keys)
+    pairs, ratio = F.expr("left_rows * right_rows"), F.expr("left_rows / right_rows")
+    most_cells = F.lit(4 * shuffle_partitions(left.sparkSession))
+    cells = F.least(F.ceil(pairs / PAIRS_PER_CELL), most_cells)
+    # Square cells need the fewest copies.
+    left_lanes = F.least(F.ceil(F.sqrt(cells * ratio)), cells)
+    return counts.where(pairs > PAIRS_PER_CELL).select(
+        *keys, left_lanes.alias("left_lanes"), F.floor(cells / left_lanes).alias("right_lanes")
+    )
 
-def spread_join(
-    dealt: DataFrame,
-    copied: DataFrame,
-    keys: Sequence[str],
-    deal_by: Sequence[str],
-    lanes: DataFrame | None = None,
-) -> DataFrame:
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two tables on `keys`, with every hot key spread over several tasks.
 
-    Args:
-        dealt: The side whose rows each go to one lane of their key.
-        copied: The side whose rows go to every lane of their key.
-        deal_by: The columns of `dealt` that pick a row's lane. As it is their hash, a retried
-            task deals the same way.
-        lanes: `hot_key_lanes` of a cheaper table with the same hot keys as `dealt`.
+    Each side's rows of such a key are dealt into lanes, and copied once for each lane of the other
+    side, so that any two rows meet in exactly one cell. Rows are dealt by their hash, so a retried
+    task deals the same way. Both tables are read twice.
     """
-    lanes = hot_key_lanes(dealt, keys) if lanes is None else lanes
-    count = F.coalesce("lanes", F.lit(1))
-    tasks = shuffle_partitions(dealt.sparkSession)
-
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        rows = rows.join(lanes, list(keys), "left").withColumn("lane", lane).drop("lanes")
+    lanes = splittable(_hot_key_lanes(left, right, list(keys)))
+    cell, tasks = [*keys, "left_lane", "right_lane"], shuffle_partitions(left.sparkSession)
+
+    def count(side: str) -> Column:
+        return F.coalesce(f"{side}_lanes", F.lit(1)).cast("int")
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(lanes, list(keys), "left").select(
+            *rows.columns,
+            F.pmod(F.hash(*rows.columns), count(own)).alias(f"{own}_lane"),
+            F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(f"{other}_lane"),
+        )
         # A stated number of tasks keeps Spark from merging them for their small input.
-        return rows.repartition(tasks, *keys, "lane")
+        return placed.repartition(tasks, *cell)
 
-    left = in_lanes(dealt, F.pmod(F.hash(*deal_by), count))
-    right = in_lanes(copied, F.explode(F.sequence(F.lit(0), count - 1)))
-    return left.join(right, [*keys, "lane"]).drop("lane")
+    joined = in_cells(left, "left", "right").join(in_cells(right, "right", "left"), cell)
+    return joined.drop("left_lane", "right_lane")

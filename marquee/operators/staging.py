@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from marquee.functions.records import split_record
 from marquee.functions.text import CONVERTIBLE_TYPES, convert, text_width
 from marquee.operators.columns import first_match, with_costly_columns
-from marquee.operators.skew import spread_for_parsing
 from marquee.schema import STAGED_RECORDS
-from marquee.sources.layouts import LAYOUTS, Layout
+from marquee.sources.layouts import LAYOUTS, LISTING_FILE, Layout
 
 MALFORMED = "malformed"
 
@@ -82,7 +81,7 @@ def _splitters() -> dict[str, Column]:
 
 def split_records(records: DataFrame) -> DataFrame:
     """Add each record's `layout`, a position in LAYOUTS, and its `texts` if it is well formed."""
-    split = with_costly_columns(spread_for_parsing(records), **_splitters())
+    split = with_costly_columns(records, **_splitters())
     return split.withColumn("texts", F.when(F.size("texts") == F.size(_rules()), F.col("texts")))
 
 
@@ -131,6 +130,12 @@ def inspect_records(records: DataFrame) -> DataFrame:
     return cleaned.withColumns({"key": record_key(), "fault": _record_fault()}).drop("texts")
 
 
+def requiring_country(inspected: DataFrame) -> DataFrame:
+    """Also fault the listing records that have no country, and so cannot become snapshots."""
+    stateless = (F.col("target_table") == LISTING_FILE.table.name) & F.col("country_id").isNull()
+    return inspected.withColumn("fault", F.coalesce("fault", F.when(stateless, "null_key")))
+
+
 def with_typed_columns(inspected: DataFrame, layout: Layout) -> DataFrame:
     """Add the columns of a layout's table to inspected records of that layout."""
 

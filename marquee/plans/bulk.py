@@ -1,33 +1,34 @@
-"""Bulk loads from the staged records of delimited files.
+"""Bulk loads from the staged records of delimited files, one table at a time.
 
 Most files are loaded record by record: unfit records are quarantined, and of the records with one
 key the last written wins. A listing file describes one country on one day, and half of it would
-mislead, so it is loaded wholly or not at all.
+mislead, so it is loaded wholly or not at all. A load ends by logging its files, and later loads
+skip those, so an old file never undoes newer data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.bookkeeping import QUARANTINED_RECORDS, VERIFIED_RECORDS
-from marquee.operators.ranking import best_per, number_rows
+from marquee.bookkeeping import LOADED_FILES, QUARANTINED_RECORDS, VERIFIED_RECORDS
+from marquee.operators.ranking import best_per
 from marquee.operators.skew import splittable
 from marquee.operators.staging import (
     file_verdicts,
     inspect_records,
     parse_records,
+    requiring_country,
     with_typed_columns,
 )
+from marquee.plans.listings import replace_genre_sets
 from marquee.plans.reviews import upsert_reviews
 from marquee.schema import GENRE, NOW_PLAYING, REVIEWS, STAGED_RECORDS, Table
 from marquee.session import alongside, concurrently
-from marquee.sources.delimited import read_records
 from marquee.sources.layouts import (
     CAST_FILE,
     COMPANY_FILE,
@@ -40,28 +41,45 @@ from marquee.sources.layouts import (
     Layout,
 )
 from marquee.sources.scratch import Scratch, checkpointed, staged
-from marquee.sources.warehouse import Warehouse, WorkingCopy
-
-_FILE = ["file_id", "target_table"]
-
-
-def stage_files(
-    warehouse: Warehouse,
-    location: str,
-    target_table: str,
-    load_date: date,
-    country_id: int | None = None,
-) -> None:
-    """Add the records of delimited files to the staged ones. Listing files need a country."""
-    if target_table not in (layout.table.name for layout in LAYOUTS):
-        raise ValueError(f"there is no file layout for {target_table}")
-    last_id = warehouse.read_or_empty(STAGED_RECORDS).agg(F.max("record_id")).first()[0] or 0
-    numbered = number_rows(read_records(warehouse.spark, location), ["file", "record_no"], "number")
-    records = numbered.withColumn("record_id", F.col("number") + last_id)
-    files = splittable(records.groupBy("file").agg(F.min("record_id").alias("file_id")))
-    labels = {"target_table": target_table, "load_date": load_date, "country_id": country_id}
-    labelled = files.withColumns({name: F.lit(value) for name, value in labels.items()})
-    warehouse.append(STAGED_RECORDS, records.join(labelled, "file"))
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
+
+FILE = ["file_id", "target_table"]
+
+
+def unloaded(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The records of the files that no load has applied or refused."""
+    if not warehouse.exists(LOADED_FILES):
+        return records
+    return records.join(warehouse.read(LOADED_FILES), FILE, "left_anti")
+
+
+def log_files(warehouse: Warehouse, entries: DataFrame, load_no: int | None = None) -> None:
+    """Note that a load, by default the next in number, is done with some files."""
+    if load_no is None and warehouse.exists(LOADED_FILES):
+        (load_no,) = warehouse.read(LOADED_FILES).agg(F.max("load_no") + 1).first()
+    warehouse.append(LOADED_FILES, entries.withColumn("load_no", F.lit(load_no or 1)))
+
+
+def as_table_rows(layout: Layout, records: DataFrame) -> tuple[Table, DataFrame]:
+    """The table that a layout's typed records go to, and the records with all of its columns."""
+    if layout is LISTING_FILE:
+        return NOW_PLAYING, records.withColumn("now_playing_date", F.col("load_date"))
+    return layout.table, records
+
+
+def apply_records(warehouse: Warehouse, layout: Layout, fitting: DataFrame) -> None:
+    """Change a table as its fitting, typed records say. Doing so again changes nothing."""
+    table, rows = as_table_rows(layout, fitting)
+    if table is GENRE:
+        last_files = rows.groupBy("movie_id").agg(F.max_by("file_id", "record_id").alias("file_id"))
+        latest = rows.join(splittable(last_files), last_files.columns, "left_semi")
+        replace_genre_sets(warehouse, latest.select(*GENRE.columns).distinct())
+    elif table is REVIEWS:
+        upsert_reviews(warehouse, _last_written(rows, table))
+    elif table is NOW_PLAYING:
+        warehouse.merge(table, _last_written(rows, table))
+    else:
+        warehouse.insert_new(table, _last_written(rows, table))
 
 
 def _last_written(records: DataFrame, table: Table) -> DataFrame:
@@ -76,98 +94,112 @@ def _with_is_stored(rows: DataFrame, warehouse: Warehouse, table: Table) -> Data
 
 
 def _quarantine_files(warehouse: Warehouse, records: DataFrame, refused: DataFrame) -> None:
-    rejected = records.join(refused, _FILE, "left_semi").fillna("file_refused", "fault")
+    rejected = records.join(refused, FILE, "left_semi").fillna("file_refused", "fault")
     warehouse.insert_new(QUARANTINED_RECORDS, rejected)
 
 
 @contextmanager
-def _winning_records(
+def _fitting_records(
     warehouse: Warehouse, records: DataFrame, layout: Layout
 ) -> Iterator[DataFrame]:
-    with staged(parse_records(records, layout)) as parsed:
+    with staged(parse_records(unloaded(warehouse, records), layout)) as parsed:
         fits = F.col("fault").isNull()
         set_aside = partial(warehouse.insert_new, QUARANTINED_RECORDS, parsed.where(~fits))
         with alongside(warehouse.spark, set_aside):
-            yield _last_written(parsed.where(fits), layout.table)
+            yield parsed.where(fits)
+        files = parsed.groupBy(FILE).agg(F.count("*").alias("records"))
+        log_files(warehouse, files.withColumns({"applied": F.lit(True), "new_rows": F.lit(None)}))
 
 
 def _insert_records(warehouse: Warehouse, records: DataFrame, layout: Layout) -> DataFrame:
-    with _winning_records(warehouse, records, layout) as winners:
-        marked = _with_is_stored(winners, warehouse, layout.table)
-    outcome = marked.select(*layout.table.columns, (~F.col("is_stored")).alias("inserted"))
-    warehouse.append(layout.table, outcome.where("inserted"))
+    with _fitting_records(warehouse, records, layout) as fitting:
+        marked = _with_is_stored(_last_written(fitting, layout.table), warehouse, layout.table)
+        outcome = marked.select(*layout.table.columns, (~F.col("is_stored")).alias("inserted"))
+        warehouse.append(layout.table, outcome.where("inserted"))
     return outcome
 
 
+@job
 def load_movie_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Insert the movies that aren't stored. Returns every winning row, marked if `inserted`."""
     return _insert_records(warehouse, records, MOVIE_FILE)
 
 
+@job
 def load_company_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Insert the companies that aren't stored. Returns every winning row, marked if `inserted`."""
     return _insert_records(warehouse, records, COMPANY_FILE)
 
 
+@job
 def load_cast_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Insert the roles that aren't stored. Returns every winning row, marked if `inserted`."""
     return _insert_records(warehouse, records, CAST_FILE)
 
 
+@job
 def load_crew_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Insert the credits that aren't stored. Returns every winning row, marked if `inserted`."""
     return _insert_records(warehouse, records, CREW_FILE)
 
 
+@job
 def load_genre_files(warehouse: Warehouse, records: DataFrame) -> None:
-    """Replace the genres of each movie in the files by all that the files give it."""
-    with _winning_records(warehouse, records, GENRE_FILE) as winners:
-        warehouse.merge(GENRE, winners, on=["movie_id"])
+    """Replace the genres of each movie in the files by those that the last of them gives it."""
+    with _fitting_records(warehouse, records, GENRE_FILE) as fitting:
+        apply_records(warehouse, GENRE_FILE, fitting)
 
 
+@job
 def load_review_files(warehouse: Warehouse, records: DataFrame) -> None:
     """Upsert the reviews, whether or not their movies are stored."""
-    with _winning_records(warehouse, records, REVIEW_FILE) as winners:
-        upsert_reviews(warehouse, winners)
+    with _fitting_records(warehouse, records, REVIEW_FILE) as fitting:
+        apply_records(warehouse, REVIEW_FILE, fitting)
 
 
+@job
 def load_listing_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Upsert the faultless listing files as snapshots of their country and load date.
 
     Returns:
         Every winning snapshot, marked if it `replaced` a stored one.
     """
-    fault = F.coalesce("fault", F.when(F.col("country_id").isNull(), "null_key"))
-    parsed = parse_records(records, LISTING_FILE).withColumns(
-        {"fault": fault, "key": F.col("movie_id"), "now_playing_date": F.col("load_date")}
-    )
+    parsed = requiring_country(parse_records(unloaded(warehouse, records), LISTING_FILE))
     with Scratch(warehouse.spark) as scratch:
-        parsed = scratch.save(parsed)
-        refused = scratch.save(file_verdicts(parsed).where(~F.col("accepted")))
-        winners = _last_written(parsed.join(refused, _FILE, "left_anti"), NOW_PLAYING)
+        parsed = scratch.save(as_table_rows(LISTING_FILE, parsed)[1])
+        verdicts = scratch.save(file_verdicts(parsed.withColumn("key", F.col("movie_id"))))
+        refused = verdicts.where(~F.col("accepted"))
+        winners = _last_written(parsed.join(refused, FILE, "left_anti"), NOW_PLAYING)
         outcome, _ = concurrently(
             warehouse.spark,
             lambda: _with_is_stored(winners, warehouse, NOW_PLAYING),
             lambda: _quarantine_files(warehouse, parsed, refused),
         )
-    warehouse.merge(NOW_PLAYING, outcome)
+        warehouse.merge(NOW_PLAYING, outcome)
+        log_files(warehouse, verdicts.selectExpr("*", "accepted AS applied", "NULL AS new_rows"))
     return outcome.withColumnRenamed("is_stored", "replaced")
 
 
+@job
 def verify_staged_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Accept or refuse each file as a whole, and return the verdicts.
 
     The typed rows of accepted files replace the `verified_<table>` staging tables. Refused files
-    are quarantined with all their records.
+    are quarantined with all their records. `load_verified_files` does this and then loads them.
     """
+    return pass_gate(warehouse, inspect_records(records))
+
+
+def pass_gate(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
+    """Do the work of `verify_staged_files` on records that are inspected already."""
     with Scratch(warehouse.spark) as scratch:
-        inspected = scratch.save(inspect_records(records), partition_by="layout")
+        inspected = scratch.save(inspected, partition_by="layout")
         verdicts = checkpointed(file_verdicts(inspected))
         refused = verdicts.where(~F.col("accepted"))
 
         def pass_on(layout: Layout) -> None:
             own = inspected.where(F.col("layout") == LAYOUTS.index(layout))
-            accepted = own.join(refused, _FILE, "left_anti")
+            accepted = own.join(refused, FILE, "left_anti")
             warehouse.overwrite(VERIFIED_RECORDS[layout], with_typed_columns(accepted, layout))
 
         concurrently(

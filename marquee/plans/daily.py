@@ -14,8 +14,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.audits.inventory import ROW_COUNTS, movie_inventory
+from marquee.bookkeeping import PLANNED_ARRIVALS
 from marquee.operators.arrivals import movie_arrivals
 from marquee.operators.columns import union_all
 from marquee.operators.entries import winning_rows
@@ -25,6 +25,7 @@ from marquee.operators.reviews import landed_changes
 from marquee.plans.listings import replace_genres, report_unanswered
 from marquee.plans.monthly import Period, store_monthly_counts
 from marquee.plans.quarantine import verified_answers
+from marquee.plans.sightings import read_sightings, write_sightings
 from marquee.plans.worklists import write_fetch_worklist
 from marquee.schema import (
     API_RESPONSES,
@@ -35,10 +36,25 @@ from marquee.schema import (
     REVIEWS,
     TRACKED_COUNTRY_LIST,
 )
-from marquee.session import concurrently
+from marquee.session import alongside, concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.service import CAST_FEED, COMPANY_FEED, CREW_FEED, MOVIE_FEED, Feed
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
+
+
+def _settled(warehouse: Warehouse, arrivals: DataFrame, days: Collection[date]) -> DataFrame:
+    """The arrivals, computed before any write changes what is missing.
+
+    Those of several days depend on snapshots that the load replaces, so they are stored for a
+    restart to use.
+    """
+    if len(days) == 1:
+        return checkpointed(arrivals)
+    span = {"first_day": F.lit(min(days)), "last_day": F.lit(max(days))}
+    same_span = F.struct(*span) == F.struct(*span.values())
+    if warehouse.read_or_empty(PLANNED_ARRIVALS).where(same_span).isEmpty():
+        warehouse.overwrite(PLANNED_ARRIVALS, arrivals.withColumns(span))
+    return checkpointed(warehouse.read(PLANNED_ARRIVALS))
 
 
 def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]) -> DataFrame:
@@ -48,20 +64,28 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
         The `movie_id` of each movie that was added, with the day it was `added_on`.
     """
     if not days:
-        return warehouse.empty(MOVIE).select("movie_id", F.lit(None).cast("date").alias("added_on"))
+        return warehouse.empty(PLANNED_ARRIVALS).select("movie_id", "added_on")
 
     of_days = responses.where(F.col("fetch_date").isin(*days))
-    with verified_answers(warehouse, of_days, days=days) as answers:
-        snapshots = listed_snapshots(answers, warehouse.read(TRACKED_COUNTRY_LIST))
-        history, stored = warehouse.read(NOW_PLAYING), warehouse.read(MOVIE).select("movie_id")
-        # Settled now, because the writes below change what is missing.
-        arrivals = checkpointed(movie_arrivals(answers, days, history, snapshots, stored))
+    with (
+        alongside(warehouse.spark, lambda: checkpointed(read_sightings(warehouse))) as (sighted,),
+        verified_answers(warehouse, of_days, days=days) as answers,
+    ):
+        snapshots = checkpointed(listed_snapshots(answers, warehouse.read(TRACKED_COUNTRY_LIST)))
+        history, stored = sighted.result(), warehouse.read(MOVIE).select("movie_id")
+        arrivals = movie_arrivals(answers, days, history, snapshots, stored)
+        arrivals = _settled(warehouse, arrivals, days)
         added = arrivals.where("added_on IS NOT NULL").select("movie_id", "added_on")
         still_missing = arrivals.where("added_on IS NULL AND has_played")
-        movies = union_all([added, stored])
+        movies = stored.join(added, "movie_id", "full")
         day_added = added.withColumnRenamed("added_on", "fetch_date")
         on_arrival = answers.join(day_added, day_added.columns, "left_semi")
 
+        def replace_snapshots() -> None:
+            warehouse.replace_partitions(NOW_PLAYING, snapshots, clear=days)
+            other_days = history.where(~F.col("now_playing_date").isin(*days))
+            write_sightings(warehouse, union_all([other_days, snapshots]), stored)
+
         def insert(feed: Feed) -> None:
             warehouse.insert_new(feed.table, winning_rows(on_arrival, feed))
 
@@ -71,7 +95,7 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
 
         concurrently(
             warehouse.spark,
-            lambda: warehouse.replace_partitions(NOW_PLAYING, snapshots, clear=days),
+            replace_snapshots,
             lambda: report_unanswered(warehouse, answers, days),
             lambda: replace_genres(warehouse, answers),
             lambda: insert(COMPANY_FEED),
@@ -81,10 +105,11 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
             lambda: write_fetch_worklist(warehouse, still_missing, movies),
         )
         # A stored movie is never looked at again, so it is stored after all that belongs to it.
-        warehouse.append(MOVIE, winning_rows(on_arrival, MOVIE_FEED))
+        insert(MOVIE_FEED)
     return added
 
 
+@job
 def run_daily(
     warehouse: Warehouse, responses: DataFrame, run_date: date, period: Period = "previous_month"
 ) -> None:
@@ -94,35 +119,37 @@ def run_daily(
         store_monthly_counts(warehouse, run_date, period)
 
 
+@job
 def catch_up(
     warehouse: Warehouse, responses: DataFrame, first_date: date, period: Period = "previous_month"
 ) -> DataFrame:
     """Do the runs of all days from `first_date` on that have responses.
 
+    A catch-up that stopped is finished as it was planned, before any days that have landed since.
+
     Returns:
         The movies that were added, each with the day whose run would have added it.
     """
     days = fetch_dates(responses.where(F.col("fetch_date") >= first_date))
-    added = load_days(warehouse, responses, days)
-    # A month has ended even if nothing was fetched on the first day of the next.
-    for month_start in sorted({day.replace(day=1) for day in days}):
-        if month_start >= first_date:
-            store_monthly_counts(warehouse, month_start, period)
-    return added
-
-
-def preview_daily_load(
-    spark: SparkSession, root: str, run_date: date = samples.RUN_DATE
-) -> DataFrame:
+    planned = warehouse.read_or_empty(PLANNED_ARRIVALS).first()
+    begun = [day for day in days if planned and day <= planned.last_day]
+    added = [load_days(warehouse, responses, some) for some in (begun, days[len(begun) :])]
+    # A month has ended even if nothing was fetched in the next.
+    for number in range(first_date.toordinal(), max(days, default=date.min).toordinal() + 1):
+        if (day := date.fromordinal(number)).day == 1:
+            store_monthly_counts(warehouse, day, period)
+    warehouse.overwrite(PLANNED_ARRIVALS, warehouse.empty(PLANNED_ARRIVALS))
+    return union_all(added)
+
+
+def preview_daily_load(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """What the warehouse holds for each movie after one day's run."""
     with WorkingCopy(spark, root).copying_ahead(*DAILY_TABLES) as warehouse:
         run_daily(warehouse, warehouse.read(API_RESPONSES), run_date)
     return movie_inventory(warehouse)
 
 
-def preview_catch_up(
-    spark: SparkSession, root: str, first_date: date = samples.FIRST_RUN_DATE
-) -> DataFrame:
+def preview_catch_up(spark: SparkSession, root: str, first_date: date) -> DataFrame:
     """The movies that catching up adds, and what the warehouse then holds for each."""
     with WorkingCopy(spark, root).copying_ahead(*DAILY_TABLES) as warehouse:
         added = catch_up(warehouse, warehouse.read(API_RESPONSES), first_date)
@@ -130,9 +157,7 @@ def preview_catch_up(
     return inventory.select("movie_id", "added_on", "title", *ROW_COUNTS)
 
 
-def preview_month_start(
-    spark: SparkSession, root: str, month_start: date = samples.MONTH_START
-) -> DataFrame:
+def preview_month_start(spark: SparkSession, root: str, month_start: date) -> DataFrame:
     """The monthly table after the runs on a month's last day and on the next one's first."""
     with WorkingCopy(spark, root).copying_ahead(*DAILY_TABLES) as warehouse:
         for run_date in (month_start - timedelta(days=1), month_start):

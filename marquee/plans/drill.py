@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee import samples
 from marquee.audits.inventory import table_sizes
 from marquee.plans.daily import run_daily
 from marquee.schema import API_RESPONSES, DAILY_TABLES, MOVIE, Table
@@ -52,7 +51,7 @@ def crash_and_restart(
 def restart_drill(
     spark: SparkSession,
     root: str,
-    run_date: date = samples.FIRST_RUN_DATE,
+    run_date: date,
     crash_before: str = MOVIE.name,
 ) -> DataFrame:
     """Each table's size before a crashed run, and after the run that finished it.

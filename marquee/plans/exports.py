@@ -16,7 +16,7 @@ from marquee.schema import (
     PRODUCTION_COMPANY,
     REVIEWS,
 )
-from marquee.sources.delimited import read_files, with_record_text, write_files
+from marquee.sources.delimited import read_files, read_records, write_files
 from marquee.sources.filesystem import claim_output
 from marquee.sources.landing import land_responses, read_landed
 from marquee.sources.layouts import REVIEW_FILE, Layout
@@ -78,10 +78,11 @@ def export_movie_documents(warehouse: Warehouse, folder: str) -> str:
 
 
 def preview_movie_file(spark: SparkSession, root: str) -> DataFrame:
-    """The record that the export writes for each movie."""
-    warehouse = Warehouse(spark, root)
-    export_movie_file(warehouse, scratch_folder(spark))
-    return with_record_text(warehouse.read(MOVIE), MOVIE_EXPORT).select("movie_id", "record_text")
+    """Each movie's record, as a reader of the exported files gets it."""
+    location = export_movie_file(Warehouse(spark, root), scratch_folder(spark))
+    movie_id = F.substring_index("record_text", MOVIE_EXPORT.separator, 1).cast("bigint")
+    records = read_records(spark, location, MOVIE_EXPORT.separator)
+    return records.select(movie_id.alias("movie_id"), "record_text")
 
 
 def preview_review_file(spark: SparkSession, root: str) -> DataFrame:

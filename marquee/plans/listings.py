@@ -8,16 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.bookkeeping import UNANSWERED_LISTINGS
-from marquee.operators.listings import latest_genre_sets, listed_snapshots, unanswered_countries
+from marquee.operators.listings import (
+    changed_genre_sets,
+    latest_genre_sets,
+    listed_snapshots,
+    unanswered_countries,
+)
 from marquee.operators.responses import answers_from, fetch_dates
 from marquee.plans.quarantine import verified_answers
 from marquee.schema import API_RESPONSES, GENRE, NOW_PLAYING, TRACKED_COUNTRY_LIST
 from marquee.session import concurrently
-from marquee.sources.scratch import checkpointed
+from marquee.sources.scratch import checkpointed, staged
 from marquee.sources.service import LISTINGS, LISTING_FEED
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 
 def report_unanswered(warehouse: Warehouse, answers: DataFrame, days: Collection[date]) -> None:
@@ -26,12 +30,18 @@ def report_unanswered(warehouse: Warehouse, answers: DataFrame, days: Collection
     warehouse.replace_partitions(UNANSWERED_LISTINGS, unanswered, clear=days)
 
 
+def replace_genre_sets(warehouse: Warehouse, genres: DataFrame) -> None:
+    """Give each movie in some distinct pairs just those genres, unless it has them already."""
+    with staged(genres) as incoming:
+        warehouse.merge(GENRE, changed_genre_sets(incoming, warehouse.read(GENRE)), on=["movie_id"])
+
+
 def replace_genres(warehouse: Warehouse, answers: DataFrame) -> None:
     """Replace the genres of each movie that is listed with any, as a listing names them all."""
-    genres = latest_genre_sets(answers, warehouse.read(TRACKED_COUNTRY_LIST))
-    warehouse.merge(GENRE, genres, on=["movie_id"])
+    replace_genre_sets(warehouse, latest_genre_sets(answers, warehouse.read(TRACKED_COUNTRY_LIST)))
 
 
+@job
 def load_listings(warehouse: Warehouse, responses: DataFrame) -> None:
     """Replace the snapshots of every day that has a listing answer, so that reruns are safe."""
     with verified_answers(warehouse, responses, [LISTING_FEED]) as answers:
@@ -46,12 +56,14 @@ def load_listings(warehouse: Warehouse, responses: DataFrame) -> None:
         )
 
 
+@job
 def merge_movie_genres(warehouse: Warehouse, responses: DataFrame, since: date) -> None:
     """Bring genres up to date from the listings fetched on or after a day."""
     recent = responses.where(F.col("fetch_date") >= since)
     replace_genres(warehouse, answers_from(recent, LISTINGS))
 
 
+@job
 def backfill_late_listings(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Fill past days on which a country has no snapshot, and return the rows that were added.
 
@@ -77,9 +89,7 @@ def preview_load_listings(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read(NOW_PLAYING)
 
 
-def preview_merge_movie_genres(
-    spark: SparkSession, root: str, since: date = samples.FIRST_RUN_DATE
-) -> DataFrame:
+def preview_merge_movie_genres(spark: SparkSession, root: str, since: date) -> DataFrame:
     """The genre table after merging the listings' genres into it."""
     with WorkingCopy(spark, root).copying_ahead(GENRE) as warehouse:
         merge_movie_genres(warehouse, warehouse.read(API_RESPONSES), since)

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.operators.columns import union_all
 from marquee.operators.entries import winning_rows
 from marquee.operators.responses import PER_ENDPOINT
@@ -25,7 +24,7 @@ from marquee.schema import (
 )
 from marquee.sources.scratch import checkpointed, staged
 from marquee.sources.service import GENRE_FEED, LISTINGS
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 COUNTRY_CODE = "[A-Z]{2}"
 
@@ -65,6 +64,7 @@ def track_countries(warehouse: Warehouse, countries: DataFrame, run_date: date)
         warehouse.append(TRACKED_COUNTRY_LIST, dated)
 
 
+@job
 def track_country(warehouse: Warehouse, code: str, run_date: date, name: str | None = None) -> None:
     """Start loading listings for one more country, given by its two-letter code."""
     if not re.fullmatch(COUNTRY_CODE, code):
@@ -72,6 +72,7 @@ def track_country(warehouse: Warehouse, code: str, run_date: date, name: str | N
     track_countries(warehouse, named_countries(warehouse.spark, {code: name}), run_date)
 
 
+@job
 def track_new_countries(warehouse: Warehouse, responses: DataFrame, run_date: date) -> None:
     """Track every country that a listing was requested for."""
     listings = responses.where(F.col("endpoint") == LISTINGS.name)
@@ -80,6 +81,7 @@ def track_new_countries(warehouse: Warehouse, responses: DataFrame, run_date: da
     track_countries(warehouse, unnamed, run_date)
 
 
+@job
 def set_language(warehouse: Warehouse, language: str, run_date: date) -> None:
     """Set the language, such as en-US, that requests are made in."""
     setting = warehouse.spark.range(1, numPartitions=1).select(
@@ -95,6 +97,7 @@ def load_genre_lookup(warehouse: Warehouse, responses: DataFrame) -> None:
             warehouse.overwrite(GENRE_TYPE, winning_rows(answers, GENRE_FEED))
 
 
+@job
 def reload_genre_lookup(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Replace the genre names, and return each genre's `change` and how many movies have it."""
 
@@ -122,9 +125,7 @@ def reload_genre_lookup(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     )
 
 
-def preview_track_new_countries(
-    spark: SparkSession, root: str, run_date: date = samples.MONTH_START
-) -> DataFrame:
+def preview_track_new_countries(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """The tracked countries afterwards, with the added ones marked `is_new`."""
     warehouse = WorkingCopy(spark, root)
     track_new_countries(warehouse, warehouse.read(API_RESPONSES), run_date)

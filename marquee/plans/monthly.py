@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.listings import count_monthly_movies
 from marquee.schema import MONTHLY_COUNTS, NOW_PLAYING, TRACKED_COUNTRY_LIST
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 Period = Literal["previous_month", "current_month"]
 
 
+@job
 def store_monthly_counts(
     warehouse: Warehouse, run_date: date, period: Period = "previous_month"
 ) -> None:
@@ -30,6 +31,7 @@ def store_monthly_counts(
     warehouse.replace_partitions(MONTHLY_COUNTS, counts, clear=[month])
 
 
+@job
 def rebuild_monthly_counts(warehouse: Warehouse) -> None:
     """Replace the counts of every month that has snapshots. Other months keep theirs."""
     counts = count_monthly_movies(warehouse.read(NOW_PLAYING), warehouse.read(TRACKED_COUNTRY_LIST))

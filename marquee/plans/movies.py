@@ -15,7 +15,7 @@ from marquee.operators.responses import PER_MOVIE
 from marquee.plans.quarantine import verified_answers
 from marquee.schema import API_RESPONSES, CREW, MOVIE, MOVIE_CAST, NOW_PLAYING, PRODUCTION_COMPANY
 from marquee.sources.service import CAST_FEED, COMPANY_FEED, CREW_FEED, MOVIE_FEED, Feed
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 
 def _insert_for_missing_movies(warehouse: Warehouse, answers: DataFrame, feed: Feed) -> None:
@@ -24,6 +24,7 @@ def _insert_for_missing_movies(warehouse: Warehouse, answers: DataFrame, feed: F
     warehouse.insert_new(feed.table, winning_rows(wanted, feed))
 
 
+@job
 def load_production_companies(warehouse: Warehouse, responses: DataFrame) -> None:
     """Insert the companies in the details of missing movies."""
     with verified_answers(
@@ -32,18 +33,21 @@ def load_production_companies(warehouse: Warehouse, responses: DataFrame) -> Non
         _insert_for_missing_movies(warehouse, answers, COMPANY_FEED)
 
 
+@job
 def load_cast(warehouse: Warehouse, responses: DataFrame) -> None:
     """Insert the cast in the credits of missing movies."""
     with verified_answers(warehouse, responses, [CAST_FEED], per=PER_MOVIE) as answers:
         _insert_for_missing_movies(warehouse, answers, CAST_FEED)
 
 
+@job
 def load_crew(warehouse: Warehouse, responses: DataFrame) -> None:
     """Insert the crew in the credits of missing movies."""
     with verified_answers(warehouse, responses, [CREW_FEED], per=PER_MOVIE) as answers:
         _insert_for_missing_movies(warehouse, answers, CREW_FEED)
 
 
+@job
 def load_missing_movies(warehouse: Warehouse, responses: DataFrame) -> None:
     """Insert the missing movies whose details fit. The others stay missing."""
     with verified_answers(warehouse, responses, [MOVIE_FEED], per=PER_MOVIE) as answers:

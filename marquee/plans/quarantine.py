@@ -16,7 +16,7 @@ from marquee.schema import API_RESPONSES
 from marquee.session import alongside
 from marquee.sources.scratch import staged
 from marquee.sources.service import FEEDS, Feed
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 
 @contextmanager
@@ -58,12 +58,14 @@ def verified_answers(
             yield answers
 
 
+@job
 def quarantine_bad_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Set aside every response that is not good, with its body and the reason."""
     rejected = bad(decode(responses)).select(*BAD_RESPONSES.columns).distinct()
     warehouse.insert_new(BAD_RESPONSES, rejected)
 
 
+@job
 def quarantine_unfit_entries(warehouse: Warehouse, responses: DataFrame) -> None:
     """Set aside every entry of an answer that breaks its table's key, widths or types."""
     with staged(good(screen(responses))) as answers:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.bookkeeping import CREDITS_WORKLIST
+from marquee.bookkeeping import CREDITS_WORKLIST, PENDING_REPAIRS
 from marquee.operators.columns import union_all
 from marquee.operators.entries import winning_rows
 from marquee.operators.requests import movie_requests, with_parameters
@@ -15,31 +15,38 @@ from marquee.schema import API_RESPONSES, CREW, MOVIE, MOVIE_CAST, Table
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.service import CAST_FEED, CREDITS, CREW_FEED
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 # The columns in which the text None can only mean null. A title can really be None.
 _NONE_MEANS_NULL = ("overview", "homepage", "imdb_id", "status", "tagline")
 
 
+@job
 def repair_missing_credits(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Load the credits of stored movies that have none, or request them if none have landed.
 
+    The movies are noted before the first write, so one that a stopped repair left with only its
+    cast or its crew is completed by the next.
+
     Returns:
         Each such movie, with the response used, if any, and its cast and crew rows afterwards.
     """
     credited = union_all(warehouse.read(table).select("movie_id") for table in (MOVIE_CAST, CREW))
     bare = warehouse.read(MOVIE).select("movie_id").join(credited.distinct(), "movie_id", "anti")
     landed = answers_from(responses, CREDITS, PER_MOVIE)
-    found = checkpointed(bare.join(landed, "movie_id", "left"))
+    pending = bare.union(warehouse.read_or_empty(PENDING_REPAIRS)).distinct()
+    found = checkpointed(pending.join(landed, "movie_id", "left"))
+    warehouse.overwrite(PENDING_REPAIRS, found)
 
     unanswered = movie_requests(found.where(F.col("response_id").isNull()), [CREDITS])
     requests = with_parameters(unanswered, current_language(warehouse))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.append(MOVIE_CAST, winning_rows(found, CAST_FEED)),
-        lambda: warehouse.append(CREW, winning_rows(found, CREW_FEED)),
+        lambda: warehouse.insert_new(MOVIE_CAST, winning_rows(found, CAST_FEED)),
+        lambda: warehouse.insert_new(CREW, winning_rows(found, CREW_FEED)),
         lambda: warehouse.overwrite(CREDITS_WORKLIST, requests),
     )
+    warehouse.overwrite(PENDING_REPAIRS, warehouse.empty(PENDING_REPAIRS))
 
     def with_rows(movies: DataFrame, table: Table, name: str) -> DataFrame:
         own = warehouse.read(table).join(found, "movie_id", "left_semi")
@@ -50,6 +57,7 @@ def repair_missing_credits(warehouse: Warehouse, responses: DataFrame) -> DataFr
     return with_rows(repaired, CREW, "crew_rows")
 
 
+@job
 def repair_none_text(warehouse: Warehouse) -> DataFrame:
     """Turn the text None, once stored in the place of null, back into null.
 

@@ -12,16 +12,15 @@ from marquee.operators.reviews import changed_reviews, landed_changes
 from marquee.plans.quarantine import verified_answers
 from marquee.schema import API_RESPONSES, MOVIE, REVIEWS
 from marquee.sources.service import REVIEW_FEED
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 
 def upsert_reviews(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Store those of some staged reviews that are new or edited."""
-    # Spark broadcasts a small batch here, and then the table is only scanned, not shuffled.
-    stored = warehouse.read(REVIEWS).join(incoming, list(REVIEWS.key), "left_semi")
-    warehouse.merge(REVIEWS, changed_reviews(incoming, stored))
+    warehouse.merge(REVIEWS, changed_reviews(incoming, warehouse.read(REVIEWS)))
 
 
+@job
 def refresh_reviews(warehouse: Warehouse, responses: DataFrame) -> None:
     """Upsert the landed reviews of all stored movies."""
     movie_ids = warehouse.read(MOVIE).select("movie_id")

@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee import samples
 from marquee.audits.inventory import column_profile
 from marquee.bookkeeping import BOOKKEEPING_TABLES
 from marquee.operators.columns import union_all
@@ -26,7 +25,7 @@ from marquee.schema import (
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.service import DEFAULT_LANGUAGE
-from marquee.sources.warehouse import Warehouse, scratch_warehouse
+from marquee.sources.warehouse import Warehouse, job, scratch_warehouse
 
 # The countries that a new warehouse tracks.
 DEFAULT_COUNTRIES = {
@@ -52,6 +51,7 @@ def create_tables(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     concurrently(warehouse.spark, *writes)
 
 
+@job
 def initialize(
     warehouse: Warehouse, responses: DataFrame, run_date: date, reset: bool = False
 ) -> None:
@@ -75,6 +75,7 @@ def initialize(
     )
 
 
+@job
 def import_tables(warehouse: Warehouse, source: str) -> DataFrame:
     """Replace the content tables by those in another folder, and register them for SQL.
 
@@ -108,9 +109,7 @@ def import_tables(warehouse: Warehouse, source: str) -> DataFrame:
     return profile.drop("checksum")
 
 
-def preview_initialize(
-    spark: SparkSession, root: str, run_date: date = samples.FIRST_RUN_DATE
-) -> DataFrame:
+def preview_initialize(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """The rows that a new warehouse starts with, given the responses under `root`."""
     warehouse = scratch_warehouse(spark)
     initialize(warehouse, Warehouse(spark, root).read(API_RESPONSES), run_date)

@@ -7,7 +7,6 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.bookkeeping import FETCH_WORKLIST, RETRY_WORKLIST
 from marquee.functions.json import parse_object
 from marquee.operators.listings import missing_movie_ids
@@ -16,7 +15,7 @@ from marquee.operators.requests import daily_requests
 from marquee.operators.responses import PER_REQUEST, RECENCY, decode, latest_attempts
 from marquee.schema import API_RESPONSES, CURRENT_LANGUAGE, MOVIE, NOW_PLAYING, TRACKED_COUNTRY_LIST
 from marquee.sources.service import DEFAULT_LANGUAGE, REQUESTS_PER_SECOND
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 
 
 def current_language(warehouse: Warehouse) -> str:
@@ -35,12 +34,14 @@ def write_fetch_worklist(warehouse: Warehouse, missing: DataFrame, movies: DataF
     warehouse.overwrite(FETCH_WORKLIST, requests)
 
 
+@job
 def build_fetch_worklist(warehouse: Warehouse) -> None:
     """List a day's requests: listings, the missing movies' details and credits, all reviews."""
     movies = warehouse.read(MOVIE)
     write_fetch_worklist(warehouse, missing_movie_ids(warehouse.read(NOW_PLAYING), movies), movies)
 
 
+@job
 def build_retry_worklist(warehouse: Warehouse, responses: DataFrame) -> None:
     """List the requests that never got a good response, with the status of the last attempt."""
     is_good = F.col("reason").isNull()
@@ -55,9 +56,7 @@ def build_retry_worklist(warehouse: Warehouse, responses: DataFrame) -> None:
     warehouse.overwrite(RETRY_WORKLIST, failed)
 
 
-def schedule_review_refresh(
-    spark: SparkSession, root: str, run_date: date = samples.RUN_DATE
-) -> DataFrame:
+def schedule_review_refresh(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """Give each stored movie's review request a `slot` and the time it is due.
 
     Requests start at midnight UTC and keep to the rate limit. The movies that played most

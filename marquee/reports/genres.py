@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.operators.entries import winning_rows
 from marquee.operators.listings import listed_genres
 from marquee.operators.ranking import best_per, top_places
@@ -41,8 +40,8 @@ def _count_movies(listed: DataFrame) -> DataFrame:
 def genre_counts(
     spark: SparkSession,
     root: str,
-    country: str | None = samples.COUNTRY,
-    day: date | None = samples.DAY,
+    country: str | None = None,
+    day: date | None = None,
     genre: str | None = None,
 ) -> DataFrame:
     """How many stored movies of each genre were playing in a country on a day, most first."""
@@ -54,7 +53,7 @@ def genre_counts(
     return counts.orderBy(F.desc("movie_count"), *COUNTRY_DAY, F.asc_nulls_last("genre_name"))
 
 
-def genre_daily_counts(spark: SparkSession, root: str, genre: str = samples.GENRE) -> DataFrame:
+def genre_daily_counts(spark: SparkSession, root: str, genre: str) -> DataFrame:
     """How many stored movies of one genre were playing, in every country on every day."""
     return genre_counts(spark, root, country=None, day=None, genre=genre)
 

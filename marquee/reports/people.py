@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.operators.columns import union_all
 from marquee.operators.credits import credit_links, director_credits
 from marquee.operators.skew import splittable, spread_join
@@ -15,9 +14,7 @@ from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
 
-def movies_by_director(
-    spark: SparkSession, root: str, name_like: str = samples.DIRECTOR_PATTERN
-) -> DataFrame:
+def movies_by_director(spark: SparkSession, root: str, name_like: str) -> DataFrame:
     """A row per directing credit whose name matches a LIKE pattern, with the movie's title."""
     warehouse = Warehouse(spark, root)
     credits = director_credits(warehouse.read(CREW)).where(F.col("name").like(name_like))
@@ -106,7 +103,7 @@ def actor_director_pairs(spark: SparkSession, root: str) -> DataFrame:
     )
     others = directed.join(splittable(largest), "director_id").where("movie_id != largest.movie_id")
 
-    met = spread_join(roles, others, ["movie_id"], deal_by=["actor_id"])
+    met = spread_join(roles, checkpointed(others), ["movie_id"])
     pairs = met.where("actor_id != director_id").groupBy(
         "actor_id",
         "director_id",

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee import samples
 from marquee.operators.ranking import top_places
 from marquee.reports.scope import matching, of_stored_movies, tracked_snapshots
 from marquee.schema import MOVIE, NOW_PLAYING
@@ -22,8 +21,8 @@ _CHART = ["country_id", "now_playing_date"]
 def movie_popularity(
     spark: SparkSession,
     root: str,
-    title: str | None = samples.TITLE,
-    day: date | None = samples.DAY,
+    title: str | None = None,
+    day: date | None = None,
     country: str | None = None,
     title_like: str | None = None,
 ) -> DataFrame:
@@ -39,9 +38,9 @@ def movie_popularity(
 def title_prefix_popularity(
     spark: SparkSession,
     root: str,
-    title_like: str = samples.TITLE_PATTERN,
-    country: str | None = samples.COUNTRY,
-    day: date | None = samples.DAY,
+    title_like: str,
+    country: str | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """The popularity of a series of movies, found by a LIKE pattern, in a country on a day."""
     return movie_popularity(spark, root, None, day, country, title_like)

@@ -7,14 +7,17 @@ plays. One review id can stand under several movies, and then counts once.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_ranks
-from marquee.operators.skew import hot_key_lanes, splittable, spread_join
+from marquee.operators.skew import splittable, spread_join
 from marquee.reports.scope import COUNTRY_DAY, of_stored_movies, tracked_snapshots
 from marquee.schema import REVIEWS, TRACKED_COUNTRY_LIST
+from marquee.session import concurrently
+from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
 
@@ -22,29 +25,22 @@ def count_author_reviews(reviews: DataFrame, places: DataFrame) -> DataFrame:
     """The exact `review_count` of each author over the movies in each place.
 
     A distinct count over reviews times places would shuffle every such pair. Instead reviews are
-    counted per movie and those counts are summed. That overcounts only the few review ids that
-    stand under several movies, so just those are followed one by one and their repeats taken off.
+    counted per movie and those counts are summed. Only the few review ids that stand under several
+    movies are followed one by one.
 
     Args:
         places: Distinct rows of a `movie_id` and the columns that say where it played.
     """
     per = [column for column in places.columns if column != "movie_id"]
-    lanes = hot_key_lanes(reviews, ["movie_id"])
-
-    def in_each_place(rows: DataFrame) -> DataFrame:
-        return spread_join(rows, places, ["movie_id"], rows.columns, lanes).drop("movie_id")
-
-    totals = in_each_place(reviews.groupBy("movie_id", "author").count())
-
-    # As a struct, an id without an author joins like any other.
-    identified = reviews.select("movie_id", F.struct("author", "review_id").alias("id"))
-    shared_ids = splittable(identified.groupBy("id").count().where("count > 1"))
-    shared = in_each_place(identified.join(shared_ids, "id", "left_semi"))
-    repeated = shared.groupBy("id", *per).count().where("count > 1")
-    corrections = repeated.selectExpr("id.author", *per, "1 - count AS count")
-
-    parts = totals.unionByName(corrections).groupBy("author", *per)
-    return parts.agg(F.sum("count").alias("review_count"))
+    shared_ids = reviews.groupBy("review_id").agg(F.count("*").alias("uses")).where("uses > 1")
+    shared_id = F.when(F.col("uses").isNotNull(), F.col("review_id")).alias("shared_id")
+    marked = reviews.join(splittable(shared_ids), "review_id", "left")
+    counts = marked.groupBy("movie_id", "author", shared_id).count()
+    sides = concurrently(reviews.sparkSession, *(partial(checkpointed, s) for s in (counts, places)))
+
+    unshared = F.sum(F.when(F.col("shared_id").isNull(), F.col("count")).otherwise(0))
+    in_each_place = spread_join(*sides, ["movie_id"]).groupBy("author", *per)
+    return in_each_place.agg((unshared + F.count_distinct("shared_id")).alias("review_count"))
 
 
 def _daily_counts(warehouse: Warehouse, country: str | None, day: date | None) -> DataFrame:

@@ -31,8 +31,9 @@ class Table:
         key: The primary key. Parquet enforces nothing, so loads check it before they write.
         partition_by: The column that gets a folder per value, so that one value can be read or
             replaced alone.
-        bucket_by: The columns whose hash picks a row's folder, so that an update rewrites only
-            the folders it touches.
+        bucket_by: The columns whose hash picks a row's bucket, so that a search for some keys
+            reads only their buckets.
+        updated: Stored rows often change, so each file gets a folder and can be replaced alone.
         empty_is_null: Incoming empty text is stored as null.
     """
 
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...]
     partition_by: str | None = None
     bucket_by: tuple[str, ...] = ()
+    updated: bool = False
     empty_is_null: bool = False
 
     def field(self, name: str) -> Field:
@@ -140,6 +142,7 @@ GENRE = Table(
     (Field("movie_id", "bigint"), Field("genre_id", "bigint")),
     key=("movie_id", "genre_id"),
     bucket_by=("movie_id",),
+    updated=True,
 )
 
 PRODUCTION_COMPANY = Table(
@@ -151,6 +154,7 @@ PRODUCTION_COMPANY = Table(
         Field("origin_country", "string", 2, padded=True),
     ),
     key=("movie_id", "company_id"),
+    bucket_by=("movie_id", "company_id"),
     empty_is_null=True,
 )
 
@@ -167,6 +171,7 @@ MOVIE_CAST = Table(
         Field("character_name", "string", 50),
     ),
     key=("movie_id", "cast_id"),
+    bucket_by=("movie_id", "cast_id"),
 )
 
 CREW = Table(
@@ -181,6 +186,7 @@ CREW = Table(
         Field("name", "string", 50),
     ),
     key=("movie_id", "credit_id"),
+    bucket_by=("movie_id", "credit_id"),
 )
 
 REVIEWS = Table(
@@ -194,6 +200,7 @@ REVIEWS = Table(
     ),
     key=("movie_id", "review_id"),
     bucket_by=("movie_id", "review_id"),
+    updated=True,
     empty_is_null=True,
 )
 
@@ -243,3 +250,16 @@ STAGED_RECORDS = Table(
     ),
     key=("record_id",),
 )
+
+# Raw input: the load files that wait to be split into records, and their lines without the LF.
+LOAD_FILES = Table(
+    "load_files",
+    tuple(map(STAGED_RECORDS.field, ("file_id", "target_table", "load_date", "country_id"))),
+    key=("file_id",),
+)
+
+LOAD_FILE_LINES = Table(
+    "load_file_lines",
+    (Field("file_id", "bigint"), Field("line_no", "bigint"), Field("text", "string")),
+    key=("file_id", "line_no"),
+)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.records import format_record
+from marquee.functions.records import format_record, split_record
+from marquee.functions.text import convert, empty_to_null
+from marquee.operators.columns import with_costly_columns
+from marquee.operators.lines import join_lines
+from marquee.schema import Field
 from marquee.sources.filesystem import claim_output
 from marquee.sources.layouts import Layout
-from marquee.sources.scratch import checkpointed
 
 # A file whose records span lines cannot be split, so it is read by one task and must stay modest.
 RECORDS_PER_FILE = 250_000
@@ -48,9 +51,11 @@ def read_files(spark: SparkSession, layout: Layout, location: str) -> DataFrame:
 
     A malformed record fails the read. Files that may be dirty go through `read_records`.
     """
+    if layout.null_token is not None:
+        return _typed(read_records(spark, location, layout.separator), layout)
     table = layout.table
     reader = spark.read.schema(table.ddl).options(**_DIALECT)
-    rows = reader.csv(location, sep=layout.separator, nullValue=layout.null_token)
+    rows = reader.csv(location, sep=layout.separator)
     if table.empty_is_null:
         return rows
     # Spark reads an empty field as null, but in this table it is empty text.
@@ -58,35 +63,34 @@ def read_files(spark: SparkSession, layout: Layout, location: str) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
 
 
-def _with_running_total(lines: DataFrame, name: str, amount: Column) -> DataFrame:
-    """Add the sum of an amount over each file's lines so far, taken block by block."""
-    sums = lines.groupBy("file", "block").agg(F.sum(amount).alias("sum"))
-    up_to_block = F.sum("sum").over(Window.partitionBy("file").orderBy("block"))
-    carried = sums.select("file", "block", (up_to_block - F.col("sum")).alias("carried"))
-    in_block = F.sum(amount).over(Window.partitionBy("file", "block").orderBy("line"))
-    totalled = lines.join(carried, ["file", "block"]).withColumn(name, F.col("carried") + in_block)
-    return totalled.drop("carried")
+def _typed(records: DataFrame, layout: Layout) -> DataFrame:
+    """Parse records strictly. Spark's own reader cannot tell a quoted null token from a bare one."""
+    fields, record = layout.table.fields, F.col("record_text")
+    malformed = F.raise_error(F.concat(F.lit("malformed record: "), record))
 
+    def value(position: int, field: Field) -> Column:
+        text = F.col("texts")[position]
+        if field.type == "string":
+            return empty_to_null(text) if layout.table.empty_is_null else text
+        return F.when(text != "", F.coalesce(convert(text, field.type), malformed))
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
+    texts = split_record(record, layout.separator, layout.null_token)
+    whole = F.when(F.size("texts") == len(fields), True).otherwise(malformed)
+    split = with_costly_columns(records, texts=texts).where(whole)
+    return split.select(*(value(n, field).alias(field.name) for n, field in enumerate(fields)))
+
+
+def read_records(spark: SparkSession, location: str, separator: str) -> DataFrame:
     """The `record_text` of every record in some files, with its `file` and `record_no` there.
 
-    Nothing is parsed, so no record is lost to a fault. Lines end in LF or CRLF, and a line
-    continues the record before it if the quotes so far are odd. That rule needs only running
-    counts, so even one huge file is read by many tasks.
+    Lines end in LF or CRLF. No line is lost to a fault, a stray or unclosed quote spoils only its
+    own line, and even one huge file is read by many tasks (see `join_lines`).
     """
-    text = F.col("value")
     lines = spark.read.text(location, lineSep="\n").select(
-        text,
+        F.col("value").alias("text"),
+        F.lit(separator).alias("separator"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.regexp_count(text, F.lit('"')).alias("quotes"),
     )
-    counted = _with_running_total(checkpointed(lines), "quotes_so_far", F.col("quotes"))
-    starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    numbered = _with_running_total(counted, "record_no", starts_record.cast("int"))
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["value"]
-    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
-    return numbered.groupBy("file", "record_no").agg(record.alias("record_text"))
+    return join_lines(lines).select("file", "record_no", "record_text")

@@ -31,11 +31,13 @@ class StoragePath:
                 return entry.isFile()
         return False
 
-    def matches(self) -> list[str]:
-        """The locations that this glob pattern matches, the most recently changed first."""
+    def change_times(self) -> dict[str, int]:
+        """The locations that this glob pattern matches, each with the time of its last change."""
         found = self._filesystem.globStatus(self._path) or []
-        newest_first = sorted(found, key=lambda entry: -entry.getModificationTime())
-        return [entry.getPath().toString() for entry in newest_first]
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in found}
+
+    def size(self) -> int:
+        return self._filesystem.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)

@@ -8,41 +8,55 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Collection, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import date
-from functools import partial
+from functools import partial, wraps
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schema import Table
 from marquee.session import alongside
+from marquee.sources import segments
 from marquee.sources.filesystem import StoragePath
-from marquee.sources.scratch import scratch_folder, staged
+from marquee.sources.scratch import Scratch, scratch_folder, staged
+from marquee.sources.segments import SEGMENT
 
-# How many folders a bucketed table is spread over. It can be changed at any time.
-BUCKETS_SETTING = "spark.marquee.buckets"
-DEFAULT_BUCKETS = 8
-
-_BUCKET = "bucket"
+T = TypeVar("T")
 
 _log = logging.getLogger(__name__)
 
-# Some folders of a table, by the days, months or buckets that they stand for.
-Folders = Collection[date | int]
+# Some folders of a table, by the days, months or segments that they stand for.
+Folders = Collection[date | int | str]
+
+# The series of rows that are to get segments of their own when they are written.
+_UNNAMED = "new"
 
 
-def _folder_column(table: Table) -> str | None:
-    return _BUCKET if table.bucket_by else table.partition_by
+def _folder_column(table: Table) -> str:
+    return table.partition_by or SEGMENT
 
 
-def folders_of(rows: DataFrame, column: str) -> set[date | int]:
-    """The days, months or buckets that the rows lie in."""
+def folders_of(rows: DataFrame, column: str) -> set[date | int | str]:
+    """The days, months or segments that the rows lie in."""
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
+def job(change: Callable[..., T]) -> Callable[..., T]:
+    """Marks a function that changes the warehouse it is given, which is recovered first."""
+
+    @wraps(change)
+    def run(warehouse: Warehouse, *arguments: Any, **options: Any) -> T:
+        warehouse.recover()
+        return change(warehouse, *arguments, **options)
+
+    return run
+
+
 class Warehouse:
     """The tables under one root. Each is `<root>/<name>.parquet`, a folder or a single file."""
 
@@ -73,7 +87,8 @@ class Warehouse:
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream of its files. A folder that is replaced arrives anew."""
         reader = self.spark.readStream.schema(table.ddl_ending_in(table.partition_by))
-        files = reader.option("ignoreMissingFiles", True).parquet(self.path(table))
+        reader = reader.option("ignoreMissingFiles", True)
+        files = reader.parquet(self.path(table), recursiveFileLookup=not table.partition_by)
         return files.select(*table.columns)
 
     def empty(self, table: Table) -> DataFrame:
@@ -85,9 +100,28 @@ class Warehouse:
         for table in filter(self.exists, tables):
             self.read(table).createOrReplaceTempView(table.name)
 
+    def folders(self, table: Table) -> dict[str, int]:
+        """The value of each of the table's folders, as text, with the time of its last change."""
+        prefix = f"{_folder_column(table)}="
+        found = StoragePath(self.spark, f"{self.path(table)}/{prefix}*").change_times()
+        return {location.rpartition(prefix)[2]: changed for location, changed in found.items()}
+
+    def files(self, table: Table) -> DataFrame:
+        """The `segment` and the `length` in bytes of each data file of a table."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        segment = F.regexp_extract("path", f"/{SEGMENT}=([^/]+)/[^/]+$", 1).alias(SEGMENT)
+        return reader.load(self.path(table)).select(segment, "length")
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table by rows that are not read from it."""
-        self._write(table, self._with_folder(table, rows), "overwrite")
+        """Replace the whole table. If the rows cannot be computed, it stays as it is."""
+        if not StoragePath(self.spark, self.path(table)).exists():
+            self._write(table, self._with_folder(table, rows), "overwrite")
+        elif table.bucket_by or self._is_flat(table):
+            with staged(rows) as complete:
+                self._write(table, self._with_folder(table, complete), "overwrite")
+        else:
+            self.recover(table.name)
+            self._replace_folders(table, self._with_folder(table, rows), self.folders(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
@@ -99,6 +133,7 @@ class Warehouse:
 
         If the caller knows which `partitions` the rows lie in, only those are searched.
         """
+        self._before_change(table)
         if self.exists(table):
             rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
         self.append(table, rows)
@@ -114,70 +149,97 @@ class Warehouse:
     def merge(self, table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Put the rows in the place of all stored rows that match one on `on`, by default the key.
 
-        The table must be partitioned or bucketed. Only folders that lose a row are rewritten;
-        rows that belong in other folders are appended to them.
+        `on` must include the columns that the table is partitioned or bucketed by. Only folders
+        that can hold a match are searched, and only those that do hold one are rewritten. A row
+        goes to the folder of the row that it replaces, so no crash can leave both.
         """
         if not self.exists(table):
             self.append(table, rows)
             return
         self._before_change(table)
         on, folder = list(on or table.key), _folder_column(table)
-        with staged(self._with_folder(table, rows)) as batch:
-            receiving = folders_of(batch, folder)
-            if not receiving:
-                return
-            stored = self._scan(table, receiving if folder in on else None)
-            losing = folders_of(stored.join(batch, on, "left_semi"), folder)
-            rewritten = F.col(folder).isin(losing)
-            if losing:
-                kept = stored.where(rewritten).join(batch, on, "left_anti")
-                merged = kept.unionByName(batch.where(rewritten))
-                self._replace_folders(table, merged, clear=losing - receiving)
-            if receiving - losing:
-                self._write(table, batch.where(~rewritten), "append")
-
-    def _before_change(self, table: Table) -> None:
-        """Called before every change that builds on the table's stored rows."""
-        if not _folder_column(table):
+        with Scratch(self.spark) as scratch:
+            batch = scratch.save(self._with_folder(table, rows))
+            if table.partition_by:
+                placed, rewritten, emptied = batch, folders_of(batch, folder), []
+            else:
+                searched = self._scan(table, segments.may_hold(self.folders(table), batch, table))
+                matches = searched.join(batch, on, "left_semi").groupBy(on)
+                found = scratch.save(matches.agg(F.collect_set(folder).alias("homes")))
+                uses = found.select(F.posexplode("homes")).groupBy("col").min("pos").collect()
+                rewritten = [segment for segment, _ in uses]
+                emptied = [segment for segment, first_use in uses if first_use > 0]
+                home = F.coalesce(F.get("homes", 0), folder)
+                placed = batch.join(found, on, "left").withColumn(folder, home).drop("homes")
+            kept = self._scan(table, rewritten).join(batch, on, "left_anti")
+            self._replace_folders(table, kept.unionByName(placed), emptied)
+
+    def rewrite(self, table: Table, file_counts: dict[str, int]) -> None:
+        """Replace some segments by the same rows in the given number of files each."""
+        self._before_change(table)
+        if not file_counts:
             return
-        if self._is_flat(table):
-            raise ValueError(f"{self.path(table)} lacks its folders; import it before changing it")
-        self._finish_interrupted_swap(table)
+        wanted = self.spark.createDataFrame(file_counts.items(), f"{SEGMENT} string, files int")
+        rows = self._scan(table, file_counts).join(wanted, SEGMENT)
+        dealt = rows.repartition(SEGMENT, F.pmod(F.xxhash64(*table.key), "files")).drop("files")
+        self._save(table, dealt, "overwrite", only_touched=True)
+
+    def recover(self, name: str = "*") -> None:
+        """Move in any folder that a dead application left between deleting and replacing it.
 
-    def _finish_interrupted_swap(self, table: Table) -> None:
-        """Move in any folder that a dead application left between deleting and replacing it."""
-        waiting = f"{self.path(table)}/.spark-staging-*/{_folder_column(table)}=*"
-        for location in StoragePath(self.spark, waiting).matches():
-            place = StoragePath(self.spark, f"{self.path(table)}/{location.rpartition('/')[2]}")
+        Until then its rows are not seen, so this must come before a job's first read.
+        """
+        waiting = StoragePath(self.spark, f"{self.root}/{name}.parquet/.spark-staging-*/*=*")
+        for location, _ in sorted(waiting.change_times().items(), key=lambda entry: -entry[1]):
+            table_path, _, folder = location.rsplit("/", 2)
+            place = StoragePath(self.spark, f"{table_path}/{folder}")
             if not place.exists():
                 _log.warning("finishing the interrupted swap of %s", location)
                 StoragePath(self.spark, location).move_to(place)
 
+    def _before_change(self, table: Table) -> None:
+        """Called before every change that builds on the table's stored rows."""
+        if (table.partition_by or table.bucket_by) and self._is_flat(table):
+            raise ValueError(f"{self.path(table)} lacks its folders; import it before changing it")
+        self.recover(table.name)
+
     def _is_flat(self, table: Table) -> bool:
         """Whether the table's rows lie outside any folders, as they do in a database's export."""
         return StoragePath(self.spark, self.path(table)).holds_data_files()
 
-    def _stored_folders(self, table: Table, values: Folders) -> dict[date | int, str]:
-        named = {value: f"{self.path(table)}/{_folder_column(table)}={value}" for value in values}
+    def _stored_folders(self, table: Table, values: Folders) -> dict[str, str]:
+        named = {str(v): f"{self.path(table)}/{_folder_column(table)}={v}" for v in values}
         return {v: path for v, path in named.items() if StoragePath(self.spark, path).exists()}
 
     def _scan(self, table: Table, partitions: Folders | None) -> DataFrame:
-        schema = f"{table.ddl}, {_BUCKET} int" if table.bucket_by else table.ddl
+        schema = table.ddl if table.partition_by else f"{table.ddl}, {SEGMENT} string"
         reader, path = self.spark.read.schema(schema), self.path(table)
         if partitions is None:
             return reader.parquet(path)
         if self._is_flat(table) or not self.exists(table):
             return reader.parquet(path).where(F.col(table.partition_by).isin(list(partitions)))
         folders = self._stored_folders(table, partitions).values()
-        return reader.option("basePath", path).parquet(*folders) if folders else self.empty(table)
+        if not folders:
+            return self._with_folder(table, self.empty(table))
+        return reader.option("basePath", path).parquet(*folders)
+
+    def _open_series(self, table: Table) -> str:
+        """The series that new rows join. Appends fill one until its segments have a file's size."""
+        if table.updated:
+            return _UNNAMED
+        stored = Warehouse.folders(self, table) if table.bucket_by else ()
+        if not stored:
+            return "0"
+        series, newest = max((int(segments.series_of(segment)), segment) for segment in stored)
+        size = StoragePath(self.spark, f"{self.path(table)}/{SEGMENT}={newest}").size()
+        return str(series + (size >= segments.FILE_BYTES))
 
     def _with_folder(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows in the table's declared types, with the bucket of each if it has buckets."""
+        """The rows in the table's declared types, with the segment of each if it has segments."""
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
-        if not table.bucket_by:
+        if table.partition_by:
             return typed
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return typed.withColumn(_BUCKET, F.pmod(F.hash(*table.bucket_by), buckets))
+        return segments.in_series(typed, table, self._open_series(table))
 
     def _replace_folders(self, table: Table, rows: DataFrame, clear: Folders) -> None:
         """Swap in the folders that the rows lie in, and empty the others named in `clear`."""
@@ -187,15 +249,24 @@ class Warehouse:
             self._write(table, rows, "overwrite", only_touched=True)
         finally:
             rows.unpersist()
-        for value in stored.keys() - filled:
+        for value in stored.keys() - map(str, filled):
             self.empty(table).drop(folder).write.parquet(stored[value], mode="overwrite")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
         """Write the rows. With `only_touched`, old folders stay until the new ones are complete."""
-        folder, started = _folder_column(table), time.monotonic()
-        if folder:
+        if table.partition_by or table.bucket_by:
             # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", folder).sortWithinPartitions(folder, *table.key)
+            rows = rows.hint("rebalance", _folder_column(table))
+        if table.updated:
+            own = F.concat(F.lit(f"{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast("string"))
+            rows = rows.withColumn(SEGMENT, F.replace(SEGMENT, F.lit(_UNNAMED), own))
+        self._save(table, rows, mode, only_touched)
+
+    def _save(self, table: Table, rows: DataFrame, mode: str, only_touched: bool) -> None:
+        folder, started = _folder_column(table), time.monotonic()
+        rows = rows.sortWithinPartitions(folder, *table.key)
+        if mode == "append" and self._is_flat(table):
+            rows, folder = rows.drop(folder), None
         scope = "dynamic" if only_touched else "static"
         writer = rows.write.option("partitionOverwriteMode", scope)
         writer.parquet(self.path(table), mode=mode, partitionBy=folder)
@@ -231,6 +302,13 @@ class WorkingCopy(Warehouse):
     def stream(self, table: Table) -> DataFrame:
         return (super() if self._is_own(table) else self.origin).stream(table)
 
+    def folders(self, table: Table) -> dict[str, int]:
+        return (super() if self._is_own(table) else self.origin).folders(table)
+
+    def files(self, table: Table) -> DataFrame:
+        self._before_change(table)
+        return super().files(table)
+
     def _is_own(self, table: Table) -> bool:
         return table not in self._copying and super().exists(table)
 
@@ -243,6 +321,7 @@ class WorkingCopy(Warehouse):
             self._copying[table].result()
             del self._copying[table]
         self._copy(table)
+        super()._before_change(table)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -29,7 +29,7 @@ from marquee.operators.skew import spread_join
 from marquee.schema import API_RESPONSES, MOVIE, TRACKED_COUNTRY_LIST, Table
 from marquee.sources.scratch import staged
 from marquee.sources.service import CREDITS, DETAILS, LISTINGS, LISTING_FEED, REQUESTS_PER_SECOND
-from marquee.sources.warehouse import Warehouse, WorkingCopy, folders_of
+from marquee.sources.warehouse import Warehouse, WorkingCopy, folders_of, job
 from marquee.streaming.runner import replay
 
 # Details and credits belong together if they were fetched at most this many seconds apart.
@@ -40,6 +40,7 @@ def _log_entries(responses: DataFrame, log: Table) -> DataFrame:
     return responses.withColumn("day", utc_date("fetched_at")).select(*log.columns)
 
 
+@job
 def stream_new_movie_requests(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Request the details and credits of an unknown movie once, as soon as a listing shows it."""
 
@@ -71,7 +72,7 @@ def pair_responses(new: DataFrame, seen: DataFrame) -> DataFrame:
     # New details find the new credits, and must not be found by them as well.
     findable = seen.join(new.where(is_details), "response_id", "left_anti")
     partners = slotted(findable, "partner", slot, F.col("endpoint"))
-    met = spread_join(partners, seekers, ["movie_id", "slot", "sought"], deal_by=["partner"])
+    met = spread_join(partners, seekers, ["movie_id", "slot", "sought"])
 
     own, partner, seeks_credits = F.col("own"), F.col("partner"), F.col("sought") == CREDITS.name
     apart = F.abs(F.unix_micros(own.fetched_at) - F.unix_micros(partner.fetched_at))
@@ -83,6 +84,7 @@ def pair_responses(new: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_ready_movies(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Record each pair of good details and credits responses from which a movie can be loaded."""
 
@@ -112,6 +114,7 @@ def hourly_health(fetches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_fetch_health(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Keep the fetcher's hourly health figures current."""
 

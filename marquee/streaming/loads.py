@@ -17,10 +17,11 @@ from marquee.schema import API_RESPONSES, MOVIE, NOW_PLAYING, REVIEWS, TRACKED_C
 from marquee.session import concurrently
 from marquee.sources.scratch import Scratch, staged
 from marquee.sources.service import LISTINGS, REVIEW_FEED, REVIEW_PAGES
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 from marquee.streaming.runner import replay
 
 
+@job
 def stream_listings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Keep the snapshots current, and quarantine bad listing responses.
 
@@ -67,6 +68,7 @@ def _not_outdated(reviews: DataFrame, versions: DataFrame) -> DataFrame:
     return reviews.join(outdated, key, "left_anti")
 
 
+@job
 def stream_reviews(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Upsert the reviews of stored movies, never letting an older response undo a newer one."""
 

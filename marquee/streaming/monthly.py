@@ -10,26 +10,20 @@ from marquee.bookkeeping import MONTH_TO_DATE
 from marquee.functions.dates import year_month
 from marquee.operators.listings import with_country_code
 from marquee.schema import NOW_PLAYING, TRACKED_COUNTRY_LIST
-from marquee.sources.warehouse import Warehouse, WorkingCopy
+from marquee.sources.warehouse import Warehouse, WorkingCopy, job
 from marquee.streaming.runner import replay
 
 
-def stream_monthly_counts(
-    warehouse: Warehouse, snapshots: DataFrame, close_after: str | None = None
-) -> DataStreamWriter:
+@job
+def stream_monthly_counts(warehouse: Warehouse, snapshots: DataFrame) -> DataStreamWriter:
     """Count the distinct movies per month and tracked country, and note the last day counted.
 
     The state has one key per month, country and movie, and a key gets at most a row per day, so
     none is hot. A batch costs in proportion to its own size and writes only what it changed.
-
-    Args:
-        close_after: An interval such as "62 days". A month that began that long before the newest
-            month is forgotten, and its late snapshots are ignored. By default none is too late.
+    No snapshot is too late.
     """
     tracked = with_country_code(snapshots, warehouse.read(TRACKED_COUNTRY_LIST))
     rows = tracked.withColumn("month", F.date_trunc("month", "now_playing_date"))
-    if close_after:
-        rows = rows.withWatermark("month", close_after)
 
     group = ["month", "country_code"]
     # First sightings raise the count. All snapshots, first or not, can move the date forward.

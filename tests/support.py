@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -14,9 +15,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.schema import API_RESPONSES, CONTENT_TABLES, STAGED_RECORDS, Table
+from marquee.schema import (
+    API_RESPONSES,
+    CONTENT_TABLES,
+    LOAD_FILE_LINES,
+    LOAD_FILES,
+    STAGED_RECORDS,
+    Table,
+)
 
-INPUT_TABLES = (*CONTENT_TABLES, API_RESPONSES, STAGED_RECORDS)
+INPUT_TABLES = (*CONTENT_TABLES, API_RESPONSES, STAGED_RECORDS, LOAD_FILES, LOAD_FILE_LINES)
 
 DAY = date(2019, 6, 30)
 MIDNIGHT = datetime(2019, 6, 30, tzinfo=timezone.utc)
@@ -69,6 +77,13 @@ def files_in(folder: str) -> set[Path]:
     return {file.relative_to(folder) for file in Path(folder).rglob("part-*")}
 
 
+def cut_swap_short(table_folder: str) -> None:
+    """Leave a table as a crash can: one folder is gone, and its replacement is not yet moved in."""
+    folder = min(Path(table_folder).glob("*=*"))
+    (staging := folder.parent / f".spark-staging-{uuid.uuid4()}").mkdir()
+    folder.rename(staging / folder.name)
+
+
 def write_tables(folder: Path, **rows: Iterable[tuple | dict]) -> str:
     """Write all input tables into a folder, empty unless their rows are given."""
     assert set(rows) <= {table.name for table in INPUT_TABLES}

@@ -3,27 +3,47 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
+from marquee import samples
 from marquee.bookkeeping import BAD_RESPONSES, FETCH_WORKLIST, UNANSWERED_LISTINGS, UNFIT_ENTRIES
 from marquee.operators.arrivals import movie_arrivals
 from marquee.operators.responses import good, screen
 from marquee.plans import daily, drill
+from marquee.plans.listings import backfill_late_listings
 from marquee.plans.monthly import rebuild_monthly_counts, store_monthly_counts
+from marquee.plans.repairs import repair_missing_credits
 from marquee.plans.setup import import_tables
+from marquee.plans.sightings import read_sightings
 from marquee.schema import (
     API_RESPONSES,
+    CREW,
     DAILY_TABLES,
+    GENRE,
     MONTHLY_COUNTS,
     MOVIE,
+    MOVIE_CAST,
     NOW_PLAYING,
+    REVIEWS,
     TRACKED_COUNTRY_LIST,
 )
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Warehouse, WorkingCopy
 from marquee.specs import spec
 from tests.awkward import RUN_DATES
-from tests.support import assert_same_table, data_folder, duck, frame, response, rows_of
+from tests.support import (
+    DAY,
+    assert_same_table,
+    cut_swap_short,
+    data_folder,
+    duck,
+    files_in,
+    frame,
+    listing,
+    response,
+    rows_of,
+)
 
 ONE_DAY = f"""
 DELETE FROM now_playing WHERE now_playing_date = getvariable('day');
@@ -76,8 +96,11 @@ def test_a_day_is_loaded_and_a_second_run_changes_nothing(spark, awkward, wareho
     database = database_after(awkward, [day])
     assert database.execute("SELECT count(*) FROM added").fetchall() > [(0,)]
 
+    merged_files = []
     for _ in range(2):
+        cut_swap_short(warehouse.path(MOVIE))
         daily.run_daily(warehouse, responses, day)
+        merged_files.append([files_in(warehouse.path(table)) for table in (GENRE, REVIEWS)])
         assert_same_warehouse(warehouse, database)
         quarantined = warehouse.read(BAD_RESPONSES)
         bad = quarantined.select("response_id", "endpoint", "fetch_date", "reason")
@@ -86,6 +109,53 @@ def test_a_day_is_loaded_and_a_second_run_changes_nothing(spark, awkward, wareho
         assert_same_table(unfit, database, spec("unfit_entries"))
         assert rows_of(warehouse.read(UNANSWERED_LISTINGS)) == [(day, 5, "IE")]
         assert warehouse.read(MONTHLY_COUNTS).isEmpty()
+    assert merged_files[0] == merged_files[1]
+
+    # The next run would read no snapshots but those that another job has changed.
+    warehouse.append(NOW_PLAYING, frame(spark, NOW_PLAYING, [(-5, 1, samples.DAY)]))
+    sightings = read_sightings(warehouse)
+    read = {file.split("/")[-2] for file in sightings.inputFiles() if "/now_playing.parquet/" in file}
+    assert read == {f"now_playing_date={samples.DAY}"}
+    missing = warehouse.read(NOW_PLAYING).join(warehouse.read(MOVIE), "movie_id", "left_anti")
+    assert rows_of(sightings) == rows_of(missing.select(*sightings.columns).distinct())
+
+
+def restarted(spark, root: str, crash_before: str, run) -> tuple:
+    """The warehouse, and the result of a job that first crashed before changing a table."""
+    crashing = drill.CrashingCopy(spark, root, crash_before)
+    with pytest.raises(drill.DrillCrash):
+        run(crashing, crashing.read(API_RESPONSES))
+    warehouse = WorkingCopy(spark, root, crashing.root)
+    return warehouse, run(warehouse, warehouse.read(API_RESPONSES))
+
+
+def test_a_restarted_catch_up_decides_as_at_first_and_counts_every_ended_month(spark, tables):
+    later = date(2019, 8, 2)
+    complete = [response(0, e, {"id": 2, "cast": []}, movie_id=2) for e in ("details", "credits")]
+    landed = [listing(1, {"id": 1}), listing(2, {"id": 2}, fetch_date=later), *complete]
+    root = tables(tracked_country_list=[(1, "GB")], api_responses=landed)
+    warehouse, added = restarted(spark, root, MOVIE.name, partial(daily.catch_up, first_date=DAY))
+    # The second movie had not played yet on the only day on which it was complete.
+    assert added.isEmpty() and warehouse.read(MOVIE).isEmpty()
+    assert rows_of(warehouse.read(MONTHLY_COUNTS)) == [(201906, "GB", 1)]
+
+
+def test_a_repair_that_stopped_between_cast_and_crew_ends_with_both(spark, tables):
+    credits = {"cast": [{"cast_id": 4}], "crew": [{"credit_id": "c"}]}
+    root = tables(movie=[(1,)], api_responses=[response(1, "credits", credits, movie_id=1)])
+    warehouse, repaired = restarted(spark, root, CREW.name, repair_missing_credits)
+    assert rows_of(repaired) == [(1, 1, 1, 1)]
+    assert repair_missing_credits(warehouse, warehouse.read(API_RESPONSES)).isEmpty()
+    assert warehouse.read(MOVIE_CAST).count() == warehouse.read(CREW).count() == 1
+
+
+def test_a_backfill_is_written_once(spark, awkward):
+    warehouse, database = WorkingCopy(spark, awkward), duck(awkward)
+    wanted = f"FROM now_playing UNION ALL FROM ({spec('backfilled_snapshots')})"
+    for is_repeat in (False, True):
+        added = backfill_late_listings(warehouse, warehouse.read(API_RESPONSES))
+        assert added.isEmpty() == is_repeat
+        assert_same_table(warehouse.read(NOW_PLAYING), database, wanted)
 
 
 def test_catching_up_equals_running_each_day_on_time(spark, awkward, warehouse):
@@ -108,16 +178,16 @@ def test_a_restart_ends_like_an_unbroken_run(spark, awkward, crash_before):
 def test_previews_report_the_tables_afterwards(spark):
     folder, inventory = data_folder("sf0.001"), spec("movie_inventory")
     one_day = database_after(folder, RUN_DATES[1:2])
-    assert assert_same_table(daily.preview_daily_load(spark, folder), one_day, inventory)
+    assert assert_same_table(samples.preview_daily_load(spark, folder), one_day, inventory)
 
     all_days = database_after(folder, RUN_DATES)
     added = f"SELECT * EXCLUDE (is_stored, review_chars) FROM added NATURAL JOIN ({inventory})"
-    assert assert_same_table(daily.preview_catch_up(spark, folder), all_days, added)
+    assert assert_same_table(samples.preview_catch_up(spark, folder), all_days, added)
 
     before = duck(folder).execute(spec("table_sizes")).fetchall()
     after = database_after(folder, RUN_DATES[:1]).execute(spec("table_sizes")).fetchall()
     sizes = [(name, rows, *later) for (name, rows, _), (_, *later) in zip(before, after)]
-    assert rows_of(drill.restart_drill(spark, folder)) == sizes
+    assert rows_of(samples.restart_drill(spark, folder)) == sizes
 
 
 def test_a_movie_arrives_on_the_first_complete_day_on_which_it_has_a_snapshot(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import random
+import re
 from datetime import date
 
 import pytest
@@ -11,14 +13,15 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.bookkeeping import QUARANTINED_RECORDS, VERIFIED_RECORDS
+from marquee.bookkeeping import QUARANTINED_RECORDS, SPLIT_RECORDS, VERIFIED_RECORDS
 from marquee.functions.records import split_record
 from marquee.functions.text import convert
-from marquee.plans import bulk
+from marquee.plans import bulk, staging
 from marquee.plans.exports import MOVIE_EXPORT
 from marquee.schema import MOVIE, REVIEWS, STAGED_RECORDS
-from marquee.sources.delimited import read_files, with_record_text, write_files
+from marquee.sources.delimited import read_files, read_records, with_record_text, write_files
 from marquee.sources.layouts import GENRE_FILE, MOVIE_FILE, REVIEW_FILE
+from marquee.sources.warehouse import WorkingCopy
 from tests.support import DAY, frame, in_order, rows_of
 
 TROUBLE = ['"', '""', "|", "~", "\\", r"\N", "NULL", "\n", "\r", "\r\n", " ", "\t", "\0", "\ufeff"]
@@ -82,6 +85,9 @@ def test_the_movie_export_tells_null_from_empty_text_and_from_its_token(spark, t
 
     location = write_files(frame(spark, MOVIE, [movie]), MOVIE_FILE, str(tmp_path))
     assert rows_of(read_files(spark, MOVIE_FILE, location)) == [(*movie[:5], "", *movie[6:])]
+    movies = [movie, (2, "two\r\nlines~", *[None] * 9)]
+    location = write_files(frame(spark, MOVIE, movies), MOVIE_EXPORT, str(tmp_path))
+    assert rows_of(read_files(spark, MOVIE_EXPORT, location)) == movies
 
 
 def test_an_export_does_not_replace_what_it_did_not_write(spark, tmp_path):
@@ -100,13 +106,60 @@ def test_files_are_staged_in_order_even_if_records_span_tasks(spark, warehouse,
 
     spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
     try:
-        bulk.stage_files(warehouse, str(inbox), "reviews", DAY)
+        staging.stage_files(warehouse, str(inbox), "reviews", DAY)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     staged = rows_of(warehouse.read(STAGED_RECORDS), "record_id", "file_id", "record_text")
     assert staged[1:] == [(6 + n, 6 if n < 80 else 86, text) for n, text in enumerate(records)]
 
 
+def test_a_stray_or_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
+    lines = [f"{n}|{n}|Films|US" for n in range(1_000)]
+    lines[3], lines[500] = '3|3|12" Films|US', '500|500|"Open|US'
+    (tmp_path / "companies.txt").write_text("\n".join(lines))
+    records = read_records(spark, str(tmp_path), "|")
+    assert rows_of(records, "record_no", "record_text") == list(enumerate(lines, start=1))
+
+
+def records_by_trying(lines: list[str], separator: str) -> list[tuple]:
+    """The first line, line count, text and brokenness of each record, trying ever longer runs."""
+    field = rf'("([^"]|"")*"|[^{separator}"\r\n]*)'
+    records, first = [], 0
+    while first < len(lines):
+        runs = ["\n".join(lines[first : n + 1]).removesuffix("\r") for n in range(first, len(lines))]
+        sound = [n for n, run in enumerate(runs) if re.fullmatch(f"{field}([{separator}]{field})*", run)]
+        last = min(sound, default=0)
+        records.append((first, last + 1, runs[last], not sound))
+        first += last + 1
+    return records
+
+
+def test_lines_are_joined_into_the_shortest_sound_records_and_staged_once(spark, tables):
+    chance, parts = random.Random(0), ['"', '"', '""', "a", ",", "|", "\r", '","', '"|"', ""]
+    files = {
+        file: ["".join(chance.choices(parts, k=chance.randrange(3))) for _ in range(5 * file)]
+        for file in range(30)
+    }
+    lines = [(file, 3 * n, text) for file, texts in files.items() for n, text in enumerate(texts)]
+    chance.shuffle(lines)
+    described = [(file, "reviews", DAY) for file in files if file % 2]
+    warehouse = WorkingCopy(spark, tables(load_file_lines=lines, load_files=described))
+    wanted = [
+        (file, number, 3 * first, *rest, "reviews" if file % 2 else None)
+        for file, texts in files.items()
+        for number, (first, *rest) in enumerate(records_by_trying(texts, ",|"[file % 2]), start=1)
+    ]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staging.stage_file_lines(warehouse)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    staging.stage_file_lines(warehouse)
+    assert rows_of(warehouse.read(SPLIT_RECORDS), *SPLIT_RECORDS.columns[:7]) == wanted
+    staged = [text for *_, text in rows_of(warehouse.read(STAGED_RECORDS))]
+    assert staged == [text for *_, text, _, target in wanted if target]
+
+
 def test_one_violation_refuses_a_whole_file(spark, warehouse):
     files = {1: ["1,1", "1,2"], 2: ["2,1", "2,x"], 3: ["3,1", "03,001"], 4: ["4,1", "4"]}
     records = [

@@ -10,11 +10,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from marquee.models.genre import predict_movie_genre
-from marquee.models.holdover import predict_holdover
-from marquee.models.popularity import cluster_popularity_curves, forecast_popularity
+from marquee.models import holdover, popularity
+from marquee.models.popularity import cluster_popularity_curves
 from marquee.models.recommendations import recommend_movies_to_reviewers
-from marquee.samples import DAY
+from marquee.samples import DAY, forecast_popularity, predict_holdover, predict_movie_genre
 from tests.support import rows_of, write_tables
 
 FADES = (-0.15, -0.05, 0.04)
@@ -125,9 +124,10 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark, tables):
     weeks = [(1, 1, DAY + timedelta(7 * week), None, None, 4.0 / (week + 1)) for week in range(3)]
     root = tables(now_playing=weeks, movie=[(1,)])
     assert rows_of(predict_holdover(spark, root)) == [(1, 1, True, 0.5)]
-    assert rows_of(predict_holdover(spark, root, DAY + timedelta(7))) == [(1, 1, True, 1.0)]
+    assert rows_of(holdover.predict_holdover(spark, root, DAY + timedelta(7))) == [(1, 1, True, 1.0)]
     assert [row[-1] for row in rows_of(forecast_popularity(spark, root))] == pytest.approx([4] * 7)
-    assert forecast_popularity(spark, root, DAY + timedelta(7)).where("forecast > 0").count() == 7
+    next_week = popularity.forecast_popularity(spark, root, DAY + timedelta(7))
+    assert next_week.where("forecast > 0").count() == 7
     assert rows_of(cluster_popularity_curves(spark, root)) == [(1, 0.5, pytest.approx(1 / 3), 0)]
     assert rows_of(predict_movie_genre(spark, root)) == [(1, False, None)]
     assert recommend_movies_to_reviewers(spark, root).count() == 0

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import samples
 from marquee.audits.stored import constraint_audit
 from marquee.operators.ranking import number_rows
 from marquee.operators.responses import answers_from
-from marquee.operators.reviews import with_results
+from marquee.operators.reviews import changed_reviews, with_results
 from marquee.operators.skew import spread_join
 from marquee.reports import estimates, genres, people, playing, popularity, production, reviews
-from marquee.schema import API_RESPONSES, CONTENT_TABLES
+from marquee.schema import API_RESPONSES, CONTENT_TABLES, REVIEWS
 from marquee.sources.service import REVIEW_PAGES
 from marquee.sources.warehouse import Warehouse
 from marquee.specs import spec
@@ -51,7 +53,7 @@ def crowded(tables) -> str:
 
 def test_counts_come_largest_first(spark):
     folder = data_folder("sf0.001")
-    for report in (genres.genre_counts, genres.genre_daily_counts, production.production_countries):
+    for report in (samples.genre_counts, samples.genre_daily_counts, production.production_countries):
         counts = [row.movie_count for row in report(spark, folder).collect()]
         assert len(set(counts)) > 1 and counts == sorted(counts, reverse=True)
     authors = reviews.review_authors(spark, folder).collect()
@@ -71,6 +73,7 @@ def test_arguments_narrow_a_report_and_none_lifts_the_condition(spark, tables):
     assert playing.movies_playing(spark, root, None, None).count() == 2
     popular = popularity.movie_popularity(spark, root, "Twins", DAY)
     assert rows_of(popular, "popularity") == [(10.0,), (10.5,)]
+    assert rows_of(popularity.movie_popularity(spark, root, title_like="Tw%")) == rows_of(popular)
     assert rows_of(reviews.review_authors(spark, root, "US", DAY)) == [("Ann", "US", DAY, 2)]
     leaders = production.production_countries(spark, root, top=1)
     assert rows_of(leaders) == [("GB", 1, 1), ("US", 1, 1)]
@@ -104,10 +107,11 @@ def test_reports_stay_exact_when_one_movie_has_most_rows(spark, tables):
         assert assert_same_table(report(spark, root), duck(root), spec(report.__name__)) > 1_000
 
 
-def test_a_hot_key_is_joined_by_many_tasks(spark):
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_key_that_is_hot_on_either_side_is_joined_by_many_tasks(spark, order):
     many = spark.range(6_000).withColumn("key", F.expr("IF(id < 5000, 0, id)"))
     few = spark.range(30).selectExpr("IF(id < 20, 0, id + 5000) AS key", "id AS other")
-    joined = spread_join(many, few, ["key"], deal_by=["id"])
+    joined = spread_join(*(many, few)[::order], ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == joined.distinct().count() == 5_000 * 20 + 10
     assert max(sizes) < sum(sizes) / 3
@@ -147,7 +151,7 @@ def test_quantiles_are_values_near_their_position(spark, crowded, awkward):
 def test_a_report_on_one_day_reads_one_folder_and_few_columns(spark, awkward, warehouse, capsys):
     for table in CONTENT_TABLES:
         warehouse.overwrite(table, Warehouse(spark, awkward).read(table))
-    report = genres.genre_counts(spark, warehouse.root)
+    report = samples.genre_counts(spark, warehouse.root)
     (snapshots,) = (file for file in report.inputFiles() if "now_playing" in file)
     assert "now_playing_date=2019-06-06" in snapshots
     assert genres.genre_counts(spark, warehouse.root, day=DAY).isEmpty()
@@ -162,3 +166,12 @@ def test_filters_on_a_decoded_body_do_not_parse_it_again(spark, awkward, capsys)
     # The second parse is the one that only failed bodies reach.
     assert plan.count("from_json(") == 2
     assert "EqualTo(endpoint,reviews)" in plan and "Python" not in plan
+
+
+def test_stored_review_texts_are_compared_without_being_shuffled(spark, awkward, capsys):
+    incoming = spark.range(3).selectExpr("id AS movie_id", *(f"'x' AS {c}" for c in REVIEWS.columns[1:]))
+    stored = Warehouse(spark, awkward).read(REVIEWS).hint("merge")
+    plan = plan_of(changed_reviews(incoming, stored), capsys)
+    (stored_text,) = re.findall(r"Scan parquet.*\nOutput.*(review_text#\d+)", plan)
+    shuffled = re.findall(r"\) Exchange\nInput(.*)", plan)
+    assert len(shuffled) == 2 and not any(stored_text in columns for columns in shuffled)

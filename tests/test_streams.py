@@ -88,15 +88,15 @@ def test_responses_pair_up_once_across_batches_midnight_and_a_crash(spark, table
     assert pairs == [(1, 2, details["fetched_at"]), (1, 3, later[0]["fetched_at"])]
 
 
-def test_a_closed_month_ignores_late_snapshots(spark, tables, tmp_path):
+def test_a_snapshot_counts_however_late_it_is(spark, tables, tmp_path):
     warehouse = WorkingCopy(spark, tables(tracked_country_list=[(1, "GB")]))
     january, june = date(2019, 1, 31), date(2019, 6, 1)
     for snapshots in ([(1, 1, january), (1, 1, june)], [(2, 1, january), (1, 1, DAY)]):
         warehouse.append(NOW_PLAYING, frame(spark, NOW_PLAYING, snapshots))
-        writer = monthly.stream_monthly_counts(warehouse, warehouse.stream(NOW_PLAYING), "62 days")
+        writer = monthly.stream_monthly_counts(warehouse, warehouse.stream(NOW_PLAYING))
         start(writer, str(tmp_path / "checkpoint")).awaitTermination()
     counts = rows_of(warehouse.read(MONTH_TO_DATE))
-    assert counts == [(201901, "GB", 1, january), (201906, "GB", 1, DAY)]
+    assert counts == [(201901, "GB", 2, january), (201906, "GB", 1, DAY)]
 
 
 def test_an_unknown_movie_is_requested_once(spark, tables, deliver):

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marquee.bookkeeping import FETCH_WORKLIST
-from marquee.plans import lookups, setup
+from marquee.plans import compaction, lookups, setup
 from marquee.plans.worklists import build_fetch_worklist
 from marquee.schema import (
     API_RESPONSES,
@@ -24,9 +24,11 @@ from marquee.schema import (
     TRACKED_COUNTRY_LIST,
     WAREHOUSE_TABLES,
 )
+from marquee.sources import segments
 from marquee.sources.scratch import Scratch, shared_folder
-from marquee.sources.warehouse import BUCKETS_SETTING, Warehouse, WorkingCopy
-from tests.support import DAY, files_in, frame, response, rows_of
+from marquee.sources.segments import BUCKETS_SETTING, may_hold
+from marquee.sources.warehouse import Warehouse, WorkingCopy
+from tests.support import DAY, cut_swap_short, files_in, frame, response, rows_of
 
 MONDAY, TUESDAY = date(2019, 6, 3), date(2019, 6, 4)
 
@@ -55,30 +57,67 @@ def test_a_failed_replacement_keeps_the_old_day(spark, warehouse):
     assert rows_of(warehouse.read(NOW_PLAYING), *NOW_PLAYING.key) == [(1, 1, MONDAY)]
 
 
-def test_a_merge_rewrites_only_the_bucket_that_loses_a_row(spark, warehouse):
-    stored = [(1, f"r{number}", "old") for number in range(100)]
-    warehouse.overwrite(REVIEWS, frame(spark, REVIEWS, stored))
+@pytest.mark.parametrize("table", [GENRE_TYPE, MOVIE], ids=lambda table: table.name)
+def test_a_failed_overwrite_keeps_the_old_table(spark, warehouse, table):
+    warehouse.overwrite(table, frame(spark, table, [(1, "Old")]))
+    failing = frame(spark, table, [(2,)]).withColumn(table.columns[1], F.raise_error("lost"))
+    with pytest.raises(PySparkException):
+        warehouse.overwrite(table, failing)
+    assert rows_of(warehouse.read(table), *table.columns[:2]) == [(1, "Old")]
+
+
+def test_a_merge_rewrites_only_the_file_that_holds_a_changed_row(spark, warehouse):
+    stored = [(1, f"r{number}", "old") for number in range(200)]
+    warehouse.overwrite(REVIEWS, frame(spark, REVIEWS, stored[:100]))
+    warehouse.merge(REVIEWS, frame(spark, REVIEWS, stored[100:]))
     before = files_in(warehouse.path(REVIEWS))
+    assert len(may_hold(warehouse.folders(REVIEWS), frame(spark, REVIEWS, stored[:1]), REVIEWS)) == 2
 
     batch = [(1, "r0", None), *((2, f"r{number}", "new") for number in range(50))]
     warehouse.merge(REVIEWS, frame(spark, REVIEWS, batch))
     assert set(rows_of(warehouse.read(REVIEWS), *REVIEWS.key, "author")) == {*stored[1:], *batch}
-    assert warehouse.read(REVIEWS).count() == 150
-    assert len(before) == 8 and len(before - files_in(warehouse.path(REVIEWS))) == 1
+    assert warehouse.read(REVIEWS).count() == 250
+    assert len(before) == 16 and len(before - files_in(warehouse.path(REVIEWS))) == 1
+
 
+def test_a_merge_replaces_a_group_that_lies_in_several_files(spark, warehouse):
+    for genre in (1, 2):
+        warehouse.append(GENRE, frame(spark, GENRE, [(7, genre)]))
+    warehouse.merge(GENRE, frame(spark, GENRE, [(7, 2), (7, 3)]), on=["movie_id"])
+    assert rows_of(warehouse.read(GENRE)) == [(7, 2), (7, 3)]
 
-def test_a_swap_that_was_cut_short_loses_no_rows(spark, warehouse):
+
+def test_a_swap_that_was_cut_short_loses_and_doubles_no_rows(spark, warehouse):
     stored = [(movie, 1) for movie in range(100)]
     warehouse.overwrite(GENRE, frame(spark, GENRE, stored))
-    # As a crash leaves it: one old bucket is deleted, and its replacement is not yet moved in.
-    table = Path(warehouse.path(GENRE))
-    (table / ".spark-staging-1" / "bucket=4").mkdir(parents=True)
-    (table / "bucket=3").rename(table / ".spark-staging-1" / "bucket=3")
+    cut_swap_short(warehouse.path(GENRE))
+    warehouse.insert_new(GENRE, frame(spark, GENRE, stored))
+    assert rows_of(warehouse.read(GENRE)) == stored
 
+    cut_swap_short(warehouse.path(GENRE))
     warehouse.merge(GENRE, frame(spark, GENRE, [(0, 2)]), on=["movie_id"])
     assert rows_of(warehouse.read(GENRE)) == [(0, 2), *stored[1:]]
 
 
+def test_compaction_merges_small_files_once_and_leaves_full_ones(spark, warehouse, monkeypatch):
+    setup.create_tables(warehouse, compaction.INSERT_ONLY_TABLES)
+    movies = [(movie, "ab") for movie in range(300)]
+    warehouse.append(MOVIE, frame(spark, MOVIE, movies[:100]))
+    full = files_in(warehouse.root)
+    with monkeypatch.context() as patched:
+        patched.setattr(segments, "FILE_BYTES", 1)
+        warehouse.append(MOVIE, frame(spark, MOVIE, movies[100:200]))
+    warehouse.append(MOVIE, frame(spark, MOVIE, movies[200:]))
+    cut_swap_short(warehouse.path(MOVIE))
+
+    totals = rows_of(compaction.compact(warehouse))
+    assert totals[:2] == [("crew", 0, 0, 0, 0, 0, 0), ("movie", 300, 300, 2700, 600, 24, 16)]
+    assert rows_of(warehouse.read(MOVIE), "movie_id", "title") == movies
+    compacted = files_in(warehouse.root)
+    compaction.compact(warehouse)
+    assert full < compacted == files_in(warehouse.root)
+
+
 def test_the_number_of_buckets_can_change(spark, warehouse):
     warehouse.overwrite(GENRE, frame(spark, GENRE, [(m, g) for m in range(20) for g in (1, 2)]))
     spark.conf.set(BUCKETS_SETTING, "3")
