@@ -154,7 +154,8 @@ def search_index(
         return pa.table(list(np.hstack(found)), ["query_id", "query_key", "vec_id", "score"])
 
     key = F.xxhash64("vector").alias("query_key")
-    asked = checkpointed(queries.select(F.col("vec_id").alias("query_id"), key, "vector").distinct())
+    asked = queries.select(F.col("vec_id").alias("query_id"), key, "vector")
+    asked = checkpointed(asked.distinct())
     batches = max(math.ceil(asked.count() / batch_queries), 1)
     (last_shard,) = index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()
     asked = asked.withColumn("batch", F.pmod(F.hash("query_id", "query_key"), F.lit(batches)))

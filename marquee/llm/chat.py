@@ -117,7 +117,7 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         `conv_id`, `n_turns`, `turns_sha256` (of role, line feed, text, line feed for each turn),
         `loss_chars`, `loss_sha256` and `formatted_chars`.
     """
-    lines = F.transform("turns", lambda each: F.concat_ws("\n", each["role"], each["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     content = F.struct(
         "part",
         F.array_join(lines, "").alias("said"),

@@ -72,7 +72,8 @@ class Messages:
 
         if not self.within:
             return F.array(converted(record))
-        return F.transform(F.try_variant_get(record, f"$.{self.within}", "array<variant>"), converted)
+        entries = F.try_variant_get(record, f"$.{self.within}", "array<variant>")
+        return F.transform(entries, converted)
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,7 @@ class Layout:
 
 
 _SYSTEM = Said("system", ["system"], skip_if_empty=True)
+_SPEAKER_ROLES = {"human": "user", "gpt": "assistant"}
 
 
 def _exchange(ask: str, answer: str) -> Layout:
@@ -105,10 +107,7 @@ LAYOUTS = (
     Layout("turn", [Messages("role", "text")], optional=()),
     Layout("message", [Messages("role", "content")], optional=()),
     Layout("messages", [_SYSTEM, Messages("role", "content", "messages")]),
-    Layout(
-        "speakers",
-        [_SYSTEM, Messages("from", "value", "conversations", {"human": "user", "gpt": "assistant"})],
-    ),
+    Layout("speakers", [_SYSTEM, Messages("from", "value", "conversations", _SPEAKER_ROLES)]),
     Layout(
         "instruction",
         [_SYSTEM, Said("user", ["instruction", "input"]), Said("assistant", ["output"])],

@@ -135,7 +135,8 @@ def _item_blocks(benchmark: DataFrame, search: Search) -> Iterator[Broadcast]:
     (size,) = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()
     count = math.ceil((size or 0) / search.block_bytes)
     for number in range(count):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number
+        block = items.filter(in_block).toArrow()
         if len(block):
             yield benchmark.sparkSession.sparkContext.broadcast(block)
 

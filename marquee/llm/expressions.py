@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of letters, marks and digits.
 WORD = r"[\p{L}\p{M}\p{N}]+"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 # The columns that `row_key` makes.
 ROW_KEY = ["id_key", "text_key"]
@@ -52,7 +53,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def doubled(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - reach), F.lit(0)))
+            partial, lambda own, i: combine(own, F.coalesce(F.get(partial, i - reach), F.lit(0)))
         )
 
     def scanned(numbers: Column) -> Column:

@@ -186,7 +186,7 @@ def _families(nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame
         lambda start: F.xxhash64(start, F.substring("signature", start, rule.band_hashes)),
     )
     buckets = nodes.select("node", F.explode(bands).alias("group"))
-    shared = with_tile_counts(buckets, F.lit(1 / rule.tile_rows))
+    shared = with_tile_counts(buckets, F.lit(1), rule.tile_rows)
     cells = in_cells(shared.join(nodes.select("node", "signature"), "node"))
     edges = cells.mapInArrow(partial(_connect_candidates, rule), "node long, neighbour long")
     edges = scratch.save(edges)
@@ -205,8 +205,9 @@ def _classified(documents: DataFrame, rule: Similarity, scratch: Scratch) -> Dat
     nodes = scratch.save(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     members = scratch.save(_families(nodes, rule, scratch).join(nodes.drop("fingerprint"), "node"))
-    share = F.greatest(F.col("n_bytes") / rule.tile_bytes, F.lit(1 / rule.tile_rows))
-    with_text = texts.join(with_tile_counts(members, share).hint("shuffle_hash"), ROW_KEY)
+    weight = F.greatest("n_bytes", F.lit(math.ceil(rule.tile_bytes / rule.tile_rows)))
+    tiled = with_tile_counts(members, weight, rule.tile_bytes)
+    with_text = texts.join(tiled.hint("shuffle_hash"), ROW_KEY)
     cells = in_cells(with_text.drop(*ROW_KEY, "n_bytes").dropDuplicates(["node"]))
     schema = "node long, neighbour long, links long"
     verified = scratch.save(cells.mapInArrow(partial(_verify, rule), schema))

@@ -52,7 +52,7 @@ def _undisputed(matches: Column) -> Column:
     """The first of some sorted matches, unless another licence is just as close."""
     best = F.get(matches, 0)
     tied = F.exists(
-        matches, lambda other: (other["dice"] == best["dice"]) & (other["license"] != best["license"])
+        matches, lambda m: (m["dice"] == best["dice"]) & (m["license"] != best["license"])
     )
     return F.when(~tied, best)
 
@@ -87,8 +87,9 @@ class _Templates:
 
         def compared(entry: Column) -> Column:
             size = F.size(entry["bigrams"])
-            dice = 2 * F.size(F.array_intersect(bigrams, entry["bigrams"])) / (F.size(bigrams) + size)
-            return F.struct(dice.alias("dice"), size.alias("size"), entry["license"].alias("license"))
+            shared = F.size(F.array_intersect(bigrams, entry["bigrams"]))
+            dice = (2 * shared / (F.size(bigrams) + size)).alias("dice")
+            return F.struct(dice, size.alias("size"), entry["license"].alias("license"))
 
         scored = F.transform(F.filter(self._entries, in_bounds), compared)
         close = F.filter(scored, lambda match: match["dice"] >= self._threshold)
@@ -101,7 +102,8 @@ def _passages(text: Column, known: Collection[str], longest_run: int) -> Column:
     def runs(segments: Column) -> Column:
         def between(marks: Column) -> Column:
             def starting_at(first: Column) -> Column:
-                lasts = F.filter(F.sequence(first, first + longest_run - 1), lambda i: F.get(marks, i))
+                in_reach = F.sequence(first, first + longest_run - 1)
+                lasts = F.filter(in_reach, lambda place: F.get(marks, place))
                 return F.transform(
                     lasts, lambda last: F.flatten(F.slice(segments, first + 1, last - first + 1))
                 )

@@ -113,7 +113,7 @@ class Normaliser:
     def __init__(self, model: ModelProto):
         self._rules = model.normalizer_spec
         if model.trainer_spec.treat_whitespace_as_suffix or not self._rules.escape_whitespaces:
-            raise ValueError("only models that mark white space at the start of words are supported")
+            raise ValueError("the model must mark white space at the start of words")
         symbols = [each.piece.encode() for each in model.pieces if each.type == each.USER_DEFINED]
         self._map = CharacterMap(self._rules.precompiled_charsmap, symbols)
 

@@ -23,14 +23,15 @@ CELL = ["group", "low", "high"]
 _PAIRS_AT_ONCE = 1 << 16
 
 
-def with_tile_counts(members: DataFrame, share: Column) -> DataFrame:
+def with_tile_counts(members: DataFrame, weight: Column, capacity: int) -> DataFrame:
     """The rows of each `group` of two or more, with the group's number of `tiles`.
 
     Args:
-        share: How much of a tile a member fills.
+        weight: How much of a tile's capacity a member takes. It is an integer, so that a retried
+            task arrives at the same sums.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum(share).alias("fill"))
-    tiles = F.least(F.ceil("fill"), "members").cast("int").alias("tiles")
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum(weight).alias("load"))
+    tiles = F.least(F.ceil(F.col("load") / capacity), "members").cast("int").alias("tiles")
     shared = sizes.where("members > 1").select("group", tiles)
     return members.join(splittable(shared).hint("shuffle_hash"), "group")
 
@@ -39,9 +40,10 @@ def in_cells(members: DataFrame) -> DataFrame:
     """Each `node` copied to all cells of its `tile`, with each cell's rows side by side."""
     placed = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    cells = copied.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    corners = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    cells = copied.withColumns(corners).drop("other", "tiles")
     # A stated number of tasks keeps Spark from merging them for their small input.
-    dealt = cells.drop("other", "tiles").repartition(shuffle_partitions(members.sparkSession), *CELL)
+    dealt = cells.repartition(shuffle_partitions(members.sparkSession), *CELL)
     return dealt.sortWithinPartitions(*CELL, "tile", "node")
 
 

@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ _MANIFEST = "part long, sequence long, file string, n_documents long, n_tokens l
 _IDS_PER_READ = 1 << 21
 
 
+def _opened(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(folder, safe=":/@"))
+
+
 def write_token_store(
     documents: DataFrame,
     folder: str,
@@ -68,7 +73,7 @@ def write_token_store(
             yield batch["doc_id"], ended, bounds + np.arange(len(bounds))
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(folder)
+        filesystem, root = _opened(folder)
         part = TaskContext.get().partitionId()
         remaining = tokenised(batches)
         for sequence, first in enumerate(remaining):
@@ -127,7 +132,7 @@ def read_token_store(spark: SparkSession, folder: str, with_ids: bool = True) ->
             yield pa.record_batch(columns)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(folder)
+        filesystem, root = _opened(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with filesystem.open_input_file(f"{root}/{entry['file']}") as source:
                 yield from documents_of(PlaneReader(source), entry["start"])

@@ -96,7 +96,8 @@ class Reading:
 
     def tally(self, labels: np.ndarray) -> pd.DataFrame:
         """Each feature's `uses` and `positive` uses, counting a word once in each text."""
-        texts, words = np.divmod(as_set(owners(self._word_bounds) << 32 | self._codes[:-1]), 1 << 32)
+        pairs = as_set(owners(self._word_bounds) << 32 | self._codes[:-1])
+        texts, words = np.divmod(pairs, 1 << 32)
         holders = np.r_[np.arange(len(self.gram_bounds) - 1), owners(self.gram_bounds)]
         per_word = {"uses": np.bincount(words), "positive": np.bincount(words, labels[texts])}
         return pd.DataFrame({name: n[holders] for name, n in per_word.items()}, self.features)
@@ -163,7 +164,7 @@ class WindowClassifier:
         inputs = np.zeros((2 * _VECTOR_SIZE, len(words) + 1), np.float32)
         for place, component in enumerate(self._vectors):
             inputs[place, :-1] = component.take(words)
-            inputs[_VECTOR_SIZE + place] = np.bincount(holders, component.take(grams), len(words) + 1)
+            inputs[_VECTOR_SIZE + place, :-1] = np.bincount(holders, component[grams], len(words))
         return np.ascontiguousarray(inputs.T)
 
     def _embed_all(self, reading: Reading) -> np.ndarray:

@@ -53,7 +53,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        strings = [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        strings = [raw.decode(errors="replace") for raw in encoded]
         joined = " ".join(["", *strings, ""])
         self.characters = _folded(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
         edges = np.flatnonzero(np.diff(self.characters != 0)) + 1

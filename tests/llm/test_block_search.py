@@ -48,4 +48,5 @@ def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [0.5, -0.0001]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf])]
     rows += [(None, [1.0]), (6, []), (7, [1e30])]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    assert rows_of(quantised(embeddings.selectExpr("*", "0 AS vector"))) == [(1, [512, -1]), (6, [])]
+    usable = quantised(embeddings.selectExpr("*", "0 AS vector"))
+    assert rows_of(usable) == [(1, [512, -1]), (6, [])]

@@ -25,7 +25,7 @@ def converted(spark, records, **options) -> list[tuple]:
 
 
 def test_each_layout_is_chosen_by_its_paths(spark):
-    messages = [{"content": "Hi", "role": "user", "name": "x"}, {"role": "assistant", "content": "Yes"}]
+    messages = [{"content": text, "role": role, "name": "x"} for role, text in EXCHANGE]
     speakers = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes"}]
     cases = [
         ({"messages": messages, "meta": {"prompt": "unused"}}, "messages", EXCHANGE),
@@ -47,7 +47,8 @@ def test_each_layout_is_chosen_by_its_paths(spark):
 def test_a_new_layout_needs_only_a_declaration(spark):
     layout = Layout("tickets", [Messages("by.kind", "body.plain", "thread.posts")], optional=())
     posts = [{"by": {"kind": role}, "body": {"plain": text}} for role, text in EXCHANGE]
-    assert converted(spark, [{"thread": {"posts": posts}}], layouts=[layout]) == [("tickets", EXCHANGE)]
+    found = converted(spark, [{"thread": {"posts": posts}}], layouts=[layout])
+    assert found == [("tickets", EXCHANGE)]
 
 
 def test_the_template_escapes_markers_and_masks_the_assistant(spark, capsys):
@@ -86,4 +87,5 @@ def test_hostile_conversations_read_back_exactly(spark):
 
 
 def test_an_empty_table_has_no_conversations(spark):
-    assert conversation_digests(format_conversations(spark.createDataFrame([], RECORDS))).count() == 0
+    nothing = spark.createDataFrame([], RECORDS)
+    assert conversation_digests(format_conversations(nothing)).count() == 0

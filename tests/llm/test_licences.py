@@ -44,7 +44,7 @@ def test_pruning_loses_no_match(spark, threshold):
 def test_licences_are_found_inside_other_text(spark, capsys):
     comment = textwrap.indent(FULL_TEXTS["BSD-3-Clause"], " * ", lambda _: True)
     texts = [
-        f"{prose(1, 500)}\n\n{FULL_TEXTS['MIT'].replace('Software', 'Library', 1)}\n\n{prose(2, 500)}",
+        "\n\n".join([prose(1, 500), edited(FULL_TEXTS["MIT"], 0, 3), prose(2, 500)]),
         f"/*\n{comment}\n */\n\n{prose(3, 2000)}",
         f"{prose(4, 100_000)}. RELEASED under the mit licence! {prose(5, 30)}\nAll rights reserved",
         "Licensed under the GNU General Public License",

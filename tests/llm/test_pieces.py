@@ -56,7 +56,8 @@ def test_ids_and_spans_are_those_of_the_library(codecs, texts):
 def test_odd_rows_are_encoded_and_decoded(spark):
     ids, texts = [1, 1, None, 2, 3, 4], ["ﬁn 😀", "ﬁn 😀", " a\n", None, "", prose(1, 300_000)]
     file = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(documents(spark, texts, ids), file, keep=["doc_id", "text", "ids", "a.b"])
+    keep = ["doc_id", "text", "ids", "a.b"]
+    encoded = encode_pieces(documents(spark, texts, ids), file, keep=keep)
     assert encoded.columns == ["doc_id", "text", "a.b", "n_tokens", "ids", "starts", "ends"]
 
     library = SentencePieceProcessor(model_file=file)

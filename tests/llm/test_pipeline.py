@@ -27,7 +27,8 @@ def write_folder(folder, texts: list[str | None], n_labels: int) -> str:
     ids = pa.array(range(len(texts)), pa.int64())
     sizes = pa.array([len(text) if text else None for text in texts], pa.int64())
     table("documents", doc_id=ids, text=pa.array(texts, pa.string()), score=ids, n_chars=sizes)
-    table("labels", doc_id=ids[:n_labels], toxic=pa.array(np.arange(n_labels) % 5 == 0).cast("int32"))
+    toxic = pa.array(np.arange(n_labels) % 5 == 0).cast("int32")
+    table("labels", doc_id=ids[:n_labels], toxic=toxic)
     table("benchmark", item_id=pa.array([1]), text=pa.array([ITEM]))
     return str(folder)
 
@@ -55,7 +56,8 @@ def test_each_stage_takes_effect(spark, folder, texts):
         dropped.append(sorted(left - kept))
         left = kept
     assert dropped == [list(range(0, 220, 5)), [220, 221], [222], []]
-    assert rows_of(docs.where("doc_id > 222"), "text", "n_chars") == [(None, None), ("ka [EMAIL] lo", 13)]
+    last_two = rows_of(docs.where("doc_id > 222"), "text", "n_chars")
+    assert last_two == [(None, None), ("ka [EMAIL] lo", 13)]
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     wanted = in_order((doc_id, text or "") for doc_id, text in rows_of(docs, "doc_id", "text"))
     assert rows_of(decode_pieces(encoded, tokenizer_file(PIECE_MODEL))) == wanted
@@ -77,7 +79,8 @@ def test_held_out_labels_do_not_change_any_score(spark, folder, texts, tmp_path)
 
 def test_digests_of_pieces_and_of_personal_data(spark, folder, texts):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    for (_, *found, _), text in zip(rows_of(queries.piece_digests(spark, folder)), texts, strict=True):
+    digests = rows_of(queries.piece_digests(spark, folder))
+    for (_, *found, _), text in zip(digests, texts, strict=True):
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         hashed = np.array(ids, "<u4"), library.decode(ids).encode()
         assert found == [len(ids), *(sha256(each).hexdigest() for each in hashed)]

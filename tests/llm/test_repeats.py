@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pytest
@@ -38,7 +38,8 @@ def test_groups_cover_exactly_the_repeated_windows(texts, size):
     parts, covered = defaultdict(list), np.zeros(len(joined), bool)
     for start, anchor, end, text in zip(*places, owners(bounds_of(counts))):
         assert bounds[text] <= start and end <= bounds[text + 1]
-        parts[joined[anchor : anchor + anchor_bytes]].append((joined[start:end], anchor - start, anchor))
+        part = parts[joined[anchor : anchor + anchor_bytes]]
+        part.append((joined[start:end], anchor - start, anchor))
     for part in parts.values():
         contexts, leads, anchors = zip(*part)
         for members, before, after in maximal_groups(contexts, leads, size):
@@ -53,18 +54,20 @@ def test_groups_cover_exactly_the_repeated_windows(texts, size):
 def test_removal_equals_counting_every_window(spark, part_contexts):
     base, plain = prose("base", 400), prose("plain", 300).encode("ascii", "ignore").decode()
     texts = [None, "", "short", "short", "a" * 400, "b" * 401, "é" * 3000, prose(0, 90) * 2]
-    texts += [f"{mark}{plain[:399]}{mark}" for mark in "12"] + [f"{m}{plain[-400:]}{m}" for m in "34"]
+    texts += [f"{mark}{plain[:399]}{mark}" for mark in "12"]
+    texts += [f"{mark}{plain[-400:]}{mark}" for mark in "34"]
     texts += [f"{prose(n, 3 * n)} {edited(base, n, n % 6)}" for n in range(30)]
     texts += [f"{prose('long', 30_000)} {base}", prose("twice", 100)]
     rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, base), (2, prose("other", 100))]
     ids, texts = zip(*rows)
     raw = [(text or "").encode() for text in texts]
     wanted = [
-        (doc_id, len(text), sum(run for run, _ in groupby(mask)), bytes(np.array(list(text), "u1")[~mask]))
+        (doc_id, len(text), sum(run for run, _ in groupby(mask)), bytes(compress(text, ~mask)))
         for doc_id, text, mask in zip(ids, raw, repeated_bytes(raw, 400))
     ]
     found = remove_repeats(documents(spark, texts, ids), part_contexts=part_contexts)
-    assert rows_of(found.selectExpr("doc_id", "n_bytes", "size(removed)", "kept")) == in_order(wanted)
+    summary = found.selectExpr("doc_id", "n_bytes", "size(removed)", "kept")
+    assert rows_of(summary) == in_order(wanted)
 
 
 def test_a_group_is_a_whole_maximal_repeat_with_all_its_occurrences(spark):

@@ -33,12 +33,13 @@ def is_valid(kind: str, value: str) -> bool:
 
 
 def spans_of(text: str) -> list[tuple]:
-    found = [(k, *m.span()) for k, p in PATTERNS.items() for m in re.finditer(p, text) if is_valid(k, m[0])]
+    matches = [(kind, m) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text)]
+    found = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
 def test_identifiers_are_found_where_plain_patterns_find_them(spark):
-    parts = ["a@b.cd", "@", "x", "_", ".", "-", " ", "+", "😀", "é", "1", "007.", "10.0.0.", "256", "\n"]
+    parts = ["a@b.cd", *"@x_.- +😀é1\n", "007.", "10.0.0.", "256"]
     parts += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "30569309025904"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(1500)]
@@ -56,7 +57,7 @@ def test_disclosure_follows_from_the_counts_of_all_documents(spark):
     terms = {text: {t for w in words_of(text) for t in (w, f"{w[:2]}*")} for text in texts}
     with_term = Counter(term for text in texts for term in terms[text])
     together = Counter((f"ip:{text[-8:]}", term) for text in texts[:60] for term in terms[text])
-    bits = {pair: math.log2(n * len(texts) / 20 / with_term[pair[1]]) for pair, n in together.items()}
+    bits = {p: math.log2(n * len(texts) / 20 / with_term[p[1]]) for p, n in together.items()}
     limit = math.log2(len(texts) / 20) / 2
     wanted = {pair: each for pair, each in bits.items() if each >= limit and together[pair] >= 6}
     found = rows_of(revealing_terms(documents(spark, texts), Policy(strictness=2)))

@@ -49,7 +49,8 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_whole_texts_are_read_and_odd_rows_are_kept(spark, model):
     long = prose("long", 250_000)
-    rows = documents(spark, [None, "", "?!", long, f"{long} Zworkka!", "ka", "ka"], [1, 2, None, 4, 5, 6, 6])
+    texts = [None, "", "?!", long, f"{long} Zworkka!", "ka", "ka"]
+    rows = documents(spark, texts, [1, 2, None, 4, 5, 6, 6])
     assert all(0 <= score <= 1 for _, score in rows_of(score_toxicity(rows, model)))
     kept = drop_toxic(rows, model)
     assert kept.columns == rows.columns
@@ -67,4 +68,5 @@ def test_without_both_labels_the_score_is_constant(spark, labels, score):
 def test_examples_without_words_teach_only_the_base_rate(spark):
     rows = documents(spark, ["", None])
     model = fit_toxicity(rows, spark.createDataFrame([(0, 0), (1, 1)], LABELS))
-    assert [score for _, score in rows_of(score_toxicity(rows, model))] == pytest.approx([0.5] * 2, abs=0.05)
+    scores = [score for _, score in rows_of(score_toxicity(rows, model))]
+    assert scores == pytest.approx([0.5] * 2, abs=0.05)
