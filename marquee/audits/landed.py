@@ -52,7 +52,8 @@ def find_incomplete_lists(spark: SparkSession, root: str) -> DataFrame:
 
     decoded = decode(Warehouse(spark, root).read(API_RESPONSES), [LISTINGS, REVIEW_PAGES])
     usable = decoded.where(F.col("reason").isNull())
-    pages = latest(usable.select(*PER_REQUEST, *RECENCY, ids.alias("ids"), claimed.alias("claimed")))
+    page = (*PER_REQUEST, *RECENCY, ids.alias("ids"), claimed.alias("claimed"))
+    pages = latest(usable.select(*page))
     whole_list = [column for column in PER_REQUEST if column != "page"]
     lists = pages.select("*", F.posexplode_outer("ids")).groupBy(whole_list).agg(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("pages"),

@@ -55,7 +55,8 @@ def stage_file_lines(warehouse: Warehouse) -> None:
     separated by commas.
     """
     files, done = warehouse.read(LOAD_FILES), warehouse.read_or_empty(SPLIT_RECORDS)
-    waiting = warehouse.read(LOAD_FILE_LINES).join(done.select("file_id").distinct(), "file_id", "anti")
+    done_files = done.select("file_id").distinct()
+    waiting = warehouse.read(LOAD_FILE_LINES).join(done_files, "file_id", "left_anti")
     cases = ((F.col("target_table") == name, each) for name, each in _SEPARATORS.items())
     lines = (
         waiting.join(files, "file_id", "left")

@@ -40,7 +40,8 @@ def load_verified_files(
     Args:
         load_no: The load's number in the log of files. By default it is the next.
     """
-    verdicts = pass_gate(warehouse, requiring_country(inspect_records(unloaded(warehouse, records))))
+    inspected = inspect_records(unloaded(warehouse, records))
+    verdicts = pass_gate(warehouse, requiring_country(inspected))
     verified = {layout: warehouse.read(VERIFIED_RECORDS[layout]) for layout in LAYOUTS}
 
     def with_new_keys(layout: Layout) -> DataFrame:

@@ -36,7 +36,8 @@ def count_author_reviews(reviews: DataFrame, places: DataFrame) -> DataFrame:
     shared_id = F.when(F.col("uses").isNotNull(), F.col("review_id")).alias("shared_id")
     marked = reviews.join(splittable(shared_ids), "review_id", "left")
     counts = marked.groupBy("movie_id", "author", shared_id).count()
-    sides = concurrently(reviews.sparkSession, *(partial(checkpointed, s) for s in (counts, places)))
+    saves = (partial(checkpointed, side) for side in (counts, places))
+    sides = concurrently(reviews.sparkSession, *saves)
 
     unshared = F.sum(F.when(F.col("shared_id").isNull(), F.col("count")).otherwise(0))
     in_each_place = spread_join(*sides, ["movie_id"]).groupBy("author", *per)

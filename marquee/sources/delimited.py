@@ -64,7 +64,7 @@ def read_files(spark: SparkSession, layout: Layout, location: str) -> DataFrame:
 
 
 def _typed(records: DataFrame, layout: Layout) -> DataFrame:
-    """Parse records strictly. Spark's own reader cannot tell a quoted null token from a bare one."""
+    """Parse records strictly. Spark's reader cannot tell a quoted null token from a bare one."""
     fields, record = layout.table.fields, F.col("record_text")
     malformed = F.raise_error(F.concat(F.lit("malformed record: "), record))
 

@@ -160,17 +160,18 @@ class Warehouse:
         on, folder = list(on or table.key), _folder_column(table)
         with Scratch(self.spark) as scratch:
             batch = scratch.save(self._with_folder(table, rows))
-            if table.partition_by:
-                placed, rewritten, emptied = batch, folders_of(batch, folder), []
-            else:
+            placed, rewritten, emptied = batch, set(), set()
+            if table.bucket_by:
                 searched = self._scan(table, segments.may_hold(self.folders(table), batch, table))
                 matches = searched.join(batch, on, "left_semi").groupBy(on)
                 found = scratch.save(matches.agg(F.collect_set(folder).alias("homes")))
                 uses = found.select(F.posexplode("homes")).groupBy("col").min("pos").collect()
-                rewritten = [segment for segment, _ in uses]
-                emptied = [segment for segment, first_use in uses if first_use > 0]
+                rewritten = {segment for segment, _ in uses}
+                emptied = {segment for segment, first_use in uses if first_use > 0}
                 home = F.coalesce(F.get("homes", 0), folder)
                 placed = batch.join(found, on, "left").withColumn(folder, home).drop("homes")
+            if not table.updated:
+                rewritten |= folders_of(placed, folder)
             kept = self._scan(table, rewritten).join(batch, on, "left_anti")
             self._replace_folders(table, kept.unionByName(placed), emptied)
 
@@ -258,7 +259,7 @@ class Warehouse:
             # Rebalancing gives a small folder one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", _folder_column(table))
         if table.updated:
-            own = F.concat(F.lit(f"{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast("string"))
+            own = F.format_string(f"{uuid.uuid4().hex[:12]}-%d", F.spark_partition_id())
             rows = rows.withColumn(SEGMENT, F.replace(SEGMENT, F.lit(_UNNAMED), own))
         self._save(table, rows, mode, only_touched)
 

@@ -23,11 +23,21 @@ from marquee.schema import (
 )
 from marquee.sources.warehouse import WorkingCopy
 from marquee.specs import spec
-from tests.support import DAY, assert_same_table, data_folder, duck, files_in, frame, listing, rows_of
+from tests.support import (
+    DAY,
+    assert_same_table,
+    data_folder,
+    duck,
+    files_in,
+    frame,
+    listing,
+    rows_of,
+)
 
 
 def with_inserted(table, statement: str) -> str:
-    return f"FROM {table.name} UNION ALL SELECT * EXCLUDE inserted FROM ({spec(statement)}) WHERE inserted"
+    inserted = f"SELECT * EXCLUDE inserted FROM ({spec(statement)}) WHERE inserted"
+    return f"FROM {table.name} UNION ALL {inserted}"
 
 
 # Each table's load, and what the table holds afterwards.
@@ -52,15 +62,19 @@ LOADS = {
 
 @pytest.mark.parametrize("table", LOADS, ids=lambda table: table.name)
 def test_a_load_writes_its_table_and_its_quarantine_once(spark, awkward, table):
-    warehouse, database, (load, afterwards) = WorkingCopy(spark, awkward), duck(awkward), LOADS[table]
-    database.execute(f"CREATE TABLE own AS FROM ({spec('judged_records')}) WHERE target_table = '{table.name}'")
+    warehouse, database = WorkingCopy(spark, awkward), duck(awkward)
+    load, afterwards = LOADS[table]
+    own = f"FROM ({spec('judged_records')}) WHERE target_table = '{table.name}'"
+    database.execute(f"CREATE TABLE own AS {own}")
     refused = """file_id IN (SELECT file_id FROM own GROUP BY file_id
         HAVING count(DISTINCT movie_id) FILTER (fits AND country_id IS NOT NULL) < count(*))"""
-    set_aside = f"SELECT record_id FROM own WHERE {refused if table is NOW_PLAYING else 'fits IS NOT TRUE'}"
+    is_set_aside = refused if table is NOW_PLAYING else "fits IS NOT TRUE"
+    set_aside = f"SELECT record_id FROM own WHERE {is_set_aside}"
     for _ in range(2):
         load(warehouse, warehouse.read(STAGED_RECORDS))
         assert_same_table(warehouse.read(table), database, afterwards)
-        assert assert_same_table(warehouse.read(QUARANTINED_RECORDS)[["record_id"]], database, set_aside)
+        quarantined = warehouse.read(QUARANTINED_RECORDS).select("record_id")
+        assert assert_same_table(quarantined, database, set_aside)
 
 
 def test_an_old_file_never_undoes_newer_data(spark, tables):
@@ -90,7 +104,8 @@ def test_a_verified_load_takes_only_accepted_files_and_survives_a_crash(spark):
     database.execute(
         f"""CREATE TABLE accepted AS FROM staged_records
             SEMI JOIN (FROM ({spec("file_verdicts")}) WHERE accepted) USING (file_id, target_table)
-            ANTI JOIN (FROM staged_records WHERE target_table = 'now_playing' AND country_id IS NULL)
+            ANTI JOIN (FROM staged_records
+                       WHERE target_table = 'now_playing' AND country_id IS NULL)
                 USING (file_id, target_table);
             CREATE TABLE refused AS FROM staged_records EXCEPT FROM accepted;
             CREATE OR REPLACE VIEW staged_records AS FROM accepted"""
@@ -106,7 +121,8 @@ def test_a_verified_load_takes_only_accepted_files_and_survives_a_crash(spark):
     assert written == [files_in(warehouse.path(table)) for table in (*DAILY_TABLES, LOADED_FILES)]
     for table, (_, afterwards) in LOADS.items():
         assert_same_table(warehouse.read(table), database, afterwards)
-    assert assert_same_table(warehouse.read(QUARANTINED_RECORDS).drop("fault"), database, "FROM refused")
+    quarantined = warehouse.read(QUARANTINED_RECORDS).drop("fault")
+    assert assert_same_table(quarantined, database, "FROM refused")
 
 
 def test_each_file_has_one_outcome_across_two_loads(spark, tables):

@@ -114,7 +114,7 @@ def test_a_day_is_loaded_and_a_second_run_changes_nothing(spark, awkward, wareho
     # The next run would read no snapshots but those that another job has changed.
     warehouse.append(NOW_PLAYING, frame(spark, NOW_PLAYING, [(-5, 1, samples.DAY)]))
     sightings = read_sightings(warehouse)
-    read = {file.split("/")[-2] for file in sightings.inputFiles() if "/now_playing.parquet/" in file}
+    read = {file.split("/")[-2] for file in sightings.inputFiles() if "/now_playing." in file}
     assert read == {f"now_playing_date={samples.DAY}"}
     missing = warehouse.read(NOW_PLAYING).join(warehouse.read(MOVIE), "movie_id", "left_anti")
     assert rows_of(sightings) == rows_of(missing.select(*sightings.columns).distinct())

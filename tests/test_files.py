@@ -124,10 +124,12 @@ def test_a_stray_or_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
 def records_by_trying(lines: list[str], separator: str) -> list[tuple]:
     """The first line, line count, text and brokenness of each record, trying ever longer runs."""
     field = rf'("([^"]|"")*"|[^{separator}"\r\n]*)'
+    record = f"{field}([{separator}]{field})*"
     records, first = [], 0
     while first < len(lines):
-        runs = ["\n".join(lines[first : n + 1]).removesuffix("\r") for n in range(first, len(lines))]
-        sound = [n for n, run in enumerate(runs) if re.fullmatch(f"{field}([{separator}]{field})*", run)]
+        ends = range(first + 1, len(lines) + 1)
+        runs = ["\n".join(lines[first:end]).removesuffix("\r") for end in ends]
+        sound = [n for n, run in enumerate(runs) if re.fullmatch(record, run)]
         last = min(sound, default=0)
         records.append((first, last + 1, runs[last], not sound))
         first += last + 1

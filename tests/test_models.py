@@ -124,7 +124,8 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark, tables):
     weeks = [(1, 1, DAY + timedelta(7 * week), None, None, 4.0 / (week + 1)) for week in range(3)]
     root = tables(now_playing=weeks, movie=[(1,)])
     assert rows_of(predict_holdover(spark, root)) == [(1, 1, True, 0.5)]
-    assert rows_of(holdover.predict_holdover(spark, root, DAY + timedelta(7))) == [(1, 1, True, 1.0)]
+    week_later = holdover.predict_holdover(spark, root, DAY + timedelta(7))
+    assert rows_of(week_later) == [(1, 1, True, 1.0)]
     assert [row[-1] for row in rows_of(forecast_popularity(spark, root))] == pytest.approx([4] * 7)
     next_week = popularity.forecast_popularity(spark, root, DAY + timedelta(7))
     assert next_week.where("forecast > 0").count() == 7

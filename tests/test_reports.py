@@ -53,7 +53,8 @@ def crowded(tables) -> str:
 
 def test_counts_come_largest_first(spark):
     folder = data_folder("sf0.001")
-    for report in (samples.genre_counts, samples.genre_daily_counts, production.production_countries):
+    reports = samples.genre_counts, samples.genre_daily_counts, production.production_countries
+    for report in reports:
         counts = [row.movie_count for row in report(spark, folder).collect()]
         assert len(set(counts)) > 1 and counts == sorted(counts, reverse=True)
     authors = reviews.review_authors(spark, folder).collect()
@@ -169,7 +170,8 @@ def test_filters_on_a_decoded_body_do_not_parse_it_again(spark, awkward, capsys)
 
 
 def test_stored_review_texts_are_compared_without_being_shuffled(spark, awkward, capsys):
-    incoming = spark.range(3).selectExpr("id AS movie_id", *(f"'x' AS {c}" for c in REVIEWS.columns[1:]))
+    texts = (f"concat(id, 'x') AS {name}" for name in REVIEWS.columns[1:])
+    incoming = spark.range(3).selectExpr("id AS movie_id", *texts)
     stored = Warehouse(spark, awkward).read(REVIEWS).hint("merge")
     plan = plan_of(changed_reviews(incoming, stored), capsys)
     (stored_text,) = re.findall(r"Scan parquet.*\nOutput.*(review_text#\d+)", plan)

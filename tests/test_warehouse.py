@@ -71,7 +71,8 @@ def test_a_merge_rewrites_only_the_file_that_holds_a_changed_row(spark, warehous
     warehouse.overwrite(REVIEWS, frame(spark, REVIEWS, stored[:100]))
     warehouse.merge(REVIEWS, frame(spark, REVIEWS, stored[100:]))
     before = files_in(warehouse.path(REVIEWS))
-    assert len(may_hold(warehouse.folders(REVIEWS), frame(spark, REVIEWS, stored[:1]), REVIEWS)) == 2
+    searched = may_hold(warehouse.folders(REVIEWS), frame(spark, REVIEWS, stored[:1]), REVIEWS)
+    assert len(searched) == 2
 
     batch = [(1, "r0", None), *((2, f"r{number}", "new") for number in range(50))]
     warehouse.merge(REVIEWS, frame(spark, REVIEWS, batch))
@@ -87,6 +88,13 @@ def test_a_merge_replaces_a_group_that_lies_in_several_files(spark, warehouse):
     assert rows_of(warehouse.read(GENRE)) == [(7, 2), (7, 3)]
 
 
+def test_a_merge_keeps_the_rows_of_the_segments_that_new_keys_join(spark, warehouse):
+    warehouse.overwrite(MOVIE, frame(spark, MOVIE, [(movie, "Old") for movie in range(50)]))
+    batch = [(0, "New"), *((movie, "New") for movie in range(50, 60))]
+    warehouse.merge(MOVIE, frame(spark, MOVIE, batch))
+    assert rows_of(warehouse.read(MOVIE).groupBy("title").count()) == [("New", 11), ("Old", 49)]
+
+
 def test_a_swap_that_was_cut_short_loses_and_doubles_no_rows(spark, warehouse):
     stored = [(movie, 1) for movie in range(100)]
     warehouse.overwrite(GENRE, frame(spark, GENRE, stored))
