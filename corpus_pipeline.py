@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.containment import decontaminate
+from marquee.llm.expressions import text_or_empty
 from marquee.llm.jaccard import drop_near_duplicates
 from marquee.llm.pieces import encode_pieces
 from marquee.llm.queries import PIECE_MODEL, read_table, tokenizer_file, toxicity_model
@@ -35,11 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the words that reveal them, and bring `n_chars` up to date."""
-    cleaned = sanitise(docs)
+    """Replace identifiers and the words that reveal them. `n_chars` changes as the text does."""
     if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return sanitise(docs)
+    n_chars, length = F.col("n_chars"), F.length(text_or_empty())
+    cleaned = sanitise(docs.withColumn("n_chars", n_chars - length))
+    return cleaned.withColumn("n_chars", n_chars + length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
