@@ -83,7 +83,9 @@ def join_lines(lines: DataFrame) -> DataFrame:
     numbered = checkpointed(_with_running(classified, "turn", F.sum, add))
     ends = "stack(2, turn - 1, false, turn, true) AS (turn, is_last)"
     spans = _closing_turns(numbered.where("turns").drop("text")).selectExpr("file", ends)
-    placed = numbered.join(spans, ["file", "turn"], "left").withColumn(
+    # All lines of a file without quotes have one turn, so they are joined block by block.
+    in_blocks = numbered.select(*_BLOCK, "turn").distinct().join(spans, ["file", "turn"])
+    placed = numbered.join(in_blocks, [*_BLOCK, "turn"], "left").withColumn(
         "span", F.when(~F.col("is_last"), F.col("turn")).when(F.col("turns"), F.expr("turn - 1"))
     )
     in_span = F.col("is_last").isNotNull() & F.col("span").isNotNull()
