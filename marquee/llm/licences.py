@@ -97,7 +97,7 @@ class _Templates:
 
 
 def _passages(text: Column, known: Collection[str], longest_run: int) -> Column:
-    """The words of each passage of a text."""
+    """The distinct passages of a text, each as its words with spaces between them."""
 
     def runs(segments: Column) -> Column:
         def between(marks: Column) -> Column:
@@ -115,7 +115,8 @@ def _passages(text: Column, known: Collection[str], longest_run: int) -> Column:
 
     splits = F.array(*(F.split(text, end) for end in (_SENTENCE_END, _LINE_END, _PARAGRAPH_END)))
     found = F.transform(splits, lambda parts: let(F.transform(parts, _words), runs))
-    return F.array_append(F.flatten(found), _words(text))
+    passages = F.array_append(F.flatten(found), _words(text))
+    return F.array_distinct(F.transform(passages, lambda words: F.array_join(words, " ")))
 
 
 def scan_licences(
@@ -153,7 +154,7 @@ def scan_licences(
     text = text_or_empty()
     matches = F.transform(
         _passages(text, known.known, longest_run),
-        lambda words: let(F.array_distinct(_bigrams(words)), known.best_match),
+        lambda passage: let(F.array_distinct(_bigrams(F.split(passage, " "))), known.best_match),
     )
     found = let(F.sort_array(F.array_compact(matches), asc=False), one_per_licence)
     stated = F.when(_has_any(_words(text), known.cues), found).otherwise(F.array())
