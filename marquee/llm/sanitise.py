@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.expressions import (
+    BETWEEN_WORDS,
     WORD,
     let,
     neutral_names,
@@ -49,7 +50,7 @@ class Policy:
     Attributes:
         kinds: The protected entities. `identifiers.listed` makes a kind of names or phrases.
         strictness: 1 sanitises only terms that identify an entity outright; more is stricter.
-        reach: A term occurs with an entity if at most so many code points lie between them.
+        reach: A term occurs with an entity if it lies wholly within so many code points of it.
         min_texts: In how many different texts they must do so to be more than a coincidence.
         generalise: The broader form of a word in lower case.
     """
@@ -69,8 +70,16 @@ def _has_mentions(policy: Policy) -> Column:
     return F.size(mentions(text_or_empty(), policy.kinds)) > 0
 
 
+def _forms(words: Column, policy: Policy) -> Column:
+    """The distinct terms that some words stand for: themselves and their broader forms."""
+    return let(
+        F.array_distinct(words),
+        lambda own: F.array_union(own, F.transform(own, lambda word: policy.generalise(word))),
+    )
+
+
 class _Evidence:
-    """The distinct texts that mention an entity, with their `mentions` and `words` as tables."""
+    """The distinct `texts` that mention an entity, and which `entities` each of them mentions."""
 
     def __init__(self, documents: DataFrame, policy: Policy, scratch: Scratch):
         self._policy = policy
@@ -84,29 +93,28 @@ class _Evidence:
                 mentions(F.col("text"), policy.kinds).alias("mentions"),
             )
         )
-        self.mentions = self.texts.select("text_id", "copies", F.inline("mentions"))
-        words = self.texts.select("text_id", F.inline(matches(F.col("text"), WORD)))
-        word = F.lower("value")
-        forms = {"word": word, "broader": policy.generalise(word)}
-        self.words = scratch.save(words).withColumns(forms).drop("value")
-        self.terms = self.words.withColumn("term", F.explode(F.array("word", "broader")))
+        entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+        self.entities = self.texts.select("text_id", "copies", entity)
 
     def _joint_counts(self) -> DataFrame:
         """In how many documents each term stands within reach of each entity."""
-        reach = self._policy.reach
-
-        def stretches(start: Column, end: Column) -> Column:
-            width = 2 * reach + 1
-            return F.explode(F.sequence(F.floor(start / width), F.floor(end / width)))
-
-        low, high = F.col("start") - reach, F.col("end") + reach
-        around = self.mentions.select(
-            "text_id", "copies", "entity", low.alias("low"), high.alias("high")
-        ).withColumn("stretch", stretches(F.col("low"), F.col("high")))
-        terms = self.terms.withColumn("stretch", stretches(F.col("start"), F.col("end")))
-        near = terms.join(around.hint("shuffle_hash"), ["text_id", "stretch"])
-        near = near.where("`end` >= low AND start <= high")
-        pairs = near.select("entity", "term", "text_id", "copies").distinct()
+        margin = self._policy.reach + 1
+
+        def surroundings(mention: Column) -> Column:
+            return mention.withField("end", mention["end"] + 2 * margin)
+
+        padding = F.lit(" " * margin)
+        padded = F.concat(padding, "text", padding)
+        around = substrings(padded, F.transform("mentions", surroundings))
+        paired = F.arrays_zip(F.col("mentions.entity").alias("entity"), around.alias("context"))
+        contexts = self.texts.select("text_id", "copies", F.inline(paired))
+        # A word that touches the edge of a context is not wholly within reach.
+        words = let(
+            F.split(F.lower("context"), BETWEEN_WORDS),
+            lambda parts: F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))),
+        )
+        term = F.explode(_forms(words, self._policy)).alias("term")
+        pairs = contexts.select("entity", term, "text_id", "copies").distinct()
         joint = pairs.groupBy("entity", "term").agg(
             F.sum("copies").alias("together"), F.count("*").alias("texts")
         )
@@ -114,18 +122,13 @@ class _Evidence:
 
     def _term_counts(self) -> DataFrame:
         """In how many of all documents each word and each broader form occurs."""
-        found = F.regexp_extract_all("text", F.lit(WORD), 0)
-        terms = let(
-            F.transform(found, lambda word: F.lower(word)),
-            lambda own: F.array_union(own, F.transform(own, lambda w: self._policy.generalise(w))),
-        )
-        each = self._corpus.select(F.explode(terms).alias("term"))
+        words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+        each = self._corpus.select(F.explode(_forms(words, self._policy)).alias("term"))
         return each.groupBy("term").agg(F.count("*").alias("with_term"))
 
     def revealing_terms(self) -> DataFrame:
         total = F.lit(float(self._corpus.count()))
-        held = self.mentions.select("entity", "text_id", "copies").distinct()
-        entities = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+        entities = self.entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
         joint = self._joint_counts()
         terms = self._term_counts().join(joint.select("term").distinct(), "term", "left_semi")
         counts = joint.join(splittable(terms), "term").join(splittable(entities), "entity")
@@ -143,6 +146,25 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
         return checkpointed(_Evidence(documents, policy, scratch).revealing_terms())
 
 
+def _revealing_words(evidence: _Evidence, policy: Policy, scratch: Scratch) -> DataFrame:
+    """Each word that reveals an entity of its own text, and whether its `broader` form does too."""
+    revealing = scratch.save(evidence.revealing_terms().select("entity", "term"))
+    exposed = evidence.entities.join(revealing, "entity", "left_semi")
+    texts = evidence.texts.join(exposed, "text_id", "left_semi")
+    word = F.lower("value")
+    terms = (
+        texts.select("text_id", F.inline(matches(F.col("text"), WORD)))
+        .withColumns({"word": word, "broader": policy.generalise(word)})
+        .select("*", F.posexplode(F.array("word", "broader")).alias("breadth", "term"))
+    )
+    suspects = terms.join(revealing.hint("shuffle_hash"), "term")
+    guilty = suspects.join(evidence.entities, ["text_id", "entity"], "left_semi")
+    words = guilty.groupBy("text_id", "start", "end", "broader").agg(
+        (F.min("breadth") == 0).alias("reveals"), (F.max("breadth") == 1).alias("broader_reveals")
+    )
+    return words.where("reveals")
+
+
 def _reached_before(spans: Column) -> Column:
     """For each of some sorted spans, and for what follows them, how far the earlier ones reach."""
     ends = F.array_prepend(F.transform(spans, lambda span: span["end"]), 0)
@@ -164,13 +186,7 @@ def _spans_by_text(documents: DataFrame, policy: Policy) -> DataFrame:
 
     with Scratch(documents.sparkSession) as scratch:
         evidence = _Evidence(documents, policy, scratch)
-        revealing = scratch.save(evidence.revealing_terms().select("entity", "term"))
-        suspects = evidence.terms.join(revealing.hint("shuffle_hash"), "term")
-        guilty = suspects.join(evidence.mentions, ["text_id", "entity"], "left_semi")
-        words = guilty.groupBy("text_id", "start", "end", "broader").agg(
-            F.bool_or(F.col("term") == F.col("word")).alias("reveals"),
-            F.bool_or(F.col("term") == F.col("broader")).alias("broader_reveals"),
-        )
+        words = _revealing_words(evidence, policy, scratch)
         safe_form = F.when(~F.col("broader_reveals"), F.col("broader"))
         span = F.struct(
             "start",
@@ -179,7 +195,7 @@ def _spans_by_text(documents: DataFrame, policy: Policy) -> DataFrame:
             F.lit(TERM).alias("kind"),
             F.coalesce(safe_form, F.lit(REMOVED)).alias("replacement"),
         )
-        added = words.where("reveals").groupBy("text_id").agg(F.collect_list(span).alias("added"))
+        added = words.groupBy("text_id").agg(F.collect_list(span).alias("added"))
         both = F.concat(F.transform("mentions", masked), F.coalesce("added", F.array()))
         spans = F.transform(let(F.sort_array(both), uncovered), lambda s: s.dropFields("rank"))
         texts = evidence.texts.withColumn("digest", _digest(F.col("text")))
