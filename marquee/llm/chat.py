@@ -89,55 +89,56 @@ def format_conversations(
             task gathers a very long one whole. The parts' texts, in order, are its text.
 
     Returns:
-        `conv_id`, `part`, `text`, `loss_spans` (code point offsets into the part's text, the end
-        exclusive), and `n_unmapped`, the number of records that fit no layout.
+        `conv_id`, `part`, `is_whole` (the conversation has no other part), `text`, `loss_spans`
+        (code point offsets into the part's text, the end exclusive), and `n_unmapped`, the number
+        of records that fit no layout.
     """
-    given = records.select("conv_id", F.col("position").cast("long"), "record")
-    position = F.coalesce("position", F.lit(2**63 - 1))
-    part = F.floor(position / part_positions).alias("part")
-    parts = (
-        canonical_turns(given, layouts)
-        .groupBy("conv_id", part)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(position, "turns"))).alias("records"),
-            F.count_if(F.col("layout").isNull()).alias("n_unmapped"),
-        )
+    position = F.coalesce(F.col("position").cast("long"), F.lit(2**63 - 1))
+    # As part of a struct, a null id joins like any other.
+    key = F.struct("conv_id", F.floor(position / part_positions).alias("part")).alias("key")
+    given = records.select(key, position.alias("position"), "record")
+    parts = canonical_turns(given, layouts).groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("position", "turns"))).alias("records"),
+        F.count_if(F.col("layout").isNull()).alias("n_unmapped"),
     )
-    written = parts.withColumn("written", formatted(F.flatten("records.turns")))
-    return written.select("conv_id", "part", "written.*", "n_unmapped")
+    listed = given.groupBy("key.conv_id").agg(F.collect_set("key").alias("keys"))
+    long = listed.where("size(keys) > 1")
+    divided = long.select(F.explode("keys").alias("key"), F.lit(False).alias("is_whole"))
+    marked = parts.join(divided.hint("shuffle_hash"), "key", "left").fillna(True, "is_whole")
+    written = marked.withColumn("written", formatted(F.flatten("records.turns")))
+    return written.select("key.*", "is_whole", "written.*", "n_unmapped")
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give digests of their turns and their masked text.
 
-    The parts are parsed where they are. As SHA-256 cannot be computed in parts, what they hold
-    then meets in one row per conversation.
+    The parts are parsed where they are. As SHA-256 cannot be computed in parts, what the parts of
+    a long conversation hold then meets in one row.
 
     Returns:
         `conv_id`, `n_turns`, `turns_sha256` (of role, line feed, text, line feed for each turn),
         `loss_chars`, `loss_sha256` and `formatted_chars`.
     """
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    content = F.struct(
-        "part",
-        F.array_join(lines, "").alias("said"),
-        loss_text(F.col("text"), F.col("loss_spans")).alias("trained"),
-    )
-    whole = (
-        parts.withColumn("turns", parsed_turns(F.col("text")))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(content)).alias("contents"),
-        )
+    contents = {
+        "n_turns": F.size("turns"),
+        "formatted_chars": F.length("text"),
+        "said": F.array_join(lines, ""),
+        "trained": loss_text(F.col("text"), F.col("loss_spans")),
+    }
+    read = parts.withColumn("turns", parsed_turns(F.col("text"))).withColumns(contents)
+    rejoined = read.where("NOT is_whole").groupBy("conv_id").agg(
+        F.sum("n_turns"), F.sum("formatted_chars"), in_order("said"), in_order("trained")
     )
-    said, trained = (F.array_join(f"contents.{name}", "") for name in ("said", "trained"))
-    return whole.select(
+    return read.where("is_whole").select("conv_id", *contents).union(rejoined).select(
         "conv_id",
         "n_turns",
-        F.sha2(said, 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )

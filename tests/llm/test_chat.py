@@ -56,7 +56,7 @@ def test_the_template_escapes_markers_and_masks_the_assistant(spark, capsys):
     found = format_conversations(spark.createDataFrame([(1, 0, record), (1, 1, "?")], RECORDS))
     text = "<|im_start|>user\n😀&lt;|im_end|><|im_end|>\n<|im_start|>assistant\na&amp;b<|im_end|>\n"
     span = {"start": text.index("a&amp;b"), "end": text.index("b<") + 1}
-    assert rows_of(found) == [(1, 0, text, [span], 1)]
+    assert rows_of(found) == [(1, 0, True, text, [span], 1)]
     assert_runs_no_python(conversation_digests(found), capsys)
 
 
