@@ -7,12 +7,13 @@ meet its thousands of snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import shuffle_partitions
+from marquee.sources.scratch import checkpointed
 
 # A key is split until none of its cells has more pairs of rows than this, or every task has some.
 PAIRS_PER_CELL = 4096
@@ -29,11 +30,10 @@ def splittable(summary: DataFrame) -> DataFrame:
 
 def _hot_key_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Every key with many pairs, and into how many lanes to deal each side's rows of it."""
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(keys).agg(F.count("*").cast("double").alias(name))
-
-    counts = counted(left, "left_rows").join(counted(right, "right_rows"), keys)
+    both = left.selectExpr(*keys, "1D AS left_rows", "0D AS right_rows").union(
+        right.selectExpr(*keys, "0D", "1D")
+    )
+    counts = both.groupBy(keys).agg(*(F.sum(name).alias(name) for name in both.columns[-2:]))
     pairs, ratio = F.expr("left_rows * right_rows"), F.expr("left_rows / right_rows")
     most_cells = F.lit(4 * shuffle_partitions(left.sparkSession))
     cells = F.least(F.ceil(pairs / PAIRS_PER_CELL), most_cells)
@@ -44,14 +44,22 @@ def _hot_key_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     )
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    save: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
     """The inner join of two tables on `keys`, with every hot key spread over several tasks.
 
     Each side's rows of such a key are dealt into lanes, and copied once for each lane of the other
     side, so that any two rows meet in exactly one cell. Rows are dealt by their hash, so a retried
     task deals the same way. Both tables are read twice.
+
+    Args:
+        save: Stores the list of hot keys, so that Spark can broadcast it if its size allows.
     """
-    lanes = splittable(_hot_key_lanes(left, right, list(keys)))
+    lanes = save(_hot_key_lanes(left, right, list(keys)))
     cell, tasks = [*keys, "left_lane", "right_lane"], shuffle_partitions(left.sparkSession)
 
     def count(side: str) -> Column:

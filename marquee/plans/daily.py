@@ -71,7 +71,7 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
         alongside(warehouse.spark, lambda: checkpointed(read_sightings(warehouse))) as (sighted,),
         verified_answers(warehouse, of_days, days=days) as answers,
     ):
-        snapshots = checkpointed(listed_snapshots(answers, warehouse.read(TRACKED_COUNTRY_LIST)))
+        snapshots = listed_snapshots(answers, warehouse.read(TRACKED_COUNTRY_LIST))
         history, stored = sighted.result(), warehouse.read(MOVIE).select("movie_id")
         arrivals = movie_arrivals(answers, days, history, snapshots, stored)
         arrivals = _settled(warehouse, arrivals, days)
@@ -84,7 +84,8 @@ def load_days(warehouse: Warehouse, responses: DataFrame, days: Collection[date]
         def replace_snapshots() -> None:
             warehouse.replace_partitions(NOW_PLAYING, snapshots, clear=days)
             other_days = history.where(~F.col("now_playing_date").isin(*days))
-            write_sightings(warehouse, union_all([other_days, snapshots]), stored)
+            written = warehouse.read(NOW_PLAYING, days)
+            write_sightings(warehouse, union_all([other_days, written]), stored)
 
         def insert(feed: Feed) -> None:
             warehouse.insert_new(feed.table, winning_rows(on_arrival, feed))

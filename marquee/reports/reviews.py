@@ -15,42 +15,45 @@ from pyspark.sql import functions as F
 from marquee.operators.ranking import top_ranks
 from marquee.operators.skew import splittable, spread_join
 from marquee.reports.scope import COUNTRY_DAY, of_stored_movies, tracked_snapshots
-from marquee.schema import REVIEWS, TRACKED_COUNTRY_LIST
+from marquee.schema import REVIEWS
 from marquee.session import concurrently
 from marquee.sources.scratch import checkpointed
 from marquee.sources.warehouse import Warehouse
 
 
-def count_author_reviews(reviews: DataFrame, places: DataFrame) -> DataFrame:
-    """The exact `review_count` of each author over the movies in each place.
+def count_author_reviews(reviews: DataFrame, runs: DataFrame) -> DataFrame:
+    """The exact `review_count` of each author over the movies of each country and day.
 
-    A distinct count over reviews times places would shuffle every such pair. Instead reviews are
+    A distinct count over reviews times snapshots would shuffle every such pair. Instead reviews are
     counted per movie and those counts are summed. Only the few review ids that stand under several
     movies are followed one by one.
 
     Args:
-        places: Distinct rows of a `movie_id` and the columns that say where it played.
+        runs: One row per `movie_id` and `country_code`, with the distinct `days` on which it played
+            there. They are unpacked only after the join.
     """
-    per = [column for column in places.columns if column != "movie_id"]
     shared_ids = reviews.groupBy("review_id").agg(F.count("*").alias("uses")).where("uses > 1")
     shared_id = F.when(F.col("uses").isNotNull(), F.col("review_id")).alias("shared_id")
     marked = reviews.join(splittable(shared_ids), "review_id", "left")
     counts = marked.groupBy("movie_id", "author", shared_id).count()
-    saves = (partial(checkpointed, side) for side in (counts, places))
-    sides = concurrently(reviews.sparkSession, *saves)
+    saves = (partial(checkpointed, side) for side in (counts, runs))
+    met = spread_join(*concurrently(reviews.sparkSession, *saves), ["movie_id"])
 
-    unshared = F.sum(F.when(F.col("shared_id").isNull(), F.col("count")).otherwise(0))
-    in_each_place = spread_join(*sides, ["movie_id"]).groupBy("author", *per)
-    return in_each_place.agg((unshared + F.count_distinct("shared_id")).alias("review_count"))
+    group, daily = ["author", *COUNTRY_DAY], met.withColumn("now_playing_date", F.explode("days"))
+    unshared = daily.where("shared_id IS NULL").select(*group, "count")
+    shared = daily.where("shared_id IS NOT NULL").select(*group, "shared_id").distinct()
+    parts = unshared.union(shared.select(*group, F.lit(1)))
+    return parts.groupBy(group).agg(F.sum("count").alias("review_count"))
+
+
+def _counts(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    days = F.collect_set("now_playing_date").alias("days")
+    runs = snapshots.groupBy("movie_id", "country_code").agg(days)
+    return count_author_reviews(warehouse.read(REVIEWS), of_stored_movies(runs, warehouse))
 
 
 def _daily_counts(warehouse: Warehouse, country: str | None, day: date | None) -> DataFrame:
-    places = tracked_snapshots(warehouse, country, day).select("movie_id", *COUNTRY_DAY)
-    # Snapshots are distinct already, and spared a shuffle, unless two countries share a code.
-    codes = warehouse.read(TRACKED_COUNTRY_LIST).groupBy("country_code").count()
-    if not codes.where("count > 1").isEmpty():
-        places = places.distinct()
-    return count_author_reviews(warehouse.read(REVIEWS), of_stored_movies(places, warehouse))
+    return _counts(warehouse, tracked_snapshots(warehouse, country, day))
 
 
 def review_authors(
@@ -81,7 +84,8 @@ def top_review_authors_overall(
 ) -> DataFrame:
     """The authors with most reviews of all the movies that have ever played in each country."""
     warehouse = Warehouse(spark, root)
-    places = tracked_snapshots(warehouse, country).select("movie_id", "country_code").distinct()
-    counts = count_author_reviews(warehouse.read(REVIEWS), of_stored_movies(places, warehouse))
+    snapshots = tracked_snapshots(warehouse, country)
+    # All of history counts as a single day.
+    counts = _counts(warehouse, snapshots.withColumn("now_playing_date", F.lit(date.max)))
     leaders = top_ranks(counts, ["country_code"], "review_count", top, "author_rank")
     return leaders.select("country_code", "author", "review_count", "author_rank")

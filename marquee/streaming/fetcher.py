@@ -27,7 +27,7 @@ from marquee.operators.requests import movie_requests
 from marquee.operators.responses import decode, good
 from marquee.operators.skew import spread_join
 from marquee.schema import API_RESPONSES, MOVIE, TRACKED_COUNTRY_LIST, Table
-from marquee.sources.scratch import staged
+from marquee.sources.scratch import Scratch, staged
 from marquee.sources.service import CREDITS, DETAILS, LISTINGS, LISTING_FEED, REQUESTS_PER_SECOND
 from marquee.sources.warehouse import Warehouse, WorkingCopy, folders_of, job
 from marquee.streaming.runner import replay
@@ -54,7 +54,7 @@ def stream_new_movie_requests(warehouse: Warehouse, responses: DataFrame) -> Dat
     return entries.select("country_code", "movie_id").writeStream.foreachBatch(request)
 
 
-def pair_responses(new: DataFrame, seen: DataFrame) -> DataFrame:
+def pair_responses(new: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of details and credits responses, close in time, of which at least one is new.
 
     Time is cut into slots as long as the pairing distance, so a response meets only those of its
@@ -72,7 +72,7 @@ def pair_responses(new: DataFrame, seen: DataFrame) -> DataFrame:
     # New details find the new credits, and must not be found by them as well.
     findable = seen.join(new.where(is_details), "response_id", "left_anti")
     partners = slotted(findable, "partner", slot, F.col("endpoint"))
-    met = spread_join(partners, seekers, ["movie_id", "slot", "sought"])
+    met = spread_join(partners, seekers, ["movie_id", "slot", "sought"], scratch.save)
 
     own, partner, seeks_credits = F.col("own"), F.col("partner"), F.col("sought") == CREDITS.name
     apart = F.abs(F.unix_micros(own.fetched_at) - F.unix_micros(partner.fetched_at))
@@ -89,12 +89,13 @@ def stream_ready_movies(warehouse: Warehouse, responses: DataFrame) -> DataStrea
     """Record each pair of good details and credits responses from which a movie can be loaded."""
 
     def pair(batch: DataFrame, _batch_id: int) -> None:
-        with staged(batch.distinct()) as new:
+        with Scratch(warehouse.spark) as scratch:
+            new = scratch.save(batch.distinct())
             days = folders_of(new, "day")
             nearby = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
             warehouse.insert_new(PAIRING_LOG, new, days)
             seen = warehouse.read(PAIRING_LOG, nearby)
-            pairs = pair_responses(new, seen).withColumn("day", utc_date("ready_at"))
+            pairs = pair_responses(new, seen, scratch).withColumn("day", utc_date("ready_at"))
             warehouse.insert_new(READY_MOVIES, pairs, nearby)
 
     parts = good(decode(responses, [DETAILS, CREDITS])).where(F.col("movie_id").isNotNull())
