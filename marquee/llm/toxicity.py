@@ -1,14 +1,16 @@
 """Scoring whole documents for toxicity with a recurrent network (see `window_model`).
 
-The network is fitted on a bounded sample of the labelled documents. Its vocabulary comes from that
-sample, which bounds the model that is broadcast. Scoring is one pass without a shuffle.
+One task fits the network to a bounded sample of the labelled documents. Its vocabulary comes from
+that sample, which bounds the model that is broadcast. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NewType
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ class ConstantClassifier:
         return np.full(len(texts), self.share)
 
 
-Classifier = WindowClassifier | ConstantClassifier
+# A pickled classifier. It can be kept in a file and used again, like any pickle that one trusts.
+Classifier = NewType("Classifier", bytes)
 
 
 def _without_copies(examples: pa.Table) -> pa.Table:
@@ -57,6 +60,11 @@ def _without_copies(examples: pa.Table) -> pa.Table:
     return examples.filter(is_new)
 
 
+def _train(share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = _without_copies(pa.Table.from_batches(batches).sort_by("doc_id"))
+    yield pa.record_batch({"model": [cloudpickle.dumps(WindowClassifier(examples, share))]})
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int = 10 << 20
 ) -> Classifier:
@@ -75,7 +83,7 @@ def fit_toxicity(
     with staged(known.join(documents.select("doc_id"), "doc_id", "left_semi")) as known:
         total, toxic = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if toxic in (0, total):
-            return ConstantClassifier(float(toxic > 0))
+            return Classifier(cloudpickle.dumps(ConstantClassifier(float(toxic > 0))))
         draw = F.xxhash64("doc_id"), "doc_id"
         drawn = [known.where(F.col("label") == n).orderBy(*draw).limit(max_rows) for n in (0, 1)]
         texts = documents.select("doc_id", text_or_empty().alias("text"))
@@ -83,8 +91,9 @@ def fit_toxicity(
         sample = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
         size = F.octet_length("text")
         before = F.sum(size).over(Window.partitionBy("label").orderBy(*draw)) - size
-        examples = sample.withColumn("before", before).where(F.col("before") < max_bytes).toArrow()
-    return WindowClassifier(_without_copies(examples.sort_by("doc_id")), toxic / total)
+        examples = sample.withColumn("before", before).where(F.col("before") < max_bytes)
+        fitted = examples.repartition(1).mapInArrow(partial(_train, toxic / total), "model binary")
+        return Classifier(bytes(fitted.collect()[0].model))
 
 
 def score_toxicity(
@@ -96,7 +105,7 @@ def score_toxicity(
     and empty texts are scored as one window without words. A kept column named `score` is
     replaced, and an empty table gives an empty result.
     """
-    shipped = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    shipped = documents.sparkSession.sparkContext.broadcast(model)
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
         classifier = pickle.loads(shipped.value)
