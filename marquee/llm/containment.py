@@ -2,10 +2,11 @@
 
 MinHash estimates Jaccard similarity, which is next to nothing between a short item and a long
 document even if the one lies wholly in the other. So the items are partitioned by size. For each
-partition, documents are read in overlapping windows twice as long as its longest item. That turns
-the containment threshold into a lower bound on the similarity of item and window, from which the
-partition gets the number of hashes it needs. A document and an item that agree on any hash are a
-candidate, and are then compared exactly.
+partition, documents are cut into windows about as large as its items. That turns the containment
+threshold into a lower bound on the chance that an item and some window agree on a hash, however
+the item's shingles are scattered over the document. From that bound the partition gets the number
+of hashes it needs. A document and an item that agree on any hash are a candidate, and are then
+compared exactly.
 
 The benchmark is the query set. It is broadcast in blocks of bounded size, each of which takes one
 pass over the documents. The documents are never shuffled.
@@ -41,7 +42,7 @@ class Search:
     Attributes:
         threshold: The share of the item's distinct shingles that the document must have.
         shingle_words: Words per shingle.
-        miss_rate: The chance of overlooking a passage that just reaches the threshold.
+        miss_rate: The chance of overlooking a document that just reaches the threshold.
         block_bytes: How much of the benchmark is indexed and broadcast at once.
     """
 
@@ -51,20 +52,23 @@ class Search:
     block_bytes: int = 8 << 20
 
     def hashes_needed(self, fewest_shingles: int, window: int) -> int:
-        shared = self.threshold * fewest_shingles
-        similarity = shared / (window + fewest_shingles - shared)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-similarity))
+        """An item of n shingles agrees with a window if a shared one is the least of them both.
+
+        At least threshold * n shingles can be that one, each among fewer than n + window.
+        """
+        agreement = self.threshold * fewest_shingles / (fewest_shingles + window)
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
 
 class _SizePartition:
-    """The MinHash tables of items that have at most `stride` shingles."""
+    """The MinHash tables of items that have at most `window` distinct shingles."""
 
-    def __init__(self, items: np.ndarray, sets: list[np.ndarray], stride: int, search: Search):
-        self._stride = stride
+    def __init__(self, items: np.ndarray, sets: list[np.ndarray], window: int, search: Search):
+        self._window = window
         sizes = [len(each) for each in sets]
         starts = bounds_of(sizes)[:-1]
         self._tables = []
-        count = search.hashes_needed(min(sizes), 2 * stride)
+        count = search.hashes_needed(min(sizes), window)
         for permuted in permutations(np.concatenate(sets), count):
             minima = np.minimum.reduceat(permuted, starts)
             order = np.argsort(minima)
@@ -77,14 +81,12 @@ class _SizePartition:
 
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The pairs that agree on a hash in some window, each as `document << 32 | item`."""
-        counts = -(-np.diff(bounds) // self._stride)
+        counts = -(-np.diff(bounds) // self._window)
         documents = owners(bounds_of(counts))
-        starts = bounds[documents] + ranges(np.zeros_like(counts), counts) * self._stride
-        following = np.arange(len(starts)) + np.r_[documents[1:] == documents[:-1], False]
+        starts = bounds[documents] + ranges(np.zeros_like(counts), counts) * self._window
         found = []
         for permuted, (known, items) in zip(permutations(hashes, len(self._tables)), self._tables):
-            halves = np.minimum.reduceat(permuted, starts)
-            minima = np.minimum(halves, halves.take(following))
+            minima = np.minimum.reduceat(permuted, starts)
             windows = np.flatnonzero(self._seen.take(minima & self._mask))
             first = np.searchsorted(known, minima[windows])
             hits = np.searchsorted(known, minima[windows], "right") - first
@@ -94,19 +96,19 @@ class _SizePartition:
 
 
 class ItemIndex:
-    """A block of benchmark items, partitioned by the power of two above their length."""
+    """A block of benchmark items, partitioned by the power of two above their sets' sizes."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search = search
         self._item_ids = items["item_id"].combine_chunks()
         hashes, bounds = shingles(items["text"].combine_chunks(), search.shingle_words)
         self._sets = [as_set(each) for each in np.split(hashes, bounds[1:-1])]
-        strides = 2 ** np.ceil(np.log2(np.diff(bounds))).astype(np.int64)
+        windows = np.array([1 << (len(each) - 1).bit_length() for each in self._sets])
         self._partitions = []
-        for stride in as_set(strides):
-            members = np.flatnonzero(strides == stride)
+        for window in as_set(windows):
+            members = np.flatnonzero(windows == window)
             sets = [self._sets[member] for member in members]
-            self._partitions.append(_SizePartition(members, sets, int(stride), search))
+            self._partitions.append(_SizePartition(members, sets, int(window), search))
 
     def matches(self, texts: pa.Array) -> list[pa.Array]:
         """One column: for each text, the items that it contains."""

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
-from marquee.llm.containment import Search, decontaminate, find_contamination
+from marquee.llm.containment import ItemIndex, Search, decontaminate, find_contamination
 from tests.llm.corpus import documents, edited, prose, shingle_set, words_of
 from tests.support import in_order, rows_of
 
@@ -41,6 +42,29 @@ def test_the_search_finds_what_comparing_all_pairs_does(spark, search):
     assert rows_of(kept, "doc_id", "text", "matches") == in_order(clean)
 
 
+def items_found(items: list[str], texts: list[str], search: Search) -> list[list[int]]:
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), search)
+    (found,) = index.matches(pa.array(texts))
+    return [[match["item_id"] for match in matches] for matches in found.to_pylist()]
+
+
+@pytest.mark.parametrize("miss_rate", [0.05, Search.miss_rate])
+def test_the_miss_rate_holds_for_items_whose_shingles_lie_far_apart(miss_rate):
+    items = [[f"w{n}x{place}" for place in range(19)] for n in range(1500)]
+    texts = [
+        " ".join(f"{' '.join(words[i : i + 5])} {prose((n, i), 40)}" for i in range(12))
+        for n, words in enumerate(items)
+    ]
+    found = items_found(list(map(" ".join, items)), texts, Search(miss_rate=miss_rate))
+    assert sum(own != [n] for n, own in enumerate(found)) <= miss_rate * len(items)
+
+
+def test_a_long_item_of_few_different_shingles_is_as_cheap_as_a_short_one():
+    items = ["yes no " * 100_000, prose("item", 30)]
+    texts = [f"{prose(1, 5000)} yes no yes no yes no", items[1], "yes no yes no yes"]
+    assert items_found(items, texts, Search()) == [[0], [1], []]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_contamination(documents(spark, []), benchmark).count() == 0
