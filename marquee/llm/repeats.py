@@ -34,6 +34,7 @@ from marquee.llm.batches import (
     in_pieces,
     list_array,
     map_texts,
+    owners,
     whole_groups,
 )
 from marquee.llm.expressions import ROW_KEY, doc_id_of, let, row_key, text_or_empty
@@ -52,7 +53,19 @@ _MEMBERSHIPS = "anchor long, context long, piece binary, offset int, length int"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _segments(min_bytes: int, texts: pa.Array) -> list[pa.Array]:
+def _covering(texts: np.ndarray, contexts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Which segments are enough to cover the same bytes, and to show that they are repeated.
+
+    Periodic text, such as a rule of dashes, has the same context again and again. Of such a run
+    only the first, the last and one in each block of a window's length are needed.
+    """
+    continues = (texts[1:] == texts[:-1]) & (contexts[1:] == contexts[:-1])
+    needed = np.ones(len(texts), bool)
+    needed[1:-1] = ~(continues[:-1] & continues[1:] & (blocks[1:-1] == blocks[:-2]))
+    return needed
+
+
+def _segments(min_bytes: int, united: bool, texts: pa.Array) -> list[pa.Array]:
     data, bounds = flat_bytes(texts)
     anchor_bytes, content = max(min_bytes // 4, 1), data.tobytes()
     starts, anchors, ends, counts = anchored_segments(data, bounds, min_bytes, anchor_bytes)
@@ -61,9 +74,14 @@ def _segments(min_bytes: int, texts: pa.Array) -> list[pa.Array]:
         parts = map(content.__getitem__, map(slice, lows.tolist(), highs.tolist()))
         return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64).view(np.int64)
 
-    places = starts - np.repeat(bounds[:-1], counts), ends - starts, anchors - starts
-    fields = [hashes(anchors, anchors + anchor_bytes), hashes(starts, ends)]
-    fields += [each.astype(np.int32) for each in places]
+    offsets, contexts = starts - np.repeat(bounds[:-1], counts), hashes(starts, ends)
+    fields = [hashes(anchors, anchors + anchor_bytes), contexts]
+    fields += [each.astype(np.int32) for each in (offsets, ends - starts, anchors - starts)]
+    if united:
+        rows = owners(bounds_of(counts))
+        needed = _covering(rows, contexts, offsets // min_bytes)
+        fields = [each[needed] for each in fields]
+        counts = np.bincount(rows[needed], minlength=len(texts))
     return [list_array(pa.StructArray.from_arrays(fields, _SEGMENT_FIELDS), bounds_of(counts))]
 
 
@@ -134,7 +152,7 @@ def _occurrences(texts: DataFrame, min_bytes: int, part_contexts: int, united: b
     """The row key, `piece`, `start` and `end` of every occurrence of every group."""
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    cut_up = map_texts(texts, lambda: partial(_segments, min_bytes), _SEGMENTS, ROW_KEY)
+    cut_up = map_texts(texts, lambda: partial(_segments, min_bytes, united), _SEGMENTS, ROW_KEY)
     with staged(cut_up.select(*ROW_KEY, F.inline("segments"))) as segments:
         repeated = splittable(segments.groupBy("anchor").count().where("count > 1"))
         places = checkpointed(segments.join(repeated.hint("shuffle_hash"), "anchor", "left_semi"))

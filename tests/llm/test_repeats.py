@@ -87,3 +87,17 @@ def test_a_group_is_a_whole_maximal_repeat_with_all_its_occurrences(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_periodic_runs_go_whole_once_they_hold_a_window_twice(spark):
+    units = ["-", "ab", "=+*", prose("unit", 9)[:37].encode("ascii", "replace").decode()]
+    texts, wanted = [], []
+    for n, (unit, extra) in enumerate((u, e) for u in units for e in (-1, 0, 1, 399, 400, 2001)):
+        # Each run has a character of its own, so that it can only repeat itself.
+        period = chr(65 + n) + unit[1:]
+        size = 400 + len(period) + extra
+        texts.append(f"<{(period * size)[:size]}>")
+        wanted.append((n, b"<>" if extra >= 0 else texts[-1].encode()))
+    texts.append(f"<{'~' * 1_000_000}>")
+    wanted.append((len(wanted), b"<>"))
+    assert rows_of(remove_repeats(documents(spark, texts)), "doc_id", "kept") == wanted
