@@ -70,6 +70,10 @@ class Scratch:
         """The name of a folder that doesn't exist yet."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
+    def size(self) -> int:
+        """The bytes of all that has been saved."""
+        return StoragePath(self._spark, self._folder).size()
+
     def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows now, and return them as read back."""
         return _write_and_read(rows, self.new_folder(), partition_by)

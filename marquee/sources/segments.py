@@ -7,7 +7,7 @@ computed, a search for some keys can skip most segments even after that number h
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,16 @@ def in_series(rows: DataFrame, table: Table, series: str) -> DataFrame:
     return rows.withColumn(SEGMENT, F.concat(bucket, F.lit(f"-{series}")))
 
 
+def with_room(sizes: Mapping[str, int], new_bytes: int) -> dict[str, str]:
+    """For each bucket its smallest segment, if that can take the bucket's share of new rows."""
+    chosen = {}
+    for segment in sorted(sizes, key=sizes.get, reverse=True):
+        bucket, count, _ = _parts(segment)
+        if sizes[segment] + new_bytes / count <= FILE_BYTES:
+            chosen[bucket] = segment
+    return chosen
+
+
 def may_hold(segments: Collection[str], rows: DataFrame, table: Table) -> list[str]:
     """Those segments in which stored rows with the keys of some rows can lie."""
     buckets = F.array(*(_bucket(table, count) for count in {_parts(s)[1] for s in segments}))

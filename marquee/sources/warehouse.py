@@ -151,7 +151,8 @@ class Warehouse:
 
         `on` must include the columns that the table is partitioned or bucketed by. Only folders
         that can hold a match are searched, and only those that do hold one are rewritten. A row
-        goes to the folder of the row that it replaces, so no crash can leave both.
+        goes to the folder of the row that it replaces, so no crash can leave both. New rows join a
+        folder that is rewritten anyway if it has room, so that daily merges add few files.
         """
         if not self.exists(table):
             self.append(table, rows)
@@ -170,7 +171,9 @@ class Warehouse:
                 emptied = {segment for segment, first_use in uses if first_use > 0}
                 home = F.coalesce(F.get("homes", 0), folder)
                 placed = batch.join(found, on, "left").withColumn(folder, home).drop("homes")
-            if not table.updated:
+            if table.updated:
+                placed = self._hosted(table, placed, rewritten, scratch.size())
+            else:
                 rewritten |= folders_of(placed, folder)
             kept = self._scan(table, rewritten).join(batch, on, "left_anti")
             self._replace_folders(table, kept.unionByName(placed), emptied)
@@ -242,6 +245,14 @@ class Warehouse:
             return typed
         return segments.in_series(typed, table, self._open_series(table))
 
+    def _hosted(self, table: Table, rows: DataFrame, hosts: Folders, new_bytes: int) -> DataFrame:
+        """The rows, with those that have no segment yet put into hosts that have room for them."""
+        paths = self._stored_folders(table, hosts)
+        sizes = {segment: StoragePath(self.spark, path).size() for segment, path in paths.items()}
+        roomy = segments.with_room(sizes, new_bytes)
+        moves = {f"{bucket}-{_UNNAMED}": segment for bucket, segment in roomy.items()}
+        return rows.replace(moves, subset=SEGMENT) if moves else rows
+
     def _replace_folders(self, table: Table, rows: DataFrame, clear: Folders) -> None:
         """Swap in the folders that the rows lie in, and empty the others named in `clear`."""
         folder, stored = _folder_column(table), self._stored_folders(table, clear)

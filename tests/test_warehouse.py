@@ -81,6 +81,18 @@ def test_a_merge_rewrites_only_the_file_that_holds_a_changed_row(spark, warehous
     assert len(before) == 16 and len(before - files_in(warehouse.path(REVIEWS))) == 1
 
 
+def test_merges_add_files_only_once_the_rewritten_ones_are_full(spark, warehouse, monkeypatch):
+    def files_after_merging(day: int) -> int:
+        batch = [(movie, "r", f"day {day}") for movie in range(100 * day)]
+        warehouse.merge(REVIEWS, frame(spark, REVIEWS, batch))
+        assert rows_of(warehouse.read(REVIEWS), *REVIEWS.key, "author") == batch
+        return len(files_in(warehouse.path(REVIEWS)))
+
+    assert [files_after_merging(day) for day in (1, 2, 3)] == [8, 8, 8]
+    monkeypatch.setattr(segments, "FILE_BYTES", 1)
+    assert files_after_merging(4) == 16
+
+
 def test_a_merge_replaces_a_group_that_lies_in_several_files(spark, warehouse):
     for genre in (1, 2):
         warehouse.append(GENRE, frame(spark, GENRE, [(7, genre)]))
