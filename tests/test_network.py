@@ -12,6 +12,7 @@ import pytest
 from marquee.network import centrality, groups, similarity
 from marquee.operators.credits import credit_links
 from marquee.schema import MOVIE_CAST
+from marquee.sources.scratch import Scratch
 from tests.support import frame, rows_of
 
 
@@ -66,6 +67,20 @@ def test_separation_is_counted_from_the_least_of_the_busiest_actors(spark, table
     assert rows_of(found) == [(person, steps.get(person)) for person in [*range(8), 50, 51]]
 
 
+def test_each_step_of_a_search_joins_fewer_links(spark, monkeypatch):
+    sizes = []
+
+    class Counting(Scratch):
+        def save(self, rows):
+            sizes.append((saved := super().save(rows)).count())
+            return saved
+
+    monkeypatch.setattr(centrality, "Scratch", Counting)
+    links = links_of(spark, {n: {n, n + 1} for n in range(3)})
+    centrality.distances_from(links, spark.range(1).toDF("person_id"))
+    assert sizes == [6, 5, 3, 1]
+
+
 def test_every_influence_score_is_within_one_percent(spark):
     movies = {m: cast | {0} if m % 2 else cast for m, cast in random_movies(300, 500, 6).items()}
     people = sorted(set().union(*movies.values()))

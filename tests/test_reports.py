@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee import samples
 from marquee.audits.stored import constraint_audit
 from marquee.operators.ranking import number_rows
-from marquee.operators.responses import answers_from
+from marquee.operators.responses import answers_from, latest_attempts
 from marquee.operators.reviews import changed_reviews, with_results
 from marquee.operators.skew import spread_join
 from marquee.reports import estimates, genres, people, playing, popularity, production, reviews
@@ -177,3 +177,19 @@ def test_stored_review_texts_are_compared_without_being_shuffled(spark, awkward,
     (stored_text,) = re.findall(r"Scan parquet.*\nOutput.*(review_text#\d+)", plan)
     shuffled = re.findall(r"\) Exchange\nInput(.*)", plan)
     assert len(shuffled) == 2 and not any(stored_text in columns for columns in shuffled)
+
+
+def test_bodies_cross_one_shuffle_on_the_way_to_the_latest_attempts(spark, awkward, capsys):
+    plan = plan_of(latest_attempts(Warehouse(spark, awkward).read(API_RESPONSES)), capsys)
+    scanned = re.findall(r"ReadSchema: (.*)", plan)
+    assert sum("body" in columns for columns in scanned) == plan.count("partial_max_by(") == 1
+    assert not any("body" in columns for columns in re.findall(r"\) Exchange\nInput(.*)", plan))
+
+
+def test_author_counts_scan_reviews_twice_without_their_texts(spark, awkward, capsys, monkeypatch):
+    plans, save = [], reviews.checkpointed
+    monkeypatch.setattr(reviews, "checkpointed", lambda rows: plans.append(rows) or save(rows))
+    plans.append(reviews.review_authors(spark, awkward))
+    explained = "".join(plan_of(rows, capsys) for rows in plans)
+    assert len(re.findall(r"ReadSchema: .*review_id", explained)) == 2
+    assert "review_text" not in explained
