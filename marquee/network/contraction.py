@@ -25,6 +25,9 @@ from marquee.sources.scratch import Scratch
 # How many Arrow batches of edges a task links at once.
 _BATCHES_AT_ONCE = 100
 
+# Larger slices link more within a task, and so leave less for further passes.
+_EDGES_PER_TASK = 250_000
+
 _BOTH_WAYS = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
 
 
@@ -80,14 +83,14 @@ def merge_connected(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
     Todor, "In-database connected component analysis", 2020).
     """
     passes: list[DataFrame] = []
-    while True:
-        edges = scratch.save(edges.where("node != neighbour").distinct())
-        if edges.isEmpty():
-            return passes
-        moving = _link_within_tasks(edges, seed=len(passes)).where("node != target")
+    edges = scratch.save(edges.where("node != neighbour").distinct())
+    while tasks := -(-edges.count() // _EDGES_PER_TASK):
+        moving = _link_within_tasks(edges.coalesce(tasks), len(passes)).where("node != target")
         merges = moving.groupBy("node").agg(F.min_by("target", "turn").alias("target"))
-        passes.append(scratch.save(merges))
-        edges = _with_merged_ends(edges, passes[-1])
+        passes.append(scratch.save(merges.coalesce(tasks)))
+        remaining = _with_merged_ends(edges, passes[-1]).where("node != neighbour").distinct()
+        edges = scratch.save(remaining.coalesce(tasks))
+    return passes
 
 
 def _best_merges(edges: DataFrame, total_weight: int) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marquee.network import centrality, groups, similarity
+from marquee.network import centrality, contraction, groups, similarity
 from marquee.operators.credits import credit_links
 from marquee.schema import MOVIE_CAST
 from marquee.sources.scratch import Scratch
@@ -67,6 +67,15 @@ def test_separation_is_counted_from_the_least_of_the_busiest_actors(spark, table
     assert rows_of(found) == [(person, steps.get(person)) for person in [*range(8), 50, 51]]
 
 
+def test_a_chain_that_lies_in_several_tasks_gets_one_name(spark, monkeypatch):
+    monkeypatch.setattr(contraction, "_EDGES_PER_TASK", 20)
+    chain = spark.range(60).selectExpr("id AS node", "id + 1 AS neighbour").repartition(4, "node")
+    with Scratch(spark) as scratch:
+        passes = contraction.merge_connected(chain, scratch)
+        names = contraction.regrouped(spark.range(61), "id", *passes)
+        assert len(passes) > 1 and names.distinct().count() == 1
+
+
 def test_each_step_of_a_search_joins_fewer_links(spark, monkeypatch):
     sizes = []
 
