@@ -9,13 +9,14 @@
    rest are verified on the shingles themselves.
 
 Large buckets and families are split into cells (see `tiles`). A cell reports link counts and a
-spanning forest, so the rows that are moved never grow with the number of links.
+spanning forest, so the rows that are moved never grow with the number of links. Only counting
+the links takes all cells of a family; finding families and classes skips those that add nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -23,12 +24,12 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import binary_array, flat_bytes, in_pieces, map_texts, whole_groups
 from marquee.llm.expressions import ROW_KEY, doc_id_of, named, row_key, text_or_empty
-from marquee.llm.tiles import CELL, in_cells, linked, pairs_in, with_tile_counts
+from marquee.llm.tiles import CELL, connected, in_cells, linked, pairs_in, with_tile_counts
 from marquee.llm.words import as_set, mixed, permutations, shingles
 from marquee.network.contraction import merge_connected, regrouped
 from marquee.operators.skew import splittable
@@ -186,17 +187,49 @@ def _families(nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame
         lambda start: F.xxhash64(start, F.substring("signature", start, rule.band_hashes)),
     )
     buckets = nodes.select("node", F.explode(bands).alias("group"))
-    shared = with_tile_counts(buckets, F.lit(1), rule.tile_rows)
-    cells = in_cells(shared.join(nodes.select("node", "signature"), "node"))
-    edges = cells.mapInArrow(partial(_connect_candidates, rule), "node long, neighbour long")
-    edges = scratch.save(edges)
-    members = edges.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-    passes = merge_connected(edges, scratch)
-    return regrouped(members.withColumn("group", F.col("node")), "group", *passes)
+    shared = scratch.save(with_tile_counts(buckets, F.lit(1), rule.tile_rows))
+    members = shared.join(nodes.select("node", "signature"), "node")
 
+    def compare(cells: DataFrame) -> DataFrame:
+        return cells.mapInArrow(partial(_connect_candidates, rule), "node long, neighbour long")
 
-def _classified(documents: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
-    """The row key of each document, with its `n_links`, `class_size` and the class's `leader`."""
+    families = connected(members, F.lit(1), rule.tile_rows, compare, scratch)
+    return families.withColumnRenamed("part", "group")
+
+
+def _text_weight(rule: Similarity) -> Column:
+    return F.greatest("n_bytes", F.lit(math.ceil(rule.tile_bytes / rule.tile_rows)))
+
+
+def _verified(cells: DataFrame, rule: Similarity) -> DataFrame:
+    return cells.mapInArrow(partial(_verify, rule), "node long, neighbour long, links long")
+
+
+def _classes(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+    """The `class` of each linked `node` among the members of families."""
+
+    def compare(cells: DataFrame) -> DataFrame:
+        return _verified(cells, rule).drop("links")
+
+    parts = connected(scratch.save(members), _text_weight(rule), rule.tile_bytes, compare, scratch)
+    return parts.withColumnRenamed("part", "class")
+
+
+def _classes_and_links(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+    """Like `_classes`, with each node's number of `links` to the documents of other nodes."""
+    verified = scratch.save(_verified(in_cells(members), rule))
+    passes = merge_connected(verified.drop("links"), scratch)
+    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+    return regrouped(links.withColumn("class", F.col("node")), "class", *passes)
+
+
+def _classified(
+    documents: DataFrame,
+    rule: Similarity,
+    scratch: Scratch,
+    classify: Callable[[DataFrame, Similarity, Scratch], DataFrame],
+) -> DataFrame:
+    """Each document's row key, `copies`, `class_size`, `leader` and the columns of `classify`."""
     texts = documents.select(*row_key(), text_or_empty().alias("text"))
     schema = "fingerprint binary, signature binary, n_bytes long"
     sketches = scratch.save(map_texts(texts, lambda: partial(_sketch, rule), schema, ROW_KEY))
@@ -205,22 +238,14 @@ def _classified(documents: DataFrame, rule: Similarity, scratch: Scratch) -> Dat
     nodes = scratch.save(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     members = scratch.save(_families(nodes, rule, scratch).join(nodes.drop("fingerprint"), "node"))
-    weight = F.greatest("n_bytes", F.lit(math.ceil(rule.tile_bytes / rule.tile_rows)))
-    tiled = with_tile_counts(members, weight, rule.tile_bytes)
+    tiled = with_tile_counts(members, _text_weight(rule), rule.tile_bytes)
     with_text = texts.join(tiled.hint("shuffle_hash"), ROW_KEY)
-    cells = in_cells(with_text.drop(*ROW_KEY, "n_bytes").dropDuplicates(["node"]))
-    schema = "node long, neighbour long, links long"
-    verified = scratch.save(cells.mapInArrow(partial(_verify, rule), schema))
+    found = classify(with_text.drop(*ROW_KEY).dropDuplicates(["node"]), rule, scratch)
 
-    passes = merge_connected(verified.drop("links"), scratch)
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    links = regrouped(links.withColumn("class", F.col("node")), "class", *passes)
-    classes = nodes.join(links, "node", "left").select(
-        "fingerprint",
-        F.coalesce("class", "node").alias("class"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    rows = scratch.save(sketches.join(classes, "fingerprint").select(*ROW_KEY, "class", "n_links"))
+    classes = nodes.select("node", "fingerprint", "copies").join(found, "node", "left")
+    classes = classes.withColumn("class", F.coalesce("class", "node"))
+    rows = sketches.select(*ROW_KEY, "fingerprint").join(classes, "fingerprint")
+    rows = scratch.save(rows.drop("fingerprint", "node"))
     leaders = rows.groupBy("class").agg(
         F.min(F.struct(*ROW_KEY)).alias("leader"), F.count("*").alias("class_size")
     )
@@ -242,14 +267,16 @@ def jaccard_join(documents: DataFrame, rule: Similarity = Similarity()) -> DataF
     """
     with Scratch(documents.sparkSession) as scratch:
         ids = doc_id_of("id_key").alias("doc_id"), doc_id_of("leader.id_key").alias("class_id")
-        rows = _classified(documents, rule, scratch)
-        return checkpointed(rows.select(*ids, "n_links", "class_size"))
+        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        rows = _classified(documents, rule, scratch, _classes_and_links)
+        return checkpointed(rows.select(*ids, n_links, "class_size"))
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class: one with the smallest `doc_id`."""
     with Scratch(documents.sparkSession) as scratch:
-        leaders = checkpointed(_classified(documents, rule, scratch).select("leader.*").distinct())
+        classified = _classified(documents, rule, scratch, _classes)
+        leaders = checkpointed(classified.select("leader.*").distinct())
     whole = F.struct(*map(named, documents.columns)).alias("row")
     rows = documents.select(*row_key(), whole).dropDuplicates(ROW_KEY)
     return rows.join(leaders.hint("shuffle_hash"), ROW_KEY, "left_semi").select("row.*")

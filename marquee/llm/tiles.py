@@ -3,11 +3,13 @@
 A group is dealt into as many *tiles* as its weight needs, and every two tiles, or a tile and
 itself, meet in one *cell*. Each pair of members lies in exactly one cell. Pairs exist only inside
 the task that has the cell, a bounded number at a time, and never as rows.
+
+Where only connected members are wanted, most cells of a close-knit group are never made.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import bounds_of, owners, pieces, ranges
+from marquee.network.contraction import merge_connected, regrouped
 from marquee.operators.skew import splittable
 from marquee.session import shuffle_partitions
+from marquee.sources.scratch import Scratch
 
 CELL = ["group", "low", "high"]
 
 _PAIRS_AT_ONCE = 1 << 16
 
 
+def _tile_count(load: Column, members: Column, capacity: int) -> Column:
+    return F.least(F.ceil(load / capacity), members).cast("int")
+
+
 def with_tile_counts(members: DataFrame, weight: Column, capacity: int) -> DataFrame:
     """The rows of each `group` of two or more, with the group's number of `tiles`.
 
@@ -31,22 +39,93 @@ def with_tile_counts(members: DataFrame, weight: Column, capacity: int) -> DataF
             task arrives at the same sums.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum(weight).alias("load"))
-    tiles = F.least(F.ceil(F.col("load") / capacity), "members").cast("int").alias("tiles")
+    tiles = _tile_count(F.col("load"), F.col("members"), capacity).alias("tiles")
     shared = sizes.where("members > 1").select("group", tiles)
     return members.join(splittable(shared).hint("shuffle_hash"), "group")
 
 
-def in_cells(members: DataFrame) -> DataFrame:
-    """Each `node` copied to all cells of its `tile`, with each cell's rows side by side."""
-    placed = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+def _in_tiles(members: DataFrame) -> DataFrame:
+    return members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+
+
+def _meeting(placed: DataFrame, leading: Column) -> DataFrame:
+    """The cells in which each of a group's `leading` tiles meets all of its tiles."""
+    partners = F.when(F.col("tile") < leading, F.col("tiles")).otherwise(leading)
+    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     corners = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     cells = copied.withColumns(corners).drop("other", "tiles")
     # A stated number of tasks keeps Spark from merging them for their small input.
-    dealt = cells.repartition(shuffle_partitions(members.sparkSession), *CELL)
+    dealt = cells.repartition(shuffle_partitions(placed.sparkSession), *CELL)
     return dealt.sortWithinPartitions(*CELL, "tile", "node")
 
 
+def in_cells(members: DataFrame) -> DataFrame:
+    """Each `node` copied to all cells of its `tile`, with each cell's rows side by side."""
+    return _meeting(_in_tiles(members), F.col("tiles"))
+
+
+def _strays_first(members: DataFrame, capacity: int) -> DataFrame:
+    """New tiles for the groups of several parts. All but the heaviest `part` fill leading ones."""
+    load, size = F.col("load"), F.col("size")
+    parts = members.groupBy("group", "part").agg(
+        F.sum("weight").alias("load"), F.count("*").alias("size")
+    )
+    groups = parts.groupBy("group").agg(
+        F.max(F.struct(load, size, "part")).alias("main"),
+        F.sum(load).alias("load"),
+        F.sum(size).alias("size"),
+    )
+    main_load, main_size = F.col("main.load"), F.col("main.size")
+    parted = groups.where(size > main_size).select(
+        "group",
+        F.col("main.part").alias("main_part"),
+        _tile_count(load - main_load, size - main_size, capacity).alias("leading"),
+        _tile_count(main_load, main_size, capacity).alias("trailing"),
+    )
+    draw, leading, trailing = F.xxhash64("group", "node"), F.col("leading"), F.col("trailing")
+    is_stray = F.col("part") != F.col("main_part")
+    tile = F.when(is_stray, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, trailing))
+    return members.join(splittable(parted), "group").select(
+        "group", "node", "leading", tile.alias("tile"), (leading + trailing).alias("tiles")
+    )
+
+
+def connected(
+    members: DataFrame,
+    weight: Column,
+    capacity: int,
+    compare: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+) -> DataFrame:
+    """Each `node` that is linked to a member of one of its groups, with its connected `part`.
+
+    First all members of a group meet its first tile, which connects most of a close-knit group at
+    a cost in proportion to its size. Two members of its main part need not meet after that, so only
+    the strays meet all others. The parts are the same as if all pairs had been compared.
+
+    Args:
+        members: As `with_tile_counts` gave them for this weight and capacity. They are read more
+            than once.
+        compare: From cells to edges (`node`, `neighbour`) that span the links in each of them.
+    """
+
+    def parts_of(edges: DataFrame) -> DataFrame:
+        ends = edges.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+        passes = merge_connected(edges, scratch)
+        return scratch.save(regrouped(ends.withColumn("part", F.col("node")), "part", *passes))
+
+    placed = _in_tiles(members)
+    edges = scratch.save(compare(_meeting(placed, F.lit(1))))
+    parts, unmet = parts_of(edges), placed.where("tile > 0").drop("tile", "tiles")
+    weighed = unmet.select("group", "node", weight.alias("weight")).join(parts, "node", "left")
+    weighed = scratch.save(weighed.withColumn("part", F.coalesce("part", "node")))
+    dealt = scratch.save(_strays_first(weighed, capacity))
+    if dealt.isEmpty():
+        return parts
+    cells = _meeting(unmet.join(dealt, ["group", "node"]), F.col("leading"))
+    return parts_of(edges.union(scratch.save(compare(cells))))
+
+
 def pairs_in(cells: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of row numbers that some whole cells stand for, in ascending order."""
     tile, low, high = (cells[name].to_numpy() for name in ("tile", "low", "high"))

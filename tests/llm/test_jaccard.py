@@ -51,8 +51,17 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(wanted)
 
 
+def test_classes_over_many_tiles_keep_the_rows_that_comparing_all_pairs_does(spark):
+    texts = [text for _, text in corpus()]
+    rule = Similarity(tile_rows=9, tile_bytes=8000)
+    kept = drop_near_duplicates(documents(spark, texts), rule)
+    leaders = {(leader,) for _, leader, _, _ in classes_by_all_pairs(list(enumerate(texts)))}
+    assert rows_of(kept, "doc_id") == sorted(leaders)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).count() == 0
+    assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
 @pytest.mark.parametrize("similarity, survivors", [(0.8, 2000), (0.4, 0)])
