@@ -42,7 +42,8 @@ def steps_from(movies: dict[int, set], start: int) -> dict[int, int]:
     return steps
 
 
-def test_components_follow_a_long_chain_that_is_cut_across_tasks(spark):
+def test_components_follow_a_long_chain_that_is_cut_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(contraction, "_EDGES_PER_TASK", 1)
     order = random.Random(0).sample(range(10**12, 10**13), 600)
     chain = {-person: {person, after} for person, after in zip(order, order[1:])}
     movies = random_movies(120, 400, 3) | chain
