@@ -3,7 +3,8 @@
 A licence is usually a small part of a document, so the *passages* of a document are compared with
 the templates: its whole text, and its runs of sentences, of lines and of paragraphs that begin and
 end with a bigram of some template. Sets of a and b bigrams can reach a coefficient t only if
-t / (2 - t) <= a / b <= (2 - t) / t, which rules out most templates before any comparison.
+t / (2 - t) <= a / b <= (2 - t) / t, which rules out most templates before any comparison. It also
+ends a run: that grows, over any number of segments, until it is too large for every template.
 
 Everything is one expression of built-in functions, with the templates as constants, so the scan
 needs no shuffle and no join.
@@ -28,6 +29,9 @@ _SENTENCE_END, _LINE_END, _PARAGRAPH_END = r"(?<=[.!?])\s|\n", r"\n", r"\n[^\p{L
 
 _ROUNDING = 1e-9
 
+_RUNS = "array<array<string>>"
+_MATCHES = "array<struct<dice: double, size: int, license: string>>"
+
 
 def _words(text: Column) -> Column:
     text = F.lower(text)
@@ -57,6 +61,16 @@ def _undisputed(matches: Column) -> Column:
     return F.when(~tied, best)
 
 
+def _best_per_licence(matches: Column) -> Column:
+    """The closest match of each licence, the closest first and among equals the longer template."""
+
+    def firsts(ordered: Column) -> Column:
+        names = ordered["license"]
+        return F.filter(ordered, lambda m, i: F.array_position(names, m["license"]) == i + 1)
+
+    return let(F.sort_array(matches, asc=False), firsts)
+
+
 class _Templates:
     """The templates as sets of bigrams, normalised by the same expression as the documents."""
 
@@ -70,6 +84,7 @@ class _Templates:
         entries = [{"license": name, "bigrams": bigrams} for name, bigrams in sets if bigrams]
         schema = "array<struct<license: string, bigrams: array<string>>>"
         self._entries = F.from_json(F.lit(json.dumps(entries)), schema)
+        self._largest = max((len(entry["bigrams"]) for entry in entries), default=0)
         self.known, self.cues = set(), set()
         for entry in entries:
             # A match lacks only so many of a template's bigrams, so it has one of these for sure.
@@ -78,6 +93,10 @@ class _Templates:
             self.cues.update(longest_first[: may_lack + 1])
             self.known.update(longest_first)
 
+    def small_enough(self, bigrams: Column) -> Column:
+        """Whether a set is within the size bound of the largest template."""
+        return self._least_ratio * F.size(bigrams) <= self._largest
+
     def best_match(self, bigrams: Column) -> Column:
         """The `dice`, `size` and `license` of the one closest licence, if it is close enough."""
 
@@ -96,34 +115,77 @@ class _Templates:
         return let(F.sort_array(close, asc=False), _undisputed)
 
 
-def _passages(text: Column, known: Collection[str], longest_run: int) -> Column:
-    """The distinct passages of a text, each as its words with spaces between them."""
+def _segmentations(text: Column) -> Column:
+    """A text's words by sentence, by line, by paragraph and all in one, without empty segments."""
 
-    def runs(segments: Column) -> Column:
-        def between(marks: Column) -> Column:
-            def starting_at(first: Column) -> Column:
-                in_reach = F.sequence(first, first + longest_run - 1)
-                lasts = F.filter(in_reach, lambda place: F.get(marks, place))
-                return F.transform(
-                    lasts, lambda last: F.flatten(F.slice(segments, first + 1, last - first + 1))
-                )
+    def segments(parts: Column) -> Column:
+        return F.filter(F.transform(parts, _words), lambda words: F.size(words) > 0)
 
-            firsts = F.array_compact(F.transform(marks, lambda mark, i: F.when(mark, i)))
-            return F.flatten(F.transform(firsts, starting_at))
+    splits = [F.split(text, end) for end in (_SENTENCE_END, _LINE_END, _PARAGRAPH_END)]
+    return F.array_distinct(F.transform(F.array(*splits, F.array(text)), segments))
 
-        return let(F.transform(segments, lambda words: _has_any(words, known)), between)
 
-    splits = F.array(*(F.split(text, end) for end in (_SENTENCE_END, _LINE_END, _PARAGRAPH_END)))
-    found = F.transform(splits, lambda parts: let(F.transform(parts, _words), runs))
-    passages = F.array_append(F.flatten(found), _words(text))
-    return F.array_distinct(F.transform(passages, lambda words: F.array_join(words, " ")))
+def _links(segments: Column, known: Collection[str]) -> Column:
+    """Each segment's `own` bigrams, its `onward` one, and if it `opens` or `closes` runs."""
+
+    def is_known(bigram: Column) -> Column:
+        return F.coalesce(bigram.isin(sorted(known)), F.lit(False))
+
+    def across(i: Column) -> Column:
+        last_word = F.element_at(F.get(segments, i), -1)
+        return F.concat(last_word, F.lit(" "), F.get(segments, i + 1)[0])
+
+    def link(own: Column, i: Column) -> Column:
+        parts = F.array(F.array(across(i - 1)), own, F.array(across(i)))
+        return let(
+            F.transform(parts, lambda bigrams: F.exists(bigrams, is_known)),
+            lambda marks: F.struct(
+                own.alias("own"),
+                across(i).alias("onward"),
+                (marks[1] | marks[2]).alias("opens"),
+                (marks[0] | marks[1]).alias("closes"),
+            ),
+        )
+
+    return F.transform(F.transform(segments, lambda words: F.array_distinct(_bigrams(words))), link)
+
+
+def _run_matches(segments: Column, templates: _Templates) -> Column:
+    """The best match of each licence among all runs of some segments.
+
+    The segments are read backwards, keeping the bigram sets of the runs that begin at the current
+    one. Each set holds the one before, so those of equal size are equal and are kept once. The size
+    bound thus limits their number too, and the work is linear even if a text repeats itself.
+    """
+
+    def state(runs: Column, found: Column) -> Column:
+        return F.struct(runs.alias("runs"), found.alias("found"))
+
+    def viable(runs: Column) -> Column:
+        def is_new(run: Column, i: Column) -> Column:
+            return (i == 0) | (F.size(run) > F.size(F.get(runs, i - 1)))
+
+        return F.filter(runs, lambda run, i: is_new(run, i) & templates.small_enough(run))
+
+    def step(so_far: Column, link: Column) -> Column:
+        def compared(runs: Column) -> Column:
+            matches = F.array_compact(F.transform(runs, templates.best_match))
+            found = _best_per_licence(F.concat(so_far["found"], matches))
+            return state(runs, F.when(link["opens"], found).otherwise(so_far["found"]))
+
+        leading = F.array_append(link["own"], link["onward"])
+        longer = F.transform(so_far["runs"], lambda run: F.array_union(leading, run))
+        alone = F.when(link["closes"], F.array(link["own"])).otherwise(F.array())
+        return let(let(F.concat(alone, longer), viable), compared)
+
+    nothing = state(F.array().cast(_RUNS), F.array().cast(_MATCHES))
+    return F.aggregate(F.reverse(_links(segments, templates.known)), nothing, step)["found"]
 
 
 def scan_licences(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.8,
-    longest_run: int = 12,
 ) -> DataFrame:
     """The licences that the `text` of each row states.
 
@@ -134,7 +196,6 @@ def scan_licences(
     Args:
         templates: Pairs of a licence's name and a text. They become part of the plan.
         threshold: The least Dice coefficient of a match, above 0.
-        longest_run: The most sentences, lines or paragraphs in a passage other than the whole text.
 
     Returns:
         `doc_id`; `licenses`, each `license` found with its best `dice`, the closest first and among
@@ -143,20 +204,12 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
     known = _Templates(documents.sparkSession, templates, threshold)
-
-    def one_per_licence(matches: Column) -> Column:
-        def best_of(name: Column) -> Column:
-            dice = F.filter(matches, lambda match: match["license"] == name)[0]["dice"]
-            return F.struct(name.alias("license"), dice.alias("dice"))
-
-        return F.transform(F.array_distinct(matches["license"]), best_of)
-
     text = text_or_empty()
-    matches = F.transform(
-        _passages(text, known.known, longest_run),
-        lambda passage: let(F.array_distinct(_bigrams(F.split(passage, " "))), known.best_match),
+    matches = F.transform(_segmentations(text), lambda segments: _run_matches(segments, known))
+    found = F.transform(
+        _best_per_licence(F.flatten(matches)),
+        lambda match: F.struct(match["license"].alias("license"), match["dice"].alias("dice")),
     )
-    found = let(F.sort_array(F.array_compact(matches), asc=False), one_per_licence)
     stated = F.when(_has_any(_words(text), known.cues), found).otherwise(F.array())
     best = F.get("licenses", 0)
     return documents.select("doc_id", stated.alias("licenses")).select(

@@ -56,6 +56,25 @@ def test_licences_are_found_inside_other_text(spark, capsys):
     assert_runs_no_python(found, capsys)
 
 
+def test_wrapped_licences_are_compared_whole_between_ordinary_lines(spark):
+    cases = [("BSD-3-Clause", 80), ("BSD-2-Clause", 72), ("MIT", 72), ("MPL-2.0", 1)]
+    texts = []
+    for name, width in cases:
+        lines = textwrap.wrap(FULL_TEXTS[name], width, break_long_words=False)
+        texts.append("\n".join([prose(1, 300), *lines, prose(2, 300)]))
+    found = rows_of(scan_licences(documents(spark, texts)), "doc_id", "license", "dice")
+    assert found == [(n, name, 1) for n, (name, _) in enumerate(cases)]
+
+
+def test_only_the_number_of_distinct_bigrams_ends_a_run(spark):
+    words = [f"w{n}" for n in range(41)]
+    fillings = [["w19 w20"] * 5000, *([f"x{n}" for n in range(size)] for size in (19, 20))]
+    passages = ["\n".join([*words[:21], *filling, *words[20:]]) for filling in fillings]
+    texts = [f"{prose(1, 300)}\n{passage}\n{prose(2, 300)}" for passage in passages]
+    found = scan_licences(documents(spark, texts), [("numbered", " ".join(words))])
+    assert rows_of(found, "doc_id", "dice") == [(0, 80 / 82), (1, 0.8), (2, None)]
+
+
 def test_odd_rows(spark):
     notice = "Licensed under CC BY 4.0"
     rows = documents(spark, [None, "", "MIT", notice, notice], [None, 1, 2, 3, 3])
