@@ -51,14 +51,12 @@ class Policy:
         kinds: The protected entities. `identifiers.listed` makes a kind of names or phrases.
         strictness: 1 sanitises only terms that identify an entity outright; more is stricter.
         reach: A term occurs with an entity if it lies wholly within so many code points of it.
-        min_texts: In how many different texts they must do so to be more than a coincidence.
         generalise: The broader form of a word in lower case.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     strictness: float = 1.25
     reach: int = 100
-    min_texts: int = 3
     generalise: Callable[[Column], Column] = initial_letters
 
 
@@ -115,10 +113,7 @@ class _Evidence:
         )
         term = F.explode(_forms(words, self._policy)).alias("term")
         pairs = contexts.select("entity", term, "text_id", "copies").distinct()
-        joint = pairs.groupBy("entity", "term").agg(
-            F.sum("copies").alias("together"), F.count("*").alias("texts")
-        )
-        return joint.where(F.col("texts") >= self._policy.min_texts)
+        return pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together"))
 
     def _term_counts(self) -> DataFrame:
         """In how many of all documents each word and each broader form occurs."""
@@ -209,8 +204,8 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     A span has `start` and `end` (code points, the end exclusive), `kind` and `replacement`. Spans
     are sorted by start, then by the policy's order of kinds, with revealing words last as kind
     `term`. Mentions of different kinds may overlap. Null and empty texts have no spans. Repeated
-    rows count in every probability, but as one text towards `min_texts`. Ids may be null or
-    repeated, other columns are ignored, and an empty table gives an empty result.
+    rows count in every probability. Ids may be null or repeated, other columns are ignored, and an
+    empty table gives an empty result.
     """
     digests = documents.select("doc_id", _digest(text_or_empty()).alias("digest"))
     found = digests.join(_spans_by_text(documents, policy), "digest", "left")

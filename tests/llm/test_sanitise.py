@@ -59,7 +59,7 @@ def test_disclosure_follows_from_the_counts_of_all_documents(spark):
     together = Counter((f"ip:{text[-8:]}", term) for text in texts[:60] for term in terms[text])
     bits = {p: math.log2(n * len(texts) / 20 / with_term[p[1]]) for p, n in together.items()}
     limit = math.log2(len(texts) / 20) / 2
-    wanted = {pair: each for pair, each in bits.items() if each >= limit and together[pair] >= 6}
+    wanted = {pair: each for pair, each in bits.items() if each >= limit}
     found = rows_of(revealing_terms(documents(spark, texts), Policy(strictness=2)))
     assert {row[:2]: row[2] for row in found} == pytest.approx(wanted)
     assert ("ip:10.0.0.2", "qaqa") in wanted
@@ -74,11 +74,19 @@ def test_revealing_words_are_generalised_or_removed(spark, capsys):
     rows = documents(spark, texts, [1, 2, None, 1, *range(5, len(texts) + 1)])
     cleaned = sanitise(rows, Policy((*IDENTIFIERS, listed("name", ["dr. ünal"]))))
     wanted = [f"the ka* [REMOVED] note {n} to [EMAIL] {far}elsewhere" for n in "abca"]
-    wanted += ["😀 [EMAIL], [NAME], 30569309025904 [IP]", *others]
+    wanted += ["😀 [EMAIL], [NAME], [REMOVED] [IP]", *others]
     assert cleaned.columns == rows.columns
     assert rows_of(cleaned, "text", "spans") == in_order((text, "extra") for text in wanted)
     assert_runs_no_python(cleaned, capsys)
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_an_identifier_in_a_single_text_has_its_revealing_words_sanitised(spark, copies):
+    others = [f"write to {prose(n, 5)} at home" for n in range(200)]
+    rows = documents(spark, ["write to Zqarvex at jo@example.org"] * copies + others)
+    wanted = ["write to [REMOVED] at [EMAIL]"] * copies + others
+    assert rows_of(sanitise(rows), "text") == in_order((text,) for text in wanted)
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
