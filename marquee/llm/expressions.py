@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # A word is a run of letters, marks and digits.
 WORD = r"[\p{L}\p{M}\p{N}]+"
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 # The columns that `row_key` makes.
 ROW_KEY = ["id_key", "text_key"]

@@ -7,8 +7,10 @@ IC(c) / strictness (Sánchez and Batet, "C-sanitized: a privacy model for docume
 sanitization", 2016). In the documents that mention c, a revealing word is replaced by a more
 general form, or removed if that form is revealing too. Other documents are left as they are.
 
-Only built-in functions are used. Copies of a text are counted before anything else, and a word is
-paired only with the mentions within reach of it, so the work is linear in the text.
+Only built-in functions are used. A term occurs with an entity wherever in a document the two stand.
+Three things keep the pairs few without changing the result: copies of a text are counted before
+anything else, entities that stand in just the same texts are judged as one, and a term is paired
+with an entity only if it is rare enough to reveal it.
 """
 
 from __future__ import annotations
@@ -19,15 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.expressions import (
-    BETWEEN_WORDS,
-    WORD,
-    let,
-    neutral_names,
-    running,
-    substrings,
-    text_or_empty,
-)
+from marquee.llm.expressions import WORD, let, neutral_names, running, substrings, text_or_empty
 from marquee.llm.identifiers import IDENTIFIERS, Kind, matches, mentions
 from marquee.operators.skew import splittable
 from marquee.sources.scratch import Scratch, checkpointed
@@ -50,13 +44,11 @@ class Policy:
     Attributes:
         kinds: The protected entities. `identifiers.listed` makes a kind of names or phrases.
         strictness: 1 sanitises only terms that identify an entity outright; more is stricter.
-        reach: A term occurs with an entity if it lies wholly within so many code points of it.
         generalise: The broader form of a word in lower case.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     strictness: float = 1.25
-    reach: int = 100
     generalise: Callable[[Column], Column] = initial_letters
 
 
@@ -68,16 +60,21 @@ def _has_mentions(policy: Policy) -> Column:
     return F.size(mentions(text_or_empty(), policy.kinds)) > 0
 
 
-def _forms(words: Column, policy: Policy) -> Column:
-    """The distinct terms that some words stand for: themselves and their broader forms."""
-    return let(
-        F.array_distinct(words),
+def _terms(policy: Policy) -> Column:
+    """A row for each distinct `term` of a `text`: its words and their broader forms."""
+    forms = let(
+        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)),
         lambda own: F.array_union(own, F.transform(own, lambda word: policy.generalise(word))),
     )
+    return F.explode(forms).alias("term")
 
 
 class _Evidence:
-    """The distinct `texts` that mention an entity, and which `entities` each of them mentions."""
+    """The distinct `texts` that mention an entity, and the terms in them that could reveal one.
+
+    Entities that stand in just the same texts form a *group*, and have all counts in common. A long
+    list of addresses is thus paired with its words once, and not once for each address.
+    """
 
     def __init__(self, documents: DataFrame, policy: Policy, scratch: Scratch):
         self._policy = policy
@@ -92,48 +89,62 @@ class _Evidence:
             )
         )
         entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
-        self.entities = self.texts.select("text_id", "copies", entity)
-
-    def _joint_counts(self) -> DataFrame:
-        """In how many documents each term stands within reach of each entity."""
-        margin = self._policy.reach + 1
-
-        def surroundings(mention: Column) -> Column:
-            return mention.withField("end", mention["end"] + 2 * margin)
-
-        padding = F.lit(" " * margin)
-        padded = F.concat(padding, "text", padding)
-        around = substrings(padded, F.transform("mentions", surroundings))
-        paired = F.arrays_zip(F.col("mentions.entity").alias("entity"), around.alias("context"))
-        contexts = self.texts.select("text_id", "copies", F.inline(paired))
-        # A word that touches the edge of a context is not wholly within reach.
-        words = let(
-            F.split(F.lower("context"), BETWEEN_WORDS),
-            lambda parts: F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))),
+        mentioned = self.texts.select("text_id", "copies", entity)
+        fingerprint = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "text_id"))) for seed in range(2))
+        self._entities = mentioned.groupBy("entity").agg(
+            F.concat_ws(":", *fingerprint).alias("group"), F.sum("copies").alias("with_entity")
         )
-        term = F.explode(_forms(words, self._policy)).alias("term")
-        pairs = contexts.select("entity", term, "text_id", "copies").distinct()
-        return pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together"))
+        grouped = mentioned.join(splittable(self._entities), "entity")
+        groups = scratch.save(grouped.drop("entity").distinct())
+        self._total = F.lit(float(self._corpus.count()))
+        self._pairs = scratch.save(self._possible_pairs(groups))
+
+    def _bits(self, together: Column, with_entity: Column) -> tuple[Column, Column]:
+        """What a term in `with_term` documents discloses of an entity, and what that holds."""
+        information = F.log2(self._total / with_entity)
+        return information + F.log2(together / F.col("with_term")), information
+
+    def _reveals(self, together: Column, with_entity: Column) -> Column:
+        disclosed, information = self._bits(together, with_entity)
+        limit = F.greatest(information / self._policy.strictness - _ROUNDING, F.lit(_ROUNDING))
+        return disclosed >= limit
 
     def _term_counts(self) -> DataFrame:
         """In how many of all documents each word and each broader form occurs."""
-        words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
-        each = self._corpus.select(F.explode(_forms(words, self._policy)).alias("term"))
+        each = self._corpus.select(_terms(self._policy))
         return each.groupBy("term").agg(F.count("*").alias("with_term"))
 
+    def _possible_pairs(self, groups: DataFrame) -> DataFrame:
+        """Each text's groups, with those of its terms that are rare enough to reveal them.
+
+        A term discloses the most if it is in all of an entity's documents. One that fails even so
+        for the most common entity fails for all, and is left out before any pair is made.
+        """
+        with_entity = F.col("with_entity")
+        most = F.lit(groups.agg(F.max(with_entity)).first()[0] or 1)
+        rare = self._term_counts().where(self._reveals(most, most))
+        terms = self.texts.select("text_id", _terms(self._policy)).join(splittable(rare), "term")
+        return terms.join(groups, "text_id").where(self._reveals(with_entity, with_entity))
+
+    def _revealing(self) -> DataFrame:
+        """Each `group` and `term` that reveals it, with their counts of documents."""
+        joint = self._pairs.groupBy("group", "term", "with_entity", "with_term").agg(
+            F.sum("copies").alias("together")
+        )
+        return joint.where(self._reveals(F.col("together"), F.col("with_entity")))
+
     def revealing_terms(self) -> DataFrame:
-        total = F.lit(float(self._corpus.count()))
-        entities = self.entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-        joint = self._joint_counts()
-        terms = self._term_counts().join(joint.select("term").distinct(), "term", "left_semi")
-        counts = joint.join(splittable(terms), "term").join(splittable(entities), "entity")
-        information = F.log2(total / F.col("with_entity"))
-        disclosed = information + F.log2(F.col("together") / F.col("with_term"))
-        limit = F.greatest(information / self._policy.strictness - _ROUNDING, F.lit(_ROUNDING))
-        return counts.where(disclosed >= limit).select(
+        disclosed, information = self._bits(F.col("together"), F.col("with_entity"))
+        counts = self._revealing().join(self._entities.select("group", "entity"), "group")
+        return counts.select(
             "entity", "term", disclosed.alias("disclosed_bits"), information.alias("entity_bits")
         )
 
+    def revealing_by_text(self) -> DataFrame:
+        """Each `text_id` and `term` in that text that reveals one of its entities."""
+        guilty = self._pairs.join(self._revealing(), ["group", "term"], "left_semi")
+        return guilty.select("text_id", "term").distinct()
+
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `term` that reveals an `entity`, with `disclosed_bits` out of `entity_bits`."""
@@ -143,17 +154,15 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
 
 def _revealing_words(evidence: _Evidence, policy: Policy, scratch: Scratch) -> DataFrame:
     """Each word that reveals an entity of its own text, and whether its `broader` form does too."""
-    revealing = scratch.save(evidence.revealing_terms().select("entity", "term"))
-    exposed = evidence.entities.join(revealing, "entity", "left_semi")
-    texts = evidence.texts.join(exposed, "text_id", "left_semi")
+    revealing = scratch.save(evidence.revealing_by_text())
+    texts = evidence.texts.join(revealing.select("text_id").distinct(), "text_id", "left_semi")
     word = F.lower("value")
     terms = (
         texts.select("text_id", F.inline(matches(F.col("text"), WORD)))
         .withColumns({"word": word, "broader": policy.generalise(word)})
         .select("*", F.posexplode(F.array("word", "broader")).alias("breadth", "term"))
     )
-    suspects = terms.join(revealing.hint("shuffle_hash"), "term")
-    guilty = suspects.join(evidence.entities, ["text_id", "entity"], "left_semi")
+    guilty = terms.join(revealing.hint("shuffle_hash"), ["text_id", "term"], "left_semi")
     words = guilty.groupBy("text_id", "start", "end", "broader").agg(
         (F.min("breadth") == 0).alias("reveals"), (F.max("breadth") == 1).alias("broader_reveals")
     )

@@ -73,7 +73,7 @@ def test_revealing_words_are_generalised_or_removed(spark, capsys):
     texts = [*secret, secret[0], overlapping, *others]
     rows = documents(spark, texts, [1, 2, None, 1, *range(5, len(texts) + 1)])
     cleaned = sanitise(rows, Policy((*IDENTIFIERS, listed("name", ["dr. ünal"]))))
-    wanted = [f"the ka* [REMOVED] note {n} to [EMAIL] {far}elsewhere" for n in "abca"]
+    wanted = [f"the ka* [REMOVED] note {n} to [EMAIL] {far}[REMOVED]" for n in "abca"]
     wanted += ["😀 [EMAIL], [NAME], [REMOVED] [IP]", *others]
     assert cleaned.columns == rows.columns
     assert rows_of(cleaned, "text", "spans") == in_order((text, "extra") for text in wanted)
@@ -88,5 +88,36 @@ def test_an_identifier_in_a_single_text_has_its_revealing_words_sanitised(spark,
     assert rows_of(sanitise(rows), "text") == in_order((text,) for text in wanted)
 
 
+def test_terms_count_wherever_in_a_text_they_stand(spark):
+    texts = [
+        f"Zq{n % 4} {prose(n, n * 5)} 10.0.0.{n % 4} 10.0.1.{n % 4} 10.0.2.{n % 15} signed{n % 2}"
+        for n in range(24)
+    ]
+    texts += texts[:5] + [prose(-n, 60) for n in range(1, 200)]
+    terms = {text: {t for w in words_of(text) for t in (w, f"{w[:2]}*")} for text in texts}
+    entities = {text: {f"ip:{text[a:b]}" for _, a, b in spans_of(text)} for text in texts}
+    with_term = Counter(term for text in texts for term in terms[text])
+    with_entity = Counter(entity for text in texts for entity in entities[text])
+    together = Counter((c, t) for text in texts for c in entities[text] for t in terms[text])
+    held = {entity: math.log2(len(texts) / n) for entity, n in with_entity.items()}
+    bits = {(c, t): held[c] + math.log2(n / with_term[t]) for (c, t), n in together.items()}
+    wanted = {pair: n for pair, n in bits.items() if n >= held[pair[0]] / Policy.strictness}
+    rows = documents(spark, texts)
+    assert {row[:2]: row[2] for row in rows_of(revealing_terms(rows))} == pytest.approx(wanted)
+    assert ("ip:10.0.0.3", "zq3") in wanted
+    found = find_personal_data(rows).toArrow().sort_by("doc_id")["spans"].to_pylist()
+    for text, spans in zip(texts, found, strict=True):
+        words = words_of(re.sub(PATTERNS["ip"], "", text))
+        added = [text[s["start"] : s["end"]].lower() for s in spans if s["kind"] == "term"]
+        assert added == [w for w in words if any((c, w) in wanted for c in entities[text])]
+
+
+def test_a_long_list_of_names_and_addresses_is_sanitised_whole(spark):
+    listing = "\n".join(f"Zq{n} at user{n}@example.org" for n in range(10_000))
+    cleaned = sanitise(documents(spark, [listing, *["at home"] * 20]))
+    wanted = "\n".join(["[REMOVED] at [EMAIL]"] * 10_000)
+    assert rows_of(cleaned.where("doc_id = 0"), "text") == [(wanted,)]
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
