@@ -6,7 +6,8 @@ partition, documents are cut into windows about as large as its items. That turn
 threshold into a lower bound on the chance that an item and some window agree on a hash, however
 the item's shingles are scattered over the document. From that bound the partition gets the number
 of hashes it needs. A document and an item that agree on any hash are a candidate, and are then
-compared exactly.
+compared exactly. Items shorter than a shingle have partitions of their own, for which the documents
+are shingled at the items' length.
 
 The benchmark is the query set. It is broadcast in blocks of bounded size, each of which takes one
 pass over the documents. The documents are never shuffled.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import bounds_of, list_array, map_texts, owners, ranges
 from marquee.llm.expressions import WORD, neutral_names
-from marquee.llm.words import as_set, permutations, shingles
+from marquee.llm.words import Words, as_set, permutations, shingles
 from marquee.sources.scratch import checkpointed
 
 _MATCHES = "matches array<struct<item_id: long, item_shingles: long, shared_shingles: long>>"
@@ -96,33 +97,40 @@ class _SizePartition:
 
 
 class ItemIndex:
-    """A block of benchmark items, partitioned by the power of two above their sets' sizes."""
+    """A block of benchmark items, by shingle width and the power of two above their sizes."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search = search
         self._item_ids = items["item_id"].combine_chunks()
-        hashes, bounds = shingles(items["text"].combine_chunks(), search.shingle_words)
+        texts = items["text"].combine_chunks()
+        hashes, bounds = shingles(texts, search.shingle_words)
         self._sets = [as_set(each) for each in np.split(hashes, bounds[1:-1])]
+        widths = np.diff(Words(texts).bounds).clip(1, search.shingle_words)
         windows = np.array([1 << (len(each) - 1).bit_length() for each in self._sets])
-        self._partitions = []
-        for window in as_set(windows):
-            members = np.flatnonzero(windows == window)
-            sets = [self._sets[member] for member in members]
-            self._partitions.append(_SizePartition(members, sets, int(window), search))
-
-    def matches(self, texts: pa.Array) -> list[pa.Array]:
-        """One column: for each text, the items that it contains."""
-        hashes, bounds = shingles(texts, self._search.shingle_words)
-        pairs = np.concatenate([each.candidates(hashes, bounds) for each in self._partitions])
-        verified, current, own = [], None, None
-        for pair in np.sort(pairs).tolist():
+        self._partitions = {width: [] for width in as_set(widths).tolist()}
+        for width, partitions in self._partitions.items():
+            for window in as_set(windows[widths == width]):
+                members = np.flatnonzero((widths == width) & (windows == window))
+                sets = [self._sets[member] for member in members]
+                partitions.append(_SizePartition(members, sets, int(window), search))
+
+    def _verified(self, texts: pa.Array, width: int) -> Iterator[tuple[int, int, int, int]]:
+        """Each text and item of this width that it holds, with the item's and shared shingles."""
+        hashes, bounds = shingles(texts, width)
+        pairs = [each.candidates(hashes, bounds) for each in self._partitions[width]]
+        current, own = None, None
+        for pair in np.sort(np.concatenate(pairs)).tolist():
             document, item = divmod(pair, 1 << 32)
             if document != current:
                 current, own = document, np.sort(hashes[bounds[document] : bounds[document + 1]])
             wanted = self._sets[item]
             shared = np.count_nonzero(own.take(own.searchsorted(wanted), mode="clip") == wanted)
             if shared / len(wanted) >= self._search.threshold:
-                verified.append((document, item, len(wanted), shared))
+                yield document, item, len(wanted), shared
+
+    def matches(self, texts: pa.Array) -> list[pa.Array]:
+        """One column: for each text, the items that it contains."""
+        verified = sorted(row for width in self._partitions for row in self._verified(texts, width))
         documents, items, sizes, shared = np.array(verified, np.int64).reshape(-1, 4).T
         found = pa.StructArray.from_arrays(
             [self._item_ids.take(items), sizes, shared],
@@ -155,7 +163,7 @@ def find_contamination(
     """Every pair of a document (`doc_id`, `text`) and an item (`item_id`, `text`) that it holds.
 
     Case, punctuation and spacing don't matter. An item without words, or null, matches nothing;
-    one shorter than a shingle matches only documents of just its words. Repeated items count
+    one shorter than a shingle matches wherever all its words stand in a row. Repeated items count
     once, repeated documents are reported each time, and ids may be null. Other columns are
     ignored. If either table is empty, so is the result.
 

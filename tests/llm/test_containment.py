@@ -26,9 +26,10 @@ def test_the_search_finds_what_comparing_all_pairs_does(spark, search):
     rows = documents(spark, texts, ids)
     benchmark = spark.createDataFrame(ITEMS + ODD_ITEMS, "item_id long, text string")
     items = [(n, shingle_set(text)) for n, text in set(ITEMS + ODD_ITEMS) if words_of(text)]
+    widths = {len(shingle) for _, item in items for shingle in item}
     wanted, clean = [], []
     for doc_id, text in zip(ids, texts):
-        own = shingle_set(text)
+        own = set().union(*(shingle_set(text, width) for width in widths))
         shares = [(doc_id, n, len(item & own) / len(item)) for n, item in items]
         leaks = [each for each in shares if each[2] >= search.threshold]
         wanted += leaks
@@ -65,6 +66,12 @@ def test_a_long_item_of_few_different_shingles_is_as_cheap_as_a_short_one():
     assert items_found(items, texts, Search()) == [[0], [1], []]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts():
+    items = ["a b c d e", "a b c d", "b c d", "D, e", "c"]
+    texts = [f"{prose(1, 500)} A b c d e. {prose(2, 500)}", "b c d", "e d c b a", "d x e", "d", ""]
+    assert items_found(items, texts, Search()) == [[0, 1, 2, 3, 4], [2, 4], [4], [], [], []]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_contamination(documents(spark, []), benchmark).count() == 0
