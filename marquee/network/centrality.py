@@ -7,6 +7,7 @@ proportion to the credits and not to the pairs of people who share a movie.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 
 from marquee.operators.columns import union_all
 from marquee.operators.credits import credit_links
-from marquee.operators.skew import splittable
+from marquee.operators.skew import repeated_join, splittable
 from marquee.schema import CREW, MOVIE_CAST
 from marquee.sources.scratch import Scratch, checkpointed
 from marquee.sources.warehouse import Warehouse
 
+# So many people's scores are tested after each pass, and everybody's once those have settled.
+_WATCHED_PEOPLE = 100
+
 
 def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each linked person's fewest shared movies from any source person, or null if unreachable.
@@ -57,6 +61,41 @@ def _chebyshev_steps(damping: float) -> Iterator[tuple[float, float]]:
         yield ratio * previous, 2 * ratio / radius
 
 
+def _movie_shares(
+    links: DataFrame, guess: float, damping: float, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """Pass after pass, the `share` that each movie gives each of its people, and what is `due`.
+
+    Scores follow from the shares, so only movies are saved between passes. People with a single
+    movie give their whole score back to it, so they are counted there instead of being joined.
+    """
+    base, share, movie_count = 1 - damping, F.col("share"), F.col("movie_count")
+    movies = links.groupBy("movie_id").agg(
+        F.count("*").alias("people"),
+        F.count_if(movie_count == 1).alias("own_people"),
+        F.lit(guess).alias("share"),
+        F.lit(0.0).alias("change"),
+    )
+    returned = F.col("own_people") * (base + damping * share)
+    due = (F.coalesce("given", F.lit(0.0)) + returned) / F.col("people")
+    bridges = links.where(movie_count > 1)
+    with (
+        repeated_join(bridges.drop("movie_count"), "movie_id") as to_people,
+        repeated_join(bridges, "person_id") as to_movies,
+    ):
+        for momentum, step in _chebyshev_steps(damping):
+            taken = to_people(movies.select("movie_id", "share")).groupBy("person_id")
+            scores = taken.agg((base + damping * F.sum(share)).alias("score"))
+            gifts = to_movies(scores).groupBy("movie_id")
+            given = gifts.agg(F.sum(F.col("score") / movie_count).alias("given"))
+            movies = movies.join(given.hint("merge"), "movie_id", "left")
+            movies = scratch.save(movies.withColumn("due", due).drop("given"))
+            yield movies
+
+            change = momentum * F.col("change") + step * (F.col("due") - share)
+            movies = movies.withColumns({"share": share + change, "change": change}).drop("due")
+
+
 def influence_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """PageRank over people and their movies, scaled so that scores average 1.
 
@@ -66,26 +105,35 @@ def influence_scores(links: DataFrame, damping: float = 0.85, tolerance: float =
     Every single score is within the relative `tolerance` of the exact one. That holds as soon as
     no score misses its own equation by more than `tolerance * (1 - damping)`.
     """
-    base, score = 1 - damping, F.col("score")
+    base = 1 - damping
+    unsettled = F.col("miss") > tolerance * base
+
+    def scored(credits: DataFrame, movies: DataFrame) -> DataFrame:
+        taken = credits.join(movies, "movie_id").groupBy("person_id", "movie_count")
+        miss = F.abs(damping * F.sum(F.col("due") - F.col("share")))
+        return taken.agg((base + damping * F.sum("due")).alias("score"), miss.alias("miss"))
+
     with Scratch(links.sparkSession) as scratch:
-        links = scratch.save(links)
-        people = links.groupBy("person_id").agg(F.count("*").alias("movie_count"))
+        links = scratch.save(links.select("movie_id", "person_id"))
+        people = scratch.save(links.groupBy("person_id").agg(F.count("*").alias("movie_count")))
+        links = scratch.save(links.join(people, "person_id"))
+
+        def links_of_top(rows: DataFrame, measure: str) -> DataFrame:
+            top = rows.orderBy(F.desc(measure), "person_id").limit(_WATCHED_PEOPLE)
+            return scratch.save(links.join(top, "person_id", "left_semi"))
+
+        # A person's miss adds up over their movies, so the busiest people tend to settle last.
+        watched = links_of_top(people, "movie_count")
         # Scores come out nearly in proportion to people's movies, which makes a good first guess.
-        guess = base + damping * F.col("movie_count") / people.select(F.avg("movie_count")).scalar()
-        people = splittable(people.withColumns({"score": guess, "change": F.lit(0.0)}))
-        for momentum, step in _chebyshev_steps(damping):
-            given = links.join(people, "person_id").groupBy("movie_id")
-            shares = given.agg(F.avg(score / F.col("movie_count")).alias("share"))
-            taken = links.join(splittable(shares), "movie_id").groupBy("person_id")
-            due = taken.agg((base + damping * F.sum("share")).alias("due"))
-            people = scratch.save(people.join(due, "person_id"))
-
-            residual = F.col("due") - score
-            if people.where(F.abs(residual) > tolerance * base).isEmpty():
-                break
-            change = momentum * F.col("change") + step * residual
-            people = people.withColumns({"score": score + change, "change": change}).drop("due")
-        return checkpointed(people.select("person_id", "movie_count", F.col("due").alias("score")))
+        (guess,) = people.agg(F.coalesce(1 / F.avg("movie_count"), F.lit(1.0))).first()
+        with closing(_movie_shares(links, guess, damping, scratch)) as passes:
+            for movies in passes:
+                if scored(watched, movies).where(unsettled).isEmpty():
+                    scores = scratch.save(scored(links, movies))
+                    if scores.where(unsettled).isEmpty():
+                        break
+                    watched = links_of_top(scores, "miss")
+        return checkpointed(scores.drop("miss"))
 
 
 def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:

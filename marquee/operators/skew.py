@@ -7,17 +7,21 @@ meet its thousands of snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import shuffle_partitions
-from marquee.sources.scratch import checkpointed
+from marquee.sources.scratch import checkpointed, staged
 
 # A key is split until none of its cells has more pairs of rows than this, or every task has some.
 PAIRS_PER_CELL = 4096
 
+# Rows that are joined again and again are kept in partitions of about this size, or one per core.
+ROWS_PER_TASK = 1_000_000
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """A per-key summary, made ready to be joined back to rows among which a key may be hot.
@@ -76,3 +80,35 @@ def spread_join(
 
     joined = in_cells(left, "left", "right").join(in_cells(right, "right", "left"), cell)
     return joined.drop("left_lane", "right_lane")
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For one `with` block, a function that gives the inner join of the rows and a per-key summary.
+
+    The rows are shuffled once and cached, so each join moves only its summary. Adaptive execution
+    cannot split cached partitions, so a hot key's rows are dealt into lanes beforehand, and its
+    summary is copied to each. The rows are read three times, and again if an executor is lost.
+    """
+    total, cell = rows.count(), [key, "lane"]
+    tasks = max(-(-total // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    # Several lanes can land in one task, so each is a small part of a task's rows.
+    needed = F.ceil(F.count("*") / max(total // (8 * tasks), 1)).cast("int").alias("lanes")
+    lanes = F.coalesce("lanes", F.lit(1))
+    with staged(rows.groupBy(key).agg(needed).where("lanes > 1")) as hot_keys:
+
+        def in_cells(table: DataFrame, lane: Column) -> DataFrame:
+            placed = table.join(hot_keys, key, "left").select(*table.columns, lane.alias("lane"))
+            return placed.repartition(tasks, *cell)
+
+        def join(summary: DataFrame) -> DataFrame:
+            copies = in_cells(summary, F.explode(F.sequence(F.lit(0), lanes - 1)))
+            return kept.join(copies.hint("merge"), cell).drop("lane")
+
+        kept = in_cells(rows, F.pmod(F.hash(*rows.columns), lanes)).sortWithinPartitions(cell)
+        try:
+            # Spark knows how a cache is partitioned only once it is filled.
+            kept.persist().count()
+            yield join
+        finally:
+            kept.unpersist()

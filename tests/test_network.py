@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from marquee.network import centrality, contraction, groups, similarity
+from marquee.operators import skew
 from marquee.operators.credits import credit_links
 from marquee.schema import MOVIE_CAST
 from marquee.sources.scratch import Scratch
@@ -104,6 +105,52 @@ def test_every_influence_score_is_within_one_percent(spark):
     assert np.mean(scores) == pytest.approx(1)
 
 
+def test_further_influence_passes_neither_read_nor_save_links_or_people(spark, monkeypatch):
+    files_with_people, touches_people = set(), []
+
+    class Recording(Scratch):
+        def save(self, rows):
+            saved = super().save(rows)
+            if "person_id" in saved.columns:
+                files_with_people.update(saved.inputFiles())
+            files = {*rows.inputFiles(), *saved.inputFiles()}
+            touches_people.append(bool(files & files_with_people))
+            return saved
+
+    def steps(tolerance: float) -> list[bool]:
+        touches_people.clear()
+        centrality.influence_scores(links_of(spark, random_movies(30, 60, 6)), tolerance=tolerance)
+        return list(touches_people)
+
+    monkeypatch.setattr(centrality, "Scratch", Recording)
+    rough, fine = steps(0.5), steps(0.05)
+    assert len(fine) > len(rough) and sum(fine) == sum(rough)
+
+
+def test_influence_goes_on_when_only_the_busiest_people_have_settled(spark, monkeypatch):
+    # Person 0 has about the average number of movies, so their first guess is good enough.
+    movies = {0: {0, 1}, 1: {0, 1}, 2: {2, 3}, 3: {3, 4}}
+    movies |= {6: set(range(10, 2_000)), 7: set(range(10, 2_000))}
+    monkeypatch.setattr(centrality, "_WATCHED_PEOPLE", 1)
+    found = rows_of(centrality.influence_scores(links_of(spark, movies)), "person_id", "score")
+    end = 0.15 + 0.85 * 3 / 4
+    exact = dict.fromkeys(set().union(*movies.values()), 1) | {2: end, 3: 3 - 2 * end, 4: end}
+    assert dict(found) == pytest.approx(exact, rel=0.01)
+
+
+def test_a_repeated_join_leaves_its_rows_in_place_and_spreads_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    rows = spark.range(6_000).selectExpr("id", "nullif(if(id < 5000, 0, id % 50), 7) AS key")
+    summary = spark.range(80).selectExpr("id % 40 AS key").groupBy("key").count()
+    with skew.repeated_join(rows, "key") as join:
+        joined = join(summary)
+        assert rows_of(joined) == rows_of(rows.join(summary, "key"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+        tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(size for _, size in rows_of(tasks)) < 1_500
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_no_similar_pair_is_missed(spark, threshold):
     movies = {m: people | {99} for m, people in random_movies(250, 16, 13).items()}
