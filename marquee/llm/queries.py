@@ -13,7 +13,7 @@ from marquee.llm.identifiers import IDENTIFIERS
 from marquee.llm.jaccard import jaccard_join
 from marquee.llm.licences import scan_licences
 from marquee.llm.pieces import encode_pieces
-from marquee.llm.repeats import remove_repeats
+from marquee.llm.repeats import MIN_WORDS, remove_repeats
 from marquee.llm.sanitise import TERM, find_personal_data
 from marquee.llm.token_store import read_token_store, write_token_store
 from marquee.llm.toxicity import THRESHOLD, Classifier, fit_toxicity, score_toxicity
@@ -98,13 +98,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how much lies in long repeats, and a digest of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    """Per document, how much lies in long repeats, and a digest of the rest.
+
+    Repeated passages are also counted in words, since many have too few bytes to be removed.
+    """
+    no_words = F.lit(0).cast("long")
+    n_words = F.aggregate("passages", no_words, lambda n, run: n + run["end"] - run["start"])
+    return remove_repeats(read_table(spark, folder, "documents"), min_words=MIN_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

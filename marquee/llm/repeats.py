@@ -14,10 +14,13 @@ one part of the array, and all occurrences of any window lie in one part.
 
 An anchor with too many different contexts for one task is parted further, down to single windows,
 whose groups an aggregate finds. The repeated bytes are the same either way.
+
+Repeats that are measured in words go through the same steps, with a code in place of each word.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -37,15 +40,18 @@ from marquee.llm.batches import (
     owners,
     whole_groups,
 )
-from marquee.llm.expressions import ROW_KEY, doc_id_of, let, row_key, text_or_empty
+from marquee.llm.expressions import ROW_KEY, WORD, doc_id_of, let, row_key, text_or_empty
 from marquee.llm.suffixes import anchored_segments, maximal_groups
 from marquee.operators.skew import splittable
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import checkpointed, staged
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 PART_CONTEXTS = 20_000
 
+_CODE_BYTES = 7
+_ASCII_BITS = int("7f" * _CODE_BYTES, 16)
 _CONTEXT = ["anchor", "context"]
 _SEGMENT_FIELDS = [*_CONTEXT, "start", "size", "lead"]
 _SEGMENTS = "segments array<struct<anchor: long, context: long, start: int, size: int, lead: int>>"
@@ -133,7 +139,7 @@ def _repeated_windows(contexts: DataFrame, min_bytes: int) -> DataFrame:
     return found.select(*_CONTEXT, "piece", "offset", F.lit(min_bytes).alias("length"))
 
 
-def _with_bytes(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(contexts: DataFrame, texts: DataFrame, searched: Column) -> DataFrame:
     """Fetch each context from one of the texts that have it."""
 
     def cut(whole: Column, context: Column) -> Column:
@@ -143,34 +149,39 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct(*_SEGMENT_FIELDS, "count")).alias("wanted")
     per_text = splittable(contexts.groupBy(ROW_KEY).agg(wanted)).hint("shuffle_hash")
     fetched = let(
-        F.col("text").cast("binary"), lambda whole: F.transform("wanted", lambda c: cut(whole, c))
+        searched.cast("binary"), lambda whole: F.transform("wanted", lambda c: cut(whole, c))
     )
     return texts.join(per_text, ROW_KEY).select(F.inline(fetched))
 
 
-def _occurrences(texts: DataFrame, min_bytes: int, part_contexts: int, united: bool) -> DataFrame:
-    """The row key, `piece`, `start` and `end` of every occurrence of every group."""
+def _occurrences(
+    texts: DataFrame, searched: Column, min_bytes: int, part_contexts: int, united: bool
+) -> DataFrame:
+    """The row key, `piece`, `start` and `end` of every occurrence of every group in `searched`."""
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    cut_up = map_texts(texts, lambda: partial(_segments, min_bytes, united), _SEGMENTS, ROW_KEY)
+    strings = texts.withColumn("text", searched)
+    cut_up = map_texts(strings, lambda: partial(_segments, min_bytes, united), _SEGMENTS, ROW_KEY)
     with staged(cut_up.select(*ROW_KEY, F.inline("segments"))) as segments:
         repeated = splittable(segments.groupBy("anchor").count().where("count > 1"))
         places = checkpointed(segments.join(repeated.hint("shuffle_hash"), "anchor", "left_semi"))
 
     one_place = [F.first(name).alias(name) for name in (*ROW_KEY, "start", "size", "lead")]
     contexts = checkpointed(places.groupBy(_CONTEXT).agg(F.count("*").alias("count"), *one_place))
-    crowded = contexts.groupBy("anchor").count().where(F.col("count") > part_contexts)
+    crowded = checkpointed(contexts.groupBy("anchor").count().where(F.col("count") > part_contexts))
 
     def scanned(some: DataFrame) -> DataFrame:
         tasks = shuffle_partitions(texts.sparkSession)
-        parts = _with_bytes(some, texts).repartition(tasks, "anchor").sortWithinPartitions("anchor")
+        fetched = _with_bytes(some, texts, searched)
+        parts = fetched.repartition(tasks, "anchor").sortWithinPartitions("anchor")
         return parts.mapInArrow(partial(_scan_parts, min_bytes, united), _MEMBERSHIPS)
 
     if crowded.isEmpty():
         groups = scanned(contexts)
     else:
         few, many = (contexts.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
-        groups = scanned(few).union(_repeated_windows(_with_bytes(many, texts), min_bytes))
+        windows = _repeated_windows(_with_bytes(many, texts, searched), min_bytes)
+        groups = scanned(few).union(windows)
     start = F.col("start") + F.col("offset")
     return places.join(groups, _CONTEXT).select(
         *ROW_KEY, "piece", start.alias("start"), (start + F.col("length")).alias("end")
@@ -194,7 +205,8 @@ def repeat_groups(
     Returns:
         `group_id`, `n_occurrences`, `doc_id`, and the byte offsets `start` and `end` (exclusive).
     """
-    found = checkpointed(_occurrences(_keyed_texts(documents), min_bytes, part_contexts, False))
+    texts = _keyed_texts(documents)
+    found = checkpointed(_occurrences(texts, F.col("text"), min_bytes, part_contexts, False))
     firsts = found.groupBy("piece").agg(F.min(F.struct(*ROW_KEY, "start", "end")).alias("first"))
     # The pieces of one repeat have the same occurrences, seen from the first of them.
     seen_from_first = F.xxhash64(*ROW_KEY, F.col("start") - F.col("first.start"))
@@ -221,6 +233,22 @@ def repeat_groups(
     )
 
 
+def _word_codes() -> Column:
+    """A text as ASCII hashes of its words, all of one width, so that bytes can count words."""
+
+    def code(word: Column) -> Column:
+        return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(_ASCII_BITS)), 2 * _CODE_BYTES, "0")
+
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    return F.unhex(F.array_join(F.transform(words, code), "")).cast("string")
+
+
+def _whole_words(spans: list[list[int]] | None) -> list[tuple[int, int]]:
+    """The runs of words whose codes some spans cover. Different codes can begin or end alike."""
+    runs = _united(map(tuple, spans or ()))
+    return [(math.ceil(start / _CODE_BYTES), end // _CODE_BYTES) for start, end in runs]
+
+
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_pieces(batches, "bytes"):
         removed, kept = [], []
@@ -230,11 +258,18 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2])))
         columns = [batch["doc_id"], np.diff(flat_bytes(batch["bytes"])[1])]
         columns += [pa.array(removed, _SPANS), pa.array(kept, pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
+        result = pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
+        if "code_spans" in batch.schema.names:
+            passages = map(_whole_words, batch["code_spans"].to_pylist())
+            result = result.append_column("passages", pa.array(passages, _SPANS))
+        yield result
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, part_contexts: int = PART_CONTEXTS
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    part_contexts: int = PART_CONTEXTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in `min_bytes` bytes which also stand anywhere else.
 
@@ -245,17 +280,29 @@ def remove_repeats(
 
     Args:
         part_contexts: The most different contexts of one anchor that a task takes on.
+        min_words: Also report where so many words in a row stand anywhere else, however few bytes
+            they take. Case and what lies between words don't count. This removes nothing further.
 
     Returns:
         One row per document: `doc_id`; `n_bytes`; `removed`, the maximal runs as (start, end) byte
-        offsets; and `kept`, the other bytes. A run can begin or end inside a character.
+        offsets; and `kept`, the other bytes. A run can begin or end inside a character. With
+        `min_words` also `passages`, the maximal repeated runs as (start, end) word offsets.
     """
+    if min_words is not None and min_words < 1:
+        raise ValueError("a passage has at least one word")
     texts = _keyed_texts(documents)
-    found = _occurrences(texts, min_bytes, part_contexts, True)
-    spans = found.groupBy(ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    # This join and the one that fetches the contexts share a single shuffle of the texts.
-    marked = texts.join(splittable(spans).hint("shuffle_hash"), ROW_KEY, "left").select(
-        doc_id_of("id_key").alias("doc_id"), F.col("text").cast("binary").alias("bytes"), "spans"
-    )
+
+    def spans_in(searched: Column, window: int, name: str) -> DataFrame:
+        found = _occurrences(texts, searched, window, part_contexts, True)
+        spans = found.groupBy(ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias(name))
+        return splittable(spans).hint("shuffle_hash")
+
+    # These joins and those that fetch the contexts share a single shuffle of the texts.
+    marked = texts.join(spans_in(F.col("text"), min_bytes, "spans"), ROW_KEY, "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
-    return marked.mapInArrow(_cut_out, schema)
+    if min_words:
+        code_spans = spans_in(_word_codes(), min_words * _CODE_BYTES, "code_spans")
+        marked = marked.join(code_spans, ROW_KEY, "left")
+        schema += ", passages array<struct<start: int, end: int>>"
+    columns = {"doc_id": doc_id_of("id_key"), "bytes": F.col("text").cast("binary")}
+    return marked.withColumns(columns).drop(*ROW_KEY, "text").mapInArrow(_cut_out, schema)

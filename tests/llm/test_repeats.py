@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import compress, groupby
 
 import numpy as np
@@ -9,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.llm.batches import bounds_of, owners
+from marquee.llm.queries import repeat_removal_digests
 from marquee.llm.repeats import remove_repeats, repeat_groups
 from marquee.llm.suffixes import anchored_segments, maximal_groups, prefix_intervals
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, prose, words_of
 from tests.support import in_order, rows_of
 
 
@@ -101,3 +103,40 @@ def test_periodic_runs_go_whole_once_they_hold_a_window_twice(spark):
     texts.append(f"<{'~' * 1_000_000}>")
     wanted.append((len(wanted), b"<>"))
     assert rows_of(remove_repeats(documents(spark, texts)), "doc_id", "kept") == wanted
+
+
+def test_a_shared_passage_of_short_words_is_reported_but_not_removed(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{n}" for n in range(60)) for stem in ("w", "lengthy"))
+    assert len(short) < 400 <= len(long)
+    texts = [f"one {short} two", f"three {short} four", long, long, prose("plain", 200), None]
+    kept = [*texts[:2], "", "", texts[4], ""]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeat_removal_digests(spark, str(tmp_path))
+    assert found.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    counts = [(0, 0, 60, 1)] * 2 + [(len(long), 1, 60, 1)] * 2 + [(0, 0, 0, 0)] * 2
+    wanted = [(n, sha256(text.encode()).hexdigest(), *counts[n]) for n, text in enumerate(kept)]
+    columns = "doc_id", "kept_sha256", "n_removed", "n_spans", "n_repeated_words", "n_passages"
+    assert rows_of(found, *columns) == wanted
+
+
+@pytest.mark.parametrize("part_contexts", [20_000, 5])
+def test_passages_equal_counting_every_window_of_words(spark, part_contexts):
+    base, plain = prose("base", 400), prose("plain", 150).split()
+    texts = [None, "", "-" * 500, "a " * 50, "b " * 51, "é c d " * 3000, f"{prose(0, 55)}. " * 2]
+    texts += [" ".join([mark, *plain[:49], mark]) for mark in "12"]
+    # So many neighbours have hashes that agree in part, which must not lengthen the passage.
+    texts += [" ".join([f"x{n}", *plain[50:100], f"y{n}"]) for n in range(100)]
+    texts += [between.join(plain[100:]) for between in (" ", ",\n")]
+    texts += [f"{prose(n, 3 * n)} {edited(base, n, n % 9)}" for n in range(30)]
+    texts += [f"{prose('long', 30_000)} {base.upper()}", prose("twice", 52)]
+    rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, base), (2, prose("other", 100))]
+    ids, texts = zip(*rows)
+    masks = repeated_bytes([tuple(words_of(text)) for text in texts], 50)
+    edges = [np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist() for mask in masks]
+    wanted = [(doc_id, each[::2], each[1::2]) for doc_id, each in zip(ids, edges)]
+    found = remove_repeats(documents(spark, texts, ids), part_contexts=part_contexts, min_words=50)
+    assert rows_of(found, "doc_id", "passages.start", "passages.end") == in_order(wanted)
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert rows_of(remove_repeats(documents(spark, []), min_words=50), "passages") == []
